@@ -1,0 +1,29 @@
+"""Which columns the layers need from raw files, and how raw headers spell them."""
+
+from tenderlake.functions.columns import plain_name
+from tenderlake.plans.gold import GOLD_TABLES
+from tenderlake.plans.silver import Source
+
+# The needed names that staged headers write with spaces or accents; all others are spelled as in the tables.
+_ORNATE_NAMES = (
+    "Moneda Adquisicion",
+    "Monto Estimado Adjudicado",
+    "Valor Total Ofertado",
+    "razón_social",
+    "región",
+    "rubro_económico",
+    "actividad_económica",
+    "fecha_término_de_giro",
+    "fecha_primera_inscripción_de_ac",
+    "tramo_según_ventas",
+    "número_de_trabajadores_dependie",
+)
+
+
+def raw_spellings(source: Source) -> dict[str, str]:
+    """Every staged column that silver or gold reads from a source, mapped to its name in raw headers."""
+    for_gold = [origin for table in GOLD_TABLES if table.source is source for _, origin in table.columns.values()]
+    for_silver = [*source.dates, *source.amounts, *(origin for _, origin in source.derived.values())]
+    needed = [*for_gold, *for_silver, *source.counts.values()]
+    ornate = {plain_name(name): name for name in _ORNATE_NAMES}
+    return {name: ornate.get(name, name) for name in needed if name not in source.derived and name not in source.counts}

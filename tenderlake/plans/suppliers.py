@@ -1,0 +1,87 @@
+"""The consolidated supplier dimension: who appears in the facts, completed from the tax registry."""
+
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tenderlake.functions.columns import least_nulls_last, named
+from tenderlake.functions.rut import plain_body, rut_key
+from tenderlake.plans.gold import COMPANY_DIMENSION, ORDER_FACTS, TENDER_FACTS, gold_from_staging, open_warehouse
+from tenderlake.session import run_concurrently
+from tenderlake.storage.warehouse import Warehouse
+
+log = logging.getLogger(__name__)
+
+SUPPLIER_DIMENSION = "dim_proveedores_consolidada"
+UNKNOWN_REGION = "No Disponible"
+
+# The labels of the two facts in the dimension and in reports.
+FROM_TENDERS = "licitaciones"
+FROM_ORDERS = "ordenes"
+
+
+def supplier_mentions(tender_facts: DataFrame, order_facts: DataFrame) -> DataFrame:
+    """Each distinct spelling of a supplier's tax number and name in either fact, with its ``n_rows``."""
+    n_rows = F.count("*").alias("n_rows")
+    in_tenders = (
+        tender_facts.dropna(subset="rut_proveedor")
+        .groupBy(named(rut_original="rut_proveedor", razon_social="nombre_proveedor"))
+        .agg(F.lit(FROM_TENDERS).alias("fuente"), n_rows)
+    )
+    order_rut = F.concat(F.col("RutSucursal_cuerpo").cast("string"), F.lit("-"), "RutSucursal_dv")
+    in_orders = (
+        order_facts.dropna(subset="RutSucursal_cuerpo")
+        .groupBy(named(rut_original=order_rut, razon_social="nombre_proveedor"))
+        .agg(F.lit(FROM_ORDERS).alias("fuente"), n_rows)
+    )
+    return in_tenders.unionByName(in_orders).select(rut_key("rut_original").alias("rut_cuerpo_normalizado"), "*")
+
+
+def unmatched_suppliers(mentions: DataFrame) -> DataFrame:
+    """The rows of the dimension before the registry is consulted."""
+    unknown = {"region": F.lit(UNKNOWN_REGION), "actividad_economica": F.lit(None).cast("string")}
+    return mentions.drop("n_rows").withColumns(unknown)
+
+
+def merge_registry(suppliers: DataFrame, companies: DataFrame, *, compat: bool = False) -> DataFrame:
+    """Update the suppliers that the company dimension knows; no row is added, and a repeat changes nothing.
+
+    A supplier keeps its own name if it has one. Of a company's several filings the least is taken, so
+    the result is repeatable. ``compat`` keeps the placeholder region, as the legacy merge did.
+    """
+    filings = companies.groupBy("rut_cuerpo").agg(
+        least_nulls_last("nombre_empresa", "region", "actividad_economica").alias("filing")
+    )
+    is_match = F.col("rut_cuerpo").isNotNull()
+    updates = {
+        "razon_social": F.coalesce("razon_social", "filing.nombre_empresa"),
+        "region": F.coalesce("region", "filing.region") if compat else F.coalesce("filing.region", "region"),
+        "actividad_economica": F.when(is_match, F.col("filing.actividad_economica")).otherwise(
+            F.col("actividad_economica")
+        ),
+    }
+    matched = suppliers.join(filings, plain_body("rut_cuerpo_normalizado") == F.col("rut_cuerpo"), "left")
+    return matched.withColumns(updates).select(suppliers.columns)
+
+
+def write_supplier_dimension(
+    warehouse: Warehouse, mentions: DataFrame, companies: DataFrame, *, compat: bool = False
+) -> DataFrame:
+    """Create or replace the dimension, log its rows and distinct tax numbers, and return it as written."""
+    merged = merge_registry(unmatched_suppliers(mentions), companies, compat=compat)
+    dimension = warehouse.write(SUPPLIER_DIMENSION, merged)
+    n_rows, n_ruts = dimension.agg(F.count("*"), F.count_distinct("rut_cuerpo_normalizado")).first()
+    log.info("%s holds %d rows for %d distinct tax numbers", SUPPLIER_DIMENSION, n_rows, n_ruts)
+    return dimension
+
+
+def suppliers_consolidate(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, compat: bool = False
+) -> DataFrame:
+    """Build the supplier dimension from both facts, with the registry's name, region and activity."""
+    tenders, orders, companies = run_concurrently(
+        spark, lambda table: gold_from_staging(spark, data_dir, table), (TENDER_FACTS, ORDER_FACTS, COMPANY_DIMENSION)
+    )
+    mentions = supplier_mentions(tenders, orders)
+    return write_supplier_dimension(open_warehouse(spark, output), mentions, companies, compat=compat)

@@ -1,0 +1,71 @@
+"""Streams over arriving order lines: their silver table, their suppliers and their quality."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tenderlake.functions.columns import named
+from tenderlake.functions.dates import parse_date, parse_day
+from tenderlake.functions.numbers import is_outlier, parse_amount
+from tenderlake.functions.rut import is_valid_rut, plain_body, rut_body, rut_digit
+from tenderlake.functions.text import has_value, upper_text
+from tenderlake.operators.frames import computed_once
+from tenderlake.plans import silver
+from tenderlake.sources.tables import ORDERS, REGISTRY, read_table, stream_table
+from tenderlake.storage.scratch import output_folder
+from tenderlake.streaming.runs import append_to_table, upsert_into_table
+
+
+def supplier_activity(orders: DataFrame) -> DataFrame:
+    """Per supplier of a batch or stream of orders: its latest known name and its first and last order."""
+    parsed = named(supplier=rut_body("RutSucursal"), name=upper_text("NombreProveedor"), at=parse_date("FechaCreacion"))
+    lines = computed_once(orders.where(has_value("ID")).select("periodo", *parsed)).dropna(subset="supplier")
+    newest_first = F.when(F.col("name").isNotNull(), F.struct((-F.unix_date("periodo")).alias("age"), "name"))
+    return lines.groupBy("supplier").agg(
+        *named(name=F.min(newest_first)["name"], first_order=F.min("at"), last_order=F.max("at"))
+    )
+
+
+def delivery_quality(orders: DataFrame) -> DataFrame:
+    """Per delivery of a batch or stream of orders: its rows, and how many show each kind of fault."""
+    parsed = named(
+        has_order=has_value("ID"),
+        day=parse_day("FechaCreacion"),
+        body=rut_body("RutSucursal"),
+        digit=rut_digit("RutSucursal"),
+        total=parse_amount("MontoTotalOC"),
+    )
+    counts = named(
+        n_rows=F.count("*"),
+        n_orphans=F.count("*") - F.count_if("has_order"),
+        n_undated=F.count("*") - F.count("day"),
+        n_late=F.count_if(F.col("day") < F.trunc("periodo", "month")),
+        n_bad_supplier=F.count_if(~is_valid_rut("body", "digit")),
+        n_outliers=F.count_if(is_outlier("total")),
+    )
+    return computed_once(orders.select("periodo", *parsed)).groupBy("periodo").agg(*counts)
+
+
+def stream_silver_orders(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Append newly staged order lines to a silver table instead of rebuilding it, and return its main columns."""
+    typed = silver.type_rows(stream_table(spark, data_dir, ORDERS), silver.ORDERS)
+    table = append_to_table(typed, f"{output_folder(spark, output)}/streams/silver_orders", compression="snappy")
+    texts, dates = ["ID", "IDItem", "Estado", "NombreProveedor"], ["FechaCreacion", "FechaAceptacion"]
+    amounts, supplier = ["MontoTotalOC", "cantidad", "totalLineaNeto"], ["RutSucursal_cuerpo", "RutSucursal_dv"]
+    return table.select(*texts, *dates, *amounts, *supplier, "periodo")
+
+
+def stream_supplier_upsert(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Keep one row per supplier up to date from arriving orders, checked against the registry.
+
+    The check is made when the table is read, so a supplier that registers later needs no new order to show it.
+    """
+    activity = supplier_activity(stream_table(spark, data_dir, ORDERS))
+    suppliers = upsert_into_table(activity, f"{output_folder(spark, output)}/streams/suppliers", ["supplier"])
+    listed = read_table(spark, data_dir, REGISTRY).select(named(supplier=plain_body("rut"), in_registry=F.lit(True)))
+    return suppliers.join(listed.distinct(), "supplier", "left").fillna({"in_registry": False})
+
+
+def stream_quality_monitor(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Keep a table of the quality of each monthly order delivery up to date while it arrives."""
+    quality = delivery_quality(stream_table(spark, data_dir, ORDERS))
+    return upsert_into_table(quality, f"{output_folder(spark, output)}/streams/order_quality", ["periodo"])

@@ -1,0 +1,38 @@
+"""Streams over arriving tenders and bidder extracts."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tenderlake.analytics.facts import bid_rows, tender_rows
+from tenderlake.functions.columns import named
+from tenderlake.plans.silver import combine_inputs
+from tenderlake.sources.tables import BIDDERS, PACKED_BIDDERS, TENDERS, stream_table
+from tenderlake.storage.scratch import output_folder
+from tenderlake.streaming.runs import append_to_table, upsert_into_table
+
+_STATUS_FIELDS = ("estado", "awarded_at", "awarded_amount")
+
+
+def tender_status(tenders: DataFrame) -> DataFrame:
+    """Per tender of a batch or stream: its deliveries, and its state and award as of the latest one.
+
+    Each value is ranked by its delivery first, so neither the order of arrival nor a repeat matters.
+    """
+    deliveries = named(
+        first_periodo=F.min("periodo"), last_periodo=F.max("periodo"), n_deliveries=F.size(F.collect_set("periodo"))
+    )
+    latest = [F.max(F.struct("periodo", name))[name].alias(name) for name in _STATUS_FIELDS]
+    status = tender_rows(tenders, *_STATUS_FIELDS).groupBy("tender").agg(*deliveries, *latest)
+    return status.withColumn("n_deliveries", F.col("n_deliveries").cast("bigint"))
+
+
+def stream_tender_status(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Keep each tender's latest state up to date as monthly deliveries arrive in any order."""
+    status = tender_status(stream_table(spark, data_dir, TENDERS))
+    return upsert_into_table(status, f"{output_folder(spark, output)}/streams/tender_status", ["tender"])
+
+
+def stream_bid_dedup(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Append each bid outcome to a table once, whichever extract carries it and however often."""
+    extracts = combine_inputs([stream_table(spark, data_dir, name) for name in (BIDDERS, PACKED_BIDDERS)])
+    return append_to_table(bid_rows(extracts).dropDuplicates(), f"{output_folder(spark, output)}/streams/bid_outcomes")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderlake.functions.columns import find_column, named, quoted
+from tenderlake.functions.columns import named, quoted
 from tenderlake.functions.numbers import rounded_ratio
 from tenderlake.functions.sketches import distinct_sketch
 from tenderlake.functions.text import EXACT_NULL_TOKENS, clean_text
@@ -31,13 +31,12 @@ WATCHED_COLUMNS = {
 TYPE_LABELS = {"string": "String", "bigint": "Int64", "double": "Float64", "timestamp_ntz": "Datetime"}
 
 
-def null_rates(typed: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-    """The type and the nulls of those ``columns`` that a typed table has, in one pass."""
-    types = dict(typed.dtypes)
+def null_rates(typed: DataFrame) -> DataFrame:
+    """The type and the nulls of every column of a typed table, in one pass."""
     lines = []
-    for name in filter(None, (find_column(typed.columns, wanted) for wanted in columns)):
+    for name, data_type in typed.dtypes:
         n_nulls = F.count("*") - F.count(quoted(name))
-        label = TYPE_LABELS.get(types[name], types[name])
+        label = TYPE_LABELS.get(data_type, data_type)
         lines.append(F.struct(named(columna=F.lit(name), tipo_final=F.lit(label), n_nulos=n_nulls)))
     counted = typed.agg(*named(n_rows=F.count("*"), lines=F.array(lines))).select("n_rows", F.inline("lines"))
     percentage = F.coalesce(rounded_ratio(F.col("n_nulos") * 100, "n_rows"), F.lit(0.0))
@@ -50,7 +49,7 @@ def null_rate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the final type and the share of nulls of the main typed silver columns."""
 
     def report(source: silver.Source) -> DataFrame:
-        rates = null_rates(silver.typed_source(spark, data_dir, source), WATCHED_COLUMNS[source])
+        rates = null_rates(silver.typed_source(spark, data_dir, source, only=WATCHED_COLUMNS[source]))
         return rates.select(F.lit(source.label).alias("fuente"), "*")
 
     return union_all(run_concurrently(spark, report, WATCHED_COLUMNS))

@@ -10,7 +10,7 @@ from tenderlake.functions.columns import named
 from tenderlake.functions.dates import date_spelling, parse_date
 from tenderlake.functions.numbers import parse_amount, parse_count
 from tenderlake.functions.rut import rut_body
-from tenderlake.functions.text import clean_text, has_value
+from tenderlake.functions.text import clean_text, has_value, parse_flag
 from tenderlake.operators.frames import computed_once, text_cells
 from tenderlake.plans import silver
 from tenderlake.sources.tables import BIDDERS, ORDERS, REGISTRY, TENDERS, read_tables
@@ -78,3 +78,32 @@ def typing_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("table_name", "column_name", *named(value=clean_text("raw"), kind=kind))
         .agg(*tally(F.sum("n_rows"), "first_periodo", "last_periodo"))
     )
+
+
+def column_type_profile(spark: SparkSession, data_dir: str, *, min_share: float = 0.95) -> DataFrame:
+    """Suggest a type for every staged column from all its values, and count those that would not fit it.
+
+    Inferring types from the first rows of a file misses the odd values further down. A type is suggested
+    if it reads at least ``min_share`` of the values; a number must not hide among letters, as in ``T1``.
+    """
+    cells = text_cells(read_tables(spark, data_dir, (ORDERS, TENDERS, BIDDERS, REGISTRY)))
+    texts = computed_once(cells.groupBy("table_name", "column_name", "raw").count()).where(has_value("raw"))
+    number = F.col("number")
+    fits = {
+        "flag": parse_flag("raw").isNotNull(),
+        "date": parse_date("raw").isNotNull(),
+        "integer": number == F.rint(number),
+        "decimal": number.isNotNull(),
+    }
+    counts = {kind: F.sum(F.when(fit, F.col("count")).otherwise(0)) for kind, fit in fits.items()}
+    profile = (
+        texts.withColumn("number", F.when(~F.col("raw").rlike(r"[\p{L}&&[^eE]]|(?<!\d)[eE]"), parse_amount("raw")))
+        .groupBy("table_name", "column_name")
+        .agg(*named(n_values=F.sum("count"), **counts))
+    )
+    n_values = F.col("n_values")
+    candidates = [
+        F.when(n >= n_values * min_share, F.struct(named(suggested_type=F.lit(kind), n_misfits=n_values - n)))
+        for kind, n in {**{kind: F.col(kind) for kind in fits}, "text": n_values}.items()
+    ]
+    return profile.withColumn("best", F.coalesce(*candidates)).select("table_name", "column_name", "n_values", "best.*")

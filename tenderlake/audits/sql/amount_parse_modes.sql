@@ -1,11 +1,8 @@
-WITH texts AS (
-    SELECT raw, count(*) AS n_values, regexp_replace(raw, '[^0-9.-]', '', 'g') AS kept FROM @staged_cells
+SELECT *, @amount(raw) AS amount, @legacy_amount(raw) AS amount_compat
+FROM (
+    SELECT raw, count(*) AS n_values FROM @staged_cells
     WHERE raw IS NOT NULL AND column_name IN (
         'MontoTotalOC', 'precioNeto', 'totalLineaNeto', 'cantidad', 'MontoEstimado', 'Valor_Total_Ofertado',
         'monto_contrato')
     GROUP BY raw
 )
-SELECT raw, n_values, @amount(raw) AS amount,
-    CASE WHEN regexp_full_match(kept, '-?\d*\.?\d*') AND isfinite(try_cast(kept AS DOUBLE))
-        THEN try_cast(kept AS DOUBLE) END AS amount_compat
-FROM texts

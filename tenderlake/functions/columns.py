@@ -1,12 +1,13 @@
 """Helpers for addressing columns."""
 
 import unicodedata
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 type ColumnOrName = Column | str
+type Reader = Callable[[ColumnOrName], Column]
 
 
 def as_column(column: ColumnOrName) -> Column:
@@ -36,7 +37,7 @@ def text_array(texts: Iterable[str]) -> Column:
 
 def array_of(names: Iterable[str]) -> Column:
     """The text columns with these names as one array."""
-    return F.expr(f"array({', '.join(map(quoted, names))})").cast("array<string>")
+    return F.array(*map(quoted, names)).cast("array<string>")
 
 
 def least_nulls_last(*names: str) -> Column:

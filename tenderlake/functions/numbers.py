@@ -21,6 +21,9 @@ _NUMBER_FORMS = (
 )
 _NUMBER_IN_TEXT = rf"^[^\d+\-.,]*+([+-]?(?:{'|'.join(_NUMBER_FORMS)}))(?<=\d)\D*+\z"
 
+# Nearly all amounts have this form, which needs none of the costlier steps.
+_BARE_NUMBER = r"^\d{1,18}+[.,]?+\d{0,18}+\z"
+
 # In a well-formed number a mark groups digits if another mark follows, or if the same mark precedes it.
 _GROUPING_MARK = r"[.,](?=\d{3}[.,])|(?<=\.\d{3})\.|(?<=,\d{3}),"
 
@@ -39,8 +42,8 @@ def parse_amount(text: ColumnOrName, *, compat: bool = False) -> Column:
         kept = F.regexp_replace(text, r"[^\d.\-]", "")
         return _finite_double(F.regexp_extract(kept, r"^-?(?:\d++\.?\d*+|\.\d+)\z", 0))
     number = F.regexp_extract(F.regexp_replace(text, SPACE, ""), _NUMBER_IN_TEXT, 1)
-    number = F.translate(F.regexp_replace(number, _GROUPING_MARK, ""), ",", ".")
-    return F.when(text.rlike(r"^\d{1,18}+\z"), text.cast("double")).otherwise(_finite_double(number))
+    ungrouped = _with_decimal_dot(F.regexp_replace(number, _GROUPING_MARK, ""))
+    return F.when(text.rlike(_BARE_NUMBER), _with_decimal_dot(text).cast("double")).otherwise(_finite_double(ungrouped))
 
 
 def parse_count(text: ColumnOrName, *, compat: bool = False) -> Column:
@@ -76,6 +79,10 @@ def sum_or_zero(amount: ColumnOrName) -> Column:
     return F.coalesce(F.sum(amount), F.lit(0.0))
 
 
+def _with_decimal_dot(number: Column) -> Column:
+    return F.replace(number, F.lit(","), F.lit("."))
+
+
 def _finite_double(number: Column) -> Column:
     # Filtering a one-element array tests the value without repeating the expression behind it.
     value = F.array(F.nullif(number, F.lit("")).cast("double"))

@@ -30,12 +30,14 @@ def trim_white_space(text: ColumnOrName) -> Column:
 
 def has_value(text: ColumnOrName) -> Column:
     """Whether the text is more than white space or a null word; null for null."""
-    return F.rlike(text, F.lit(_HAS_VALUE))
+    text = as_column(text)
+    return _starts_with_digit(text) | text.rlike(_HAS_VALUE)
 
 
 def clean_text(text: ColumnOrName) -> Column:
     """Trim the text and turn the empty text and the null words into null."""
-    return F.when(has_value(text), trim_white_space(text))
+    text = as_column(text)
+    return F.when(_is_plainly_clean(text), text).when(text.rlike(_HAS_VALUE), trim_white_space(text))
 
 
 def upper_text(text: ColumnOrName) -> Column:
@@ -63,3 +65,17 @@ def product_code(text: ColumnOrName) -> Column:
 def product_segment(text: ColumnOrName) -> Column:
     """The first two digits of a well-formed product code."""
     return F.substring(product_code(text), 1, 2)
+
+
+def _starts_with_digit(text: Column) -> Column:
+    return (text >= "0") & (text < ":")
+
+
+def _is_plainly_clean(text: Column) -> Column:
+    """Whether the text begins and ends with visible ASCII and cannot be a null word.
+
+    Most values pass this test, which compares a few bytes and costs a fraction of matching and trimming.
+    """
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    is_no_null_word = (text < "N") | (F.octet_length(text) > max(map(len, NULL_WORDS)))
+    return (text >= ".") & (text < "~") & is_no_null_word & (last_byte > b" ") & (last_byte < b"~")

@@ -21,9 +21,11 @@ def fingerprinted(rows: DataFrame, key: str, columns: Iterable[str]) -> DataFram
     A 128-bit fingerprint of the whole row stands in for the other columns, so shuffles stay narrow.
     """
     # Hashing skips nulls; the constant after each column keeps (null, 'a') apart from ('a', null).
-    values = ", ".join(f"{quoted(name)}, 0" for name in sorted(rows.columns))
-    halves = [F.expr(f"xxhash64({seed}, {values})").alias(name) for seed, name in enumerate(FINGERPRINT)]
-    return rows.where(has_value(key)).select(clean_text(key).alias("document"), "periodo", *dict.fromkeys(columns), *halves)
+    marker = F.lit(0)
+    values = F.struct([value for name in sorted(rows.columns) for value in (quoted(name), marker)])
+    halves = [F.xxhash64(F.lit(seed), values).alias(name) for seed, name in enumerate(FINGERPRINT)]
+    document = clean_text(key).alias("document")
+    return rows.where(has_value(key)).select(document, "periodo", *dict.fromkeys(columns), *halves)
 
 
 def distinct_rows(rows: DataFrame, key: str, columns: Iterable[str]) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from tenderlake.functions.columns import array_of, named, sql_text, text_array
+from tenderlake.functions.columns import Reader, array_of, named, quoted, sql_text, text_array
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -35,6 +35,31 @@ def computed_once(rows: DataFrame) -> DataFrame:
     return rows.select(F.inline(F.array(F.struct("*"))))
 
 
+def select_parsed(rows: DataFrame, columns: Mapping[str, tuple[Reader, str] | Column]) -> DataFrame:
+    """A wide projection in which most columns are a staged column passed through one of a few readers.
+
+    Spelled out column by column, the readers would generate a method too large for the JVM to compile.
+    Here each appears once, applied to an array of all its columns. Like ``computed_once``, the step is
+    not crossed by filters on what it parses; nor can Spark prune it, so ask for needed columns only.
+    """
+    origins: dict[Reader, list[str]] = {}
+    outputs, is_text = [], set(text_columns(rows))
+    for name, definition in columns.items():
+        if isinstance(definition, Column):
+            outputs.append(definition.alias(name))
+            continue
+        read, origin = definition
+        origins.setdefault(read, []).append(origin)
+        outputs.append(F.expr(f"get(_read_{list(origins).index(read)}, {len(origins[read]) - 1})").alias(name))
+
+    def parsed(number: int, read: Reader) -> Column:
+        texts = [quoted(name) if name in is_text else F.col(quoted(name)).cast("string") for name in origins[read]]
+        return F.transform(F.array(texts), lambda text: read(text)).alias(f"_read_{number}")
+
+    arrays = F.struct([parsed(number, read) for number, read in enumerate(origins)])
+    return rows.select("*", F.inline(F.array(arrays))).select(outputs) if origins else rows.select(outputs)
+
+
 def text_columns(rows: DataFrame) -> list[str]:
     """The names of the string columns."""
     return [field.name for field in rows.schema if isinstance(field.dataType, StringType)]

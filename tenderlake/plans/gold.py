@@ -1,6 +1,6 @@
 """Gold: the dimensions and facts of the star schema, each a projection of one silver table."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -43,12 +43,14 @@ class GoldTable:
     """A table of the star schema.
 
     ``columns`` gives each column's conversion and the silver column it comes from. Rows whose ``key`` is
-    shorter than ``min_key_length`` are left out. Facts are stored by the month of ``by_month_of``.
+    shorter than ``min_key_length`` are left out. ``measure`` is the column that run reports total, and
+    facts are stored by the month of ``by_month_of``.
     """
 
     name: str
     source: silver.Source
     key: str
+    measure: str
     columns: Mapping[str, tuple[Callable[[Column], Column], str]]
     min_key_length: int = 1
     by_month_of: str | None = None
@@ -58,6 +60,7 @@ COMPANY_DIMENSION = GoldTable(
     name="dim_sii_empresas",
     source=silver.COMPANIES,
     key="rut",
+    measure="n_trabajadores",
     min_key_length=MIN_KEY_LENGTH,
     columns={
         "nombre_empresa": (_upper, "razon_social"),
@@ -79,6 +82,7 @@ BIDDER_DIMENSION = GoldTable(
     name="dim_oferentes",
     source=silver.BIDDERS,
     key="rut_oferente",
+    measure="monto_contrato",
     min_key_length=MIN_KEY_LENGTH,
     columns={
         "id_licitacion": (_text, "id_licitacion"),
@@ -105,6 +109,7 @@ TENDER_FACTS = GoldTable(
     name="fact_licitaciones",
     source=silver.TENDERS,
     key="codigo_externo",
+    measure="monto_ofertado",
     by_month_of="FechaCreacion",
     columns={
         "codigo_externo": (_text, "CodigoExterno"),
@@ -150,6 +155,7 @@ ORDER_FACTS = GoldTable(
     name="fact_ordenes_compra",
     source=silver.ORDERS,
     key="id_oc",
+    measure="monto_linea",
     by_month_of="FechaCreacion",
     columns={
         "id_oc": (_text, "ID"),
@@ -201,10 +207,14 @@ def gold_rows(typed: DataFrame, table: GoldTable, region_map: DataFrame, *, comp
     return standardize_region(projected.where(F.length(table.key) >= table.min_key_length), region_map, compat=compat)
 
 
-def gold_from_staging(spark: SparkSession, data_dir: str, table: GoldTable, *, compat: bool = False) -> DataFrame:
-    """A gold table's rows straight from the staged tables, typed on the way."""
-    typed = silver.typed_source(spark, data_dir, table.source, compat=compat)
-    return gold_rows(typed, table, read_region_map(spark, data_dir), compat=compat)
+def gold_from_staging(
+    spark: SparkSession, data_dir: str, table: GoldTable, *, only: Sequence[str] | None = None, compat: bool = False
+) -> DataFrame:
+    """A gold table's rows, or ``only`` some of its columns, straight from the staged tables."""
+    columns = list(only or table.columns)
+    origins = [table.columns[name][1] for name in (table.key, *columns)]
+    typed = silver.typed_source(spark, data_dir, table.source, only=origins, compat=compat)
+    return gold_rows(typed, table, read_region_map(spark, data_dir), compat=compat).select(columns)
 
 
 def write_gold(warehouse: Warehouse, table: GoldTable, rows: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from tenderlake.functions.columns import named
 from tenderlake.operators.frames import union_all
 from tenderlake.operators.regions import chilean_region_map
 from tenderlake.plans import gold, silver
-from tenderlake.plans.headers import raw_spellings
+from tenderlake.plans.raw_columns import raw_spellings
 from tenderlake.plans.staging import (
     DROPS_FOLDER,
     REGISTRY_DATASET,
@@ -25,12 +25,12 @@ from tenderlake.storage.scratch import materialize, output_folder
 from tenderlake.storage.table import State
 from tenderlake.storage.warehouse import Warehouse
 
-# For each gold table, the dataset that feeds it and the measure that the run report totals.
-_FLOWS = {
-    gold.ORDER_FACTS: (tables.ORDERS, "monto_linea"),
-    gold.TENDER_FACTS: (tables.TENDERS, "monto_ofertado"),
-    gold.BIDDER_DIMENSION: (tables.BIDDERS, "monto_contrato"),
-    gold.COMPANY_DIMENSION: (REGISTRY_DATASET, "n_trabajadores"),
+# The raw dataset that feeds each silver source.
+_DATASETS = {
+    silver.ORDERS: tables.ORDERS,
+    silver.TENDERS: tables.TENDERS,
+    silver.BIDDERS: tables.BIDDERS,
+    silver.COMPANIES: REGISTRY_DATASET,
 }
 
 
@@ -59,39 +59,39 @@ def build_lake(
     typed = silver.Silver(spark, f"{output}/{silver.SILVER_FOLDER}", edition)
     warehouse = Warehouse(spark, f"{output}/{gold.WAREHOUSE_FOLDER}", database, edition)
 
-    def staging_of(dataset: str) -> Staging:
-        return registry if dataset == REGISTRY_DATASET else drops
+    def staging_of(source: silver.Source) -> Staging:
+        return registry if source is silver.COMPANIES else drops
 
     def finish_staging(staging: Staging) -> None:
         if not staging.is_complete():
             (stage_registry if staging is registry else stage_drops)(files, staging)
 
-    def finish_silver(table: gold.GoldTable) -> None:
-        source, (dataset, _) = table.source, _FLOWS[table]
+    def finish_silver(source: silver.Source) -> None:
         if typed.table(source).state() == State.OK:
             return
         if source is silver.TENDERS:
-            typed.write(source, admit_tenders(drops, typed, tender_width))
+            admit_tenders(drops, typed, tender_width)
         else:
-            staged = staging_of(dataset).conformed(dataset, raw_spellings(source), unpack=source is silver.BIDDERS)
+            is_packable = source is silver.BIDDERS
+            staged = staging_of(source).conformed(_DATASETS[source], raw_spellings(source), unpack=is_packable)
             typed.write(source, silver.type_rows(staged, source))
 
     run_concurrently(spark, finish_staging, (drops, registry))
-    run_concurrently(spark, finish_silver, _FLOWS)
+    run_concurrently(spark, finish_silver, _DATASETS)
     build_star_schema(warehouse, typed.read, region_map, keep_if_finished=STAR_TABLES)
 
-    layers = []
-    for table, (dataset, measure) in _FLOWS.items():
-        name, gold_values = F.lit(table.name).alias("tabla"), named(region="region", measure=F.col(measure).cast("double"))
-        layers += [
-            staging_of(dataset).rows(dataset).select(name, F.lit("staged").alias("layer")),
-            typed.read(table.source).select(name, F.lit("silver").alias("layer")),
-            warehouse.read(table.name).select(name, F.lit("gold").alias("layer"), *gold_values),
-            spark.range(0, 1, 1, 1).select(name),
-        ]
-    counts = [F.count_if(F.col("layer") == layer).alias(f"{layer}_rows") for layer in ("staged", "silver", "gold")]
-    totals = named(n_regions=F.count_distinct("region"), total=F.sum("measure"))
-    return union_all(layers).groupBy("tabla").agg(*counts, *totals)
+    def rows_by_layer(table: gold.GoldTable) -> DataFrame:
+        layers = {
+            "staged": staging_of(table.source).rows(_DATASETS[table.source]).select(),
+            "silver": typed.read(table.source).select(),
+            "gold": warehouse.read(table.name).select("region", F.col(table.measure).cast("double")),
+        }
+        rows = union_all(rows.withColumn("layer", F.lit(layer)) for layer, rows in layers.items())
+        counts = [F.count_if(F.col("layer") == layer).alias(f"{layer}_rows") for layer in layers]
+        totals = named(n_regions=F.count_distinct("region"), total=F.sum(table.measure))
+        return rows.agg(F.lit(table.name).alias("tabla"), *counts, *totals)
+
+    return union_all(run_concurrently(spark, rows_by_layer, gold.GOLD_TABLES))
 
 
 def raw_to_warehouse(

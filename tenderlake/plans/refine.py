@@ -17,7 +17,7 @@ from tenderlake.plans.gold import (
     write_gold,
 )
 from tenderlake.plans.star_schema import TOP_ITEMS
-from tenderlake.plans.suppliers import FROM_ORDERS, FROM_TENDERS, supplier_mentions, write_supplier_dimension
+from tenderlake.plans.supplier_dimension import FROM_ORDERS, FROM_TENDERS, supplier_mentions, write_supplier_dimension
 from tenderlake.session import run_concurrently
 from tenderlake.sources.tables import ORDERS, TENDERS, read_table
 from tenderlake.storage.scratch import materialize

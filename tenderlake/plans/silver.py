@@ -1,18 +1,18 @@
 """Silver: staged text gets its types, row for row. Nothing is dropped, joined or shuffled."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderlake.functions.columns import find_column, named, quoted
+from tenderlake.functions.columns import Reader, find_column, quoted
 from tenderlake.functions.dates import parse_date
 from tenderlake.functions.numbers import parse_amount, parse_count
 from tenderlake.functions.rut import plain_body, rut_body, rut_digit
 from tenderlake.functions.text import clean_text
-from tenderlake.operators.frames import text_columns, union_all
+from tenderlake.operators.frames import select_parsed, text_columns, union_all
 from tenderlake.operators.unpacking import repair_packed
 from tenderlake.sources import tables
 from tenderlake.storage.scratch import output_folder
@@ -35,12 +35,12 @@ class Source:
     main_rut: str
     main_date: str
     dates: Sequence[str]
-    derived: Mapping[str, tuple[Callable[[Column], Column], str]]
+    derived: Mapping[str, tuple[Reader, str]]
     amounts: Sequence[str] = ()
     counts: Mapping[str, str] = field(default_factory=dict)
 
 
-def _rut_parts(*columns: str) -> dict[str, tuple[Callable[[Column], Column], str]]:
+def _rut_parts(*columns: str) -> dict[str, tuple[Reader, str]]:
     parts = {"cuerpo": rut_body, "dv": rut_digit}
     return {f"{column}_{part}": (read, column) for column in columns for part, read in parts.items()}
 
@@ -103,29 +103,30 @@ TENDERS = Source(
 SOURCES = (COMPANIES, ORDERS, BIDDERS, TENDERS)
 
 
-def type_rows(staged: DataFrame, source: Source, *, compat: bool = False) -> DataFrame:
+def type_rows(
+    staged: DataFrame, source: Source, *, only: Iterable[str] | None = None, compat: bool = False
+) -> DataFrame:
     """Apply a source's rules to a batch or a stream, skipping those whose column the input lacks.
 
-    Unreadable values become null. ``compat`` reads amounts and counts the legacy way.
+    Unreadable values become null, and a date or amount that is no text any more is only cast. ``only``
+    limits the work to some silver columns. ``compat`` reads amounts and counts the legacy way.
     """
-    texts = set(text_columns(staged))
-    in_place = {find_column(staged.columns, name): (parse_date, "timestamp_ntz") for name in source.dates} | {
-        find_column(staged.columns, name): (partial(parse_amount, compat=compat), "double") for name in source.amounts
-    }
-
-    def typed(name: str) -> Column:
-        column = F.col(quoted(name))
-        read, data_type = in_place.get(name, (clean_text, None))
-        if name in texts:
-            return read(column)
-        return column.try_cast(data_type) if data_type else column
-
-    columns = {name: typed(name) for name in staged.columns}
-    counts = {name: (partial(parse_count, compat=compat), origin) for name, origin in source.counts.items()}
-    for name, (read, origin) in {**source.derived, **counts}.items():
+    read_amount, read_count = partial(parse_amount, compat=compat), partial(parse_count, compat=compat)
+    in_place = {find_column(staged.columns, name): (parse_date, "timestamp_ntz") for name in source.dates}
+    in_place |= {find_column(staged.columns, name): (read_amount, "double") for name in source.amounts}
+    added = {**source.derived, **{name: (read_count, origin) for name, origin in source.counts.items()}}
+
+    columns, texts = {}, text_columns(staged)
+    for name in staged.columns:
+        read, data_type = in_place.get(name, (clean_text, staged.schema[name].dataType))
+        columns[name] = (read, name) if name in texts else F.col(quoted(name)).try_cast(data_type)
+    for name, (read, origin) in added.items():
         if found := find_column(staged.columns, origin):
-            columns[name] = read(F.col(quoted(found)).cast("string"))
-    return staged.select(named(**columns))
+            columns[name] = (read, found)
+    if only is not None:
+        wanted = {find_column(list(columns), name) for name in only}
+        columns = {name: definition for name, definition in columns.items() if name in wanted}
+    return select_parsed(staged, columns)
 
 
 def combine_inputs(inputs: Sequence[DataFrame]) -> DataFrame:
@@ -135,12 +136,15 @@ def combine_inputs(inputs: Sequence[DataFrame]) -> DataFrame:
 
 def staged_inputs(spark: SparkSession, data_dir: str, source: Source) -> dict[str, DataFrame]:
     """A source's staged tables by name."""
-    return {name: tables.read_table(spark, data_dir, name) for name in source.inputs}
+    return {name: tables.read_for_parsing(spark, data_dir, name) for name in source.inputs}
 
 
-def typed_source(spark: SparkSession, data_dir: str, source: Source, *, compat: bool = False) -> DataFrame:
-    """A source's silver rows straight from its staged tables; only the columns that get used are computed."""
-    return type_rows(combine_inputs(list(staged_inputs(spark, data_dir, source).values())), source, compat=compat)
+def typed_source(
+    spark: SparkSession, data_dir: str, source: Source, *, only: Iterable[str] | None = None, compat: bool = False
+) -> DataFrame:
+    """A source's silver rows straight from its staged tables; see ``type_rows``."""
+    staged = combine_inputs(list(staged_inputs(spark, data_dir, source).values()))
+    return type_rows(staged, source, only=only, compat=compat)
 
 
 class Silver:

@@ -85,7 +85,7 @@ class Staging:
         names, sizes = _dataset_shapes(staged)
 
         def write_dataset(dataset: str | None) -> None:
-            own = spread(blocks.where(F.col("dataset").eqNullSafe(dataset)), sizes[dataset], block_bytes)
+            own = spread(blocks.where(F.col("dataset").eqNullSafe(dataset)), sizes[dataset])
             rows = read_columns(own, LINEAGE, names[dataset], _WAS_CUT)
             if registry_rules:
                 values = {name: null_exact_tokens(quoted(name)) for name in names[dataset]}

@@ -20,6 +20,8 @@ UNKNOWN_REGION = "No Disponible"
 FROM_TENDERS = "licitaciones"
 FROM_ORDERS = "ordenes"
 
+_FROM_REGISTRY = ("nombre_empresa", "region", "actividad_economica")
+
 
 def supplier_mentions(tender_facts: DataFrame, order_facts: DataFrame) -> DataFrame:
     """Each distinct spelling of a supplier's tax number and name in either fact, with its ``n_rows``."""
@@ -50,9 +52,7 @@ def merge_registry(suppliers: DataFrame, companies: DataFrame, *, compat: bool =
     A supplier keeps its own name if it has one. Of a company's several filings the least is taken, so
     the result is repeatable. ``compat`` keeps the placeholder region, as the legacy merge did.
     """
-    filings = companies.groupBy("rut_cuerpo").agg(
-        least_nulls_last("nombre_empresa", "region", "actividad_economica").alias("filing")
-    )
+    filings = companies.groupBy("rut_cuerpo").agg(least_nulls_last(*_FROM_REGISTRY).alias("filing"))
     is_match = F.col("rut_cuerpo").isNotNull()
     updates = {
         "razon_social": F.coalesce("razon_social", "filing.nombre_empresa"),
@@ -80,8 +80,13 @@ def suppliers_consolidate(
     spark: SparkSession, data_dir: str, *, output: str | None = None, compat: bool = False
 ) -> DataFrame:
     """Build the supplier dimension from both facts, with the registry's name, region and activity."""
+    needed = {
+        TENDER_FACTS: ["rut_proveedor", "nombre_proveedor"],
+        ORDER_FACTS: ["RutSucursal_cuerpo", "RutSucursal_dv", "nombre_proveedor"],
+        COMPANY_DIMENSION: ["rut_cuerpo", *_FROM_REGISTRY],
+    }
     tenders, orders, companies = run_concurrently(
-        spark, lambda table: gold_from_staging(spark, data_dir, table), (TENDER_FACTS, ORDER_FACTS, COMPANY_DIMENSION)
+        spark, lambda table: gold_from_staging(spark, data_dir, table, only=needed[table]), needed
     )
     mentions = supplier_mentions(tenders, orders)
     return write_supplier_dimension(open_warehouse(spark, output), mentions, companies, compat=compat)

@@ -6,27 +6,27 @@ from pyspark.sql import functions as F
 from tenderlake.functions.columns import named
 from tenderlake.functions.paths import dataset_of
 from tenderlake.plans import silver
-from tenderlake.plans.headers import raw_spellings
+from tenderlake.plans.raw_columns import raw_spellings
 from tenderlake.plans.staging import Staging, stage_drops
 from tenderlake.sources.raw_folder import raw_files
 from tenderlake.sources.tables import MASTER_SCHEMA, TENDERS, read_table
-from tenderlake.storage.scratch import output_folder, scratch_folder
+from tenderlake.storage.scratch import materialize, output_folder, scratch_folder
 from tenderlake.storage.table import store
 
 TENDER_FILE_WIDTH = 105
 
 
 def admit_tenders(staging: Staging, target: silver.Silver, width: int = TENDER_FILE_WIDTH) -> DataFrame:
-    """List the tender files of another width in the table ``held_back``, and return the typed rows of the rest."""
-    verdicts = judge_widths(staging, width)
-    store(verdicts.where(~F.col("accepted")).select("path", "n_columns", "n_rows"), f"{target.folder}/held_back")
-    return silver.type_rows(staging.conformed(TENDERS, raw_spellings(silver.TENDERS), width=width), silver.TENDERS)
-
+    """Write the rows of tender files with ``width`` columns to silver, and list the others in ``held_back``.
 
-def judge_widths(staging: Staging, width: int) -> DataFrame:
-    """The staged tender files with their ``n_columns`` and ``n_rows``, and whether they are ``accepted``."""
-    files = staging.file_counts([TENDERS]).where("is_staged")
-    return files.withColumns({"n_columns": F.size("header"), "accepted": F.size("header") == width})
+    Returns the manifest of all staged tender files with ``n_columns``, ``n_rows`` and ``accepted``.
+    """
+    files = staging.file_counts([TENDERS]).where("is_staged").select("path", "dataset", "header", "n_rows")
+    verdicts = materialize(files.withColumns({"n_columns": F.size("header"), "accepted": F.size("header") == width}))
+    store(verdicts.where(~F.col("accepted")).select("path", "n_columns", "n_rows"), f"{target.folder}/held_back")
+    admitted = staging.conformed(TENDERS, raw_spellings(silver.TENDERS), width=width)
+    target.write(silver.TENDERS, silver.type_rows(admitted, silver.TENDERS))
+    return verdicts
 
 
 def schema_width_gate(
@@ -45,9 +45,8 @@ def schema_width_gate(
     staging = Staging(spark, scratch_folder(spark))
     stage_drops(raw_files(spark, data_dir, raw_folder).where(dataset_of("path") == TENDERS), staging)
     target = silver.Silver(spark, f"{output_folder(spark, output)}/{silver.SILVER_FOLDER}")
-    target.write(silver.TENDERS, admit_tenders(staging, target, width))
-
-    expected = read_table(spark, data_dir, MASTER_SCHEMA).groupBy("dataset").agg(F.collect_set("columna").alias("names"))
+    master = read_table(spark, data_dir, MASTER_SCHEMA)
+    expected = master.groupBy("dataset").agg(F.collect_set("columna").alias("names"))
     n_missing = F.size(F.array_except(F.coalesce("names", F.array()), "header"))
-    verdicts = judge_widths(staging, width).join(expected, "dataset", "left")
+    verdicts = admit_tenders(staging, target, width).join(expected, "dataset", "left")
     return verdicts.select("path", "n_columns", "accepted", "n_rows", *named(n_missing=n_missing))

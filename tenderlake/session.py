@@ -9,19 +9,23 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Typing a wide table generates methods above the size that the JVM compiles by default.
-_COMPILE_WIDE_PROJECTIONS = "-XX:-DontCompileHugeMethods"
-
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Text is often parsed after a shuffle, so even a small partition is worth a task of its own.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.driver.defaultJavaOptions": _COMPILE_WIDE_PROJECTIONS,
-    "spark.executor.defaultJavaOptions": _COMPILE_WIDE_PROJECTIONS,
+}
+
+# On one machine, listing folders in a job of their own costs more than it saves.
+LOCAL_SETTINGS = {
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
 }
 
 MAX_CONCURRENT_JOBS = 8
@@ -29,7 +33,8 @@ MAX_CONCURRENT_JOBS = 8
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session; without ``master`` the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("tenderlake").config(map={**SETTINGS, **(settings or {})})
+    defaults = SETTINGS | LOCAL_SETTINGS if master and master.startswith("local") else SETTINGS
+    builder = SparkSession.builder.appName("tenderlake").config(map={**defaults, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -1,5 +1,6 @@
 """The staged tables of a data folder, each a Parquet file or folder called ``<name>.parquet``."""
 
+import math
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,12 +18,26 @@ RAW_FILES = "archivos_raw"
 REGION_MAP = "mapeo_regiones"
 MASTER_SCHEMA = "esquema_maestro"
 
+_LEAST_BYTES_PER_SCAN = 4 << 20
+_BYTES_WORTH_A_TASK = 128 << 10
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A staged table, with the columns of all its files matched by name."""
     return spark.read.option("mergeSchema", True).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A staged table for work that costs far more than reading it.
+
+    Spark reads a table of a few megabytes in one or two tasks, so its rows are dealt out to the idle
+    cores. A larger table fills them as it is, and is not shuffled.
+    """
+    rows, n_bytes = read_table(spark, data_dir, name), Folder(spark, f"{data_dir}/{name}.parquet").n_bytes()
+    n_tasks = min(spark.sparkContext.defaultParallelism, n_bytes // _BYTES_WORTH_A_TASK)
+    return rows.repartition(n_tasks) if n_tasks > 2 * math.ceil(n_bytes / _LEAST_BYTES_PER_SCAN) else rows
+
+
 def read_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, DataFrame]:
     """Several staged tables by name, with their files listed side by side."""
     names = list(names)

@@ -16,9 +16,11 @@ _VALUES = {
     "clean": rf"""list_transform([regexp_replace($, '^{_SPACE}+|{_SPACE}+\z', '', 'g')],
         lambda t: CASE WHEN upper(t) NOT IN ('', 'NULL', 'NONE', 'NA', 'N/A', '-') THEN t END)[1]""",
     "upper": "upper(replace(@clean($), 'ß', 'SS'))",
-    "flag": "CASE WHEN @upper($) IN ('1', 'TRUE', 'SI', 'SÍ') THEN true WHEN @upper($) IN ('0', 'FALSE', 'NO') THEN false END",
+    "flag": """CASE WHEN @upper($) IN ('1', 'TRUE', 'SI', 'SÍ') THEN true
+        WHEN @upper($) IN ('0', 'FALSE', 'NO') THEN false END""",
     "product": r"CASE WHEN regexp_full_match(@clean($), '\d{8}') THEN @clean($) END",
-    "region": "coalesce((SELECT map(list(nombre_original), list(nombre_estandarizado)) FROM mapeo_regiones)[@upper($)], @upper($))",
+    "region": """coalesce(
+        (SELECT map(list(nombre_original), list(nombre_estandarizado)) FROM mapeo_regiones)[@upper($)], @upper($))""",
     "body": r"""list_transform([regexp_replace(upper($), '[^0-9K]', '', 'g')],
         lambda r: CASE WHEN regexp_full_match(r, '\d+.') THEN try_cast(r[:-2] AS BIGINT) END)[1]""",
     "digit": r"""list_transform([regexp_replace(upper($), '[^0-9K]', '', 'g')],
@@ -37,7 +39,8 @@ _VALUES = {
         WHEN regexp_full_match(d, '\d\d?-\d\d?-\d{4}') THEN try_strptime(d, '%d-%m-%Y')
         WHEN regexp_full_match(d, '\d\d?/\d\d?/\d{4}') THEN try_strptime(d, '%d/%m/%Y')
         WHEN regexp_full_match(d, '\d{4}/\d\d?/\d\d?') THEN try_strptime(d, '%Y/%m/%d') END)[1]""",
-    "number_text": rf"regexp_replace(regexp_replace(regexp_replace($, '{_SPACE}', '', 'g'), '^[^0-9+.,-]+', ''), '\D+\z', '')",
+    "number_text": rf"""regexp_replace(
+        regexp_replace(regexp_replace($, '{_SPACE}', '', 'g'), '^[^0-9+.,-]+', ''), '\D+\z', '')""",
     "amount": r"""list_filter(list_transform([@number_text($)], lambda a: try_cast(CASE
         WHEN regexp_full_match(a, '[+-]?(\d{1,3}(\.\d{3})+,\d+|\d{1,3}(\.\d{3}){2,})')
             THEN replace(replace(a, '.', ''), ',', '.')
@@ -45,6 +48,10 @@ _VALUES = {
         WHEN regexp_full_match(a, '[+-]?\d*,\d+') THEN replace(a, ',', '.')
         WHEN regexp_full_match(a, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') THEN a
         END AS DOUBLE)), lambda x: isfinite(x))[1]""",
+    "legacy_amount": r"""list_filter(list_transform([regexp_replace($, '[^0-9.-]', '', 'g')],
+        lambda a: CASE WHEN regexp_full_match(a, '-?\d*\.?\d*') THEN try_cast(a AS DOUBLE) END),
+        lambda x: isfinite(x))[1]""",
+    "legacy_count": r"try_cast(regexp_replace($, '\D', '', 'g') AS BIGINT)",
     "count": "try_cast(trunc(@amount($)) AS BIGINT)",
 }
 

@@ -7,6 +7,7 @@ from tenderlake.analytics.facts import bids, read_decided_bids, read_spend_lines
 from tenderlake.functions.columns import named
 from tenderlake.functions.numbers import parse_amount, sum_or_zero
 from tenderlake.operators.contests import beaten_counts, frequent_pairs, pagerank
+from tenderlake.operators.joins import join_skewed
 from tenderlake.sources.tables import BIDDERS, read_table
 from tenderlake.storage.scratch import materialize
 
@@ -25,7 +26,7 @@ def supplier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
         score=F.try_divide(n_won, expected_wins),
         contract_total=sum_or_zero(F.when(F.col("won"), F.col("value"))),
     )
-    cards = every_bid.join(decided, "tender", "left").groupBy("supplier").agg(*measures)
+    cards = join_skewed(every_bid, decided, ["tender"], "left").groupBy("supplier").agg(*measures)
     sales = read_spend_lines(spark, data_dir, "supplier").groupBy("supplier").agg(F.sum("spend").alias("order_spend"))
     return cards.join(sales, "supplier", "left").fillna({"order_spend": 0.0})
 
@@ -34,13 +35,11 @@ def bidder_rivalry(spark: SparkSession, data_dir: str, *, min_shared: int = 3) -
     """Find the pairs of suppliers that keep meeting in decided tenders, and who wins when they do."""
     decided = read_decided_bids(spark, data_dir)
     activity = decided.groupBy("supplier").count()
+    pairs = frequent_pairs(decided, min_shared)
+    for side in "ab":
+        pairs = join_skewed(pairs, activity.toDF(f"supplier_{side}", f"n_{side}"), [f"supplier_{side}"])
     n_either = F.col("n_a") + F.col("n_b") - F.col("n_shared")
-    return (
-        frequent_pairs(decided, min_shared)
-        .join(activity.toDF("supplier_a", "n_a"), "supplier_a")
-        .join(activity.toDF("supplier_b", "n_b"), "supplier_b")
-        .select("supplier_a", "supplier_b", "n_shared", "a_wins", "b_wins", *named(overlap=F.col("n_shared") / n_either))
-    )
+    return pairs.withColumn("overlap", F.col("n_shared") / n_either).drop("n_a", "n_b")
 
 
 def bidder_strength_rank(

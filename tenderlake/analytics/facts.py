@@ -10,9 +10,10 @@ from tenderlake.functions.columns import named
 from tenderlake.functions.dates import parse_date, parse_day
 from tenderlake.functions.numbers import OUTLIER_LIMIT, is_outlier, parse_amount
 from tenderlake.functions.rut import rut_body
-from tenderlake.functions.text import clean_text, has_value, parse_flag, product_code, product_segment, upper_text
-from tenderlake.operators.deliveries import current_rows, summarize_latest
+from tenderlake.functions.text import clean_text, parse_flag, product_code, product_segment, upper_text
+from tenderlake.operators.deliveries import distinct_rows, summarize_latest, without_superseded
 from tenderlake.operators.frames import computed_once
+from tenderlake.operators.joins import join_skewed
 from tenderlake.operators.regions import standardize_region
 from tenderlake.plans.calendar import FIRST_DAY, LAST_DAY
 from tenderlake.sources.tables import BIDDERS, ORDERS, TENDERS, read_region_map, read_table
@@ -60,15 +61,15 @@ TENDER_FIELDS = {
     "awarded_quantity": (parse_amount, "CantidadAdjudicada"),
 }
 
-_REGION_FIELDS = ("region", "supplier_region")
+_REGION_FIELDS = {"region", "supplier_region"}
 
 
 def staged_line_columns(*fields: str) -> list[str]:
-    """The staged order columns that ``judge_lines`` reads for these fields."""
+    """The staged order columns that ``parse_lines`` reads for these fields."""
     return ["totalLineaNeto", "FechaCreacion", "Estado", "MontoTotalOC", *(LINE_FIELDS[name][1] for name in fields)]
 
 
-def judge_lines(rows: DataFrame, *fields: str) -> DataFrame:
+def parse_lines(rows: DataFrame, *fields: str) -> DataFrame:
     """Replace the staged columns of order rows by ``spend``, ``day``, the ``fields`` and ``is_spend``.
 
     A line is spend if it has an amount and a day in the calendar, its order is not cancelled, and neither
@@ -84,8 +85,10 @@ def judge_lines(rows: DataFrame, *fields: str) -> DataFrame:
 
 def spend_lines(orders: DataFrame, *fields: str) -> DataFrame:
     """The current order lines that count as spend: ``order``, ``spend``, ``day``, ``year`` and the ``fields``."""
-    lines = judge_lines(current_rows(orders, "ID", staged_line_columns(*fields)), *fields).where("is_spend")
-    return lines.select(*named(order="document", year=F.year("day")), "day", "spend", *fields)
+    lines = parse_lines(distinct_rows(orders, "ID", staged_line_columns(*fields)), *fields).where("is_spend")
+    deliveries = orders.select(clean_text("ID").alias("document"), "periodo")
+    current = without_superseded(lines, deliveries, "document")
+    return current.select(*named(order="document", year=F.year("day")), "day", "spend", *fields)
 
 
 def read_spend_lines(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
@@ -95,8 +98,8 @@ def read_spend_lines(spark: SparkSession, data_dir: str, *fields: str) -> DataFr
 
 def tender_rows(tenders: DataFrame, *fields: str) -> DataFrame:
     """The rows of all deliveries that name a tender: ``tender``, ``periodo`` and the ``fields``."""
-    rows = tenders.where(has_value("CodigoExterno"))
-    return computed_once(rows.select(clean_text("CodigoExterno").alias("tender"), "periodo", *_read(TENDER_FIELDS, fields)))
+    tender = clean_text("CodigoExterno").alias("tender")
+    return computed_once(tenders.select(tender, "periodo", *_read(TENDER_FIELDS, fields))).dropna(subset="tender")
 
 
 def read_tender_rows(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
@@ -131,7 +134,7 @@ def bids(bidders: DataFrame, **fields: Column) -> DataFrame:
 def read_decided_bids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bids in tenders that somebody won, kept in scratch space for repeated reading."""
     every_bid = materialize(bids(read_table(spark, data_dir, BIDDERS)))
-    return materialize(every_bid.join(every_bid.where("won").select("tender").distinct(), "tender", "semi"))
+    return materialize(join_skewed(every_bid, every_bid.where("won").select("tender").distinct(), ["tender"], "semi"))
 
 
 def _read(definitions: dict, fields: tuple[str, ...]) -> list[Column]:
@@ -139,6 +142,6 @@ def _read(definitions: dict, fields: tuple[str, ...]) -> list[Column]:
 
 
 def _with_standard_regions(rows: DataFrame, data_dir: str) -> DataFrame:
-    for column in set(_REGION_FIELDS) & set(rows.columns):
+    for column in sorted(_REGION_FIELDS.intersection(rows.columns)):
         rows = standardize_region(rows, read_region_map(rows.sparkSession, data_dir), column)
     return rows

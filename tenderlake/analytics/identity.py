@@ -9,6 +9,7 @@ from tenderlake.functions.text import upper_text
 from tenderlake.operators.components import connected_components
 from tenderlake.operators.edit_join import edit_distance_join
 from tenderlake.operators.frames import computed_once, union_all
+from tenderlake.operators.joins import join_skewed
 from tenderlake.sources.tables import BIDDERS, ORDERS, REGISTRY, TENDERS, read_table, read_tables
 from tenderlake.storage.scratch import materialize
 
@@ -43,15 +44,11 @@ def supplier_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     aliases = _supplier_aliases(spark, data_dir, *_SUPPLIER_COLUMNS)
     real = aliases.where(F.col("is_valid") & (F.col("supplier") >= LEAST_REAL_BODY))
     names = materialize(real.select("supplier", "name").distinct())
-    links = names.join(names.groupBy("name").agg(F.min("supplier").alias("namesake")), "name")
+    links = join_skewed(names, names.groupBy("name").agg(F.min("supplier").alias("namesake")), ["name"])
     components = connected_components(links, "supplier", "namesake").withColumnRenamed("node", "supplier")
-    clusters = components.join(components.groupBy("component").count(), "component")
-    return (
-        names.select("supplier")
-        .distinct()
-        .join(clusters, "supplier", "left")
-        .select("supplier", *named(cluster_id=F.coalesce("component", "supplier"), cluster_size=F.nvl("count", F.lit(1))))
-    )
+    clusters = join_skewed(components, components.groupBy("component").count(), ["component"])
+    identity = named(cluster_id=F.coalesce("component", "supplier"), cluster_size=F.coalesce("count", F.lit(1)))
+    return names.select("supplier").distinct().join(clusters, "supplier", "left").select("supplier", *identity)
 
 
 def _supplier_aliases(spark: SparkSession, data_dir: str, *tables: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tenderlake.analytics.facts import read_spend_lines
 from tenderlake.functions.columns import named
 from tenderlake.functions.text import product_segment
+from tenderlake.operators.joins import join_skewed
 from tenderlake.operators.median import exact_median
 from tenderlake.storage.scratch import materialize
 
@@ -29,14 +30,15 @@ def price_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unit_price_anomalies(spark: SparkSession, data_dir: str, *, factor: float = 5, min_peers: int = 10) -> DataFrame:
     """Flag the lines priced more than ``factor`` times above or below the median of their good."""
-    lines = materialize(_priced_lines(spark, data_dir, "item").select(*named(id_oc="order", id_item="item"), *_GOOD, "price"))
+    priced = _priced_lines(spark, data_dir, "item")
+    lines = materialize(priced.select(*named(id_oc="order", id_item="item"), *_GOOD, "price"))
     usual = exact_median(lines, _GOOD, "price").where(F.col("n_values") >= min_peers)
     price, median = F.col("price"), F.col("median")
     direction = F.when(price > median * factor, "high").when(price * factor < median, "low")
-    judged = lines.join(usual, _GOOD).select(
+    compared = join_skewed(lines, usual, _GOOD).select(
         *lines.columns, *named(median_price=median, n_peers="n_values", direction=direction)
     )
-    return judged.dropna(subset="direction")
+    return compared.dropna(subset="direction")
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str, *, accuracy: int = 1_000) -> DataFrame:

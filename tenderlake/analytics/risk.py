@@ -8,6 +8,7 @@ from tenderlake.functions.columns import named
 from tenderlake.functions.dates import parse_day
 from tenderlake.functions.rut import plain_body
 from tenderlake.operators.frames import computed_once
+from tenderlake.operators.joins import join_skewed
 from tenderlake.sources.tables import REGISTRY, read_table
 from tenderlake.storage.scratch import materialize
 
@@ -32,7 +33,7 @@ def direct_purchase_bursts(
         .withColumn("first_day", F.max("run_start").over(by_day))
     )
     return (
-        orders.join(runs, [*pair, "day"])
+        join_skewed(orders, runs, [*pair, "day"])
         .groupBy(*pair, "first_day")
         .agg(*named(last_day=F.max("day"), n_orders=F.count_distinct("order"), spend=F.sum("spend")))
         .where(F.col("n_orders") >= min_orders)
@@ -61,9 +62,9 @@ def orders_after_closure(spark: SparkSession, data_dir: str) -> DataFrame:
         spend=F.sum("spend"),
         last_order=F.max("day"),
     )
+    lines = read_spend_lines(spark, data_dir, "supplier", "buyer")
     return (
-        read_spend_lines(spark, data_dir, "supplier", "buyer")
-        .join(closed_companies(read_table(spark, data_dir, REGISTRY)), "supplier")
+        join_skewed(lines, closed_companies(read_table(spark, data_dir, REGISTRY)), ["supplier"])
         .where(F.col("day") > F.col("closed_on"))
         .groupBy("supplier", "closed_on")
         .agg(*measures)

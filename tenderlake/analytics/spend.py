@@ -34,7 +34,8 @@ def monthly_regional_spend(spark: SparkSession, data_dir: str) -> DataFrame:
         spend_ytd=F.sum("spend").over(Window.partitionBy("region", F.year("month")).orderBy("month")),
         spend_prior_year=F.lag("spend", 12).over(Window.partitionBy("region").orderBy("month")),
     )
-    return every_month(totals, "region").join(working_days, "month").select("month", "region", "n_orders", "spend", *trends)
+    dense = every_month(totals, "region").join(working_days, "month")
+    return dense.select("month", "region", "n_orders", "spend", *trends)
 
 
 def spend_cube(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -52,7 +53,8 @@ def spend_cube(spark: SparkSession, data_dir: str, *, output: str | None = None)
         .agg(*named(n_lines=F.count("*"), spend=F.sum("spend")))
     )
     levels = map("".join, product(*((letter, "-") for letter in _CUBE_DIMENSIONS.values())))
-    kept = [F.when(F.col("level").contains(letter), F.col(name)).alias(name) for name, letter in _CUBE_DIMENSIONS.items()]
+    level = F.col("level")
+    kept = [F.when(level.contains(letter), F.col(name)).alias(name) for name, letter in _CUBE_DIMENSIONS.items()]
     per_level = (
         finest.withColumn("level", F.explode(text_array(levels)))
         .groupBy("level", *kept, "kind", "member")

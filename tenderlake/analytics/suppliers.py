@@ -10,6 +10,7 @@ from tenderlake.functions.rut import plain_body
 from tenderlake.functions.text import upper_text
 from tenderlake.operators.deliveries import summarize_latest
 from tenderlake.operators.frames import computed_once, top_per_group
+from tenderlake.operators.joins import join_skewed
 from tenderlake.sources.tables import REGISTRY, read_table
 from tenderlake.storage.scratch import materialize
 
@@ -76,12 +77,12 @@ def supplier_opportunities(spark: SparkSession, data_dir: str, *, top: int = 5)
     rows = materialize(read_tender_rows(spark, data_dir, "estado", "region", "closes_at", "product"))
     headers = summarize_latest(rows, "tender", **{name: F.max(name) for name in ("estado", "region", "closes_at")})
     products = rows.select("tender", "periodo", "product").distinct()
-    demand = headers.where(F.col("estado") == OPEN).join(products, ["tender", "periodo"]).dropna(subset=market)
+    demand = join_skewed(products, headers.where(F.col("estado") == OPEN), ["tender", "periodo"])
 
     lines = read_spend_lines(spark, data_dir, "supplier", *market).dropna(subset=["supplier", *market])
     experience = lines.groupBy("supplier", *market).agg(F.count_distinct("order").alias("n_orders"))
     scored = (
-        experience.join(top_per_group(demand, market, tie_break, top), market)
+        join_skewed(experience, top_per_group(demand, market, tie_break, top), market)
         .groupBy("supplier", "tender", "closes_at")
         .agg(F.max("n_orders").alias("score"))
     )

@@ -8,7 +8,7 @@ from tenderlake.functions.columns import named
 from tenderlake.functions.dates import working_days_between
 from tenderlake.functions.numbers import OUTLIER_LIMIT
 from tenderlake.operators.deliveries import summarize_latest, without_superseded
-from tenderlake.operators.frames import join_null_safe
+from tenderlake.operators.joins import join_null_safe, join_skewed
 from tenderlake.operators.median import exact_median
 from tenderlake.plans.calendar import FIRST_DAY, LAST_DAY
 from tenderlake.storage.scratch import materialize
@@ -37,8 +37,9 @@ def award_savings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare awarded with estimated amounts by year, sector and currency, leaving out implausible ones."""
     estimated, awarded = F.col("estimated_amount"), F.col("awarded_amount")
     key = ["year", "sector", "currency"]
+    fields = ("estado", "awarded_at", "sector", "currency", "estimated_amount", "awarded_amount")
     tenders = materialize(
-        read_tenders(spark, data_dir, "estado", "awarded_at", "sector", "currency", "estimated_amount", "awarded_amount")
+        read_tenders(spark, data_dir, *fields)
         .where(F.col("estado") == AWARDED)
         .where((estimated > 0) & (awarded > 0) & (F.greatest(estimated, awarded) <= OUTLIER_LIMIT))
         .withColumns({"year": F.year("awarded_at"), "ratio": awarded / estimated})
@@ -95,10 +96,9 @@ def tender_order_link(spark: SparkSession, data_dir: str) -> DataFrame:
     winners = without_superseded(offers, offers, "tender").select("tender", "supplier", F.lit(True).alias("won"))
 
     to_non_winner = F.col("supplier").isNotNull() & F.col("won").isNull()
+    lines = read_spend_lines(spark, data_dir, "tender", "supplier").dropna(subset="tender")
     citations = (
-        read_spend_lines(spark, data_dir, "tender", "supplier")
-        .dropna(subset="tender")
-        .join(winners, ["tender", "supplier"], "left")
+        join_skewed(lines, winners, ["tender", "supplier"], "left")
         .groupBy("tender")
         .agg(
             *named(

@@ -1,6 +1,6 @@
 """Column profiles: null words, null rates and cardinalities."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderlake.functions.columns import named, quoted
@@ -67,24 +67,24 @@ def null_token_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         n_trimmed=F.count_if(F.octet_length(cleaned) < F.octet_length(raw)),
         n_unchanged=F.count_if(F.octet_length(cleaned) == F.octet_length(raw)),
     )
-    cells = text_cells(tables).withColumn("cleaned", clean_text("raw"))
-    return _for_every_column(tables, cells.groupBy("table_name", "column_name").agg(*counts)).fillna(0)
+    key = ["table_name", "column_name"]
+    found = text_cells(tables).withColumn("cleaned", clean_text("raw")).groupBy(key).agg(*counts)
+    columns = [(table, name) for table, rows in tables.items() for name in text_columns(rows)]
+    return literal_rows(spark, columns, "table_name string, column_name string").join(found, key, "left").fillna(0)
 
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every text column of both facts, to tell keys from categories; distinct counts are within 2%."""
-    tables = read_tables(spark, data_dir, (ORDERS, TENDERS))
-    measures = named(
-        n_values=F.count("raw"),
-        max_length=F.max(F.length("raw")),
-        n_distinct=F.hll_sketch_estimate(distinct_sketch("raw")),
+    """Profile every text column of both facts, to tell keys from categories, with sketched distinct counts."""
+
+    def profile(name: str) -> Column:
+        values = F.col(quoted(name))
+        n_distinct = F.hll_sketch_estimate(distinct_sketch(values))
+        measures = named(n_values=F.count(values), max_length=F.max(F.length(values)), n_distinct=n_distinct)
+        return F.struct(F.lit(name).alias("column_name"), *measures)
+
+    return union_all(
+        rows.agg(F.array(*map(profile, text_columns(rows))).alias("profiles")).select(
+            F.lit(table).alias("table_name"), F.inline("profiles")
+        )
+        for table, rows in read_tables(spark, data_dir, (ORDERS, TENDERS)).items()
     )
-    profile = text_cells(tables).groupBy("table_name", "column_name").agg(*measures)
-    return _for_every_column(tables, profile).fillna(0, ["n_values", "n_distinct"])
-
-
-def _for_every_column(tables: dict[str, DataFrame], profile: DataFrame) -> DataFrame:
-    """The profile with a row for each text column, also for those of an empty table."""
-    columns = [(table, name) for table, rows in tables.items() for name in text_columns(rows)]
-    listed = literal_rows(profile.sparkSession, columns, "table_name string, column_name string")
-    return listed.join(profile, ["table_name", "column_name"], "left")

@@ -40,7 +40,8 @@ def date_format_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def amount_parse_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read every distinct amount text, beside the legacy reading that drops decimal commas and exponents."""
-    cells = text_cells(read_tables(spark, data_dir, (ORDERS, TENDERS, BIDDERS)), lambda column: column in POOLED_AMOUNTS)
+    tables = read_tables(spark, data_dir, (ORDERS, TENDERS, BIDDERS))
+    cells = text_cells(tables, lambda column: column in POOLED_AMOUNTS)
     texts = cells.dropna(subset="raw").groupBy("raw").agg(F.count("*").alias("n_values"))
     return texts.withColumns({"amount": parse_amount("raw"), "amount_compat": parse_amount("raw", compat=True)})
 

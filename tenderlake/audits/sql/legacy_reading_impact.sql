@@ -5,7 +5,8 @@ WITH facts AS (
     UNION ALL SELECT 'dim_oferentes', @upper(region_empresa), @amount(monto_contrato), @legacy_amount(monto_contrato)
     FROM @all_bidders WHERE length(@upper(rut_raw)) >= 3
     UNION ALL
-    SELECT 'fact_licitaciones', @upper(RegionUnidad), @amount(Valor_Total_Ofertado), @legacy_amount(Valor_Total_Ofertado)
+    SELECT 'fact_licitaciones', @upper(RegionUnidad), @amount(Valor_Total_Ofertado),
+        @legacy_amount(Valor_Total_Ofertado)
     FROM licitaciones WHERE @clean(CodigoExterno) IS NOT NULL
     UNION ALL
     SELECT 'fact_ordenes_compra', @upper(RegionUnidadCompra), @amount(totalLineaNeto), @legacy_amount(totalLineaNeto)

@@ -6,7 +6,8 @@ WITH spellings AS (
     )
     GROUP BY ALL
 )
-SELECT column_name, spelling, coalesce(max(nombre_estandarizado) FILTER (nombre_original = spelling), spelling) AS region,
+SELECT column_name, spelling,
+    coalesce(max(nombre_estandarizado) FILTER (nombre_original = spelling), spelling) AS region,
     coalesce(bool_or(nombre_original = spelling), false) AS mapped, n_rows, sum(n_rows)::BIGINT AS n_rows_compat
 FROM spellings LEFT JOIN mapeo_regiones ON spelling = nombre_original OR spelling = nombre_estandarizado
 GROUP BY column_name, spelling, n_rows

@@ -13,6 +13,7 @@ from tenderlake.functions.numbers import parse_amount
 from tenderlake.functions.rut import rut_body
 from tenderlake.functions.text import clean_text, has_value, parse_flag, upper_text
 from tenderlake.operators.frames import computed_once
+from tenderlake.operators.joins import join_skewed
 from tenderlake.operators.regions import standardize_region
 from tenderlake.sources.tables import BIDDERS, read_region_map, read_table
 from tenderlake.storage.scratch import materialize
@@ -38,16 +39,17 @@ def dated_bids(bidders: DataFrame, region_map: DataFrame) -> DataFrame:
     rows = computed_once(bidders.where(has_value("id_licitacion")).select(parsed))
     rows = standardize_region(standardize_region(rows, region_map), region_map, "buyer_region")
     of_tender = [F.max(name).alias(name) for name in ("published_on", "estimate")]
-    is_local = F.max(F.coalesce(F.col("region") == F.col("buyer_region"), F.lit(False)))
+    is_local = F.coalesce(F.col("region") == F.col("buyer_region"), F.lit(False))
+    of_bid = named(won=F.max("won"), is_local=F.max(is_local))
 
     # Rows without a supplier are no bids, but they still date their tender.
-    entries = materialize(rows.groupBy("tender", "supplier").agg(*named(won=F.max("won"), is_local=is_local), *of_tender))
+    entries = materialize(rows.groupBy("tender", "supplier").agg(*of_bid, *of_tender))
     is_bid = F.col("supplier").isNotNull()
     tenders = entries.groupBy("tender").agg(
         *named(n_bids=F.count("supplier"), n_won=F.count_if(is_bid & F.col("won"))), *of_tender
     )
     decided = tenders.where(F.col("n_won") > 0).dropna(subset="published_on")
-    return entries.where(is_bid).select("tender", "supplier", "won", "is_local").join(decided, "tender")
+    return join_skewed(entries.where(is_bid).select("tender", "supplier", "won", "is_local"), decided, ["tender"])
 
 
 def predict_wins(bids: DataFrame, first_scored_day: date) -> DataFrame:
@@ -67,10 +69,11 @@ def predict_wins(bids: DataFrame, first_scored_day: date) -> DataFrame:
         F.log1p(F.greatest("estimate", F.lit(0))),
         F.col("estimate").isNull().cast("double"),
     ]
-    described = rated.join(field, "tender").withColumn("features", array_to_vector(F.array(features)))
+    described = join_skewed(rated, field, ["tender"]).withColumn("features", array_to_vector(F.array(features)))
 
     # The only bid of a decided tender has won, so there is nothing to learn from it or to predict for it.
-    training = materialize(described.where(is_training & (n_bids > 1)).select("features", *named(label=F.col("won").cast("double"))))
+    contested = described.where(is_training & (n_bids > 1))
+    training = materialize(contested.select("features", F.col("won").cast("double").alias("label")))
     scored = described.where(~is_training)
     if training.select("label").distinct().count() < 2:
         chance = 1 / n_bids
@@ -103,4 +106,4 @@ def _with_strength(bids: DataFrame, is_training: Column) -> DataFrame:
         .groupBy("supplier", "fold")
         .agg(((F.sum("wins") + _PRIOR_WINS) / (F.sum("expected") + _PRIOR_WINS)).alias("strength"))
     )
-    return folded.join(strengths, ["supplier", "fold"], "left").fillna({"strength": 1.0})
+    return join_skewed(folded, strengths, ["supplier", "fold"], "left").fillna({"strength": 1.0})

@@ -62,5 +62,5 @@ def forecast_year(demand: DataFrame, year: int) -> DataFrame:
 def demand_forecast(spark: SparkSession, data_dir: str, *, year: int = 2025) -> DataFrame:
     """Forecast each segment's monthly orders a year ahead, beside what happened and last year's mean."""
     lines = read_spend_lines(spark, data_dir, "segment").dropna(subset="segment")
-    demand = lines.groupBy("segment", F.trunc("day", "month").alias("month")).agg(F.count_distinct("order").alias("actual"))
-    return forecast_year(demand, year)
+    months = lines.groupBy("segment", F.trunc("day", "month").alias("month"))
+    return forecast_year(months.agg(F.count_distinct("order").alias("actual")), year)

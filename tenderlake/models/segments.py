@@ -43,14 +43,13 @@ def assign_segments(suppliers: DataFrame, n_segments: int, seeds: tuple[int, ...
 
     # Seeding samples rows by partition and position. Fixing both, and dropping the last digits, in which
     # floating-point sums vary, makes equal inputs give equal segments.
-    scaled = [F.round((log - mean) / (spread if spread > 1e-9 else 1), 6) for log, mean, spread in zip(logs, means, spreads)]
-    described = suppliers.withColumn("features", array_to_vector(F.array(scaled)))
+    scaled = [(log - mean) / (spread if spread > 1e-9 else 1) for log, mean, spread in zip(logs, means, spreads)]
+    described = suppliers.withColumn("features", array_to_vector(F.array([F.round(value, 6) for value in scaled])))
     n_partitions = 2 + n_suppliers // _SUPPLIERS_PER_PARTITION
     training = described.repartition(n_partitions, "supplier").sortWithinPartitions("supplier").persist()
+    starts = [KMeans(k=n_segments, seed=seed, maxIter=50, tol=0.005) for seed in seeds]
     try:
-        models = run_concurrently(
-            suppliers.sparkSession, lambda seed: KMeans(k=n_segments, seed=seed, maxIter=50, tol=0.005).fit(training), seeds
-        )
+        models = run_concurrently(suppliers.sparkSession, lambda start: start.fit(training), starts)
     finally:
         training.unpersist()
     best = min(models, key=lambda model: round(model.summary.trainingCost / n_suppliers, 6))

@@ -30,12 +30,13 @@ def classify_trades(tenders: DataFrame, is_training: Column) -> DataFrame:
     title_words = F.flatten(F.array_repeat(_words("title"), _TITLE_WEIGHT))
     worded = tenders.withColumn("words", F.concat(title_words, _words("description")))
     counted = HashingTF(numFeatures=_N_FEATURES, inputCol="words", outputCol="counts").transform(worded)
-    texts = materialize(counted.select("tender", "label", "counts", F.coalesce(is_training, F.lit(False)).alias("trains")))
+    texts = materialize(counted.select("tender", "label", "counts", is_training.eqNullSafe(True).alias("trains")))
     training, others = texts.where("trains"), texts.where("NOT trains")
 
     indexer = StringIndexer(inputCol="label", outputCol="class").fit(training)
     if len(indexer.labels) < 2:
-        return others.select("tender", "label", F.lit(next(iter(indexer.labels), None)).cast("string").alias("predicted"))
+        only_label = F.lit(next(iter(indexer.labels), None)).cast("string")
+        return others.select("tender", "label", only_label.alias("predicted"))
     stages = [
         IDF(inputCol="counts", outputCol="features", minDocFreq=1),
         NaiveBayes(labelCol="class", modelType="complement", rawPredictionCol="", probabilityCol=""),
@@ -54,7 +55,8 @@ def tender_trade_classifier(
         F.max(upper_text("rubro_licitacion")).alias("label")
     )
     tenders = read_tenders(spark, data_dir, "title", "description", "published_at").join(labels, "tender", "left")
-    return classify_trades(tenders, F.col("label").isNotNull() & (F.col("published_at").cast("date") < first_scored_day))
+    is_early = F.col("published_at").cast("date") < first_scored_day
+    return classify_trades(tenders, is_early & F.col("label").isNotNull())
 
 
 def _words(text: str) -> Column:

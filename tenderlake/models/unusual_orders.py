@@ -2,7 +2,7 @@
 
 Each buyer has a log-normal model of its order amounts and frequency models of its suppliers, weekdays
 and product segments. All lean on the whole market while the buyer has few orders, and all leave out the
-order being judged. Surprise is measured in nats, so the four parts add up to one score.
+order being scored. Surprise is measured in nats, so the four parts add up to one score.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tenderlake.analytics.facts import read_spend_lines
 from tenderlake.functions.columns import named
+from tenderlake.operators.joins import join_skewed
 from tenderlake.storage.scratch import materialize
 
 # The market's habits weigh as much as this many orders of the buyer's own.
@@ -45,17 +46,16 @@ def score_orders(lines: DataFrame) -> DataFrame:
     )
     mean = (F.col("total") - deviation) / F.col("weight")
     variance = (F.col("squares") - deviation**2 + F.lit(market_variance) * _PRIOR_ORDERS) / F.col("weight") - mean**2
-    scored = orders.join(buyers, "buyer").withColumn(
+    scored = join_skewed(orders, buyers, ["buyer"]).withColumn(
         "amount_surprise", (deviation - mean) ** 2 / F.greatest(variance, F.lit(_LEAST_VARIANCE)) / 2
     )
     for habit, column in _HABITS.items():
         value = F.coalesce(F.col(column).cast("string"), F.lit(""))
         own = orders.groupBy("buyer", value.alias("value")).agg(F.count("*").alias("n_own"))
-        frequencies = own.join(own.groupBy("value").agg(F.sum("n_own").alias("n_all")), "value")
+        frequencies = join_skewed(own, own.groupBy("value").agg(F.sum("n_own").alias("n_all")), ["value"])
         chance = (F.col("n_own") - 1 + F.col("n_all") / n_market * _PRIOR_ORDERS) / F.col("weight")
         scored = (
-            scored.withColumn("value", value)
-            .join(frequencies, ["buyer", "value"])
+            join_skewed(scored.withColumn("value", value), frequencies, ["buyer", "value"])
             .withColumn(f"{habit}_surprise", -F.log(chance))
             .drop("value", "n_own", "n_all")
         )
@@ -75,5 +75,6 @@ def order_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def _ranked(scored: DataFrame) -> DataFrame:
     """Add the ``rank`` by score within the buyer. It is counted over distinct scores, which are few."""
     higher = Window.partitionBy("buyer").orderBy(F.desc("score"))
-    ranks = scored.groupBy("buyer", "score").count().withColumn("rank", F.sum("count").over(higher) - F.col("count") + 1)
-    return scored.join(ranks, ["buyer", "score"]).select(*scored.columns, "rank")
+    rank = F.sum("count").over(higher) - F.col("count") + 1
+    ranks = scored.groupBy("buyer", "score").count().withColumn("rank", rank).drop("count")
+    return join_skewed(scored, ranks, ["buyer", "score"])

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderlake.functions.columns import named
+from tenderlake.operators.joins import join_skewed
 from tenderlake.storage.scratch import materialize
 
 
@@ -28,8 +29,8 @@ def _both_ends(links: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Attach the greater neighbours of every node to the least node of its neighbourhood."""
-    least = links.groupBy(F.col("node").alias("hub")).agg(F.min("parent").alias("least"))
-    lifted = links.join(least, F.col("parent") == F.col("hub"), "left")
+    least = links.groupBy("node").agg(F.min("parent")).toDF("parent", "least")
+    lifted = join_skewed(links, least, ["parent"], "left")
     return lifted.select("node", F.coalesce("least", "parent").alias("parent")).distinct()
 
 
@@ -37,7 +38,7 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Attach every node and its lesser neighbours to the least of them."""
     least = links.groupBy("node").agg(F.min("parent").alias("least"))
     moved = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
-    return links.join(least, "node").select(*named(node=moved, parent="least")).distinct()
+    return join_skewed(links, least, ["node"]).select(*named(node=moved, parent="least")).distinct()
 
 
 def _is_forest_of_stars(links: DataFrame) -> bool:

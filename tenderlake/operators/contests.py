@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tenderlake.functions.columns import named
 from tenderlake.operators.frames import top_per_group, union_all
+from tenderlake.operators.joins import join_skewed
 from tenderlake.storage.scratch import materialize
 
 _TILE_SIZE = 1_000
@@ -25,7 +26,7 @@ def frequent_pairs(bids: DataFrame, min_shared: int, *, tile_size: int = _TILE_S
     bids find every pair, and the tenders set aside are then looked up for those pairs alone. Occasional
     bidders and the few largest tenders thus never generate pairs, and the counts stay exact.
     """
-    sized = bids.join(bids.groupBy("tender").agg(F.count("*").alias("size")), "tender")
+    sized = join_skewed(bids, bids.groupBy("tender").agg(F.count("*").alias("size")), ["tender"])
     largest = top_per_group(sized, ["supplier"], [F.desc("size"), "tender"], min_shared - 1)
     flagged = materialize(bids.join(largest.select("tender", "supplier", "rank"), ["tender", "supplier"], "left"))
     probing, set_aside = flagged.where(F.col("rank").isNull()), flagged.where(F.col("rank").isNotNull())
@@ -54,7 +55,7 @@ def beaten_counts(bids: DataFrame, *, tile_size: int = _TILE_SIZE) -> DataFrame:
     tenders are listed, to add those who did not also lose the largest.
     """
     losses = bids.where(~F.col("won")).select("tender", F.col("supplier").alias("loser"))
-    wins = bids.where("won").join(losses.groupBy("tender").agg(F.count("*").alias("n_beaten")), "tender")
+    wins = join_skewed(bids.where("won"), losses.groupBy("tender").agg(F.count("*").alias("n_beaten")), ["tender"])
     largest = materialize(
         top_per_group(wins, ["supplier"], [F.desc("n_beaten"), "tender"], 1).select(
             "supplier", "n_beaten", F.col("tender").alias("largest")
@@ -81,8 +82,8 @@ def pagerank(bids: DataFrame, damping: float, iterations: int) -> DataFrame:
     n_suppliers = bids.select("supplier").distinct().count() or 1
     wins = bids.where("won")
     winners = wins.groupBy("tender").agg(F.count("*").alias("n_winners"))
-    links_out = F.sum(F.when(~F.col("won"), F.col("n_winners")))
-    suppliers = materialize(bids.join(winners, "tender", "left").groupBy("supplier").agg(links_out.alias("n_links")))
+    links_out = F.sum(F.when(~F.col("won"), F.col("n_winners"))).alias("n_links")
+    suppliers = materialize(join_skewed(bids, winners, ["tender"], "left").groupBy("supplier").agg(links_out))
 
     tender, stand_in = F.concat(F.lit("tender "), "tender").alias("hub"), F.lit("everybody").alias("hub")
     linked, unlinked = suppliers.where(F.col("n_links").isNotNull()), suppliers.where(F.col("n_links").isNull())
@@ -98,8 +99,8 @@ def pagerank(bids: DataFrame, damping: float, iterations: int) -> DataFrame:
     passed_on = F.sum(F.col("score") * F.col("share")).alias("flow")
     new_score = ((1 - damping) / n_suppliers + damping * F.coalesce(F.sum("flow"), F.lit(0.0))).alias("score")
     for iteration in range(1, iterations + 1):
-        flows = given.join(scores, "supplier").groupBy("hub").agg(passed_on)
-        scores = taken.join(flows, "hub", "left").groupBy("supplier").agg(new_score)
+        flows = join_skewed(given, scores, ["supplier"]).groupBy("hub").agg(passed_on)
+        scores = join_skewed(taken, flows, ["hub"], "left").groupBy("supplier").agg(new_score)
         if iteration % _ITERATIONS_PER_WRITE == 0:
             scores = materialize(scores)
     return scores
@@ -114,7 +115,7 @@ def _tiled_join(left: DataFrame, right: DataFrame, left_id: str, right_id: str,
 
     def tiled(rows: DataFrame, member: str, own: str, other: str) -> DataFrame:
         return (
-            rows.join(grid.dropna(), "tender")
+            join_skewed(rows, grid.dropna(), ["tender"])
             .withColumn(own, F.pmod(F.xxhash64(member), F.col(own)))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
         )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tenderlake.functions.columns import named, quoted
 from tenderlake.functions.text import clean_text, has_value
+from tenderlake.operators.joins import join_skewed
 
 FINGERPRINT = ("fingerprint_1", "fingerprint_2")
 
@@ -36,21 +37,16 @@ def distinct_rows(rows: DataFrame, key: str, columns: Iterable[str]) -> DataFram
 def without_superseded(rows: DataFrame, deliveries: DataFrame, key: str) -> DataFrame:
     """The rows for whose ``key`` no later ``periodo`` is listed in ``deliveries``, which must cover the rows.
 
-    Only documents delivered more than once reach the join, and Spark can split a hot key in a join,
-    which it cannot in a window.
+    Only documents delivered more than once reach the join, and a hot key can be split in a join, which
+    it cannot in a window.
     """
     redelivered = (
-        deliveries.groupBy(F.col(key).alias("_document"))
-        .agg(F.min("periodo").alias("_first"), F.max("periodo").alias("_latest"))
+        deliveries.groupBy(key)
+        .agg(*named(_first=F.min("periodo"), _latest=F.max("periodo")))
         .where(F.col("_first") < F.col("_latest"))
     )
-    return rows.join(redelivered, [F.col(key) == F.col("_document"), F.col("periodo") < F.col("_latest")], "anti")
-
-
-def current_rows(rows: DataFrame, key: str, columns: Iterable[str]) -> DataFrame:
-    """``distinct_rows`` of each document's latest delivery."""
-    deliveries = rows.select(clean_text(key).alias("document"), "periodo")
-    return without_superseded(distinct_rows(rows, key, columns), deliveries, "document")
+    is_current = F.col("periodo") == F.coalesce("_latest", "periodo")
+    return join_skewed(rows, redelivered, [key], "left").where(is_current).drop("_first", "_latest")
 
 
 def merge_delivery(stored: DataFrame, delivered: DataFrame) -> DataFrame:

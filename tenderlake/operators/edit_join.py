@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tenderlake.functions.columns import named
 from tenderlake.operators.frames import union_all
+from tenderlake.operators.joins import join_skewed
 from tenderlake.storage.scratch import materialize
 
 
@@ -34,12 +35,12 @@ def edit_distance_join(
     while True:
         members = materialize(_cut(pending, max_distance))
         crowded = materialize(_crowded_buckets(members, max_distance, comparisons_per_text))
-        lefts = members.where("is_left").join(crowded, "bucket", "anti").select("bucket", *named(left="text"))
+        lefts = members.where("is_left").select("bucket", *named(left="text"))
         rights = members.where("NOT is_left").select("bucket", *named(right="text"))
-        candidates.append(lefts.join(rights, "bucket"))
+        candidates.append(join_skewed(lefts, crowded, ["bucket"], "anti").join(rights, "bucket"))
         if crowded.isEmpty():
             break
-        pending = members.join(crowded, "bucket", "semi")
+        pending = join_skewed(members, crowded, ["bucket"], "semi")
 
     distance = F.levenshtein("left", "right", max_distance)
     matches = union_all(candidates).where(distance >= 0).select("left", "right", distance)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderlake.functions.columns import named
-from tenderlake.operators.frames import join_null_safe
+from tenderlake.operators.joins import join_null_safe
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str, *, accuracy: int = 10_000) -> DataFrame:

@@ -41,7 +41,8 @@ def every_month(totals: DataFrame, key: str, first_day: date = FIRST_DAY, last_d
     measures = [name for name in totals.columns if name not in (key, "month")]
     known = F.map_from_entries(F.collect_list(F.struct("month", F.struct(measures))))
     n_months = (last_day.year - first_day.year) * 12 + last_day.month - first_day.month + 1
-    months = F.transform(F.sequence(F.lit(0), F.lit(n_months - 1)), lambda i: F.add_months(F.lit(first_day.replace(day=1)), i))
+    first_month = F.lit(first_day.replace(day=1))
+    months = F.transform(F.sequence(F.lit(0), F.lit(n_months - 1)), lambda offset: F.add_months(first_month, offset))
     dense = totals.groupBy(key).agg(known.alias("known")).withColumn("month", F.explode(months))
     found = F.try_element_at("known", "month")
     return dense.select(key, "month", *(F.zeroifnull(found[name]).alias(name) for name in measures))

@@ -20,7 +20,7 @@ from tenderlake.plans.star_schema import STAR_TABLES, build_star_schema
 from tenderlake.plans.width_gate import TENDER_FILE_WIDTH, admit_tenders
 from tenderlake.session import run_concurrently
 from tenderlake.sources import tables
-from tenderlake.sources.raw_folder import list_files, restored_raw_folder
+from tenderlake.sources.raw_folder import list_files, restore_files
 from tenderlake.storage.scratch import materialize, output_folder
 from tenderlake.storage.table import State
 from tenderlake.storage.warehouse import Warehouse
@@ -104,14 +104,10 @@ def raw_to_warehouse(
     tender_width: int = TENDER_FILE_WIDTH,
 ) -> DataFrame:
     """Run the whole flow from raw files to the star schema, and return the rows that reached each layer."""
-    return build_lake(
-        spark,
-        raw_folder or restored_raw_folder(spark, data_dir),
-        output_folder(spark, output),
-        region_map=tables.read_region_map(spark, data_dir),
-        tender_width=tender_width,
-        database=database,
-    )
+    output = output_folder(spark, output)
+    raw_folder = raw_folder or restore_files(tables.read_table(spark, data_dir, tables.RAW_FILES), f"{output}/raw")
+    region_map = tables.read_region_map(spark, data_dir)
+    return build_lake(spark, raw_folder, output, region_map=region_map, tender_width=tender_width, database=database)
 
 
 def _digest(*inputs: DataFrame) -> str:

@@ -7,6 +7,7 @@ from tenderlake.functions.columns import named
 from tenderlake.functions.numbers import OUTLIER_LIMIT, is_outlier, parse_amount
 from tenderlake.functions.text import clean_text
 from tenderlake.operators.frames import literal_rows, most_frequent, report_section, union_all
+from tenderlake.operators.joins import join_skewed
 from tenderlake.plans.gold import (
     COMPANY_DIMENSION,
     ORDER_FACTS,
@@ -37,7 +38,8 @@ _WATCHED_AMOUNTS = {
 def create_clean_view(warehouse: Warehouse, facts: GoldTable, limit: float = OUTLIER_LIMIT) -> DataFrame:
     """Create or replace the view of a fact table without the rows whose amount exceeds ``limit``."""
     amount, alias = _WATCHED_AMOUNTS[facts]
-    query = f"SELECT *, {amount} AS {alias} FROM {{table}} WHERE {amount} IS NULL OR {amount} <= double('{float(limit)}')"
+    is_plausible = f"{amount} IS NULL OR {amount} <= double('{float(limit)}')"
+    query = f"SELECT *, {amount} AS {alias} FROM {{table}} WHERE {is_plausible}"
     return warehouse.create_view(f"{VIEW_PREFIX}{facts.name}_clean", facts.name, query)
 
 
@@ -86,7 +88,8 @@ def match_rates(mentions: DataFrame, dimension: DataFrame) -> DataFrame:
     key = "rut_cuerpo_normalizado"
     known = dimension.select(key, F.lit(True).alias("is_known")).distinct()
     n_known = F.sum(F.when(F.col("is_known"), F.col("n_rows")).otherwise(0))
-    return mentions.join(known, key, "left").groupBy("fuente").agg((n_known * 100 / F.sum("n_rows")).alias("rate"))
+    rate = (n_known * 100 / F.sum("n_rows")).alias("rate")
+    return join_skewed(mentions, known, [key], "left").groupBy("fuente").agg(rate)
 
 
 def warehouse_refine(
@@ -98,7 +101,8 @@ def warehouse_refine(
     limit: float = OUTLIER_LIMIT,
 ) -> DataFrame:
     """Refine the warehouse for dashboards, building the tables it lacks, and return the refined report."""
-    return refine(_warehouse_with(spark, data_dir, output, database, TENDER_FACTS, ORDER_FACTS, COMPANY_DIMENSION), limit)
+    warehouse = _warehouse_with(spark, data_dir, output, database, TENDER_FACTS, ORDER_FACTS, COMPANY_DIMENSION)
+    return refine(warehouse, limit)
 
 
 def tenders_clean_view(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tenderlake.functions.columns import least_nulls_last, named
 from tenderlake.functions.rut import plain_body, rut_key
+from tenderlake.operators.joins import join_skewed
 from tenderlake.plans.gold import COMPANY_DIMENSION, ORDER_FACTS, TENDER_FACTS, gold_from_staging, open_warehouse
 from tenderlake.session import run_concurrently
 from tenderlake.storage.warehouse import Warehouse
@@ -53,7 +54,7 @@ def merge_registry(suppliers: DataFrame, companies: DataFrame, *, compat: bool =
     the result is repeatable. ``compat`` keeps the placeholder region, as the legacy merge did.
     """
     filings = companies.groupBy("rut_cuerpo").agg(least_nulls_last(*_FROM_REGISTRY).alias("filing"))
-    is_match = F.col("rut_cuerpo").isNotNull()
+    is_match = F.col("filing").isNotNull()
     updates = {
         "razon_social": F.coalesce("razon_social", "filing.nombre_empresa"),
         "region": F.coalesce("region", "filing.region") if compat else F.coalesce("filing.region", "region"),
@@ -61,8 +62,8 @@ def merge_registry(suppliers: DataFrame, companies: DataFrame, *, compat: bool =
             F.col("actividad_economica")
         ),
     }
-    matched = suppliers.join(filings, plain_body("rut_cuerpo_normalizado") == F.col("rut_cuerpo"), "left")
-    return matched.withColumns(updates).select(suppliers.columns)
+    keyed = suppliers.withColumn("rut_cuerpo", plain_body("rut_cuerpo_normalizado"))
+    return join_skewed(keyed, filings, ["rut_cuerpo"], "left").withColumns(updates).select(suppliers.columns)
 
 
 def write_supplier_dimension(

@@ -13,7 +13,16 @@ from tenderlake.session import task_count
 from tenderlake.sources.file_tasks import FileRow, atomic_output, chunks, extend_files, inside, open_payload
 
 # What reading a missing, corrupt, encrypted or oddly compressed file can raise.
-READ_ERRORS = (OSError, EOFError, ValueError, OverflowError, RuntimeError, zipfile.BadZipFile, zlib.error, lzma.LZMAError)
+READ_ERRORS = (
+    OSError,
+    EOFError,
+    ValueError,
+    OverflowError,
+    RuntimeError,
+    zipfile.BadZipFile,
+    zlib.error,
+    lzma.LZMAError,
+)
 
 
 def describe_error(error: Exception) -> str:

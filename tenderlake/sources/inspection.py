@@ -91,9 +91,7 @@ def mark_staged(drops: DataFrame) -> DataFrame:
 def _read_head(payload: FileRow, separators: Sequence[str], encoding: str) -> FileRow:
     with open_payload(payload["location"], payload["member"]) as stream:
         head = stream.read(_HEAD_BYTES)
-        stream.seek(0)
-        first_line = stream.readline()
-        separator = next((mark for mark in separators if mark.encode() in first_line), separators[0])
+        separator = _find_separator(stream, separators)
         header_offset = _seek_header(stream, len(codecs.BOM_UTF8) * head.startswith(codecs.BOM_UTF8))
         header = next(parse_records(stream, separator, encoding), None)
     if header is None:
@@ -106,6 +104,18 @@ def _read_head(payload: FileRow, separators: Sequence[str], encoding: str) -> Fi
     }
 
 
+def _find_separator(stream: BinaryIO, separators: Sequence[str]) -> str:
+    """The first of the separators that occurs in the first line, however long that is; else the first of all."""
+    stream.seek(0)
+    found = set()
+    for chunk in chunks(stream):
+        line, line_break, _ = chunk.partition(b"\n")
+        found.update(mark for mark in separators if mark.encode() in line)
+        if line_break:
+            break
+    return min(found or separators, key=separators.index)
+
+
 def _seek_header(stream: BinaryIO, offset: int) -> int:
     """Move to the first byte from ``offset`` on that is no line break, and return its position."""
     stream.seek(offset)

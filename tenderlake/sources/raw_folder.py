@@ -1,6 +1,7 @@
 """The raw folder as a listing: ``path`` (relative), ``location``, ``n_bytes`` and ``modified``."""
 
 from collections.abc import Iterator
+from contextlib import suppress
 from datetime import UTC
 
 from pyarrow import fs
@@ -8,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tenderlake.functions.columns import named
 from tenderlake.session import task_count
-from tenderlake.sources.file_tasks import FileRow, atomic_output, expand_files, inside, resolve
-from tenderlake.sources.tables import RAW_FILES, read_table
+from tenderlake.sources.file_tasks import FileRow, atomic_output, expand_files, inside, open_payload, resolve
+from tenderlake.sources.tables import ANY_FILE_AGE, RAW_FILES, read_table
 from tenderlake.storage.folders import Folder
-from tenderlake.storage.scratch import scratch_folder
+from tenderlake.storage.scratch import output_folder
 
 _LISTING = "path string, location string, n_bytes bigint, modified timestamp_ntz"
 
@@ -42,29 +44,43 @@ def list_files(spark: SparkSession, raw_folder: str) -> DataFrame:
     return expand_files(children, lambda entry: entries(entry, True), schema).where(F.col("n_bytes").isNotNull())
 
 
-def restore_files(snapshot: DataFrame, raw_folder: str) -> None:
-    """Write the files of a snapshot table (``ruta``, ``contenido``) into a raw folder."""
+def stream_files(spark: SparkSession, raw_folder: str, *, files_per_batch: int = 10_000) -> DataFrame:
+    """The listing as a stream of new files, however old their timestamps, but for those ``binaryFile`` hides."""
+    root = Folder(spark, raw_folder).uri()
+    found = (
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
+        .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
+        .load(root)
+    )
+    modified = F.convert_timezone(F.current_timezone(), F.lit("UTC"), "modificationTime")
+    relative = F.substr("path", F.lit(len(root) + 2))
+    return found.select(named(path=relative, location="path", n_bytes="length", modified=modified))
+
+
+def restore_files(snapshot: DataFrame, raw_folder: str | None = None) -> str:
+    """Write the files of a snapshot table (``ruta``, ``contenido``) into a raw folder, and return that folder.
+
+    The default is a new scratch folder. A file that is already there with the same bytes stays untouched.
+    """
     spark = snapshot.sparkSession
-    folder = Folder(spark, raw_folder)
-    folder.create()
-    root = folder.uri()
+    root = output_folder(spark, raw_folder)
+    Folder(spark, root).create()
 
     def write(file: FileRow) -> list[FileRow]:
-        with atomic_output(inside(root, file["ruta"])) as stream:
-            stream.write(file["contenido"])
+        location, content = inside(root, file["ruta"]), file["contenido"]
+        with suppress(FileNotFoundError), open_payload(location) as present:
+            if present.read(len(content) + 1) == content:
+                return []
+        with atomic_output(location) as stream:
+            stream.write(content)
         return []
 
     written = expand_files(snapshot.select("ruta", "contenido"), write, StructType.fromDDL(_LISTING))
     written.write.format("noop").mode("append").save()
-
-
-def restored_raw_folder(spark: SparkSession, data_dir: str) -> str:
-    """A raw folder in scratch space that holds the files of the data folder's snapshot table."""
-    folder = scratch_folder(spark)
-    restore_files(read_table(spark, data_dir, RAW_FILES), folder)
-    return folder
+    return root
 
 
 def raw_files(spark: SparkSession, data_dir: str, raw_folder: str | None = None) -> DataFrame:
     """The listing of ``raw_folder`` or, without one, of the data folder's snapshot."""
-    return list_files(spark, raw_folder or restored_raw_folder(spark, data_dir))
+    return list_files(spark, raw_folder or restore_files(read_table(spark, data_dir, RAW_FILES)))

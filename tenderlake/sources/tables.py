@@ -18,6 +18,9 @@ RAW_FILES = "archivos_raw"
 REGION_MAP = "mapeo_regiones"
 MASTER_SCHEMA = "esquema_maestro"
 
+# By default a file stream ignores files that are a week older than the newest it has seen.
+ANY_FILE_AGE = "100000d"
+
 _LEAST_BYTES_PER_SCAN = 4 << 20
 _BYTES_WORTH_A_TASK = 128 << 10
 
@@ -49,7 +52,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, *, files_per_bat
     return (
         spark.readStream.schema(read_table(spark, data_dir, name).schema)
         .option("maxFilesPerTrigger", files_per_batch)
-        .option("maxFileAge", "100000d")
+        .option("maxFileAge", ANY_FILE_AGE)
         # Written as a pattern, the path may name a single file as well as a folder.
         .parquet(f"{data_dir}/{{{name}}}.parquet")
     )

@@ -70,8 +70,11 @@ def extract_periods(periods: DataFrame, master: DataFrame, service: Service, raw
 
     def fetch_missing(wanted: DataFrame, known: DataFrame) -> DataFrame:
         missing = wanted.join(known, [*key, "page"], "anti").join(headers, "dataset", "left")
-        outcome = "n_pages int, n_records bigint, error string"
-        fetched = extend_files(missing.repartition(service.max_connections), lambda page: _fetch(page, service, root), outcome)
+        fetched = extend_files(
+            missing.repartition(service.max_connections),
+            lambda page: _fetch(page, service, root),
+            "n_pages int, n_records bigint, error string",
+        )
         return known.unionByName(materialize(fetched.drop("header")), allowMissingColumns=True)
 
     # The first page tells how many there are; the others are then fetched in parallel.

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tenderlake.analytics.facts import judge_lines, staged_line_columns
+from tenderlake.analytics.facts import parse_lines, staged_line_columns
 from tenderlake.functions.columns import named
 from tenderlake.operators.deliveries import fingerprinted, merge_delivery
-from tenderlake.operators.frames import join_null_safe
+from tenderlake.operators.joins import join_null_safe
 from tenderlake.operators.regions import standardize_region
 from tenderlake.sources.tables import ORDERS, read_region_map, stream_table
 from tenderlake.storage.scratch import materialize, output_folder
@@ -24,10 +24,10 @@ def track_daily_spend(orders: DataFrame, region_map: DataFrame, folder: str) ->
     Each batch is merged into a table of current lines. The totals of the days and regions that gained or
     lost a line are then summed afresh, so taking spend back leaves no floating-point residue.
     """
-    lines = judge_lines(fingerprinted(orders, "ID", staged_line_columns("region")), "region")
+    lines = parse_lines(fingerprinted(orders, "ID", staged_line_columns("region")), "region")
 
     def totals_table(spark: SparkSession) -> UpsertTable:
-        return UpsertTable(spark, f"{folder}/table", _GROUP, StructType.fromDDL(_TOTALS))
+        return UpsertTable(spark, f"{folder}/table", _GROUP, StructType.fromDDL(_TOTALS), deleted_if="n_lines = 0")
 
     def apply(arrived: DataFrame, batch: int) -> None:
         spark, arrived = arrived.sparkSession, materialize(arrived)
@@ -38,7 +38,7 @@ def track_daily_spend(orders: DataFrame, region_map: DataFrame, folder: str) ->
 
         touched = replaced.unionByName(arrived).where("is_spend").select(_GROUP).distinct()
         remaining = join_null_safe(current.read().where("is_spend"), touched, _GROUP, "semi")
-        # A touched group without lines still gets a row, which cancels its earlier total.
+        # A touched group without lines still gets a row, which deletes its earlier total.
         totals = (
             remaining.unionByName(touched, allowMissingColumns=True)
             .groupBy(_GROUP)
@@ -47,7 +47,7 @@ def track_daily_spend(orders: DataFrame, region_map: DataFrame, folder: str) ->
         totals_table(spark).upsert(totals, batch)
 
     for_each_batch(standardize_region(lines, region_map), folder, apply)
-    return totals_table(orders.sparkSession).read().where("n_lines > 0")
+    return totals_table(orders.sparkSession).read()
 
 
 def stream_daily_spend(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:

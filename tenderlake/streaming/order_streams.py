@@ -55,14 +55,11 @@ def stream_silver_orders(spark: SparkSession, data_dir: str, *, output: str | No
 
 
 def stream_supplier_upsert(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Keep one row per supplier up to date from arriving orders, checked against the registry.
-
-    The check is made when the table is read, so a supplier that registers later needs no new order to show it.
-    """
-    activity = supplier_activity(stream_table(spark, data_dir, ORDERS))
-    suppliers = upsert_into_table(activity, f"{output_folder(spark, output)}/streams/suppliers", ["supplier"])
+    """Keep one row per supplier up to date from arriving orders, checked against the registry."""
     listed = read_table(spark, data_dir, REGISTRY).select(named(supplier=plain_body("rut"), in_registry=F.lit(True)))
-    return suppliers.join(listed.distinct(), "supplier", "left").fillna({"in_registry": False})
+    activity = supplier_activity(stream_table(spark, data_dir, ORDERS))
+    suppliers = activity.join(listed.distinct(), "supplier", "left").fillna({"in_registry": False})
+    return upsert_into_table(suppliers, f"{output_folder(spark, output)}/streams/suppliers", ["supplier"])
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 BOM = b"\xef\xbb\xbf"
 
 _ANY_TEXT = [None, "", " ", "nOnE", "\N{EM SPACE}n/a\n", "-", "--", "N", "Ñandú", "\tx\N{IDEOGRAPHIC SPACE}", "straße"]
-_DATES = ["2022-09-11", "11/9/2022", "2024-2-29T1:2:3.40", "2023-02-29", "0001-01-01", "9999/12/31", "2026-12-31T23:59:59"]
+_DATES = "2022-09-11 11/9/2022 2024-2-29T1:2:3.40 2023-02-29 0001-01-01 9999/12/31 2026-12-31T23:59:59".split()
 _AMOUNTS = ["-0", "0", "1e10", "10000000001", "-5,5", "1e999", "$ 1.234.567,8 CLP", ",5", "1,234,567", "1.2.3", "7."]
 _RUTS = ["1-9", "K", "7K6-5", "99999999999999999999-9", "9223372036854775807-1", "0000076063553-7", "12"]
 _HOT_VALUES = {
@@ -48,10 +48,11 @@ def files_in(folder: Path) -> dict[str, bytes]:
 
 def awkward_files() -> dict[str, bytes]:
     fails_its_checksum = zipped({"a.csv": b"ID;x\n1;intact\n"}, zipfile.ZIP_STORED).replace(b"intact", b"broken")
+    odd_names = b"a.b;`c`;;a.b;source_path;a.b#3;${d}"
     wide = ";".join(["codigoexterno", "Valor_Total_Ofertado", "REGIONUNIDAD", *(f"c{n}" for n in range(102))])
     return {
         "top.csv": b"a;b\n1;2\n",
-        "x/otros datos/_con guión bajo [1] 100%.csv": b'a.b;`c`;;a.b;source_path;a.b#3;${d}\n1;2;3;4;5;6;7\n"";"\r\n"\n',
+        "x/otros datos/_con guión bajo [1] 100%.csv": odd_names + b'\n1;2;3;4;5;6;7\n"";"\r\n"\n',
         "x/ordenes_compra/case.csv": b"id;ID;totallineaneto;TOTALLINEANETO;regionunidadcompra\nNA;7;1;2;vc\n8;;3;4;\n",
         "x/ordenes_compra/blank.csv": BOM + b'\r\n\n"ID";totalLineaNeto\r\n\r\n9;1,5;;extra\n \n""\n10;2"5\\',
         "x/ordenes_compra/bytes.csv": b"ID;Nombre\n1;\xed\xa0\x80 \xf0\x9f\x98 \xef\xbf\xbd\x00\n2;\xc3",

@@ -3,6 +3,7 @@
 import io
 import re
 import zipfile
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
@@ -11,10 +12,14 @@ from tests.awkward_data import BOM, read_rows
 
 
 def split_records(text: str, separator: str = ";") -> list[list[str]]:
+    return list(_records(text, separator))
+
+
+def _records(text: str, separator: str) -> Iterator[list[str]]:
     """Read delimited text one field at a time."""
     mark = re.escape(separator)
     field = re.compile(rf'(?:"((?:[^"]|"")*)"|([^{mark}\r\n]*))({mark}|\r?\n|\Z)')
-    records, record, position = [], [], 0
+    record, position = [], 0
     while position < len(text) or record:
         match = field.match(text, position)
         quoted, bare, ending = match.groups()
@@ -23,9 +28,8 @@ def split_records(text: str, separator: str = ";") -> list[list[str]]:
             continue
         record.append(bare if quoted is None else quoted.replace('""', '"'))
         if ending != separator:
-            records.append(record)
+            yield record
             record = []
-    return records
 
 
 def fitted(record: list[str], width: int) -> list[str | None]:
@@ -70,7 +74,7 @@ class RawFile:
 
     @property
     def header(self) -> list[str]:
-        return split_records(self.payload.removeprefix(BOM).decode(errors="replace").lstrip("\r\n").split("\n")[0] + "\n")[0]
+        return next(_records(self.payload.removeprefix(BOM).decode(errors="replace"), ";"))
 
     @property
     def status(self) -> str:

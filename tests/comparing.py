@@ -7,6 +7,8 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from tenderlake.sql_statements import expand
+
 _DUCKDB_TYPES = {
     "string": "VARCHAR",
     "int": "INTEGER",
@@ -27,6 +29,11 @@ def run_sql(sql: str, data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection.execute(sql)
 
 
+def exact(sql: str, data_dir: str) -> list[tuple]:
+    """The rows of a statement that may use the library's ``@`` terms."""
+    return run_sql(expand(sql), data_dir).fetchall()
+
+
 def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """Both hold the same rows equally often; doubles may differ by what the order of a sum explains."""
     found = sorted(map(tuple, actual.collect() if isinstance(actual, DataFrame) else actual), key=_order)

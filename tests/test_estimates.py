@@ -9,13 +9,8 @@ from tenderlake.analytics.prices import approx_price_quantiles
 from tenderlake.analytics.spend import approx_distinct_suppliers
 from tenderlake.audits.columns import approx_column_cardinality
 from tenderlake.plans.packed_bidders import packed_bidders_sample
-from tenderlake.sql_statements import expand
 from tests import brute_force
-from tests.comparing import assert_same_rows, run_sql
-
-
-def exact(sql, data_dir):
-    return run_sql(expand(sql), data_dir).fetchall()
+from tests.comparing import assert_same_rows, exact
 
 
 def is_close(estimate, count):
@@ -57,8 +52,8 @@ def test_the_packed_sample_is_a_hundredth_of_the_unpacked_table(spark, large_dat
 
 
 def test_name_matches_equal_comparing_all_names(spark, awkward_data):
-    names = exact("SELECT DISTINCT @upper(NombreProveedor) FROM ordenes_compra WHERE NOT @valid(RutSucursal)", awkward_data)
-    by_length = defaultdict(list)
+    sql = "SELECT DISTINCT @upper(NombreProveedor) FROM ordenes_compra WHERE NOT @valid(RutSucursal)"
+    names, by_length = exact(sql, awkward_data), defaultdict(list)
     for body, name in exact("SELECT DISTINCT @plain_body(rut), @upper(razon_social) FROM sii_empresas", awkward_data):
         if body is not None and name:
             by_length[len(name)].append((body, name))

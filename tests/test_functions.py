@@ -132,7 +132,7 @@ def test_cleaning_and_exact_null_tokens(spark):
         ("flag", parse_flag, ["s", "Í", "i", "1", "0", " ", "no", "TRUE", "false"]),
         ("product", product_code, ["1234", "56", "7", " ", "\n", "x", "٣"]),
         ("amount", parse_amount, ["1", "23", "456", ".", ",", ".789", ",000", "-", "+", "e", "$", " ", "\xa0"]),
-        ("date", parse_date, ["2024", "-1", "-02-29", "/12", "31", "-2023", "/2022", "T1:02:3", ".45", " ", "2023-1-2"]),
+        ("date", parse_date, [" ", *"2024 -1 -02-29 /12 31 -2023 /2022 T1:02:3 .45 2023-1-2".split()]),
         ("body", rut_body, ["1", "0", "234567", ".", "-", "k", "K", "x", "\n"]),
         ("digit", rut_digit, ["1", "0", ".", "-", "k", "K", "x", "\n"]),
     ],

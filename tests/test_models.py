@@ -12,13 +12,8 @@ from tenderlake.models.trades import classify_trades, tender_trade_classifier
 from tenderlake.models.unusual_orders import order_anomaly_model, score_orders
 from tenderlake.operators.frames import literal_rows
 from tenderlake.sources.tables import read_region_map, read_table
-from tenderlake.sql_statements import expand
 from tenderlake.storage.scratch import materialize
-from tests.comparing import assert_same_rows, run_sql
-
-
-def exact(sql, data_dir):
-    return run_sql(expand(sql), data_dir).fetchall()
+from tests.comparing import assert_same_rows, exact
 
 
 def test_segments_are_tight_and_repeatable(spark, data_root):
@@ -40,7 +35,8 @@ def test_segments_are_tight_and_repeatable(spark, data_root):
 
 def test_win_chances_beat_the_training_win_rate(spark, large_data):
     sql = """SELECT tender, supplier, won, published >= DATE '2025-01-01' FROM @bids
-        JOIN (SELECT @clean(id_licitacion) AS tender, max(@date(fecha_publicacion)) AS published FROM oferentes GROUP BY 1)
+        JOIN (SELECT @clean(id_licitacion) AS tender, max(@date(fecha_publicacion)) AS published
+            FROM oferentes GROUP BY 1)
         USING (tender) WHERE is_decided AND published IS NOT NULL"""
     bids, rows = exact(sql, large_data), bid_win_model(spark, large_data).collect()
     assert_same_rows([row[:3] for row in rows], [bid[:3] for bid in bids if bid[3]])
@@ -71,7 +67,8 @@ def test_the_forecast_beats_last_years_mean(spark, large_data):
     ]
     assert_same_rows([row[:4] for row in rows], expected)
     assert all(row.forecast >= 0 for row in rows)
-    assert sum(abs(row.forecast - row.actual) for row in rows) <= 0.7 * sum(abs(row.baseline - row.actual) for row in rows)
+    errors = {name: sum(abs(row[name] - row.actual) for row in rows) for name in ("forecast", "baseline")}
+    assert errors["forecast"] <= 0.7 * errors["baseline"]
 
 
 def test_the_forecast_needs_little_history_and_none_of_the_future(spark):
@@ -87,7 +84,8 @@ def test_the_forecast_needs_little_history_and_none_of_the_future(spark):
 def test_trades_are_predicted_for_held_out_tenders(spark, large_data):
     sql = """SELECT tender, label FROM (
             SELECT tender, max(@date(FechaPublicacion)) AS published FROM @current_tenders GROUP BY tender)
-        LEFT JOIN (SELECT @clean(id_licitacion) AS tender, max(@upper(rubro_licitacion)) AS label FROM oferentes GROUP BY 1)
+        LEFT JOIN (SELECT @clean(id_licitacion) AS tender, max(@upper(rubro_licitacion)) AS label
+            FROM oferentes GROUP BY 1)
         USING (tender) WHERE label IS NULL OR published IS NULL OR published >= DATE '2025-01-01'"""
     rows = tender_trade_classifier(spark, large_data).collect()
     assert_same_rows([row[:2] for row in rows], exact(sql, large_data))

@@ -10,7 +10,7 @@ import pytest
 
 from tenderlake.operators.components import connected_components
 from tenderlake.operators.contests import beaten_counts, frequent_pairs, pagerank
-from tenderlake.operators.deliveries import current_rows
+from tenderlake.operators.deliveries import distinct_rows, without_superseded
 from tenderlake.operators.edit_join import edit_distance_join
 from tenderlake.operators.frames import literal_rows, most_frequent
 from tenderlake.operators.median import exact_median
@@ -68,7 +68,8 @@ def test_the_edit_join_finds_every_pair(spark, max_distance, comparisons_per_tex
 
     def names():
         cores = ("".join(draw.choices("añ😀 ", k=draw.randint(0, 6))) for _ in range(150))
-        return sorted({draw.choice(["", "COMERCIAL ", "COMERCIL "]) + core + draw.choice(["", " SPA"]) for core in cores})
+        starts, ends = ["", "COMERCIAL ", "COMERCIL "], ["", " SPA"]
+        return sorted({draw.choice(starts) + core + draw.choice(ends) for core in cores})
 
     left, right = names(), names()
     distances = ((a, b, brute_force.edit_distance(a, b, max_distance)) for a in left for b in right)
@@ -125,8 +126,8 @@ def test_current_rows_differ_in_any_raw_column(spark):
     old, new = date(2024, 1, 1), date(2024, 2, 1)
     rows = [("1", old, "x", None), ("1", new, "x", None), ("1", new, "x", None), ("1", new, None, "x")]
     rows += [(" 1", new, "x", None), ("2", old, None, None), ("NA", new, None, None)]
-    current = current_rows(literal_rows(spark, rows, "id string, periodo date, a string, b string"), "id", [])
-    assert_same_rows(current, [("1", new)] * 3 + [("2", old)])
+    distinct = distinct_rows(literal_rows(spark, rows, "id string, periodo date, a string, b string"), "id", [])
+    assert_same_rows(without_superseded(distinct, distinct, "document"), [("1", new)] * 3 + [("2", old)])
 
 
 def test_regions_multiply_only_under_the_legacy_match(spark):

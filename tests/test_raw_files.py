@@ -78,7 +78,8 @@ def test_ragged_records_are_quarantined_whole(spark, awkward_data, tmp_path):
             if len(fields) != width:
                 kind = "long" if len(fields) > width else "short"
                 expected.append((file.path, number, kind, len(fields), width, fields[width:], fields))
-    assert_same_rows(ragged_record_quarantine(spark, awkward_data, output=str(tmp_path)), [row[:-1] for row in expected])
+    listed = ragged_record_quarantine(spark, awkward_data, output=str(tmp_path))
+    assert_same_rows(listed, [row[:-1] for row in expected])
     assert_same_rows(spark.read.parquet(str(tmp_path / "quarantine")), expected)
 
 
@@ -121,7 +122,8 @@ def test_files_are_converted_to_utf8(spark, awkward_data, tmp_path, block_bytes)
             return "utf-8", n_bad, text
         if any(0x80 <= byte <= 0x9F for byte in payload):
             undefined = b"\x81\x8d\x8f\x90\x9d"
-            return "windows-1252", 0, "".join(chr(b) if b in undefined else bytes([b]).decode("cp1252") for b in payload)
+            characters = (chr(byte) if byte in undefined else bytes([byte]).decode("cp1252") for byte in payload)
+            return "windows-1252", 0, "".join(characters)
         return "iso-8859-15", 0, payload.decode("iso-8859-15")
 
     files, expected = brute_force.raw_files(awkward_data), []

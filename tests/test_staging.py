@@ -20,10 +20,9 @@ from tenderlake.plans.staging import (
 )
 from tenderlake.plans.width_gate import schema_width_gate
 from tenderlake.sources.raw_folder import list_files
-from tenderlake.sql_statements import expand
 from tests import brute_force
 from tests.awkward_data import files_in, read_rows, write_files, zipped
-from tests.comparing import assert_same_rows, run_sql
+from tests.comparing import assert_same_rows, exact
 
 
 def test_drops_are_staged_record_for_record(spark, awkward_data, tmp_path):
@@ -89,14 +88,15 @@ def test_cutting_files_into_blocks_changes_no_record(spark, tmp_path, block_byte
     files["d/archived.zip"] = zipped({"a.csv": files["d/0.csv"]})
     files["sii/late.txt"] = "rut|región\n".encode() + "1|ñ\n".encode() * 50 + b"2|\xf1\n"
     listing = list_files(spark, write_files(tmp_path / "raw", files))
-    raw = [brute_force.RawFile(path, content) for path, content in files.items()]
+    *raw, text_file = [brute_force.RawFile(path, content) for path, content in files.items()]
 
     drops, registry = Staging(spark, str(tmp_path / "drops")), Staging(spark, str(tmp_path / "registry"))
     stage_drops(listing, drops, block_bytes)
-    assert_same_rows(drops.records(), [(file.path, record) for file in raw[:-1] for record in file.fitted_records()])
+    assert_same_rows(drops.records(), [(file.path, record) for file in raw for record in file.fitted_records()])
     stage_registry(listing, registry, block_bytes)
-    assert_same_rows(registry.records(["encoding"]), [(raw[-1].path, "latin1", row) for row in raw[-1].as_registry()[3]])
-    ragged = [(file.path, n, len(record)) for file in raw[:-1] for n, record in enumerate(file.records) if len(record) != 2]
+    as_latin1 = [(text_file.path, "latin1", row) for row in text_file.as_registry()[3]]
+    assert_same_rows(registry.records(["encoding"]), as_latin1)
+    ragged = [(file.path, n, len(record)) for file in raw for n, record in enumerate(file.records) if len(record) != 2]
     assert_same_rows(ragged_records(listing, block_bytes).select("path", "record_number", "n_fields"), ragged)
 
 
@@ -144,8 +144,8 @@ def test_the_whole_flow_accounts_for_every_row(spark, awkward_data, tmp_path):
         columns = [pa.array([value(*row, name) for row in typed], pa.string()) for name in names]
         pq.write_table(pa.table(columns, ["k", "r", "m"]), tmp_path / table)
         totals = f"SELECT count(*), count(DISTINCT @region(r)), sum(@{term}(m))::DOUBLE"
-        sql = expand(f"{totals} FROM read_parquet('{tmp_path / table}') WHERE length(@clean(k)) >= {shortest}")
-        expected.append((table, len(staged), len(typed), *run_sql(sql, awkward_data).fetchone()))
+        sql = f"{totals} FROM read_parquet('{tmp_path / table}') WHERE length(@clean(k)) >= {shortest}"
+        expected.append((table, len(staged), len(typed), *exact(sql, awkward_data)[0]))
     assert_same_rows(raw_to_warehouse(spark, awkward_data), expected)
 
 

@@ -1,5 +1,6 @@
 """Streams give the batch result however their input is cut, ordered, stopped and resumed."""
 
+import os
 import random
 import shutil
 from pathlib import Path
@@ -9,8 +10,9 @@ import pytest
 
 from tenderlake.jobs import JOBS
 from tenderlake.sql_statements import statements
+from tenderlake.streaming.drops import stream_stage_drops
 from tests import brute_force
-from tests.awkward_data import files_in
+from tests.awkward_data import files_in, write_files, zipped
 from tests.comparing import assert_matches_sql, assert_same_rows
 
 STREAMED_TABLES = {
@@ -70,3 +72,14 @@ def test_arriving_files_are_staged_exactly_once(spark, awkward_data, tmp_path):
     assert sum(pq.read_metadata(part).num_rows for part in parts) == sum(row[3] for row in expected)
     rejects = spark.read.parquet(f"{staging}/*/rejects").select("path")
     assert_same_rows(rejects, [row[:1] for row in expected if row[2] == "rejected"])
+
+
+def test_a_raw_folder_is_followed_whatever_the_age_of_its_files(spark, tmp_path):
+    def run():
+        return stream_stage_drops(spark, str(tmp_path), raw_folder=f"{tmp_path}/raw 1", output=f"{tmp_path}/lake")
+
+    write_files(tmp_path / "raw 1", {"a/d/año 1.csv": b"x;y\n1;\n"})
+    run()
+    write_files(tmp_path / "raw 1", {"b/d/old.zip": zipped({"a.csv": b"x\n1\n2\n"})})
+    os.utime(tmp_path / "raw 1/b/d/old.zip", (1, 1))
+    assert_same_rows(run(), [("a/d/año 1.csv", "d", "staged", 1, 1), ("b/d/old.zip", "d", "staged", 2, 2)])

@@ -9,9 +9,8 @@ from tenderlake.plans.gold import open_warehouse
 from tenderlake.plans.refine import refine
 from tenderlake.plans.star_schema import STAR_TABLES, resume_warehouse
 from tenderlake.plans.supplier_dimension import merge_registry, supplier_mentions, unmatched_suppliers
-from tenderlake.sql_statements import expand
 from tests.awkward_data import files_in, write_files
-from tests.comparing import assert_same_rows, run_sql
+from tests.comparing import assert_same_rows, exact
 
 
 def test_a_stopped_build_is_finished_refined_and_served_through_the_catalog(spark, small_data, tmp_path):
@@ -19,7 +18,7 @@ def test_a_stopped_build_is_finished_refined_and_served_through_the_catalog(spar
         return resume_warehouse(spark, small_data, output=str(tmp_path), database="served", **options)
 
     spark.sql(f"CREATE DATABASE served LOCATION '{tmp_path}/catalog'")
-    sizes = dict(run_sql(expand("FROM @warehouse_sizes"), small_data).fetchall())
+    sizes = dict(exact("FROM @warehouse_sizes", small_data))
     dimensions, facts = STAR_TABLES[:3], STAR_TABLES[3:]
     resume(tables=dimensions)
     finished = [files_in(tmp_path / "warehouse" / name) for name in dimensions]
@@ -42,7 +41,8 @@ def test_a_stopped_build_is_finished_refined_and_served_through_the_catalog(spar
 
 
 def test_the_registry_merge_updates_matches_only_and_is_repeatable(spark):
-    tenders = literal_rows(spark, [("1.234-3", None), ("EXT-1", "Far")], "rut_proveedor string, nombre_proveedor string")
+    offers = [("1.234-3", None), ("EXT-1", "Far")]
+    tenders = literal_rows(spark, offers, "rut_proveedor string, nombre_proveedor string")
     orders = spark.sql("SELECT 1234L AS RutSucursal_cuerpo, '3' AS RutSucursal_dv, 'Own' AS nombre_proveedor")
     companies = literal_rows(
         spark,
@@ -68,7 +68,7 @@ def test_order_loads_may_come_late_overlap_and_repeat(spark, tmp_path):
         return merge_load(str(tmp_path), literal_rows(spark, rows, schema)).select("id_oc", "id_item")
 
     merge(("a", "1", 1, ""), ("a", "2", 1, ""), ("b", "1", 3, ""))
-    load = [("a", "1", 2, ""), ("b", "9", 2, ""), ("b", "1", 3, "differs here only"), ("c", "1", 2, ""), ("-", "1", 2, "")]
+    load = [("a", "1", 2, ""), ("b", "9", 2, ""), ("b", "1", 3, "other name"), ("c", "1", 2, ""), ("-", "1", 2, "")]
     for _ in range(2):
         assert_same_rows(merge(*load), [("a", "1"), ("b", "1"), ("b", "1"), ("c", "1")])
 
@@ -76,11 +76,11 @@ def test_order_loads_may_come_late_overlap_and_repeat(spark, tmp_path):
 def test_a_year_is_merged_into_the_history_once_and_can_be_corrected(spark, tmp_path):
     def merge(*filings):
         schema = "rut_cuerpo bigint, valid_from bigint, nombre_empresa string, region string, tramo_ventas bigint"
-        history = merge_filings(str(tmp_path), literal_rows(spark, [(*filing, None, None) for filing in filings], schema))
-        return history.drop("region", "tramo_ventas")
+        rows = literal_rows(spark, [(*filing, None, None) for filing in filings], schema)
+        return merge_filings(str(tmp_path), rows).drop("region", "tramo_ventas")
 
     merge((1, 2021, "A"), (1, 2023, "A"), (2, 2021, None))
+    renamed = [(1, 2021, 2024, False, "A"), (1, 2024, None, True, "B"), (2, 2021, None, True, None)]
     for _ in range(2):
-        history = merge((1, 2024, "B"), (2, 2024, None))
-        assert_same_rows(history, [(1, 2021, 2024, False, "A"), (1, 2024, None, True, "B"), (2, 2021, None, True, None)])
+        assert_same_rows(merge((1, 2024, "B"), (2, 2024, None)), renamed)
     assert_same_rows(merge((1, 2024, "A")), [(1, 2021, None, True, "A"), (2, 2021, None, True, None)])

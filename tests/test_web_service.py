@@ -25,7 +25,8 @@ def test_pages_become_drops_and_a_later_run_fetches_only_what_failed(spark, tmp_
     url = f"file://{write_files(tmp_path / 'service', replies)}/{{dataset}}/{{period:%d%m%Y}}-{{page}}"
     service = Service(url, attempts=2, first_pause_seconds=0.01, max_connections=2)
     periods = literal_rows(spark, [("orders", "2024-06-01"), ("orders", "2024-06-02")], "dataset string, period date")
-    master = literal_rows(spark, [("orders", "Nombre", 1), ("orders", "ID", 0)], "dataset string, columna string, posicion int")
+    columns = [("orders", "Nombre", 1), ("orders", "ID", 0)]
+    master = literal_rows(spark, columns, "dataset string, columna string, posicion int")
     assert_same_rows(extract(), [(1, 3, 0, 2, 1, 2), (2, None, 0, 0, 1, 0)])
 
     mended = {"orders/01062024-1": b"", "orders/01062024-2": reply([{"ID": 3}], 3), "orders/02062024-1": reply([], 0)}
@@ -33,7 +34,11 @@ def test_pages_become_drops_and_a_later_run_fetches_only_what_failed(spark, tmp_
     assert_same_rows(extract(), [(1, 3, 2, 1, 0, 1), (2, 1, 0, 1, 0, 0)])
     drops = {path: brute_force.RawFile(path, content).records for path, content in files_in(tmp_path / "raw").items()}
     assert drops == {
-        "api/orders/2024-06-01_00001-of-00003.csv": [["ID", "Nombre", "new"], ["1", 'a;"ñ"\nb', ""], ["2.5", "", "true"]],
+        "api/orders/2024-06-01_00001-of-00003.csv": [
+            ["ID", "Nombre", "new"],
+            ["1", 'a;"ñ"\nb', ""],
+            ["2.5", "", "true"],
+        ],
         "api/orders/2024-06-01_00002-of-00003.csv": [["ID", "Nombre"], ["3", ""]],
         "api/orders/2024-06-01_00003-of-00003.csv": [["ID", "Nombre"]],
         "api/orders/2024-06-02_00001-of-00001.csv": [["ID", "Nombre"]],

@@ -6,7 +6,7 @@ Callers name the fields they need, so only those are read, shuffled and parsed.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderlake.functions.columns import named
+from tenderlake.functions.columns import Reader, named
 from tenderlake.functions.dates import parse_date, parse_day
 from tenderlake.functions.numbers import OUTLIER_LIMIT, is_outlier, parse_amount
 from tenderlake.functions.rut import rut_body
@@ -16,8 +16,10 @@ from tenderlake.operators.frames import computed_once
 from tenderlake.operators.joins import join_skewed
 from tenderlake.operators.regions import standardize_region
 from tenderlake.plans.calendar import FIRST_DAY, LAST_DAY
-from tenderlake.sources.tables import BIDDERS, ORDERS, TENDERS, read_region_map, read_table
+from tenderlake.sources.tables import BIDDERS, ORDERS, TENDERS, read_region_map, read_table, table_path
+from tenderlake.storage.folders import Folder
 from tenderlake.storage.scratch import materialize
+from tenderlake.storage.table import Table
 
 CANCELLED = "CANCELADA"
 OPEN = "PUBLICADA"
@@ -61,6 +63,7 @@ TENDER_FIELDS = {
     "awarded_quantity": (parse_amount, "CantidadAdjudicada"),
 }
 
+_LINE_BASICS = ("order", "year", "day", "spend")
 _REGION_FIELDS = {"region", "supplier_region"}
 
 
@@ -87,13 +90,29 @@ def spend_lines(orders: DataFrame, *fields: str) -> DataFrame:
     """The current order lines that count as spend: ``order``, ``spend``, ``day``, ``year`` and the ``fields``."""
     lines = parse_lines(distinct_rows(orders, "ID", staged_line_columns(*fields)), *fields).where("is_spend")
     deliveries = orders.select(clean_text("ID").alias("document"), "periodo")
-    current = without_superseded(lines, deliveries, "document")
-    return current.select(*named(order="document", year=F.year("day")), "day", "spend", *fields)
+    current = without_superseded(lines, deliveries, "document").withColumnRenamed("document", "order")
+    return current.withColumn("year", F.year("day")).select(*_LINE_BASICS, *fields)
 
 
 def read_spend_lines(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
-    """The spend lines of a data folder, with standard regions."""
-    return _with_standard_regions(spend_lines(read_table(spark, data_dir, ORDERS), *fields), data_dir)
+    """The spend lines of a data folder, with standard regions; the prepared ones if they are up to date."""
+    prepared = _prepared_lines(spark, data_dir)
+    if prepared.is_sealed():
+        lines = prepared.read().select(*_LINE_BASICS, *fields)
+    else:
+        lines = spend_lines(read_table(spark, data_dir, ORDERS), *fields)
+    return _with_standard_regions(lines, data_dir)
+
+
+def prepare_spend_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the spend lines in the data folder, so that reports read a few typed columns instead of all orders.
+
+    Finding the current lines takes a scan of every column and two shuffles. Run this after each delivery
+    to pay for that once; when the orders change, reports ignore the stored lines until it has run again.
+    """
+    prepared = _prepared_lines(spark, data_dir)
+    prepared.write(spend_lines(read_table(spark, data_dir, ORDERS), *LINE_FIELDS))
+    return prepared.read()
 
 
 def tender_rows(tenders: DataFrame, *fields: str) -> DataFrame:
@@ -137,8 +156,12 @@ def read_decided_bids(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(join_skewed(every_bid, every_bid.where("won").select("tender").distinct(), ["tender"], "semi"))
 
 
-def _read(definitions: dict, fields: tuple[str, ...]) -> list[Column]:
-    return [definitions[name][0](definitions[name][1]).alias(name) for name in fields]
+def _prepared_lines(spark: SparkSession, data_dir: str) -> Table:
+    return Table(spark, f"{data_dir}/spend_lines", edition=Folder(spark, table_path(data_dir, ORDERS)).signature())
+
+
+def _read(definitions: dict[str, tuple[Reader, str]], fields: tuple[str, ...]) -> list[Column]:
+    return [read(origin).alias(name) for name, (read, origin) in definitions.items() if name in fields]
 
 
 def _with_standard_regions(rows: DataFrame, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ def rut_normalize_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = text_cells(read_tables(spark, data_dir, SUPPLIER_RUTS), lambda column: column in _RUT_COLUMNS)
     texts = cells.dropna(subset="raw").groupBy("column_name", "raw").agg(F.count("*").alias("n_rows"))
     has_body = F.col("cuerpo").isNotNull()
-    return texts.withColumns({"cuerpo": rut_body("raw"), "dv": rut_digit("raw")}).withColumns(
+    return computed_once(texts.withColumns({"cuerpo": rut_body("raw"), "dv": rut_digit("raw")})).withColumns(
         {
             "completo": format_rut("cuerpo", "dv"),
             "valido": F.when(has_body, is_valid_rut("cuerpo", "dv")),

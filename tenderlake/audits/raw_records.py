@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tenderlake.functions.columns import named
 from tenderlake.functions.paths import without_extension
-from tenderlake.sources.inspection import drops_of, inspect_drops, readable
+from tenderlake.sources.inspection import drops_of, prepare_for_reading, readable
 from tenderlake.sources.raw_folder import raw_files
 from tenderlake.sources.records import BLOCK_BYTES, read_records
 from tenderlake.storage.scratch import materialize, output_folder
@@ -14,8 +14,8 @@ from tenderlake.storage.table import store
 
 def ragged_records(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The records of a listing's drops whose width differs from their header's, with all their ``fields``."""
-    inspected = readable(inspect_drops(files, land_above=block_bytes)).withColumn("n_expected", F.size("header"))
-    records = read_records(materialize(inspected), ["path", "n_expected"], block_bytes)
+    inspected = readable(prepare_for_reading(drops_of(files), block_bytes)).withColumn("n_expected", F.size("header"))
+    records = read_records(inspected, ["path", "n_expected"])
     n_fields, n_expected = F.size("fields"), F.col("n_expected")
 
     # The last record of each block is kept as well, because its index tells where the next block's numbers start.
@@ -48,9 +48,9 @@ def compare_twins(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame
 
     is_zip = F.col("is_zip")
     drops = drops_of(files).withColumns({"stem": without_extension("path"), "is_zip": F.col("path").endswith(".zip")})
-    twins = materialize(in_pairs(readable(inspect_drops(in_pairs(drops), land_above=block_bytes))))
+    twins = in_pairs(readable(prepare_for_reading(in_pairs(drops), block_bytes)))
     copies = (
-        read_records(twins, ["stem", "is_zip"], block_bytes)
+        read_records(twins, ["stem", "is_zip"])
         .groupBy("stem", F.unhex(F.sha2(F.to_json("fields"), 256)))
         .agg(*named(in_zip=F.count_if(is_zip), in_csv=F.count_if(~is_zip)))
     )

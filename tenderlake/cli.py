@@ -18,7 +18,7 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        command.add_argument("data_dir", help="the folder of staged tables")
+        command.add_argument("data_dir", help="the folder to read")
         command.add_argument("--master", help="the Spark master; leave it out under spark-submit")
         command.add_argument("--save", metavar="PATH", help="write the whole result to this new Parquet folder")
         command.add_argument("--show", metavar="ROWS", type=int, default=30, help="how many rows to print")

@@ -38,12 +38,14 @@ def parse_amount(text: ColumnOrName, *, compat: bool = False) -> Column:
     dots and minus signs only and so reads ``17,5`` as 175.
     """
     text = as_column(text)
+    # A cast that fails is slow, so null words, which can fill a whole column, never get that far.
+    has_digit = text.rlike(r"\d")
     if compat:
-        kept = F.regexp_replace(text, r"[^\d.\-]", "")
-        return _finite_double(F.regexp_extract(kept, r"^-?(?:\d++\.?\d*+|\.\d+)\z", 0))
+        return F.when(has_digit, _finite_double(F.regexp_replace(text, r"[^\d.\-]", "")))
     number = F.regexp_extract(F.regexp_replace(text, SPACE, ""), _NUMBER_IN_TEXT, 1)
     ungrouped = _with_decimal_dot(F.regexp_replace(number, _GROUPING_MARK, ""))
-    return F.when(text.rlike(_BARE_NUMBER), _with_decimal_dot(text).cast("double")).otherwise(_finite_double(ungrouped))
+    bare = F.when(text.rlike(_BARE_NUMBER), _with_decimal_dot(text).cast("double"))
+    return bare.when(has_digit, _finite_double(ungrouped))
 
 
 def parse_count(text: ColumnOrName, *, compat: bool = False) -> Column:
@@ -85,5 +87,5 @@ def _with_decimal_dot(number: Column) -> Column:
 
 def _finite_double(number: Column) -> Column:
     # Filtering a one-element array tests the value without repeating the expression behind it.
-    value = F.array(F.nullif(number, F.lit("")).cast("double"))
+    value = F.array(number.try_cast("double"))
     return F.get(F.array_remove(F.array_remove(value, math.inf), -math.inf), 0)

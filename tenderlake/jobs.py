@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tenderlake.analytics import activity, bidders, identity, prices, risk, spend, suppliers, tenders
+from tenderlake.analytics import activity, bidders, facts, identity, prices, risk, spend, suppliers, tenders
 from tenderlake.audits import columns, keys, migration, order_totals, parsing, raw_files, raw_records
 from tenderlake.models import bid_wins, demand, segments, trades, unusual_orders
 from tenderlake.plans import (
@@ -17,6 +17,7 @@ from tenderlake.plans import (
     refine,
     silver,
     silver_runs,
+    staged_tables,
     staging,
     star_schema,
     supplier_dimension,
@@ -40,6 +41,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         staging.stage_csv_zip,
         staging.stage_registry_txt,
         staging.staging_row_counts,
+        staged_tables.raw_to_staged_tables,
         width_gate.schema_width_gate,
         packed_bidders.packed_bidders_repair,
         packed_bidders.packed_bidders_sample,
@@ -54,6 +56,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
     ),
     "Warehouse": (
         lake.raw_to_warehouse,
+        lake.lake_inventory,
         star_schema.warehouse_build,
         star_schema.resume_warehouse,
         gold.gold_companies,
@@ -96,6 +99,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         tender_streams.stream_bid_dedup,
     ),
     "Market reports": (
+        facts.prepare_spend_lines,
         activity.calendar_activity,
         spend.monthly_regional_spend,
         spend.spend_cube,

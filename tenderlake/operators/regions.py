@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from tenderlake.operators.frames import literal_rows
 
+REGION_MAP_SCHEMA = "nombre_original string, nombre_estandarizado string"
+
 # The sixteen regions of Chile from north to south, each with the other spellings that sources use for it.
 CHILEAN_REGIONS = {
     "ARICA Y PARINACOTA": (),
@@ -35,7 +37,7 @@ CHILEAN_REGIONS = {
 def chilean_region_map(spark: SparkSession) -> DataFrame:
     """The built-in region map, for lakes that keep no map of their own."""
     pairs = [(spelling, region) for region, others in CHILEAN_REGIONS.items() for spelling in (region, *others)]
-    return literal_rows(spark, pairs, "nombre_original string, nombre_estandarizado string")
+    return literal_rows(spark, pairs, REGION_MAP_SCHEMA)
 
 
 def standardize_region(

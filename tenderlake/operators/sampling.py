@@ -10,29 +10,32 @@ from tenderlake.functions.columns import quoted
 from tenderlake.session import task_count
 from tenderlake.storage.scratch import materialize
 
-_BUCKET_BITS = 16
 _COPIES_PER_RUN = 100_000
 
 
-def exact_sample(rows: DataFrame, fraction: float, seed: int) -> DataFrame:
+def exact_sample(rows: DataFrame, fraction: float, seed: int, *, max_sorted: int = 10_000) -> DataFrame:
     """``max(1, floor(fraction * N))`` of the N rows, drawn uniformly without replacement.
 
     Every copy of a row draws a ticket from the row's content, its copy number and the seed, and the
-    lowest tickets win. So the sample depends on neither row order nor partitioning. A histogram of the
-    tickets finds the cut, and only the one bucket that holds the cut is sorted.
+    lowest tickets win. So the sample depends on neither row order nor partitioning. Histograms of the
+    tickets' leading bytes close in on the cut until at most ``max_sorted`` tickets are left to sort.
     """
     if not 0 < fraction <= 1:
         raise ValueError(f"The fraction must be above 0 and at most 1, not {fraction}.")
-    tickets = materialize(_tickets(rows, seed))
-    bucket = F.shiftright("_ticket", 64 - _BUCKET_BITS)
-    histogram = sorted(tickets.groupBy(bucket).count().collect())
-    wanted = max(1, math.floor(Fraction(str(fraction)) * sum(size for _, size in histogram)))
-    for cut, size in histogram:
-        if wanted <= size:
-            at_cut = tickets.where(bucket == cut).orderBy("_ticket").limit(wanted)
-            return tickets.where(bucket < cut).unionByName(at_cut).drop("_ticket")
-        wanted -= size
-    return rows.limit(0)
+    undecided = tickets = materialize(_tickets(rows, seed))
+    n_undecided = tickets.count()
+    wanted = max(1, math.floor(Fraction(str(fraction)) * n_undecided))
+    is_below_cut = F.lit(False)
+    for shift in range(56, -1, -8):
+        if n_undecided <= max_sorted:
+            break
+        bucket = F.shiftright("_ticket", shift)
+        for cut, n_undecided in sorted(undecided.groupBy(bucket).count().collect()):
+            if wanted <= n_undecided:
+                break
+            wanted -= n_undecided
+        is_below_cut, undecided = bucket < cut, tickets.where(bucket == cut)
+    return tickets.where(is_below_cut).unionByName(undecided.orderBy("_ticket").limit(wanted)).drop("_ticket")
 
 
 def _tickets(rows: DataFrame, seed: int) -> DataFrame:

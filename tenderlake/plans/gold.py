@@ -15,8 +15,6 @@ from tenderlake.storage.monthly import PARTITION_COLUMNS
 from tenderlake.storage.scratch import output_folder
 from tenderlake.storage.warehouse import Warehouse
 
-WAREHOUSE_FOLDER = "warehouse"
-
 
 def _text(column: Column) -> Column:
     return column.cast("string")
@@ -217,14 +215,29 @@ def gold_from_staging(
     return gold_rows(typed, table, read_region_map(spark, data_dir), compat=compat).select(columns)
 
 
+def gold_from_lake(
+    spark: SparkSession, data_dir: str, output: str, table: GoldTable, *, compat: bool = False
+) -> DataFrame:
+    """A gold table's rows from the lake's silver table, or from the staged tables if it has none.
+
+    The legacy readings always start from staging, because silver no longer has the text of its amounts.
+    """
+    typed = silver.open_silver(spark, output).table(table.source)
+    if compat or not typed.is_sealed():
+        return gold_from_staging(spark, data_dir, table, compat=compat)
+    return gold_rows(typed.read(), table, read_region_map(spark, data_dir))
+
+
 def write_gold(warehouse: Warehouse, table: GoldTable, rows: DataFrame) -> DataFrame:
     """Create or replace a gold table and return it as written."""
     return warehouse.write(table.name, rows, by_month_of=table.by_month_of)
 
 
-def open_warehouse(spark: SparkSession, output: str | None, database: str | None = None) -> Warehouse:
+def open_warehouse(
+    spark: SparkSession, output: str | None, database: str | None = None, edition: str | None = None
+) -> Warehouse:
     """The warehouse of the lake at ``output``."""
-    return Warehouse(spark, f"{output_folder(spark, output)}/{WAREHOUSE_FOLDER}", database)
+    return Warehouse(spark, f"{output_folder(spark, output)}/warehouse", database, edition)
 
 
 def gold_companies(spark: SparkSession, data_dir: str, *, output: str | None = None, compat: bool = False) -> DataFrame:
@@ -248,5 +261,6 @@ def gold_orders(spark: SparkSession, data_dir: str, *, output: str | None = None
 
 
 def _rebuild(spark: SparkSession, data_dir: str, table: GoldTable, output: str | None, compat: bool) -> DataFrame:
-    rows = gold_from_staging(spark, data_dir, table, compat=compat)
+    output = output_folder(spark, output)
+    rows = gold_from_lake(spark, data_dir, output, table, compat=compat)
     return write_gold(open_warehouse(spark, output), table, rows).drop(*PARTITION_COLUMNS)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderlake.functions.columns import named
-from tenderlake.operators.frames import union_all
+from tenderlake.operators.frames import literal_rows, union_all
 from tenderlake.operators.regions import chilean_region_map
 from tenderlake.plans import gold, silver
 from tenderlake.plans.raw_columns import raw_spellings
@@ -22,8 +22,7 @@ from tenderlake.session import run_concurrently
 from tenderlake.sources import tables
 from tenderlake.sources.raw_folder import list_files, restore_files
 from tenderlake.storage.scratch import materialize, output_folder
-from tenderlake.storage.table import State
-from tenderlake.storage.warehouse import Warehouse
+from tenderlake.storage.table import State, Table
 
 # The raw dataset that feeds each silver source.
 _DATASETS = {
@@ -56,8 +55,8 @@ def build_lake(
 
     drops = Staging(spark, f"{output}/{DROPS_FOLDER}", edition)
     registry = Staging(spark, f"{output}/{REGISTRY_FOLDER}", edition)
-    typed = silver.Silver(spark, f"{output}/{silver.SILVER_FOLDER}", edition)
-    warehouse = Warehouse(spark, f"{output}/{gold.WAREHOUSE_FOLDER}", database, edition)
+    typed = silver.open_silver(spark, output, edition)
+    warehouse = gold.open_warehouse(spark, output, database, edition)
 
     def staging_of(source: silver.Source) -> Staging:
         return registry if source is silver.COMPANIES else drops
@@ -110,6 +109,20 @@ def raw_to_warehouse(
     return build_lake(spark, raw_folder, output, region_map=region_map, tender_width=tender_width, database=database)
 
 
+def lake_inventory(spark: SparkSession, lake: str) -> DataFrame:
+    """List the state, rows and size of the silver and warehouse tables of a lake, without changing anything."""
+    typed, warehouse = silver.open_silver(spark, lake), gold.open_warehouse(spark, lake)
+    expected = {("silver", source.table): typed.table(source) for source in silver.SOURCES}
+    expected |= {("warehouse", name): warehouse.table(name) for name in (*STAR_TABLES, *warehouse.table_names())}
+
+    def describe(table: Table) -> tuple:
+        state = table.state()
+        return (state, table.read().count(), table.n_bytes()) if state == State.OK else (state, None, None)
+
+    lines = [(*name, *found) for name, found in zip(expected, run_concurrently(spark, describe, expected.values()))]
+    return literal_rows(spark, lines, "layer string, tabla string, estado string, filas bigint, n_bytes bigint")
+
+
 def _digest(*inputs: DataFrame) -> str:
     """A value that changes with any row of the inputs, whatever their order."""
     hashes = union_all(rows.select(F.xxhash64("*").cast("decimal(38,0)").alias("hash")) for rows in inputs)

@@ -13,7 +13,7 @@ from tenderlake.plans.gold import (
     ORDER_FACTS,
     TENDER_FACTS,
     GoldTable,
-    gold_from_staging,
+    gold_from_lake,
     open_warehouse,
     write_gold,
 )
@@ -21,7 +21,7 @@ from tenderlake.plans.star_schema import TOP_ITEMS
 from tenderlake.plans.supplier_dimension import FROM_ORDERS, FROM_TENDERS, supplier_mentions, write_supplier_dimension
 from tenderlake.session import run_concurrently
 from tenderlake.sources.tables import ORDERS, TENDERS, read_table
-from tenderlake.storage.scratch import materialize
+from tenderlake.storage.scratch import materialize, output_folder
 from tenderlake.storage.table import State
 from tenderlake.storage.warehouse import Warehouse
 
@@ -158,9 +158,10 @@ def _warehouse_with(
     spark: SparkSession, data_dir: str, output: str | None, database: str | None, *tables: GoldTable
 ) -> Warehouse:
     """The warehouse at ``output``, after building those of the tables that it does not hold intact."""
+    output = output_folder(spark, output)
     warehouse = open_warehouse(spark, output, database)
     missing = [table for table in tables if warehouse.table(table.name).state() != State.OK]
     run_concurrently(
-        spark, lambda table: write_gold(warehouse, table, gold_from_staging(spark, data_dir, table)), missing
+        spark, lambda table: write_gold(warehouse, table, gold_from_lake(spark, data_dir, output, table)), missing
     )
     return warehouse

@@ -18,8 +18,6 @@ from tenderlake.sources import tables
 from tenderlake.storage.scratch import output_folder
 from tenderlake.storage.table import Table
 
-SILVER_FOLDER = "silver"
-
 
 @dataclass(frozen=True, eq=False)
 class Source:
@@ -134,9 +132,16 @@ def combine_inputs(inputs: Sequence[DataFrame]) -> DataFrame:
     return union_all(repair_packed(inputs))
 
 
+def input_names(spark: SparkSession, data_dir: str, source: Source) -> list[str]:
+    """A source's main staged table, and those of its further ones that the data folder has."""
+    main, *further = source.inputs
+    return [main, *(name for name in further if tables.has_table(spark, data_dir, name))]
+
+
 def staged_inputs(spark: SparkSession, data_dir: str, source: Source) -> dict[str, DataFrame]:
     """A source's staged tables by name."""
-    return {name: tables.read_for_parsing(spark, data_dir, name) for name in source.inputs}
+    inputs = tables.read_tables(spark, data_dir, input_names(spark, data_dir, source))
+    return {name: tables.spread_for_parsing(rows, data_dir, name) for name, rows in inputs.items()}
 
 
 def typed_source(
@@ -166,6 +171,11 @@ class Silver:
         self.table(source).write(typed, compression="snappy")
 
 
+def open_silver(spark: SparkSession, output: str | None, edition: str | None = None) -> Silver:
+    """The silver layer of the lake at ``output``."""
+    return Silver(spark, f"{output_folder(spark, output)}/silver", edition)
+
+
 def silver_companies(
     spark: SparkSession, data_dir: str, *, output: str | None = None, compat: bool = False
 ) -> DataFrame:
@@ -189,6 +199,6 @@ def silver_tenders(spark: SparkSession, data_dir: str, *, output: str | None = N
 
 
 def _rebuild(spark: SparkSession, data_dir: str, source: Source, output: str | None, compat: bool) -> DataFrame:
-    silver = Silver(spark, f"{output_folder(spark, output)}/{SILVER_FOLDER}")
+    silver = open_silver(spark, output)
     silver.write(source, typed_source(spark, data_dir, source, compat=compat))
     return silver.read(source)

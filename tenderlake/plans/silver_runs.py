@@ -12,18 +12,17 @@ from pyspark.sql import functions as F
 from tenderlake.functions.columns import find_column, named, quoted
 from tenderlake.operators.frames import literal_rows
 from tenderlake.plans.silver import (
-    SILVER_FOLDER,
     SOURCES,
     TENDERS,
     Silver,
     Source,
     combine_inputs,
+    open_silver,
     staged_inputs,
     type_rows,
     typed_source,
 )
 from tenderlake.session import run_concurrently
-from tenderlake.storage.scratch import output_folder
 from tenderlake.storage.table import State, store
 
 log = logging.getLogger(__name__)
@@ -107,14 +106,14 @@ def silver_full_run(
 
     Without ``tender_width`` the staged tender table is admitted at whatever width it has.
     """
-    silver = Silver(spark, f"{output_folder(spark, output)}/{SILVER_FOLDER}")
+    silver = open_silver(spark, output)
     inputs = run_concurrently(spark, lambda source: staged_inputs(spark, data_dir, source), SOURCES)
     return rebuild_all(silver, dict(zip(SOURCES, inputs)), tender_width)
 
 
 def resume_silver(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Finish a stopped silver run, and list each source's state before and after with its rows."""
-    silver = Silver(spark, f"{output_folder(spark, output)}/{SILVER_FOLDER}")
+    silver = open_silver(spark, output)
     outcomes = build_missing(silver, lambda source: typed_source(spark, data_dir, source))
     total = (TOTAL, None, None, None, sum(outcome.n_rows or 0 for outcome in outcomes))
     schema = "fuente string, estado_antes string, accion string, estado string, filas bigint"

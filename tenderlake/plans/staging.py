@@ -24,12 +24,12 @@ from tenderlake.sources.inspection import (
     READABLE,
     TEXT_SEPARATORS,
     UNREADABLE,
-    inspect_drops,
-    inspect_files,
+    drops_of,
     mark_staged,
+    prepare_for_reading,
 )
 from tenderlake.sources.raw_folder import raw_files
-from tenderlake.sources.records import BLOCK_BYTES, read_columns, record_blocks, spread
+from tenderlake.sources.records import BLOCK_BYTES, read_columns
 from tenderlake.sources.tables import BIDDERS, ORDERS, TENDERS
 from tenderlake.storage.scratch import materialize, output_folder
 from tenderlake.storage.table import State, Table
@@ -63,8 +63,8 @@ class Staging:
     def table(self, name: str) -> Table:
         return Table(self.spark, f"{self.folder}/{name}", self.edition)
 
-    def write(self, inspected: DataFrame, block_bytes: int = BLOCK_BYTES, *, registry_rules: bool = False) -> None:
-        """Replace the content by the records of the inspected files marked ``is_staged``.
+    def write(self, inspected: DataFrame, *, registry_rules: bool = False) -> None:
+        """Replace the content by the records of the prepared files marked ``is_staged``.
 
         Long records are cut to their header's width. Under ``registry_rules`` they are dropped instead,
         and the exact null tokens become null.
@@ -81,12 +81,11 @@ class Staging:
         described.write.parquet(manifest.path, mode="overwrite")
         files = self.spark.read.schema(described.schema).parquet(manifest.path)
         staged = files.where("is_staged").withColumn(SOURCE_PATH, F.col("path"))
-        blocks = record_blocks(staged, block_bytes)
         names, sizes = _dataset_shapes(staged)
 
         def write_dataset(dataset: str | None) -> None:
-            own = spread(blocks.where(F.col("dataset").eqNullSafe(dataset)), sizes[dataset])
-            rows = read_columns(own, LINEAGE, names[dataset], _WAS_CUT)
+            own = staged.where(F.col("dataset").eqNullSafe(dataset))
+            rows = read_columns(own, sizes[dataset], LINEAGE, names[dataset], _WAS_CUT)
             if registry_rules:
                 values = {name: null_exact_tokens(quoted(name)) for name in names[dataset]}
                 rows = rows.where(~F.col(_WAS_CUT)).withColumns(values)
@@ -186,7 +185,7 @@ class Staging:
 
 def stage_drops(files: DataFrame, staging: Staging, block_bytes: int = BLOCK_BYTES) -> None:
     """Stage the CSV and ZIP files of a listing; an archive yields to its unpacked copy."""
-    staging.write(mark_staged(inspect_drops(files, land_above=block_bytes)), block_bytes)
+    staging.write(mark_staged(prepare_for_reading(drops_of(files), block_bytes)))
 
 
 def stage_registry(files: DataFrame, staging: Staging, block_bytes: int = BLOCK_BYTES) -> None:
@@ -199,10 +198,10 @@ def stage_registry(files: DataFrame, staging: Staging, block_bytes: int = BLOCK_
     encoded = texts.join(byte_census(payloads, block_bytes), "path", "left").select(
         *texts.columns, F.when(F.col("n_ill_formed") > 0, "latin1").otherwise("utf-8").alias("encoding")
     )
-    inspected = inspect_files(encoded, separators=TEXT_SEPARATORS).withColumns(
+    inspected = prepare_for_reading(encoded, block_bytes, separators=TEXT_SEPARATORS).withColumns(
         {"header": normalize_header("header"), "is_staged": F.col("status") == READABLE}
     )
-    staging.write(inspected, block_bytes, registry_rules=True)
+    staging.write(inspected, registry_rules=True)
     report = staging.file_counts().where("is_staged").select("path", "n_rows", F.size("header").alias("n_columns"))
     staging.table("report").write(report)
 

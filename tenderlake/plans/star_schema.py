@@ -20,7 +20,7 @@ from tenderlake.plans.gold import (
     open_warehouse,
     write_gold,
 )
-from tenderlake.plans.silver import SILVER_FOLDER, Silver, Source, typed_source
+from tenderlake.plans.silver import Source, open_silver, typed_source
 from tenderlake.session import run_concurrently
 from tenderlake.sources.tables import ORDERS, REGION_MAP, TENDERS, read_region_map
 from tenderlake.storage.monthly import read_monthly_tree, write_by_month
@@ -96,7 +96,7 @@ def warehouse_build(
 ) -> DataFrame:
     """Write the silver tables, build the whole star schema from them, and return its quality report."""
     output = output_folder(spark, output)
-    silver, warehouse = Silver(spark, f"{output}/{SILVER_FOLDER}"), open_warehouse(spark, output, database)
+    silver, warehouse = open_silver(spark, output), open_warehouse(spark, output, database)
 
     def written_silver(source: Source) -> DataFrame:
         silver.write(source, typed_source(spark, data_dir, source))
@@ -112,16 +112,23 @@ def resume_warehouse(
     *,
     output: str | None = None,
     database: str | None = None,
-    tables: Sequence[str] = STAR_TABLES,
+    tables: list[str] | None = None,
 ) -> DataFrame:
     """Finish a stopped warehouse build, and list what was done to each table with its rows.
 
-    The order facts change with every delivery, so they are always built anew.
+    The order facts change with every delivery, so they are always built anew. ``tables`` limits the run
+    to some of the tables.
     """
-    warehouse = open_warehouse(spark, output, database)
+    output = output_folder(spark, output)
+    silver, warehouse = open_silver(spark, output), open_warehouse(spark, output, database)
+    tables = tables or STAR_TABLES
+
+    def silver_rows(source: Source) -> DataFrame:
+        return silver.read(source) if silver.table(source).is_sealed() else typed_source(spark, data_dir, source)
+
     actions = build_star_schema(
         warehouse,
-        lambda source: typed_source(spark, data_dir, source),
+        silver_rows,
         read_region_map(spark, data_dir),
         tables=tables,
         keep_if_finished=[name for name in tables if name != ORDER_FACTS.name],

@@ -10,7 +10,7 @@ from tenderlake.plans.raw_columns import raw_spellings
 from tenderlake.plans.staging import Staging, stage_drops
 from tenderlake.sources.raw_folder import raw_files
 from tenderlake.sources.tables import MASTER_SCHEMA, TENDERS, read_table
-from tenderlake.storage.scratch import materialize, output_folder, scratch_folder
+from tenderlake.storage.scratch import materialize, scratch_folder
 from tenderlake.storage.table import store
 
 TENDER_FILE_WIDTH = 105
@@ -44,7 +44,7 @@ def schema_width_gate(
     """
     staging = Staging(spark, scratch_folder(spark))
     stage_drops(raw_files(spark, data_dir, raw_folder).where(dataset_of("path") == TENDERS), staging)
-    target = silver.Silver(spark, f"{output_folder(spark, output)}/{silver.SILVER_FOLDER}")
+    target = silver.open_silver(spark, output)
     master = read_table(spark, data_dir, MASTER_SCHEMA)
     expected = master.groupBy("dataset").agg(F.collect_set("columna").alias("names"))
     n_missing = F.size(F.array_except(F.coalesce("names", F.array()), "header"))

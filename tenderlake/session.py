@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Text is often parsed after a shuffle, so even a small partition is worth a task of its own.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # The JVM leaves larger methods uncompiled; Spark then does better to generate many small ones.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

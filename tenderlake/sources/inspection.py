@@ -11,8 +11,8 @@ from tenderlake.functions.paths import dataset_of, extension, without_extension
 from tenderlake.session import task_count
 from tenderlake.sources.archives import READ_ERRORS, csv_member, describe_error, extract, landed_location
 from tenderlake.sources.file_tasks import FileRow, chunks, extend_files, open_payload
-from tenderlake.sources.records import parse_records
-from tenderlake.storage.scratch import scratch_folder
+from tenderlake.sources.records import BLOCK_BYTES, block_ends, find_cuts, parse_records
+from tenderlake.storage.scratch import materialize, scratch_folder
 
 READABLE = "readable"
 SKIPPED = "skipped"
@@ -23,6 +23,8 @@ DROP_SEPARATOR = ";"
 # The separators of registry files, by priority; the first is also the default.
 TEXT_SEPARATORS = ("|", ";", "\t", ",")
 
+MAX_RECORD_BYTES = 128 << 20
+
 _HEAD_BYTES = 100_000
 
 _FINDINGS = (
@@ -77,6 +79,32 @@ def inspect_drops(files: DataFrame, *, land_above: int | None = None) -> DataFra
     return inspect_files(drops_of(files), land_above=land_above)
 
 
+def prepare_for_reading(
+    files: DataFrame,
+    block_bytes: int = BLOCK_BYTES,
+    *,
+    separators: Sequence[str] = (DROP_SEPARATOR,),
+    max_record_bytes: int = MAX_RECORD_BYTES,
+) -> DataFrame:
+    """Inspect a listing once, and add the ``cuts`` at which the readable files can be read in parallel.
+
+    A quote that never closes would swallow the rest of a large file, so such a file is unreadable.
+    """
+    inspected = materialize(inspect_files(files, separators=separators, land_above=block_bytes))
+    large = readable(inspected).where(F.col("payload_bytes") > block_bytes)
+    uncut = F.array("header_offset")
+    if large.isEmpty():
+        return inspected.withColumn("cuts", uncut)
+    cut = inspected.join(find_cuts(large, block_bytes), "path", "left").withColumn("cuts", F.coalesce("cuts", uncut))
+    longest_block = F.array_max(F.zip_with(block_ends(), "cuts", lambda end, start: end - start))
+    runs_away = longest_block > block_bytes + max_record_bytes
+    verdict = {
+        "status": F.when(runs_away, UNREADABLE).otherwise(F.col("status")),
+        "error": F.when(runs_away, f"a record is longer than {max_record_bytes} bytes").otherwise(F.col("error")),
+    }
+    return materialize(cut.withColumns(verdict))
+
+
 def readable(inspected: DataFrame) -> DataFrame:
     return inspected.where(F.col("status") == READABLE)
 

@@ -84,3 +84,12 @@ def restore_files(snapshot: DataFrame, raw_folder: str | None = None) -> str:
 def raw_files(spark: SparkSession, data_dir: str, raw_folder: str | None = None) -> DataFrame:
     """The listing of ``raw_folder`` or, without one, of the data folder's snapshot."""
     return list_files(spark, raw_folder or restore_files(read_table(spark, data_dir, RAW_FILES)))
+
+
+def dated_raw_files(spark: SparkSession, data_dir: str, raw_folder: str | None = None) -> DataFrame:
+    """The same, but restored files carry the time that the snapshot records instead of that of their restoring."""
+    files = raw_files(spark, data_dir, raw_folder)
+    if raw_folder:
+        return files
+    delivered = read_table(spark, data_dir, RAW_FILES).select(named(path="ruta", modified="modificado"))
+    return files.drop("modified").join(delivered, "path")

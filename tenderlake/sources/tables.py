@@ -5,7 +5,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenderlake.operators.regions import chilean_region_map
+from tenderlake.operators.regions import REGION_MAP_SCHEMA, chilean_region_map
 from tenderlake.session import run_concurrently
 from tenderlake.storage.folders import Folder
 
@@ -25,20 +25,17 @@ _LEAST_BYTES_PER_SCAN = 4 << 20
 _BYTES_WORTH_A_TASK = 128 << 10
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A staged table, with the columns of all its files matched by name."""
-    return spark.read.option("mergeSchema", True).parquet(f"{data_dir}/{name}.parquet")
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
 
 
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A staged table for work that costs far more than reading it.
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return Folder(spark, table_path(data_dir, name)).exists()
 
-    Spark reads a table of a few megabytes in one or two tasks, so its rows are dealt out to the idle
-    cores. A larger table fills them as it is, and is not shuffled.
-    """
-    rows, n_bytes = read_table(spark, data_dir, name), Folder(spark, f"{data_dir}/{name}.parquet").n_bytes()
-    n_tasks = min(spark.sparkContext.defaultParallelism, n_bytes // _BYTES_WORTH_A_TASK)
-    return rows.repartition(n_tasks) if n_tasks > 2 * math.ceil(n_bytes / _LEAST_BYTES_PER_SCAN) else rows
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A staged table, with the columns of all its files matched by name."""
+    return spark.read.option("mergeSchema", True).parquet(table_path(data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, DataFrame]:
@@ -49,18 +46,27 @@ def read_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dic
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, *, files_per_batch: int = 10_000) -> DataFrame:
     """A staged table as a stream of its files; a file is taken however old its timestamp is."""
-    return (
-        spark.readStream.schema(read_table(spark, data_dir, name).schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("maxFileAge", ANY_FILE_AGE)
-        # Written as a pattern, the path may name a single file as well as a folder.
-        .parquet(f"{data_dir}/{{{name}}}.parquet")
+    reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)
+    # The stream source takes a single file only if its name is written as a pattern.
+    pattern = f"{{{name}}}" if Folder(spark, table_path(data_dir, name)).is_file() else name
+    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE).parquet(
+        table_path(data_dir, pattern)
     )
 
 
+def spread_for_parsing(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Prepare the rows of a staged table, as a batch or a stream, for work that costs far more than reading.
+
+    Spark reads a table of a few megabytes in one or two tasks, so its rows are dealt out to the idle
+    cores. A larger table fills them as it is, and is not shuffled.
+    """
+    n_bytes = Folder(rows.sparkSession, table_path(data_dir, name)).n_bytes()
+    n_tasks = min(rows.sparkSession.sparkContext.defaultParallelism, n_bytes // _BYTES_WORTH_A_TASK)
+    return rows.repartition(n_tasks) if n_tasks > 2 * math.ceil(n_bytes / _LEAST_BYTES_PER_SCAN) else rows
+
+
 def read_region_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The folder's own region map, or the built-in one if it has none."""
-    path = f"{data_dir}/{REGION_MAP}.parquet"
-    if not Folder(spark, path).exists():
+    if not has_table(spark, data_dir, REGION_MAP):
         return chilean_region_map(spark)
-    return spark.read.schema("nombre_original string, nombre_estandarizado string").parquet(path)
+    return spark.read.schema(REGION_MAP_SCHEMA).parquet(table_path(data_dir, REGION_MAP))

@@ -21,6 +21,15 @@ class Folder:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._fs.getFileStatus(self._path).isFile()
+
+    def signature(self) -> str:
+        """A text that changes when files are added, removed or rewritten by Spark."""
+        summary = self._fs.getContentSummary(self._path)
+        modified = self._fs.getFileStatus(self._path).getModificationTime()
+        return f"{summary.getFileCount()}-{summary.getLength()}-{modified}"
+
     def n_bytes(self) -> int:
         """The total size of the files at any depth."""
         return self._fs.getContentSummary(self._path).getLength()

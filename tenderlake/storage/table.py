@@ -49,14 +49,14 @@ class Table:
 
     def notes(self) -> dict:
         """What the writer noted when it sealed the table."""
-        receipt = self._folder.read_json(_RECEIPT)
+        receipt = self._receipt()
         if receipt is None:
             raise FileNotFoundError(f"No finished table at {self.path}.")
         return receipt["notes"] or {}
 
     def is_sealed(self) -> bool:
-        """Whether a write ran to its end; ``state`` also looks for later damage."""
-        return self._folder.read_json(_RECEIPT) is not None
+        """Whether a write of this edition ran to its end; ``state`` also looks for later damage."""
+        return self._receipt() is not None
 
     def read(self) -> DataFrame:
         """The table's rows. Where other tools added files, the columns of all files are matched by name."""
@@ -81,9 +81,13 @@ class Table:
             return State.DAMAGED
         return State.OK
 
-    def _sealed_schema(self) -> StructType | None:
+    def _receipt(self) -> dict | None:
         receipt = self._folder.read_json(_RECEIPT)
-        if receipt is None or receipt["n_bytes"] != self.n_bytes() or self.edition not in (None, receipt["edition"]):
+        return receipt if receipt and self.edition in (None, receipt["edition"]) else None
+
+    def _sealed_schema(self) -> StructType | None:
+        receipt = self._receipt()
+        if receipt is None or receipt["n_bytes"] != self.n_bytes():
             return None
         return StructType.fromJson(receipt["schema"])
 

@@ -10,7 +10,7 @@ from tenderlake.functions.rut import is_valid_rut, plain_body, rut_body, rut_dig
 from tenderlake.functions.text import has_value, upper_text
 from tenderlake.operators.frames import computed_once
 from tenderlake.plans import silver
-from tenderlake.sources.tables import ORDERS, REGISTRY, read_table, stream_table
+from tenderlake.sources.tables import ORDERS, REGISTRY, read_table, spread_for_parsing, stream_table
 from tenderlake.storage.scratch import output_folder
 from tenderlake.streaming.runs import append_to_table, upsert_into_table
 
@@ -47,7 +47,7 @@ def delivery_quality(orders: DataFrame) -> DataFrame:
 
 def stream_silver_orders(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Append newly staged order lines to a silver table instead of rebuilding it, and return its main columns."""
-    typed = silver.type_rows(stream_table(spark, data_dir, ORDERS), silver.ORDERS)
+    typed = silver.type_rows(spread_for_parsing(stream_table(spark, data_dir, ORDERS), data_dir, ORDERS), silver.ORDERS)
     table = append_to_table(typed, f"{output_folder(spark, output)}/streams/silver_orders", compression="snappy")
     texts, dates = ["ID", "IDItem", "Estado", "NombreProveedor"], ["FechaCreacion", "FechaAceptacion"]
     amounts, supplier = ["MontoTotalOC", "cantidad", "totalLineaNeto"], ["RutSucursal_cuerpo", "RutSucursal_dv"]

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tenderlake.analytics.facts import bid_rows, tender_rows
 from tenderlake.functions.columns import named
-from tenderlake.plans.silver import combine_inputs
-from tenderlake.sources.tables import BIDDERS, PACKED_BIDDERS, TENDERS, stream_table
+from tenderlake.plans.silver import BIDDERS, combine_inputs, input_names
+from tenderlake.sources.tables import TENDERS, stream_table
 from tenderlake.storage.scratch import output_folder
 from tenderlake.streaming.runs import append_to_table, upsert_into_table
 
@@ -34,5 +34,5 @@ def stream_tender_status(spark: SparkSession, data_dir: str, *, output: str | No
 
 def stream_bid_dedup(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Append each bid outcome to a table once, whichever extract carries it and however often."""
-    extracts = combine_inputs([stream_table(spark, data_dir, name) for name in (BIDDERS, PACKED_BIDDERS)])
+    extracts = combine_inputs([stream_table(spark, data_dir, name) for name in input_names(spark, data_dir, BIDDERS)])
     return append_to_table(bid_rows(extracts).dropDuplicates(), f"{output_folder(spark, output)}/streams/bid_outcomes")

@@ -114,7 +114,8 @@ def test_samples_are_exact_uniform_and_independent_of_layout(spark):
     assert abs(sample[None] / 3_000 - 0.5) < 0.045
     assert abs(sum(value is not None and value < 150_000 for value in sample) / 3_000 - 0.25) < 0.045
     assert all(n == 1 for value, n in sample.items() if value is not None)
-    assert Counter(row.value for row in exact_sample(rows.repartition(3), 0.01, 42).collect()) == sample
+    redrawn = exact_sample(rows.repartition(3), 0.01, 42, max_sorted=2)
+    assert Counter(row.value for row in redrawn.collect()) == sample
 
 
 @pytest.mark.parametrize(("n_rows", "n_drawn"), [(0, 0), (5, 1)])

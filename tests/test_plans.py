@@ -1,15 +1,20 @@
 """The physical plans have the shapes that keep them working on a large cluster."""
 
 import re
+import shutil
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
-from tenderlake.analytics.facts import read_spend_lines, read_tenders
+from tenderlake.analytics.facts import prepare_spend_lines, read_spend_lines, read_tenders
+from tenderlake.analytics.suppliers import supplier_retention
 from tenderlake.operators.frames import top_per_group
 from tenderlake.operators.joins import join_skewed
 from tenderlake.plans import gold, silver
 from tenderlake.sources.tables import read_region_map, read_table
+from tenderlake.sql_statements import statements
+from tests.comparing import assert_matches_sql
 
 
 @pytest.fixture
@@ -66,3 +71,16 @@ def test_spend_lines_use_no_window_and_shuffle_no_unused_text(spark, small_data,
 def test_the_top_of_a_group_is_limited_before_the_shuffle(spark, plan_of):
     rows = spark.range(0, 100, 1, 2).selectExpr("id", "id % 3 AS key")
     assert re.search(r"row_number\(\), 2, Partial", plan_of(top_per_group(rows, ["key"], ["id"], 2)))
+
+
+def test_reports_read_prepared_spend_lines_only_while_they_are_up_to_date(spark, small_data, tmp_path, plan_of):
+    orders, data_dir = pq.read_table(f"{small_data}/ordenes_compra.parquet"), str(tmp_path)
+    shutil.copy(f"{small_data}/mapeo_regiones.parquet", tmp_path)
+    (tmp_path / "ordenes_compra.parquet").mkdir()
+    pq.write_table(orders[:600], tmp_path / "ordenes_compra.parquet/first.parquet")
+    prepare_spend_lines(spark, data_dir)
+    assert "ordenes_compra" not in plan_of(supplier_retention(spark, data_dir))
+    assert_matches_sql(supplier_retention(spark, data_dir), statements()["supplier_retention"], data_dir)
+
+    pq.write_table(orders[600:], tmp_path / "ordenes_compra.parquet/second.parquet")
+    assert_matches_sql(supplier_retention(spark, data_dir), statements()["supplier_retention"], data_dir)

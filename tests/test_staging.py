@@ -2,14 +2,19 @@
 
 import csv
 import io
+import os
 import random
+from datetime import date, datetime
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from tenderlake.analytics.spend import spend_by_company_size
 from tenderlake.audits.raw_records import ragged_records
 from tenderlake.plans.lake import build_lake, raw_to_warehouse
+from tenderlake.plans.silver import silver_bidders
+from tenderlake.plans.staged_tables import raw_to_staged_tables
 from tenderlake.plans.staging import (
     Staging,
     stage_csv_zip,
@@ -19,6 +24,7 @@ from tenderlake.plans.staging import (
     staging_row_counts,
 )
 from tenderlake.plans.width_gate import schema_width_gate
+from tenderlake.sources.inspection import prepare_for_reading
 from tenderlake.sources.raw_folder import list_files
 from tests import brute_force
 from tests.awkward_data import files_in, read_rows, write_files, zipped
@@ -100,6 +106,12 @@ def test_cutting_files_into_blocks_changes_no_record(spark, tmp_path, block_byte
     assert_same_rows(ragged_records(listing, block_bytes).select("path", "record_number", "n_fields"), ragged)
 
 
+def test_a_quote_that_never_closes_makes_only_its_own_file_unreadable(spark, tmp_path):
+    files = {"d/open.csv": b'a;b\n1;"x\n' + b"2;y\n" * 100, "d/closed.csv": b'a;b\n1;"x"\n' + b"2;y\n" * 100}
+    prepared = prepare_for_reading(list_files(spark, write_files(tmp_path, files)), 50, max_record_bytes=100)
+    assert_same_rows(prepared.select("path", "status"), [("d/open.csv", "unreadable"), ("d/closed.csv", "readable")])
+
+
 def test_the_gate_admits_only_files_of_the_expected_width(spark, awkward_data, tmp_path):
     master = {row["columna"] for row in read_rows(awkward_data, "esquema_maestro") if row["dataset"] == "licitaciones"}
     expected = [
@@ -168,3 +180,26 @@ def test_the_flow_resumes_and_notices_new_files(spark, tmp_path):
 
     write_files(tmp_path / "raw", {"ordenes_compra/b.csv": header + b"3;;Maule;4\n"})
     assert run()["fact_ordenes_compra"] == (3, 3, 3, 2, 7.5)
+
+
+def test_reports_run_on_tables_made_from_raw_files(spark, small_data, tmp_path):
+    header = b"ID;FechaCreacion;totalLineaNeto;RutSucursal\n"
+    files = {
+        "ordenes_compra/2024-6.zip": zipped({"a.csv": header + b"1;2024-06-05;10;1234-3\n2;2024-06-06;5;1234-3\n"}),
+        "ordenes_compra/2024-07b.csv": header + b"1;2024-06-05;20;1234-3\n",
+        "licitaciones/undated.csv": b"CodigoExterno;Valor Total Ofertado\nT;3\n",
+        "oferentes/packed.csv": b"id_licitacion,rut_raw\nT,1234-3\n",
+        "sii/a.txt": "RUT|Año comercial|Tramo según ventas\n1234|2023|7\n".encode("latin1"),
+    }
+    raw, data_dir = write_files(tmp_path / "raw", files), str(tmp_path / "data")
+    os.utime(f"{raw}/licitaciones/undated.csv", (0, datetime(2025, 2, 15).timestamp()))
+    expected = [
+        ("ordenes_compra", date(2024, 6, 1), 2),
+        ("ordenes_compra", date(2024, 7, 1), 1),
+        ("licitaciones", date(2025, 2, 1), 1),
+        ("oferentes", None, 1),
+        ("sii_empresas", None, 1),
+    ]
+    assert_same_rows(raw_to_staged_tables(spark, small_data, raw_folder=raw, output=data_dir), expected)
+    assert_same_rows(spend_by_company_size(spark, data_dir), [(2024, 7, 2, 1, 25.0, 1.0)])
+    assert_same_rows(silver_bidders(spark, data_dir).select("id_licitacion", "rut_cuerpo"), [("T", 1234)])

@@ -5,8 +5,10 @@ from datetime import date
 from tenderlake.operators.frames import literal_rows
 from tenderlake.plans.company_history import merge_filings
 from tenderlake.plans.current_orders import merge_load
-from tenderlake.plans.gold import open_warehouse
+from tenderlake.plans.gold import gold_tenders, open_warehouse
+from tenderlake.plans.lake import lake_inventory
 from tenderlake.plans.refine import refine
+from tenderlake.plans.silver import TENDERS, open_silver
 from tenderlake.plans.star_schema import STAR_TABLES, resume_warehouse
 from tenderlake.plans.supplier_dimension import merge_registry, supplier_mentions, unmatched_suppliers
 from tests.awkward_data import files_in, write_files
@@ -40,6 +42,19 @@ def test_a_stopped_build_is_finished_refined_and_served_through_the_catalog(spar
     assert 0 < n_served < sizes[facts[1]] and largest <= 1e6
 
 
+def test_gold_reads_silver_files_with_differing_columns_by_name(spark, tmp_path):
+    typed = open_silver(spark, str(tmp_path))
+    typed.write(TENDERS, spark.sql("SELECT 'a' AS CodigoExterno, 'rm' AS RegionUnidad"))
+    later = spark.sql("SELECT 5D AS MontoEstimado, 'Salud' AS Sector, 'b' AS CodigoExterno")
+    later.write.mode("append").parquet(typed.table(TENDERS).path)
+    facts = gold_tenders(spark, str(tmp_path), output=str(tmp_path))
+    expected = [("a", "METROPOLITANA", None, None), ("b", None, "SALUD", 5.0)]
+    assert_same_rows(facts.select("codigo_externo", "region", "sector", "MontoEstimado"), expected)
+
+    found = {row.tabla: (row.estado, row.filas) for row in lake_inventory(spark, str(tmp_path)).collect()}
+    assert (found["fact_licitaciones"], found["ordenes"]) == (("OK", 2), ("FALTA", None))
+
+
 def test_the_registry_merge_updates_matches_only_and_is_repeatable(spark):
     offers = [("1.234-3", None), ("EXT-1", "Far")]
     tenders = literal_rows(spark, offers, "rut_proveedor string, nombre_proveedor string")

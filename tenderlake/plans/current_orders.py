@@ -1,9 +1,8 @@
 """A stored table of the current order lines, kept by merging monthly deliveries."""
 
-from collections.abc import Callable, Mapping
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderlake.functions.columns import named
@@ -17,7 +16,7 @@ from tenderlake.storage.scratch import materialize, output_folder
 from tenderlake.storage.upserts import UpsertTable
 
 # The columns of the table, each with how it is read and from which staged column.
-_COLUMNS: Mapping[str, tuple[Callable[[str], Column], str]] = {
+_COLUMNS = {
     "id_item": (clean_text, "IDItem"),
     "estado": (upper_text, "Estado"),
     "created": (parse_date, "FechaCreacion"),

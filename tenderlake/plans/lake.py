@@ -7,15 +7,9 @@ from tenderlake.functions.columns import named
 from tenderlake.operators.frames import literal_rows, union_all
 from tenderlake.operators.regions import chilean_region_map
 from tenderlake.plans import gold, silver
-from tenderlake.plans.raw_columns import raw_spellings
-from tenderlake.plans.staging import (
-    DROPS_FOLDER,
-    REGISTRY_DATASET,
-    REGISTRY_FOLDER,
-    Staging,
-    stage_drops,
-    stage_registry,
-)
+from tenderlake.plans.raw_columns import conform, raw_spellings
+from tenderlake.plans.staging import REGISTRY_DATASET, stage_everything
+from tenderlake.plans.staging_area import Staging
 from tenderlake.plans.star_schema import STAR_TABLES, build_star_schema
 from tenderlake.plans.width_gate import TENDER_FILE_WIDTH, admit_tenders
 from tenderlake.session import run_concurrently
@@ -53,29 +47,22 @@ def build_lake(
     files = materialize(list_files(spark, raw_folder))
     edition = f"{_digest(files, region_map)}-{tender_width}"
 
-    drops = Staging(spark, f"{output}/{DROPS_FOLDER}", edition)
-    registry = Staging(spark, f"{output}/{REGISTRY_FOLDER}", edition)
+    drops, registry = stage_everything(files, output, edition)
     typed = silver.open_silver(spark, output, edition)
     warehouse = gold.open_warehouse(spark, output, database, edition)
 
     def staging_of(source: silver.Source) -> Staging:
         return registry if source is silver.COMPANIES else drops
 
-    def finish_staging(staging: Staging) -> None:
-        if not staging.is_complete():
-            (stage_registry if staging is registry else stage_drops)(files, staging)
-
     def finish_silver(source: silver.Source) -> None:
         if typed.table(source).state() == State.OK:
             return
         if source is silver.TENDERS:
             admit_tenders(drops, typed, tender_width)
         else:
-            is_packable = source is silver.BIDDERS
-            staged = staging_of(source).conformed(_DATASETS[source], raw_spellings(source), unpack=is_packable)
+            staged = conform(staging_of(source), _DATASETS[source], raw_spellings(source))
             typed.write(source, silver.type_rows(staged, source))
 
-    run_concurrently(spark, finish_staging, (drops, registry))
     run_concurrently(spark, finish_silver, _DATASETS)
     build_star_schema(warehouse, typed.read, region_map, keep_if_finished=STAR_TABLES)
 

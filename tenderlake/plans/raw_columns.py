@@ -1,8 +1,17 @@
-"""Which columns the layers need from raw files, and how raw headers spell them."""
+"""Finding the columns that the layers need among the drifting headers of staged files."""
 
-from tenderlake.functions.columns import plain_name
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tenderlake.functions.columns import named, plain_name, quoted, text_array
+from tenderlake.functions.headers import header_position, unpack_header
+from tenderlake.functions.packed import split_packed
 from tenderlake.plans.gold import GOLD_TABLES
 from tenderlake.plans.silver import Source
+from tenderlake.plans.staging_area import SOURCE_LAYOUT, SOURCE_PATH, Staging, cell_slots, row_cells, value_columns
+from tenderlake.sources.tables import BIDDERS
 
 # The needed names that staged headers write with spaces or accents; all others are spelled as in the tables.
 _ORNATE_NAMES = (
@@ -27,3 +36,38 @@ def raw_spellings(source: Source) -> dict[str, str]:
     needed = [*for_gold, *for_silver, *source.counts.values()]
     ornate = {plain_name(name): name for name in _ORNATE_NAMES}
     return {name: ornate.get(name, name) for name in needed if name not in source.derived and name not in source.counts}
+
+
+def conform(staging: Staging, dataset: str, spellings: Mapping[str, str], *, width: int | None = None) -> DataFrame:
+    """A staged dataset's rows with the columns that ``spellings`` maps to their names in raw headers.
+
+    Each is looked up in the header of the row's own file and is null if that lacks it; other columns and
+    ``source_path`` pass through. Bidder files that were staged as a single column are unpacked. ``width``
+    admits only files with that many columns.
+    """
+    rows, may_be_packed = staging.rows(dataset), dataset == BIDDERS
+    files = staging.files().where(F.col("is_staged") & (F.col("dataset") == dataset))
+    if width is not None:
+        files = files.where(F.size("header") == width)
+
+    known = {name.lower() for pair in spellings.items() for name in pair}
+    others = [name for name in value_columns(rows) if name.lower() not in known and not (may_be_packed and "," in name)]
+    parts = named(cells=row_cells(rows), others=F.struct(*map(quoted, others), SOURCE_PATH))
+    layouts = _layouts(files.withColumn("stored", cell_slots(rows)), spellings.values(), may_be_packed)
+    located = rows.select(SOURCE_LAYOUT, *parts).join(layouts, SOURCE_LAYOUT)
+    if may_be_packed:
+        # A packed row has a value in its file's only column, or none at all.
+        unpacked = split_packed(F.array_join("cells", ""))
+        located = located.withColumn("cells", F.when(F.col("is_packed"), unpacked).otherwise(F.col("cells")))
+    wanted = [F.expr(f"get(cells, slots[{index}])").alias(name) for index, name in enumerate(spellings)]
+    return located.select(*wanted, "others.*")
+
+
+def _layouts(files: DataFrame, names: Iterable[str], may_be_packed: bool) -> DataFrame:
+    """For each distinct header: whether it ``is_packed``, and the ``slots`` of the names among a row's cells."""
+    is_packed = F.lit(may_be_packed) & (F.size("header") == 1)
+    header = unpack_header("header") if may_be_packed else F.col("header")
+    positions = F.transform(text_array(names), lambda name: header_position(header, name))
+    slots = F.when(is_packed, positions).otherwise(F.transform(positions, lambda position: F.get("stored", position)))
+    distinct = files.select(SOURCE_LAYOUT, "header", "stored").distinct()
+    return distinct.select(SOURCE_LAYOUT, *named(is_packed=is_packed, slots=slots))

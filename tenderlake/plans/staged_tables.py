@@ -7,16 +7,9 @@ from tenderlake.functions.columns import plain_name
 from tenderlake.functions.paths import month_in_name
 from tenderlake.operators.frames import union_all
 from tenderlake.plans import silver
-from tenderlake.plans.raw_columns import raw_spellings
-from tenderlake.plans.staging import (
-    DROPS_FOLDER,
-    REGISTRY_DATASET,
-    REGISTRY_FOLDER,
-    SOURCE_PATH,
-    Staging,
-    stage_drops,
-    stage_registry,
-)
+from tenderlake.plans.raw_columns import conform, raw_spellings
+from tenderlake.plans.staging import REGISTRY_DATASET, stage_everything
+from tenderlake.plans.staging_area import SOURCE_PATH, Staging
 from tenderlake.session import run_concurrently
 from tenderlake.sources.raw_folder import dated_raw_files
 from tenderlake.sources.tables import BIDDERS, MASTER_SCHEMA, ORDERS, REGISTRY, TENDERS, read_table, table_path
@@ -30,7 +23,7 @@ def staged_table(staging: Staging, dataset: str, spellings: dict[str, str]) -> D
     Orders and tenders get their ``periodo``: the month in the name of their file, else the month in which
     that file was last modified.
     """
-    rows = staging.conformed(dataset, spellings, unpack=dataset == BIDDERS)
+    rows = conform(staging, dataset, spellings)
     if dataset in (ORDERS, TENDERS):
         month = F.coalesce(month_in_name("path"), F.trunc(F.col("modified").cast("date"), "month"))
         rows = rows.join(staging.files().select("path", month).toDF(SOURCE_PATH, "periodo"), SOURCE_PATH)
@@ -42,10 +35,7 @@ def raw_to_staged_tables(
 ) -> DataFrame:
     """Turn raw files into a data folder that reports can read, and count its rows per table and delivery."""
     output = output_folder(spark, output)
-    files = materialize(dated_raw_files(spark, data_dir, raw_folder))
-    drops, registry = Staging(spark, f"{output}/{DROPS_FOLDER}"), Staging(spark, f"{output}/{REGISTRY_FOLDER}")
-    stages = {drops: stage_drops, registry: stage_registry}
-    run_concurrently(spark, lambda staging: stages[staging](files, staging), stages)
+    drops, registry = stage_everything(materialize(dated_raw_files(spark, data_dir, raw_folder)), output)
     master = read_table(spark, data_dir, MASTER_SCHEMA).orderBy("posicion").collect()
 
     def publish(name: str) -> DataFrame:

@@ -1,23 +1,13 @@
-"""Staging: raw files become all-text Parquet, with nothing trimmed, typed or guessed.
+"""Staging: raw files become all-text Parquet, with nothing trimmed, typed or guessed."""
 
-A staging folder holds one table per dataset, with a folder per source file. Its columns are the names
-found in the headers of all the dataset's files, so drifting files read as one table. The manifest
-``files`` keeps each file's own header, and ``rejects`` lists the files that could not be read.
-"""
-
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from urllib.parse import quote
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderlake.functions.columns import array_of, named, quoted, text_array
-from tenderlake.functions.headers import header_position, normalize_header, storable_names, unpack_header
-from tenderlake.functions.packed import split_packed
-from tenderlake.functions.paths import dataset_of, source_key
-from tenderlake.functions.text import null_exact_tokens
-from tenderlake.operators.frames import literal_rows, union_all
+from tenderlake.functions.columns import named
+from tenderlake.functions.headers import normalize_header
+from tenderlake.functions.paths import dataset_of
+from tenderlake.operators.frames import literal_rows
+from tenderlake.plans.staging_area import Staging
 from tenderlake.session import run_concurrently
 from tenderlake.sources.encodings import byte_census
 from tenderlake.sources.inspection import (
@@ -29,158 +19,15 @@ from tenderlake.sources.inspection import (
     prepare_for_reading,
 )
 from tenderlake.sources.raw_folder import raw_files
-from tenderlake.sources.records import BLOCK_BYTES, read_columns
+from tenderlake.sources.records import BLOCK_BYTES
 from tenderlake.sources.tables import BIDDERS, ORDERS, TENDERS
 from tenderlake.storage.scratch import materialize, output_folder
-from tenderlake.storage.table import State, Table
 
 REGISTRY_DATASET = "sii"
 
 # The two staging folders of a lake.
-DROPS_FOLDER = "staging/drops"
-REGISTRY_FOLDER = "staging/registry"
-
-# Every staged row names its file and the layout (a digest of the header) that it came with.
-SOURCE_PATH = "source_path"
-SOURCE_LAYOUT = "source_layout"
-SOURCE_FILE = "source_file"
-LINEAGE = (SOURCE_PATH, SOURCE_LAYOUT, SOURCE_FILE)
-
-_WAS_CUT = "source_was_cut"
-
-# More distinct column names than this means that data is being taken for headers.
-_MAX_COLUMN_NAMES = 50_000
-
-
-class Staging:
-    """A staging folder. For ``edition`` see ``Table``."""
-
-    def __init__(self, spark: SparkSession, folder: str, edition: str | None = None) -> None:
-        self.spark = spark
-        self.folder = folder
-        self.edition = edition
-
-    def table(self, name: str) -> Table:
-        return Table(self.spark, f"{self.folder}/{name}", self.edition)
-
-    def write(self, inspected: DataFrame, *, registry_rules: bool = False) -> None:
-        """Replace the content by the records of the prepared files marked ``is_staged``.
-
-        Long records are cut to their header's width. Under ``registry_rules`` they are dropped instead,
-        and the exact null tokens become null.
-        """
-        manifest = self.table("files")
-        described = inspected.withColumns(
-            {
-                "columns": storable_names("header", [*LINEAGE, _WAS_CUT]),
-                SOURCE_LAYOUT: F.md5(F.to_json("header")),
-                SOURCE_FILE: source_key("path"),
-            }
-        )
-        # The manifest is written first and sealed last, so a stopped run is never taken for a finished one.
-        described.write.parquet(manifest.path, mode="overwrite")
-        files = self.spark.read.schema(described.schema).parquet(manifest.path)
-        staged = files.where("is_staged").withColumn(SOURCE_PATH, F.col("path"))
-        names, sizes = _dataset_shapes(staged)
-
-        def write_dataset(dataset: str | None) -> None:
-            own = staged.where(F.col("dataset").eqNullSafe(dataset))
-            rows = read_columns(own, sizes[dataset], LINEAGE, names[dataset], _WAS_CUT)
-            if registry_rules:
-                values = {name: null_exact_tokens(quoted(name)) for name in names[dataset]}
-                rows = rows.where(~F.col(_WAS_CUT)).withColumns(values)
-            self._dataset_table(dataset).write(rows.drop(_WAS_CUT), partition_by=[SOURCE_FILE])
-
-        run_concurrently(self.spark, write_dataset, names)
-        self.table("rejects").write(files.where(F.col("status") == UNREADABLE).select("path", "dataset", "error"))
-        manifest.seal(files.schema, notes={"datasets": list(names)})
-
-    def is_complete(self) -> bool:
-        """Whether a run finished and its tables are still intact."""
-        return self.table("files").state() == State.OK and all(
-            self._dataset_table(dataset).state() == State.OK for dataset in self.datasets()
-        )
-
-    def datasets(self) -> list[str | None]:
-        """The datasets that have staged files."""
-        return self.table("files").notes()["datasets"]
-
-    def files(self) -> DataFrame:
-        """The manifest: one row per file seen, staged or not."""
-        return self.table("files").read()
-
-    def rows(self, dataset: str | None) -> DataFrame:
-        """A dataset's table; a dataset without files has the lineage columns only."""
-        if dataset in self.datasets():
-            return self._dataset_table(dataset).read()
-        return self.spark.range(0).select([F.lit(None).cast("string").alias(name) for name in LINEAGE])
-
-    def records(self, keep: Sequence[str] = ()) -> DataFrame:
-        """Every staged row as ``path`` and ``fields``, in the order of its file's own header.
-
-        ``keep`` adds columns of the manifest.
-        """
-        files = self.files().where("is_staged")
-
-        def records_of(dataset: str | None) -> DataFrame:
-            rows = self.rows(dataset)
-            own = files.where(F.col("dataset").eqNullSafe(dataset)).select("path", *keep, _slots(rows).alias("_slots"))
-            cells = rows.select(F.col(SOURCE_PATH).alias("path"), _cells(rows).alias("_cells"))
-            fields = F.transform("_slots", lambda slot: F.get("_cells", slot))
-            return cells.join(own, "path").select("path", *keep, fields.alias("fields"))
-
-        return union_all(records_of(dataset) for dataset in self.datasets() or [None])
-
-    def conformed(
-        self, dataset: str, spellings: Mapping[str, str], *, width: int | None = None, unpack: bool = False
-    ) -> DataFrame:
-        """A dataset's rows with the columns that ``spellings`` maps to their names in raw headers.
-
-        Each is looked up in the header of the row's own file and is null if that lacks it; other columns
-        pass through. ``width`` admits only files with that many columns, and ``unpack`` repairs files
-        that were staged as a single column.
-        """
-        rows = self.rows(dataset)
-        files = self.files().where(F.col("is_staged") & (F.col("dataset") == dataset))
-        if width is not None:
-            files = files.where(F.size("header") == width)
-        is_packed = F.lit(unpack) & (F.size("header") == 1)
-        header = unpack_header("header") if unpack else F.col("header")
-        positions = F.transform(text_array(spellings.values()), lambda name: header_position(header, name))
-        stored = F.transform("_positions", lambda position: F.get("_slots", position))
-        layouts = (
-            files.select(SOURCE_LAYOUT, "header", "columns")
-            .distinct()
-            .select(SOURCE_LAYOUT, *named(_is_packed=is_packed, _positions=positions, _slots=_slots(rows)))
-            .withColumn("_slots", F.when(F.col("_is_packed"), F.col("_positions")).otherwise(stored))
-        )
-
-        known = {name.lower() for pair in spellings.items() for name in pair}
-        others = [name for name in _values(rows) if name.lower() not in known and not (unpack and "," in name)]
-        cells = F.col("_cells")
-        if unpack:
-            # A packed row has a value in its file's only column, or none at all.
-            cells = F.when(F.col("_is_packed"), split_packed(F.array_join(cells, ""))).otherwise(cells)
-        wanted = [f"get(_cells, get(_slots, {index})) AS {quoted(name)}" for index, name in enumerate(spellings)]
-        return (
-            rows.select(SOURCE_LAYOUT, *named(_cells=_cells(rows), _others=F.struct(*map(quoted, others), SOURCE_PATH)))
-            .join(layouts, SOURCE_LAYOUT)
-            .withColumn("_cells", cells)
-            .selectExpr(*wanted, "_others.*")
-        )
-
-    def file_counts(self, datasets: Sequence[str] | None = None) -> DataFrame:
-        """The manifest with ``n_rows`` and ``n_values`` (non-null fields), counted in the written tables."""
-        files = self.files().where(F.col("dataset").isin(*datasets)) if datasets else self.files()
-        per_row = union_all(
-            rows.select(F.col(SOURCE_PATH).alias("path"), F.size(F.array_compact(_cells(rows))).alias("n_values"))
-            for rows in map(self.rows, datasets or self.datasets() or [None])
-        )
-        counts = per_row.groupBy("path").agg(*named(n_rows=F.count("*"), n_values=F.sum("n_values")))
-        return files.join(counts, "path", "left").fillna(0, ["n_rows", "n_values"])
-
-    def _dataset_table(self, dataset: str | None) -> Table:
-        return self.table("no_dataset" if dataset is None else f"dataset={quote(dataset, safe='')}")
+_DROPS_FOLDER = "staging/drops"
+_REGISTRY_FOLDER = "staging/registry"
 
 
 def stage_drops(files: DataFrame, staging: Staging, block_bytes: int = BLOCK_BYTES) -> None:
@@ -206,11 +53,29 @@ def stage_registry(files: DataFrame, staging: Staging, block_bytes: int = BLOCK_
     staging.table("report").write(report)
 
 
+def stage_everything(files: DataFrame, output: str, edition: str | None = None) -> tuple[Staging, Staging]:
+    """Stage the drops and the registry files of a listing under ``output``, and return the two folders.
+
+    With an ``edition``, a folder that is already complete for it is left as it is.
+    """
+    spark = files.sparkSession
+    stages = {_DROPS_FOLDER: stage_drops, _REGISTRY_FOLDER: stage_registry}
+
+    def finish(folder: str) -> Staging:
+        staging = Staging(spark, f"{output}/{folder}", edition)
+        if edition is None or not staging.is_complete():
+            stages[folder](files, staging)
+        return staging
+
+    drops, registry = run_concurrently(spark, finish, stages)
+    return drops, registry
+
+
 def stage_csv_zip(
     spark: SparkSession, data_dir: str, *, raw_folder: str | None = None, output: str | None = None
 ) -> DataFrame:
     """Stage the raw CSV and ZIP drops, and return every record as staging holds it."""
-    staging = Staging(spark, f"{output_folder(spark, output)}/{DROPS_FOLDER}")
+    staging = Staging(spark, f"{output_folder(spark, output)}/{_DROPS_FOLDER}")
     stage_drops(raw_files(spark, data_dir, raw_folder), staging)
     return staging.records(["dataset"]).select("dataset", "path", "fields")
 
@@ -219,7 +84,7 @@ def stage_registry_txt(
     spark: SparkSession, data_dir: str, *, raw_folder: str | None = None, output: str | None = None
 ) -> DataFrame:
     """Stage the tax registry's text files, and return every record with how its file was read."""
-    staging = Staging(spark, f"{output_folder(spark, output)}/{REGISTRY_FOLDER}")
+    staging = Staging(spark, f"{output_folder(spark, output)}/{_REGISTRY_FOLDER}")
     stage_registry(raw_files(spark, data_dir, raw_folder), staging)
     return staging.records(["separator", "encoding", "header"]).withColumnRenamed("header", "names")
 
@@ -228,46 +93,10 @@ def staging_row_counts(
     spark: SparkSession, data_dir: str, *, raw_folder: str | None = None, output: str | None = None
 ) -> DataFrame:
     """Stage the drops and count, per dataset, the files and rows written and the files rejected."""
-    staging = Staging(spark, f"{output_folder(spark, output)}/{DROPS_FOLDER}")
+    staging = Staging(spark, f"{output_folder(spark, output)}/{_DROPS_FOLDER}")
     stage_drops(raw_files(spark, data_dir, raw_folder), staging)
     totals = named(
         n_files=F.count_if("is_staged"), n_rows=F.sum("n_rows"), n_unreadable=F.count_if(F.col("status") == UNREADABLE)
     )
     expected = literal_rows(spark, [(TENDERS,), (ORDERS,), (BIDDERS,)], "dataset string")
     return expected.join(staging.file_counts().groupBy("dataset").agg(*totals), "dataset", "left").fillna(0)
-
-
-def _dataset_shapes(staged: DataFrame) -> tuple[dict[str | None, list[str]], dict[str | None, int]]:
-    """The column names and the bytes of each dataset.
-
-    Names that differ only in case between files share a column, which takes the commonest spelling.
-    """
-    once_per_file = F.when(F.col("position") == 0, F.col("payload_bytes")).otherwise(0)
-    spellings = (
-        staged.select("dataset", "payload_bytes", F.posexplode("columns").alias("position", "name"))
-        .groupBy("dataset", "name")
-        .agg(*named(n_files=F.count("*"), position=F.avg("position"), n_bytes=F.sum(once_per_file)))
-        .take(_MAX_COLUMN_NAMES + 1)
-    )
-    if len(spellings) > _MAX_COLUMN_NAMES:
-        raise ValueError(f"The headers hold over {_MAX_COLUMN_NAMES} different names; do all files have a header?")
-    columns, sizes = defaultdict(dict), defaultdict(int)
-    for spelling in sorted(spellings, key=lambda row: (-row.n_files, row.name)):
-        columns[spelling.dataset].setdefault(spelling.name.lower(), (spelling.position, spelling.name))
-        sizes[spelling.dataset] += spelling.n_bytes
-    return {dataset: [name for _, name in sorted(found.values())] for dataset, found in columns.items()}, sizes
-
-
-def _values(rows: DataFrame) -> list[str]:
-    return [name for name in rows.columns if name not in LINEAGE]
-
-
-def _cells(rows: DataFrame) -> Column:
-    """The values of a staged row as an array, in the order of the table's columns."""
-    return array_of(_values(rows))
-
-
-def _slots(rows: DataFrame) -> Column:
-    """For a file of the manifest, where each of its columns lies in ``_cells``."""
-    stored = text_array(name.lower() for name in _values(rows))
-    return F.transform("columns", lambda name: (F.array_position(stored, F.lower(name)) - 1).cast("int"))

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tenderlake.functions.columns import named
 from tenderlake.functions.paths import dataset_of
 from tenderlake.plans import silver
-from tenderlake.plans.raw_columns import raw_spellings
-from tenderlake.plans.staging import Staging, stage_drops
+from tenderlake.plans.raw_columns import conform, raw_spellings
+from tenderlake.plans.staging import stage_drops
+from tenderlake.plans.staging_area import Staging
 from tenderlake.sources.raw_folder import raw_files
 from tenderlake.sources.tables import MASTER_SCHEMA, TENDERS, read_table
 from tenderlake.storage.scratch import materialize, scratch_folder
@@ -24,7 +25,7 @@ def admit_tenders(staging: Staging, target: silver.Silver, width: int = TENDER_F
     files = staging.file_counts([TENDERS]).where("is_staged").select("path", "dataset", "header", "n_rows")
     verdicts = materialize(files.withColumns({"n_columns": F.size("header"), "accepted": F.size("header") == width}))
     store(verdicts.where(~F.col("accepted")).select("path", "n_columns", "n_rows"), f"{target.folder}/held_back")
-    admitted = staging.conformed(TENDERS, raw_spellings(silver.TENDERS), width=width)
+    admitted = conform(staging, TENDERS, raw_spellings(silver.TENDERS), width=width)
     target.write(silver.TENDERS, silver.type_rows(admitted, silver.TENDERS))
     return verdicts
 

@@ -40,9 +40,18 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs on one machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def task_count(spark: SparkSession) -> int:
-    """How many tasks to spread work over when its cost does not show in the size of the rows."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """How many tasks to spread work over when its cost does not show in the size of the rows.
+
+    A cluster may still be acquiring executors, so its present cores are only a lower bound.
+    """
+    n_cores = spark.sparkContext.defaultParallelism
+    return n_cores if is_local(spark) else max(n_cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def run_concurrently[Item, Result](

@@ -38,13 +38,13 @@ def csv_member(location: str, *, ignore_case: bool = False) -> zipfile.ZipInfo |
     return None
 
 
-def extract(location: str, member: str, target: str | None) -> tuple[int, str]:
+def extract(location: str, member: str, target: str | None, drafts: str | None = None) -> tuple[int, str]:
     """Inflate a member to its end, which verifies its checksum, and return its size and SHA-256.
 
     With a ``target`` the bytes are also written there, whole or not at all.
     """
     n_bytes, digest = 0, hashlib.sha256()
-    with open_payload(location, member) as stream, atomic_output(target) if target else nullcontext() as copy:
+    with open_payload(location, member) as stream, atomic_output(target, drafts) if target else nullcontext() as copy:
         for chunk in chunks(stream):
             n_bytes += len(chunk)
             digest.update(chunk)
@@ -58,10 +58,11 @@ def landed_location(landing: str, path: str) -> str:
     return inside(landing, f"{path}.csv")
 
 
-def land_archives(files: DataFrame, landing: str) -> DataFrame:
+def land_archives(files: DataFrame, landing: str, drafts: str) -> DataFrame:
     """Extract the payload of every ``.zip`` in a listing once the result is computed.
 
     Returns ``path``, ``status`` (landed, no_csv or broken), ``member``, ``n_bytes``, ``sha256`` and ``error``.
+    Whatever a killed task leaves half-written stays in ``drafts``, outside the landing folder.
     """
 
     def land(file: FileRow) -> FileRow:
@@ -69,7 +70,8 @@ def land_archives(files: DataFrame, landing: str) -> DataFrame:
             member = csv_member(file["location"])
             if member is None:
                 return {"status": "no_csv"}
-            n_bytes, sha256 = extract(file["location"], member.filename, landed_location(landing, file["path"]))
+            target = landed_location(landing, file["path"])
+            n_bytes, sha256 = extract(file["location"], member.filename, target, drafts)
         except READ_ERRORS as error:
             return {"status": "broken", "error": describe_error(error)}
         return {"status": "landed", "member": member.filename, "n_bytes": n_bytes, "sha256": sha256}

@@ -79,16 +79,21 @@ def chunks(stream: BinaryIO) -> Iterator[bytes]:
 
 
 @contextmanager
-def atomic_output(location: str) -> Iterator[BinaryIO]:
-    """Write a file that appears whole or not at all, however often its task is stopped or repeated."""
+def atomic_output(location: str, drafts: str | None = None) -> Iterator[BinaryIO]:
+    """Write a file that appears whole or not at all, however often its task is stopped or repeated.
+
+    It is drafted under a hidden name beside its place, or in the folder ``drafts`` on the same file system.
+    """
     file_system, path = resolve(location)
     folder = posixpath.dirname(path)
-    file_system.create_dir(folder)
-    draft = f"{folder}/.{uuid.uuid4().hex}.partial"
+    draft_folder = resolve(drafts)[1] if drafts else folder
+    file_system.create_dir(draft_folder)
+    draft = f"{draft_folder}/.{uuid.uuid4().hex}.partial"
     stream = file_system.open_output_stream(draft, compression=None)
     try:
         with stream:
             yield stream
+        file_system.create_dir(folder)
         file_system.move(draft, path)
     except BaseException:
         file_system.delete_file(draft)

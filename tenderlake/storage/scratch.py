@@ -5,6 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tenderlake.session import is_local
 from tenderlake.storage.folders import Folder
 
 
@@ -12,7 +13,7 @@ def scratch_folder(spark: SparkSession) -> str:
     """A new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         root = f"file:{tempfile.gettempdir()}"
     folder = Folder(spark, f"{root}/tenderlake-{uuid.uuid4().hex}")

@@ -1,4 +1,7 @@
-"""The column functions, on hand-picked values and against their SQL definitions on random text."""
+"""The column functions, on sample values and against their SQL definitions on random text.
+
+The tax numbers stand for nobody here, and the garbled texts are made up for the tests.
+"""
 
 import random
 from datetime import date, datetime, timedelta

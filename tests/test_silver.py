@@ -61,6 +61,7 @@ def test_a_resumed_run_skips_finished_sources_and_redoes_damaged_ones(spark, sma
     n_rows = [sum(len(read_rows(small_data, name)) for name in source.inputs) for source in silver.SOURCES]
     silver.silver_companies(spark, small_data, output=str(tmp_path))
     finished = files_in(tmp_path / "silver/sii")
+    # A made-up remnant of a write that was cut off.
     write_files(tmp_path, {"silver/oferentes/part-0.parquet": b"PAR1"})
     assert report() == [
         ("SII", "OK", "skipped", "OK", n_rows[0]),

@@ -15,14 +15,8 @@ from tenderlake.audits.raw_records import ragged_records
 from tenderlake.plans.lake import build_lake, raw_to_warehouse
 from tenderlake.plans.silver import silver_bidders
 from tenderlake.plans.staged_tables import raw_to_staged_tables
-from tenderlake.plans.staging import (
-    Staging,
-    stage_csv_zip,
-    stage_drops,
-    stage_registry,
-    stage_registry_txt,
-    staging_row_counts,
-)
+from tenderlake.plans.staging import stage_csv_zip, stage_drops, stage_registry, stage_registry_txt, staging_row_counts
+from tenderlake.plans.staging_area import Staging
 from tenderlake.plans.width_gate import schema_width_gate
 from tenderlake.sources.inspection import prepare_for_reading
 from tenderlake.sources.raw_folder import list_files

@@ -24,6 +24,7 @@ def test_a_stopped_build_is_finished_refined_and_served_through_the_catalog(spar
     dimensions, facts = STAR_TABLES[:3], STAR_TABLES[3:]
     resume(tables=dimensions)
     finished = [files_in(tmp_path / "warehouse" / name) for name in dimensions]
+    # A made-up remnant of a write that was cut off.
     write_files(tmp_path, {"warehouse/fact_licitaciones/year=2024/month=01/part-0.parquet": b"PAR1"})
     assert_same_rows(resume(), [(name, "built" if name in facts else "skipped", n) for name, n in sizes.items()])
     assert_same_rows(resume(), [(name, "built" if name == facts[1] else "skipped", n) for name, n in sizes.items()])

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tenderlake.functions.columns import named
 from tenderlake.operators.frames import top_per_group, union_all
 from tenderlake.operators.joins import join_skewed
+from tenderlake.session import task_count
 from tenderlake.storage.scratch import materialize
 
 _TILE_SIZE = 1_000
@@ -120,5 +121,7 @@ def _tiled_join(left: DataFrame, right: DataFrame, left_id: str, right_id: str,
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
         )
 
+    # Tiles are small in bytes but large in output, so they must not be coalesced by size.
     tile = ["tender", "_rows", "_columns"]
-    return tiled(left, left_id, "_rows", "_columns").join(tiled(right, right_id, "_columns", "_rows"), tile)
+    spread = tiled(left, left_id, "_rows", "_columns").repartition(task_count(left.sparkSession), *tile)
+    return spread.join(tiled(right, right_id, "_columns", "_rows"), tile)

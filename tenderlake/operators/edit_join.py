@@ -1,22 +1,23 @@
-"""An exact join on edit distance, by partition filtering (Li et al., VLDB 2011) applied recursively.
+"""An exact join on edit distance that never compares all pairs.
 
-If two texts are within k edits and one is cut into k + 1 pieces, some piece occurs unchanged in the
-other, near its own place. Texts meet only in the bucket of such a piece. Names share much boilerplate,
-so some buckets are crowded; but what remains of their texts without the piece is again within k edits,
-so a crowded bucket is cut by the same rule until it is cheap to verify. No pair is lost on the way.
+If two texts are within k edits and one is cut in half, the other can be cut near the same place so that
+the halves share those k edits between them. A half that gets no edit is equal in both texts and goes into
+the key of their bucket; a half that gets some stays an open *gap*. Names share much boilerplate, so some
+buckets are crowded. There the gap in which the members differ most is cut by the same rule, until every
+bucket is cheap to verify. All ways of sharing the edits are followed, so no pair is lost.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenderlake.functions.columns import named
+from tenderlake.functions.columns import ColumnOrName, named
 from tenderlake.operators.frames import union_all
 from tenderlake.operators.joins import join_skewed
 from tenderlake.storage.scratch import materialize
 
 
 def edit_distance_join(
-    left: DataFrame, right: DataFrame, max_distance: int, *, comparisons_per_text: int = 200
+    left: DataFrame, right: DataFrame, max_distance: int, *, comparisons_per_text: int = 50
 ) -> DataFrame:
     """All pairs of distinct values of two one-column frames within ``max_distance``, with their ``distance``.
 
@@ -28,55 +29,75 @@ def edit_distance_join(
         for side, is_left in ((left, True), (right, False))
     )
     # A left text looks among the right texts of every length that the edits could give it.
-    growth = F.when(F.col("is_left"), F.sequence(F.lit(-max_distance), F.lit(max_distance))).otherwise(F.lit([0]))
-    pending = texts.select("*", F.explode(growth).alias("growth"), *named(rest="text", bucket=F.lit(0)))
+    pending = texts.withColumn("growth", _possible_growth(F.lit(max_distance))).withColumns(
+        {
+            "bucket": F.length("text") - F.col("growth"),
+            "gaps": F.array(_gap("text", F.lit(max_distance), "growth")),
+            "chosen": F.lit(0),
+        }
+    )
 
     candidates = []
     while True:
-        members = materialize(_cut(pending, max_distance))
+        members = materialize(_cut_chosen_gap(pending))
         crowded = materialize(_crowded_buckets(members, max_distance, comparisons_per_text))
         lefts = members.where("is_left").select("bucket", *named(left="text"))
         rights = members.where("NOT is_left").select("bucket", *named(right="text"))
         candidates.append(join_skewed(lefts, crowded, ["bucket"], "anti").join(rights, "bucket"))
         if crowded.isEmpty():
             break
-        pending = join_skewed(members, crowded, ["bucket"], "semi")
+        pending = join_skewed(members, crowded, ["bucket"])
 
     distance = F.levenshtein("left", "right", max_distance)
     matches = union_all(candidates).where(distance >= 0).select("left", "right", distance)
     return matches.distinct().toDF(*left.columns, *right.columns, "distance")
 
 
-def _cut(pending: DataFrame, max_distance: int) -> DataFrame:
-    """Move each text into the bucket of every piece it may share, and take that piece out of its rest."""
-    n_pieces = max_distance + 1
-    growth, shift, rest = F.col("growth"), F.col("shift"), F.col("rest")
-    right_length = F.length(rest) - growth
+def _gap(text: ColumnOrName, edits: ColumnOrName, growth: ColumnOrName) -> Column:
+    """A stretch of a text, the edits it may hold, and how much longer it is than in the right texts."""
+    return F.struct(named(text=text, edits=edits, growth=growth))
+
 
-    def boundary(piece: Column) -> Column:
-        return F.floor(piece * right_length / n_pieces).cast("int") + shift
+def _possible_growth(edits: Column) -> Column:
+    """Generator: every change of length that so many edits can cause in a left text."""
+    reach = F.when(F.col("is_left"), edits).otherwise(0)
+    return F.explode(F.sequence(-reach, reach))
 
-    start, end = boundary(F.col("piece")), boundary(F.col("piece") + 1)
-    # It is enough to find the piece with at most as many edits before and after it as there are pieces.
-    reachable = (F.abs(shift) <= F.col("piece")) & (F.abs(growth - shift) <= max_distance - F.col("piece"))
+
+def _cut_chosen_gap(members: DataFrame) -> DataFrame:
+    """Move each member into one bucket for every way of sharing the chosen gap's edits between its halves."""
+    text, edits, growth = (F.col(f"gap.{field}") for field in ("text", "edits", "growth"))
+    first_edits, first_growth = F.col("first_edits"), F.col("first_growth")
+    cut = F.shiftright(F.length(text) - growth, 1) + first_growth
+    halves = [
+        _gap(F.left(text, cut), first_edits, first_growth),
+        _gap(F.substr(text, cut + 1), edits - first_edits, growth - first_growth),
+    ]
+    equal_halves = [F.when(half["edits"] == 0, half["text"]) for half in halves]
+    other_gaps = F.filter("gaps", lambda _, index: index != F.col("chosen"))
+    open_gaps = F.concat(other_gaps, F.filter(F.array(halves), lambda half: half["edits"] > 0))
     return (
-        pending.withColumn("piece", F.explode(F.sequence(F.lit(0), F.lit(max_distance))))
-        .withColumn("shift", F.explode(F.sequence(F.lit(-max_distance), F.lit(max_distance))))
-        .where((F.col("is_left") | (shift == 0)) & reachable & (right_length >= 0))
-        .where((start >= 0) & (end <= F.length(rest)))
-        .select(
-            "text",
-            "is_left",
-            "growth",
-            F.concat(F.left(rest, start), F.substr(rest, end + 1)).alias("rest"),
-            F.xxhash64("bucket", right_length, "piece", F.substr(rest, start + 1, end - start)).alias("bucket"),
-        )
+        members.withColumn("gap", F.get("gaps", "chosen"))
+        .withColumn("first_edits", F.explode(F.sequence(F.lit(0), edits)))
+        .withColumn("first_growth", _possible_growth(first_edits))
+        .where((F.abs(growth - first_growth) <= edits - first_edits) & cut.between(0, F.length(text)))
+        .select("text", "is_left", *named(bucket=F.xxhash64("bucket", first_edits, *equal_halves), gaps=open_gaps))
     )
 
 
 def _crowded_buckets(members: DataFrame, max_distance: int, comparisons_per_text: int) -> DataFrame:
-    """Buckets worth cutting again. Once the rests are no longer than the distance, there is nothing to gain."""
+    """The buckets worth cutting again, each with its ``chosen`` gap: the most varied one that can be halved."""
+
+    def variety(index: int) -> Column:
+        gap = F.get("gaps", index)
+        return F.approx_count_distinct(F.when(F.length(gap["text"]) - gap["growth"] > 1, gap["text"]), rsd=0.2)
+
     n_left, n_right = F.count_if("is_left"), F.count_if(~F.col("is_left"))
-    too_many = n_left.cast("double") * n_right > (n_left + n_right) * comparisons_per_text
-    can_be_cut = F.max(F.length("rest") - F.col("growth")) > max_distance
-    return members.groupBy("bucket").agg((too_many & can_be_cut).alias("crowded")).where("crowded").select("bucket")
+    is_crowded = n_left.cast("double") * n_right > (n_left + n_right) * comparisons_per_text
+    varieties = F.array([variety(index) for index in range(max(max_distance, 1))])
+    return (
+        members.groupBy("bucket")
+        .agg(*named(is_crowded=is_crowded, varieties=varieties))
+        .where(F.col("is_crowded") & (F.array_max("varieties") > 1))
+        .select("bucket", (F.array_position("varieties", F.array_max("varieties")) - 1).cast("int").alias("chosen"))
+    )

@@ -37,7 +37,9 @@ def track_daily_spend(orders: DataFrame, region_map: DataFrame, folder: str) ->
         current.upsert(merge_delivery(replaced, arrived), batch)
 
         touched = replaced.unionByName(arrived).where("is_spend").select(_GROUP).distinct()
-        remaining = join_null_safe(current.read().where("is_spend"), touched, _GROUP, "semi")
+        # Deliveries mostly touch recent days, so this filter lets the scan skip most of the table.
+        on_those_days = F.col("day").between(*touched.agg(F.min("day"), F.max("day")).first())
+        remaining = join_null_safe(current.read().where(F.col("is_spend") & on_those_days), touched, _GROUP, "semi")
         # A touched group without lines still gets a row, which deletes its earlier total.
         totals = (
             remaining.unionByName(touched, allowMissingColumns=True)

@@ -29,7 +29,15 @@ def upsert_into_table(aggregates: DataFrame, folder: str, keys: Sequence[str]) -
     def table(spark: SparkSession) -> UpsertTable:
         return UpsertTable(spark, f"{folder}/table", keys, aggregates.schema)
 
-    for_each_batch(aggregates, folder, lambda changed, batch: table(changed.sparkSession).upsert(changed, batch))
+    def apply(changed: DataFrame, batch: int) -> None:
+        target = table(changed.sparkSession)
+        if batch > target.last_batch():
+            target.upsert(changed, batch)
+        else:
+            # The table already has this batch, but Spark commits its state only if the batch is computed.
+            changed.write.format("noop").mode("append").save()
+
+    for_each_batch(aggregates, folder, apply)
     return table(aggregates.sparkSession).read()
 
 

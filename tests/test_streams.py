@@ -26,7 +26,10 @@ STREAMED_TABLES = {
 
 
 def run_in_pieces(spark, job: str, tables: list[str], source: str, folder: Path):
-    """Feed the shuffled tables to a stream in three runs, the second of which stops before it commits."""
+    """Feed the shuffled tables to a stream in three runs, with the traces of a made-up stop after the first two.
+
+    The first stops between writing its table and committing its batch, the second while writing its table.
+    """
     data, output = folder / "data", folder / "output"
     data.mkdir()
     for static in ("mapeo_regiones", "sii_empresas"):
@@ -38,10 +41,11 @@ def run_in_pieces(spark, job: str, tables: list[str], source: str, folder: Path)
             (data / f"{name}.parquet").mkdir(exist_ok=True)
             pq.write_table(rows.take(order[piece::3]), data / f"{name}.parquet" / f"{piece}.parquet")
         JOBS[job](spark, str(data), output=str(output))
-        if piece == 1:
+        if piece < 2:
             (stream,) = (output / "streams").iterdir()
-            for unfinished in [*stream.glob("checkpoint/commits/*1*"), *stream.glob("table/*1-changes/_receipt.json")]:
-                unfinished.unlink()
+            for pattern in (f"checkpoint/commits/*{piece}*", "table/*1-changes/_receipt.json"):
+                for never_written in stream.glob(pattern):
+                    never_written.unlink()
 
     def stored_data():
         return {path: content for path, content in files_in(output).items() if path.endswith(".parquet")}

@@ -47,7 +47,8 @@ def assign_segments(suppliers: DataFrame, n_segments: int, seeds: tuple[int, ...
     described = suppliers.withColumn("features", array_to_vector(F.array([F.round(value, 6) for value in scaled])))
     n_partitions = 2 + n_suppliers // _SUPPLIERS_PER_PARTITION
     training = described.repartition(n_partitions, "supplier").sortWithinPartitions("supplier").persist()
-    starts = [KMeans(k=n_segments, seed=seed, maxIter=50, tol=0.005) for seed in seeds]
+    # Only the row solver copes with fewer distinct suppliers than segments.
+    starts = [KMeans(k=n_segments, seed=seed, maxIter=50, tol=0.005, solver="row") for seed in seeds]
     try:
         models = run_concurrently(suppliers.sparkSession, lambda start: start.fit(training), starts)
     finally:

@@ -46,6 +46,7 @@ def orders_monthly_upsert(
 ) -> DataFrame:
     """Merge the staged deliveries into the table of current order lines, in loads of whole months."""
     orders, path = read_table(spark, data_dir, ORDERS), f"{output_folder(spark, output)}/current_orders"
+    # There is one period per month, however many rows there are.
     periods = sorted(row.periodo for row in orders.select("periodo").distinct().collect())
     loads = [orders.where(F.col("periodo").between(*bounds)) for bounds in _cut(periods, n_loads)]
     for load in loads or [orders]:

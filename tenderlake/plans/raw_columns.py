@@ -10,7 +10,7 @@ from tenderlake.functions.headers import header_position, unpack_header
 from tenderlake.functions.packed import split_packed
 from tenderlake.plans.gold import GOLD_TABLES
 from tenderlake.plans.silver import Source
-from tenderlake.plans.staging_area import SOURCE_LAYOUT, SOURCE_PATH, Staging, cell_slots, row_cells, value_columns
+from tenderlake.plans.staging_area import SOURCE_LAYOUT, SOURCE_PATH, Staging, row_cells, value_columns
 from tenderlake.sources.tables import BIDDERS
 
 # The needed names that staged headers write with spaces or accents; all others are spelled as in the tables.
@@ -52,22 +52,22 @@ def conform(staging: Staging, dataset: str, spellings: Mapping[str, str], *, wid
 
     known = {name.lower() for pair in spellings.items() for name in pair}
     others = [name for name in value_columns(rows) if name.lower() not in known and not (may_be_packed and "," in name)]
-    parts = named(cells=row_cells(rows), others=F.struct(*map(quoted, others), SOURCE_PATH))
-    layouts = _layouts(files.withColumn("stored", cell_slots(rows)), spellings.values(), may_be_packed)
-    located = rows.select(SOURCE_LAYOUT, *parts).join(layouts, SOURCE_LAYOUT)
+    passing = [*map(quoted, others), SOURCE_PATH]
+    layouts = _layouts(files.withColumn("stored", staging.cell_slots(dataset)), spellings.values(), may_be_packed)
+    located = rows.join(layouts, SOURCE_LAYOUT).select(*passing, "_is_packed", "_slots", *named(_cells=row_cells(rows)))
     if may_be_packed:
         # A packed row has a value in its file's only column, or none at all.
-        unpacked = split_packed(F.array_join("cells", ""))
-        located = located.withColumn("cells", F.when(F.col("is_packed"), unpacked).otherwise(F.col("cells")))
-    wanted = [F.expr(f"get(cells, slots[{index}])").alias(name) for index, name in enumerate(spellings)]
-    return located.select(*wanted, "others.*")
+        unpacked = split_packed(F.array_join("_cells", ""))
+        located = located.withColumn("_cells", F.when(F.col("_is_packed"), unpacked).otherwise(F.col("_cells")))
+    wanted = [F.expr(f"get(_cells, _slots[{index}])").alias(name) for index, name in enumerate(spellings)]
+    return located.select(*wanted, *passing)
 
 
 def _layouts(files: DataFrame, names: Iterable[str], may_be_packed: bool) -> DataFrame:
-    """For each distinct header: whether it ``is_packed``, and the ``slots`` of the names among a row's cells."""
+    """For each distinct header: whether it ``_is_packed``, and the ``_slots`` of the names among a row's cells."""
     is_packed = F.lit(may_be_packed) & (F.size("header") == 1)
     header = unpack_header("header") if may_be_packed else F.col("header")
     positions = F.transform(text_array(names), lambda name: header_position(header, name))
     slots = F.when(is_packed, positions).otherwise(F.transform(positions, lambda position: F.get("stored", position)))
     distinct = files.select(SOURCE_LAYOUT, "header", "stored").distinct()
-    return distinct.select(SOURCE_LAYOUT, *named(is_packed=is_packed, slots=slots))
+    return distinct.select(SOURCE_LAYOUT, *named(_is_packed=is_packed, _slots=slots))

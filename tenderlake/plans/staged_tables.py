@@ -26,7 +26,8 @@ def staged_table(staging: Staging, dataset: str, spellings: dict[str, str]) -> D
     rows = conform(staging, dataset, spellings)
     if dataset in (ORDERS, TENDERS):
         month = F.coalesce(month_in_name("path"), F.trunc(F.col("modified").cast("date"), "month"))
-        rows = rows.join(staging.files().select("path", month).toDF(SOURCE_PATH, "periodo"), SOURCE_PATH)
+        deliveries = staging.files().select("path", month).toDF(SOURCE_PATH, "periodo")
+        rows = rows.withColumnRenamed("periodo", "periodo#raw").join(deliveries, SOURCE_PATH)
     return rows.drop(SOURCE_PATH)
 
 
@@ -36,6 +37,7 @@ def raw_to_staged_tables(
     """Turn raw files into a data folder that reports can read, and count its rows per table and delivery."""
     output = output_folder(spark, output)
     drops, registry = stage_everything(materialize(dated_raw_files(spark, data_dir, raw_folder)), output)
+    # The master schema has one row per column, and becomes the schema of the tables.
     master = read_table(spark, data_dir, MASTER_SCHEMA).orderBy("posicion").collect()
 
     def publish(name: str) -> DataFrame:

@@ -3,6 +3,7 @@
 Results never depend on these settings, so every job also runs in a session made elsewhere.
 """
 
+import os
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
@@ -24,10 +25,12 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# On one machine, listing folders in a job of their own costs more than it saves.
 LOCAL_SETTINGS = {
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+    "spark.driver.memory": "4g",
     "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.sql.shuffle.partitions": str(os.cpu_count() or 1),
+    # On one machine, listing folders in a job of their own costs more than it saves.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
 }
 
 MAX_CONCURRENT_JOBS = 8

@@ -66,6 +66,7 @@ def awkward_files() -> dict[str, bytes]:
         "x/ordenes_compra/twin.csv": b'ID;X\r\n"1";""\r\n1;;\r\n',
         "x/ordenes_compra/twin.zip.csv": b"ID\n77\n",
         "x/ordenes_compra/late_accent.csv": b"ID;x\n1;" + b"y" * 99_992 + "ñ".encode() + b"\n2;\x80\x81\xa4\n",
+        "x/licitaciones/alike.csv": "İd;id;ıd;ß;SS;_read_0;_metadata;periodo\n1;2;3;4;5;6;7;8\n".encode(),
         "x/licitaciones/renamed.csv": wide.encode() + b"\nT-1;5;vc\n",
         "x/oferentes/packed.csv": b'RUT_RAW,monto_contrato,extra\n1-9,"2,5",x,y\n12\n""\n',
         "x/sii/empty.txt": b"",

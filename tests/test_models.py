@@ -33,6 +33,13 @@ def test_segments_are_tight_and_repeatable(spark, data_root):
     assert_same_rows(assign_segments(materialize(segmented.drop("cluster").repartition(5)), 5, (42, 43, 44)), rows)
 
 
+def test_fewer_distinct_suppliers_than_segments(spark):
+    schema = "supplier bigint, spend double, n_orders bigint, n_buyers bigint, idle_days int"
+    suppliers = literal_rows(spark, [(1, -5, 1, 0, 0), (2, 0, 1, 0, 0), (3, 9, 1, 0, 0)], schema)
+    first, second, third = (row.cluster for row in assign_segments(suppliers, 5, (42,)).orderBy("supplier").collect())
+    assert first == second != third
+
+
 def test_win_chances_beat_the_training_win_rate(spark, large_data):
     sql = """SELECT tender, supplier, won, published >= DATE '2025-01-01' FROM @bids
         JOIN (SELECT @clean(id_licitacion) AS tender, max(@date(fecha_publicacion)) AS published

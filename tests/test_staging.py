@@ -13,6 +13,7 @@ import pytest
 from tenderlake.analytics.spend import spend_by_company_size
 from tenderlake.audits.raw_records import ragged_records
 from tenderlake.plans.lake import build_lake, raw_to_warehouse
+from tenderlake.plans.raw_columns import conform
 from tenderlake.plans.silver import silver_bidders
 from tenderlake.plans.staged_tables import raw_to_staged_tables
 from tenderlake.plans.staging import stage_csv_zip, stage_drops, stage_registry, stage_registry_txt, staging_row_counts
@@ -106,6 +107,14 @@ def test_a_quote_that_never_closes_makes_only_its_own_file_unreadable(spark, tmp
     assert_same_rows(prepared.select("path", "status"), [("d/open.csv", "unreadable"), ("d/closed.csv", "readable")])
 
 
+def test_hundreds_of_unknown_columns_pass_through(spark, tmp_path):
+    names = ["id", *(f"extra {number}" for number in range(600))]
+    raw = write_files(tmp_path / "raw", {"ordenes_compra/wide.csv": (";".join(names) + "\n").encode() * 2})
+    staging = Staging(spark, str(tmp_path / "staging"))
+    stage_drops(list_files(spark, raw), staging)
+    assert_same_rows(conform(staging, "ordenes_compra", {"ID": "ID"}), [(*names, "ordenes_compra/wide.csv")])
+
+
 def test_the_gate_admits_only_files_of_the_expected_width(spark, awkward_data, tmp_path):
     master = {row["columna"] for row in read_rows(awkward_data, "esquema_maestro") if row["dataset"] == "licitaciones"}
     expected = [

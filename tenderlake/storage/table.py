@@ -60,20 +60,25 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table's rows. Where other tools added files, the columns of all files are matched by name."""
-        schema = self._sealed_schema()
-        reader = self.spark.read.option("mergeSchema", True) if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(self.path)
+        if receipt := self._receipt():
+            n_lost = receipt["n_bytes"] - self.n_bytes()
+            if n_lost > 0:
+                raise OSError(f"The table at {self.path} has lost {n_lost} bytes since it was written.")
+            if n_lost == 0:
+                return self.spark.read.schema(StructType.fromJson(receipt["schema"])).parquet(self.path)
+        return self.spark.read.option("mergeSchema", True).parquet(self.path)
 
     def n_bytes(self) -> int:
         """The size of the data files."""
         return self._folder.n_bytes() - (self._folder.file_size(_RECEIPT) or 0)
 
     def state(self) -> State:
-        """``OK`` only if the write finished, no byte is missing since, and every file's footer can be read."""
+        """``OK`` only if the write finished, its size is unchanged since, and every file's footer can be read."""
         if not self._folder.exists():
             return State.MISSING
         try:
-            if self._sealed_schema() is None:
+            receipt = self._receipt()
+            if receipt is None or receipt["n_bytes"] != self.n_bytes():
                 return State.DAMAGED
             self.read().count()
         except (Py4JJavaError, PySparkException):
@@ -85,12 +90,6 @@ class Table:
         receipt = self._folder.read_json(_RECEIPT)
         return receipt if receipt and self.edition in (None, receipt["edition"]) else None
 
-    def _sealed_schema(self) -> StructType | None:
-        receipt = self._receipt()
-        if receipt is None or receipt["n_bytes"] != self.n_bytes():
-            return None
-        return StructType.fromJson(receipt["schema"])
-
 
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Create or replace the table at ``path`` and return its rows as written."""

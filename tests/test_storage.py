@@ -32,6 +32,14 @@ def test_a_damaged_table_is_never_taken_for_finished(spark, tmp_path, damage):
     assert table.state() == State.DAMAGED
 
 
+def test_a_table_that_lost_a_part_is_not_read_as_if_whole(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "t"))
+    table.write(spark.range(0, 10, 1, 2))
+    DAMAGES["lost part"](tmp_path / "t")
+    with pytest.raises(OSError, match="has lost"):
+        table.read()
+
+
 def test_files_with_other_columns_are_matched_by_name(spark, tmp_path):
     table = Table(spark, str(tmp_path / "t"))
     table.write(spark.sql("SELECT 'a' AS x, 'b' AS y"))

@@ -14,6 +14,10 @@ MIN_KEY_LENGTH = 3
 _WEIGHTS = (2, 3, 4, 5, 6, 7)
 _DIGIT_BY_REMAINDER = "0K987654321"
 
+# Only digits and K count, and the last of them is the check digit. The usual spelling is read more cheaply.
+_CHECK_DIGIT = r"([\dKk])[^\dKk]*+\z"
+_USUAL_SPELLING = r"^\d[\d.]*+-[\dK]\z"
+
 _BIGINT_DIGITS = 19
 _LEGACY_DIGITS = 12
 _MIN_BODY_WIDTH = 5
@@ -21,12 +25,19 @@ _MIN_BODY_WIDTH = 5
 
 def rut_body(text: ColumnOrName) -> Column:
     """The body of a RUT in any spelling: ``76.063.553-7`` and ``760635537`` both give 76063553."""
-    return digits_to_bigint(F.regexp_extract(_significant(text), r"^(\d*).\z", 1))
+    text = as_column(text)
+    digits = F.when(text.rlike(_USUAL_SPELLING), rut_key(text)).when(
+        text.rlike(rf"^[^\dKk]*+\d[^Kk]*{_CHECK_DIGIT}"), F.regexp_replace(text, rf"{_CHECK_DIGIT}|\D", "")
+    )
+    return digits.try_cast("bigint")
 
 
 def rut_digit(text: ColumnOrName) -> Column:
     """The check digit as written, right or wrong; null if a K stands before the end."""
-    return F.upper(F.nullif(F.regexp_extract(_significant(text), r"^\d*(.)\z", 1), F.lit("")))
+    text = as_column(text)
+    return F.when(text.rlike(_USUAL_SPELLING), F.substring(text, -1, 1)).when(
+        text.rlike(f"^[^Kk]*{_CHECK_DIGIT}"), F.upper(F.regexp_extract(text, _CHECK_DIGIT, 1))
+    )
 
 
 def plain_body(text: ColumnOrName) -> Column:
@@ -65,7 +76,3 @@ def check_digit(body: ColumnOrName, *, compat: bool = False) -> Column:
 def is_valid_rut(body: ColumnOrName, digit: ColumnOrName, *, compat: bool = False) -> Column:
     """Whether the digit is the body's check digit; false if either is missing."""
     return F.coalesce(check_digit(body, compat=compat) == F.upper(digit), F.lit(False))
-
-
-def _significant(text: ColumnOrName) -> Column:
-    return F.regexp_replace(text, r"[^\dKk]", "")

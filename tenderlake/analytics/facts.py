@@ -63,6 +63,7 @@ TENDER_FIELDS = {
     "awarded_quantity": (parse_amount, "CantidadAdjudicada"),
 }
 
+_PREPARED_LINES = "spend_lines"
 _LINE_BASICS = ("order", "year", "day", "spend")
 _REGION_FIELDS = {"region", "supplier_region"}
 
@@ -96,8 +97,8 @@ def spend_lines(orders: DataFrame, *fields: str) -> DataFrame:
 
 def read_spend_lines(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
     """The spend lines of a data folder, with standard regions; the prepared ones if they are up to date."""
-    prepared = _prepared_lines(spark, data_dir)
-    if prepared.is_sealed():
+    was_prepared = Folder(spark, f"{data_dir}/{_PREPARED_LINES}").exists()
+    if was_prepared and (prepared := _prepared_lines(spark, data_dir)).is_sealed():
         lines = prepared.read().select(*_LINE_BASICS, *fields)
     else:
         lines = spend_lines(read_table(spark, data_dir, ORDERS), *fields)
@@ -157,7 +158,8 @@ def read_decided_bids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _prepared_lines(spark: SparkSession, data_dir: str) -> Table:
-    return Table(spark, f"{data_dir}/spend_lines", edition=Folder(spark, table_path(data_dir, ORDERS)).signature())
+    orders = Folder(spark, table_path(data_dir, ORDERS))
+    return Table(spark, f"{data_dir}/{_PREPARED_LINES}", edition=orders.signature())
 
 
 def _read(definitions: dict[str, tuple[Reader, str]], fields: tuple[str, ...]) -> list[Column]:

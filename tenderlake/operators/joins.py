@@ -1,8 +1,4 @@
-"""Joins in which one key may hold a large share of the rows.
-
-Nothing here or elsewhere in the library hints a broadcast: Spark broadcasts a side when its measured size
-allows, and otherwise shuffles both sides and splits the partitions of hot keys.
-"""
+"""Joins in which one key may hold a large share of the rows, or one side may or may not be small."""
 
 from collections.abc import Sequence
 
@@ -10,6 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def broadcast_if_small(lookup: DataFrame, max_rows: int = 10_000) -> DataFrame:
+    """Mark a lookup of short rows for broadcasting if it has at most ``max_rows``; a larger one is shuffled.
+
+    This spares a wide table its shuffle where Spark would overestimate the lookup, or has been told not
+    to broadcast by itself.
+    """
+    return F.broadcast(lookup) if len(lookup.select().take(max_rows + 1)) <= max_rows else lookup
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join on equally named keys in which null matches null."""
     renamed = {key: f"_right_{key}" for key in keys}

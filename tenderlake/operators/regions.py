@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderlake.operators.frames import literal_rows
+from tenderlake.operators.joins import broadcast_if_small
 
 REGION_MAP_SCHEMA = "nombre_original string, nombre_estandarizado string"
 
@@ -53,7 +54,7 @@ def standardize_region(
         spelling = F.explode(F.array_distinct(F.array("nombre_original", "nombre_estandarizado")))
     lookup = region_map.select(spelling.alias("_spelling"), F.col("nombre_estandarizado").alias("_standard"))
     return (
-        rows.join(lookup, F.col(column) == F.col("_spelling"), "left")
+        rows.join(broadcast_if_small(lookup), F.col(column) == F.col("_spelling"), "left")
         .withColumn(column, F.coalesce("_standard", column))
         .drop("_spelling", "_standard")
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tenderlake.functions.columns import named, plain_name, quoted, text_array
 from tenderlake.functions.headers import header_position, unpack_header
 from tenderlake.functions.packed import split_packed
+from tenderlake.operators.joins import broadcast_if_small
 from tenderlake.plans.gold import GOLD_TABLES
 from tenderlake.plans.silver import Source
 from tenderlake.plans.staging_area import SOURCE_LAYOUT, SOURCE_PATH, Staging, row_cells, value_columns
@@ -70,4 +71,4 @@ def _layouts(files: DataFrame, names: Iterable[str], may_be_packed: bool) -> Dat
     positions = F.transform(text_array(names), lambda name: header_position(header, name))
     slots = F.when(is_packed, positions).otherwise(F.transform(positions, lambda position: F.get("stored", position)))
     distinct = files.select(SOURCE_LAYOUT, "header", "stored").distinct()
-    return distinct.select(SOURCE_LAYOUT, *named(_is_packed=is_packed, _slots=slots))
+    return broadcast_if_small(distinct.select(SOURCE_LAYOUT, *named(_is_packed=is_packed, _slots=slots)))

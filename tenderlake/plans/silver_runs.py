@@ -23,6 +23,7 @@ from tenderlake.plans.silver import (
     typed_source,
 )
 from tenderlake.session import run_concurrently
+from tenderlake.sources.layouts import split_by_layout
 from tenderlake.storage.table import State, store
 
 log = logging.getLogger(__name__)
@@ -44,9 +45,7 @@ class Outcome(NamedTuple):
     n_rows: int | None
 
 
-def rebuild_all(
-    silver: Silver, inputs: Mapping[Source, Mapping[str, DataFrame]], tender_width: int | None = None
-) -> DataFrame:
+def rebuild_all(silver: Silver, inputs: Mapping[Source, Mapping[str, DataFrame]], tender_width: int) -> DataFrame:
     """Replace the table of every source from its named inputs, and reconcile the result with them.
 
     Tender inputs without exactly ``tender_width`` columns are held back and listed in the table
@@ -59,7 +58,7 @@ def rebuild_all(
         held_back = {}
         if source is TENDERS:
             widths = {name: len(rows.columns) for name, rows in staged.items()}
-            held_back = {name: width for name, width in widths.items() if tender_width not in (None, width)}
+            held_back = {name: width for name, width in widths.items() if width != tender_width}
             report = [(name, width, n_rows[name]) for name, width in held_back.items()]
             schema = "input string, n_columns int, n_rows bigint"
             store(literal_rows(silver.spark, report, schema), f"{silver.folder}/held_back")
@@ -104,11 +103,15 @@ def silver_full_run(
 ) -> DataFrame:
     """Rebuild all four silver tables and reconcile their rows with staging.
 
-    Without ``tender_width`` the staged tender table is admitted at whatever width it has.
+    With ``tender_width``, the files of the staged tender table that have another number of columns are
+    held back. Without it the table is admitted at its own width.
     """
     silver = open_silver(spark, output)
-    inputs = run_concurrently(spark, lambda source: staged_inputs(spark, data_dir, source), SOURCES)
-    return rebuild_all(silver, dict(zip(SOURCES, inputs)), tender_width)
+    inputs = dict(zip(SOURCES, run_concurrently(spark, lambda source: staged_inputs(spark, data_dir, source), SOURCES)))
+    (tenders,) = inputs[TENDERS].values()
+    if tender_width is None:
+        return rebuild_all(silver, inputs, len(tenders.columns))
+    return rebuild_all(silver, inputs | {TENDERS: split_by_layout(tenders)}, tender_width)
 
 
 def resume_silver(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tenderlake.functions.columns import plain_name
 from tenderlake.functions.paths import month_in_name
 from tenderlake.operators.frames import union_all
+from tenderlake.operators.joins import broadcast_if_small
 from tenderlake.plans import silver
 from tenderlake.plans.raw_columns import conform, raw_spellings
 from tenderlake.plans.staging import REGISTRY_DATASET, stage_everything
@@ -27,7 +28,7 @@ def staged_table(staging: Staging, dataset: str, spellings: dict[str, str]) -> D
     if dataset in (ORDERS, TENDERS):
         month = F.coalesce(month_in_name("path"), F.trunc(F.col("modified").cast("date"), "month"))
         deliveries = staging.files().select("path", month).toDF(SOURCE_PATH, "periodo")
-        rows = rows.withColumnRenamed("periodo", "periodo#raw").join(deliveries, SOURCE_PATH)
+        rows = rows.withColumnRenamed("periodo", "periodo#raw").join(broadcast_if_small(deliveries), SOURCE_PATH)
     return rows.drop(SOURCE_PATH)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from tenderlake.analytics.facts import prepare_spend_lines, read_spend_lines, read_tenders
 from tenderlake.analytics.suppliers import supplier_retention
 from tenderlake.operators.frames import top_per_group
-from tenderlake.operators.joins import join_skewed
+from tenderlake.operators.joins import broadcast_if_small, join_skewed
 from tenderlake.plans import gold, silver
 from tenderlake.sources.tables import read_region_map, read_table
 from tenderlake.sql_statements import statements
@@ -43,6 +43,14 @@ def test_a_hot_key_is_split_by_the_skewed_join_but_not_by_a_plain_one(spark, pla
     assert not is_split(lambda left, right, keys: left.join(right, keys))
 
 
+def test_a_lookup_is_broadcast_only_within_its_bound(spark, plan_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    for n_rows, is_broadcast in ((10, True), (11, False)):
+        joined = session.range(100).join(broadcast_if_small(session.range(n_rows), max_rows=10), "id")
+        assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
+
+
 def test_typing_and_gold_need_neither_a_shuffle_nor_python(spark, small_data, plan_of):
     typed = silver.type_rows(read_table(spark, small_data, "ordenes_compra"), silver.ORDERS)
     plan = plan_of(gold.gold_rows(typed, gold.ORDER_FACTS, read_region_map(spark, small_data)))

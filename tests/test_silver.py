@@ -1,10 +1,13 @@
 """Typing rules on unusual inputs, and the runs over all sources."""
 
+import shutil
 from datetime import datetime
 
+import pyarrow.parquet as pq
+
 from tenderlake.operators.regions import chilean_region_map
 from tenderlake.plans import gold, silver
-from tenderlake.plans.silver_runs import build_missing, rebuild_all, resume_silver
+from tenderlake.plans.silver_runs import build_missing, rebuild_all, resume_silver, silver_full_run
 from tests.awkward_data import files_in, read_rows, write_files
 from tests.comparing import assert_same_rows
 
@@ -46,6 +49,20 @@ def test_tender_inputs_of_another_width_are_held_back_but_counted(spark, tmp_pat
     assert list(tmp_path.glob("licitaciones/*.snappy.parquet"))
 
 
+def test_the_full_run_holds_back_single_files_of_the_tender_table(spark, small_data, tmp_path):
+    for name in ("sii_empresas", "oferentes", "ordenes_compra"):
+        shutil.copy(f"{small_data}/{name}.parquet", tmp_path)
+    tenders, folder = pq.read_table(f"{small_data}/licitaciones.parquet"), tmp_path / "licitaciones.parquet"
+    folder.mkdir()
+    pq.write_table(tenders[:10], folder / "2022 1.parquet")
+    pq.write_table(tenders[10:30].select(tenders.column_names[::-1]), folder / "2022-2.parquet")
+    pq.write_table(tenders[30:35].drop_columns("sector"), folder / "2022-3.parquet")
+    report = silver_full_run(spark, str(tmp_path), output=str(tmp_path), tender_width=tenders.num_columns)
+    assert report.where("fuente = 'Licitaciones'").first()[1:4] == (35, 30, "Mismatch")
+    held_back = spark.read.parquet(str(tmp_path / "silver/held_back"))
+    assert_same_rows(held_back, [(f"file://{folder}/2022-3.parquet", tenders.num_columns - 1, 5)])
+
+
 def test_a_failing_source_does_not_stop_the_others(spark, tmp_path):
     def rows(source):
         return spark.range(2).selectExpr("string(raise_error('lost')) AS x" if source is silver.ORDERS else "id")

@@ -9,8 +9,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from tenderlake.jobs import JOBS
+from tenderlake.sources.tables import stream_table
 from tenderlake.sql_statements import statements
 from tenderlake.streaming.drops import stream_stage_drops
+from tenderlake.streaming.runs import upsert_into_table
+from tenderlake.streaming.tender_streams import tender_status
 from tests import brute_force
 from tests.awkward_data import files_in, write_files, zipped
 from tests.comparing import assert_matches_sql, assert_same_rows
@@ -62,6 +65,17 @@ def test_a_stream_in_pieces_matches_its_statement(spark, awkward_data, tmp_path,
     assert_matches_sql(result, statements()[job], awkward_data)
 
 
+def test_a_long_run_of_batches_compacts_its_table(spark, small_data, tmp_path):
+    tenders = pq.read_table(f"{small_data}/licitaciones.parquet")
+    (tmp_path / "licitaciones.parquet").mkdir()
+    for piece in range(19):
+        pq.write_table(tenders[piece::19], tmp_path / "licitaciones.parquet" / f"{piece}.parquet")
+    status = tender_status(stream_table(spark, str(tmp_path), "licitaciones", files_per_batch=1))
+    result = upsert_into_table(status, str(tmp_path / "stream"), ["tender"])
+    assert len(list(tmp_path.glob("stream/table/*-snapshot"))) == 2
+    assert_matches_sql(result, statements()["stream_tender_status"], small_data)
+
+
 def test_arriving_files_are_staged_exactly_once(spark, awkward_data, tmp_path):
     statuses, expected = {"readable": "staged", "skipped": "skipped", "unreadable": "rejected"}, []
     for file in brute_force.raw_files(awkward_data):

@@ -48,13 +48,17 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks to spread work over when its cost does not show in the size of the rows.
 
     A cluster may still be acquiring executors, so its present cores are only a lower bound.
     """
     n_cores = spark.sparkContext.defaultParallelism
-    return n_cores if is_local(spark) else max(n_cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return n_cores if is_local(spark) else max(n_cores, shuffle_partitions(spark))
 
 
 def run_concurrently[Item, Result](

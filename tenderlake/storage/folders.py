@@ -1,6 +1,7 @@
 """Folder bookkeeping through the session's Hadoop file systems, so any path Spark can write works."""
 
 import json
+import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -67,9 +68,17 @@ class Folder:
     def create(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def create_temporary(self) -> None:
-        """Create the folder, which must be new, and have it removed when the application ends."""
+
+class TemporaryFolder(Folder):
+    """A new folder inside ``parent`` that is removed on request, or else when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, f"{parent}/tenderlake-{uuid.uuid4().hex}")
         if self.exists():
             raise FileExistsError(self.uri())
         self.create()
         self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)

@@ -1,26 +1,44 @@
 """Scratch space in the cluster's shared checkpoint folder, where it survives the loss of an executor."""
 
 import tempfile
-import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tenderlake.session import is_local
-from tenderlake.storage.folders import Folder
+from tenderlake.storage.folders import Folder, TemporaryFolder
+
+_folders_in_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("folders_in_scope", default=None)
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
+    """A new folder under ``spark.checkpoint.dir`` that lasts for the ``scratch_scope``, else for the application."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         root = f"file:{tempfile.gettempdir()}"
-    folder = Folder(spark, f"{root}/tenderlake-{uuid.uuid4().hex}")
-    folder.create_temporary()
+    folder = TemporaryFolder(spark, root)
+    if (scope := _folders_in_scope.get()) is not None:
+        scope.append(folder)
     return folder.uri()
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, when the block ends, the scratch folders and tables that this thread makes inside it."""
+    made: list[TemporaryFolder] = []
+    outer = _folders_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _folders_in_scope.reset(outer)
+        for folder in made:
+            folder.remove()
+
+
 def output_folder(spark: SparkSession, output: str | None) -> str:
     """The folder that a job writes to: the one asked for, else a scratch folder."""
     return Folder(spark, output).uri() if output else scratch_folder(spark)
@@ -32,7 +50,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage as a checkpoint does, and also tells Spark the real size of the result, so
     later joins broadcast it only if it is small.
     """
-    spark = rows.sparkSession
+    return materialize_result(rows.sparkSession, lambda: rows)
+
+
+def materialize_result(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``steps`` returns, and free the scratch tables that it made on the way."""
     path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
+    with scratch_scope():
+        rows = steps()
+        rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)

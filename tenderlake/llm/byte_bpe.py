@@ -6,6 +6,8 @@ words up in. The rare rest are folded where they stand, so texts are never shuff
 """
 
 import base64
+import re
+import unicodedata
 import zlib
 from collections.abc import Mapping
 from pathlib import Path
@@ -24,6 +26,7 @@ WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 LONGEST_TABLE_WORD = 32
 # Spark searches a map key by key, so large maps are arrays of small ones, chosen by a hash of the key.
 _KEYS_PER_SLOT = 3
+_END_OF_WRITING_SYSTEMS = 0x40000
 
 
 def read_ranks(path: Path | str) -> dict[bytes, int]:
@@ -41,7 +44,7 @@ class ByteBpe:
     def __init__(self, ranks: Mapping[bytes, int], word_pattern: str = WORD_PATTERN) -> None:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for every byte.")
-        self._pattern = f"(?U){word_pattern}"
+        self._pattern = _for_the_jvm(word_pattern)
         self._n_slots = len(ranks) // _KEYS_PER_SLOT
         slots: list[dict[str, int]] = [{} for _ in range(self._n_slots)]
         for token, rank in ranks.items():
@@ -115,6 +118,15 @@ class ByteBpe:
         return folded.agg(as_maps.alias("slots"))
 
 
+def _for_the_jvm(pattern: str) -> str:
+    """The pattern with Unicode's white space, and with the letters and numbers that are newer than the JVM."""
+    kinds = "".join(unicodedata.category(chr(code))[0] for code in range(_END_OF_WRITING_SYSTEMS))
+    for kind in "LN":
+        ranges = "".join(rf"\x{{{run.start():x}}}-\x{{{run.end() - 1:x}}}" for run in re.finditer(f"{kind}+", kinds))
+        pattern = pattern.replace(rf"\p{{{kind}}}", rf"[\p{{{kind}}}[\p{{Cn}}&&[{ranges}]]]")
+    return f"(?U){pattern}"
+
+
 def _slot_of(word: Column, n_slots: int) -> Column:
     return F.pmod(F.hash(word), F.lit(n_slots))
 

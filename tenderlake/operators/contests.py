@@ -14,6 +14,7 @@ from tenderlake.session import task_count
 from tenderlake.storage.scratch import materialize
 
 _TILE_SIZE = 1_000
+_CROWD = 16
 _ITERATIONS_PER_WRITE = 5
 
 
@@ -49,28 +50,47 @@ def frequent_pairs(bids: DataFrame, min_shared: int, *, tile_size: int = _TILE_S
     return candidates.unionByName(looked_up).groupBy(pair).agg(*totals).where(F.col("n_shared") >= min_shared)
 
 
-def beaten_counts(bids: DataFrame, *, tile_size: int = _TILE_SIZE) -> DataFrame:
+def beaten_counts(bids: DataFrame, *, crowd: int = _CROWD, tile_size: int = _TILE_SIZE) -> DataFrame:
     """``supplier`` and ``n_beaten``, the distinct losers of the tenders it won, for suppliers that beat any.
 
-    The losers of a winner's largest tender are counted rather than listed. Only the losers of its other
-    tenders are listed, to add those who did not also lose the largest.
+    A tender with more than ``crowd`` winners and as many losers is crowded. Suppliers who won the same crowded
+    tenders form a group, as do those who lost the same, and groups are paired instead of their members. The
+    pairs of any other tender, at most ``crowd`` for each bid, add the losers whose group was not counted.
     """
-    losses = bids.where(~F.col("won")).select("tender", F.col("supplier").alias("loser"))
-    wins = join_skewed(bids.where("won"), losses.groupBy("tender").agg(F.count("*").alias("n_beaten")), ["tender"])
-    largest = materialize(
-        top_per_group(wins, ["supplier"], [F.desc("n_beaten"), "tender"], 1).select(
-            "supplier", "n_beaten", F.col("tender").alias("largest")
+    sides = bids.groupBy("tender").agg(F.least(F.count_if("won"), F.count_if(~F.col("won"))).alias("lesser_side"))
+    crowded = materialize(sides.where(F.col("lesser_side") > crowd).select("tender"))
+    in_crowds, elsewhere = (join_skewed(bids, crowded, ["tender"], how) for how in ("semi", "anti"))
+
+    # A 128-bit digest stands for a set of tenders, so that no supplier's tenders are gathered in one row.
+    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "tender")).alias(f"half_{seed}") for seed in (0, 1)))
+    members = materialize(in_crowds.groupBy("supplier", "won").agg(digest.alias("group")))
+    groups = members.groupBy("group", "won").agg(*named(supplier=F.min("supplier"), size=F.count("*")))
+    group_bids = join_skewed(in_crowds, groups, ["supplier", "won"])
+
+    def side(rows: DataFrame, won: bool, **columns: str) -> DataFrame:
+        return rows.where(F.col("won") == won).select(named(**columns))
+
+    def distinct_pairs(winning: DataFrame, losing: DataFrame) -> DataFrame:
+        return _tiled_join(winning, losing, winning.columns[1], losing.columns[1], tile_size).drop("tender").distinct()
+
+    group_pairs = materialize(
+        distinct_pairs(
+            side(group_bids, True, tender="tender", winners="group"),
+            side(group_bids, False, tender="tender", losers="group", n_beaten="size"),
         )
     )
-    other_wins = bids.where("won").join(largest, "supplier").where(F.col("tender") != F.col("largest"))
-    further = (
-        _tiled_join(other_wins, losses, "supplier", "loser", tile_size)
-        .select("supplier", "loser", F.col("largest").alias("tender"))
-        .distinct()
-        .join(losses, ["tender", "loser"], "anti")
-        .select("supplier", F.lit(1).alias("n_beaten"))
+    winners = side(members, True, supplier="supplier", winners="group")
+    group_totals = group_pairs.groupBy("winners").agg(F.sum("n_beaten").alias("n_beaten"))
+    by_group = join_skewed(winners, group_totals, ["winners"])
+
+    pairs = distinct_pairs(
+        side(elsewhere, True, tender="tender", supplier="supplier"),
+        side(elsewhere, False, tender="tender", loser="supplier"),
     )
-    return largest.drop("largest").unionByName(further).groupBy("supplier").agg(F.sum("n_beaten").alias("n_beaten"))
+    pairs = join_skewed(pairs, winners, ["supplier"], "left")
+    pairs = join_skewed(pairs, side(members, False, loser="supplier", losers="group"), ["loser"], "left")
+    further = join_skewed(pairs, group_pairs, ["winners", "losers"], "anti").withColumn("n_beaten", F.lit(1))
+    return union_all([by_group, further]).groupBy("supplier").agg(F.sum("n_beaten").alias("n_beaten"))
 
 
 def pagerank(bids: DataFrame, damping: float, iterations: int) -> DataFrame:
@@ -124,4 +144,4 @@ def _tiled_join(left: DataFrame, right: DataFrame, left_id: str, right_id: str,
     # Tiles are small in bytes but large in output, so they must not be coalesced by size.
     tile = ["tender", "_rows", "_columns"]
     spread = tiled(left, left_id, "_rows", "_columns").repartition(task_count(left.sparkSession), *tile)
-    return spread.join(tiled(right, right_id, "_columns", "_rows"), tile)
+    return spread.join(tiled(right, right_id, "_columns", "_rows"), tile).drop("_rows", "_columns")

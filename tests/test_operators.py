@@ -102,6 +102,20 @@ def test_a_huge_tender_generates_no_pairs(spark):
     assert_same_rows(beaten_counts(stored).groupBy("n_beaten").count(), [(100_000, 100_000), (1, 1)])
 
 
+def test_several_huge_tenders_with_the_same_bidders_generate_no_pairs(spark):
+    tenders = spark.range(200_000).selectExpr("explode(array(2, 3, 5)) AS divisor", "id AS supplier")
+    stored = materialize(tenders.selectExpr("string(divisor) AS tender", "supplier", "supplier % divisor = 0 AS won"))
+    kinds = Counter(frozenset(divisor for divisor in (2, 3, 5) if n % divisor == 0) for n in range(200_000))
+    expected = [(sum(n for other, n in kinds.items() if won - other), size) for won, size in kinds.items() if won]
+    assert_same_rows(beaten_counts(stored).groupBy("n_beaten").count(), expected)
+
+
+@pytest.mark.parametrize("crowd", [0, 2])
+def test_grouping_the_bidders_of_crowded_tenders_changes_no_count(bids, stored_bids, crowd):
+    expected = [(supplier, n_beaten) for supplier, _, n_beaten in brute_force.pagerank(bids, 0.8, 0) if n_beaten]
+    assert_same_rows(beaten_counts(stored_bids, crowd=crowd), expected)
+
+
 def test_pagerank_equals_the_walk_over_explicit_links(bids, stored_bids):
     scores = pagerank(stored_bids, 0.8, 7).join(beaten_counts(stored_bids, tile_size=5), "supplier", "left")
     assert_same_rows(scores.fillna(0), brute_force.pagerank(bids, 0.8, 7))

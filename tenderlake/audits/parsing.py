@@ -11,7 +11,7 @@ from tenderlake.functions.dates import date_spelling, parse_date
 from tenderlake.functions.numbers import parse_amount, parse_count
 from tenderlake.functions.rut import rut_body
 from tenderlake.functions.text import clean_text, has_value, parse_flag
-from tenderlake.operators.frames import computed_once, text_cells
+from tenderlake.operators.frames import computed_once, literal_rows, text_cells, text_columns
 from tenderlake.plans import silver
 from tenderlake.sources.tables import BIDDERS, ORDERS, REGISTRY, TENDERS, read_tables
 
@@ -86,9 +86,10 @@ def column_type_profile(spark: SparkSession, data_dir: str, *, min_share: float
 
     Inferring types from the first rows of a file misses the odd values further down. A type is suggested
     if it reads at least ``min_share`` of the values; a number must not hide among letters, as in ``T1``.
+    A column without any value stays text.
     """
-    cells = text_cells(read_tables(spark, data_dir, (ORDERS, TENDERS, BIDDERS, REGISTRY)))
-    texts = computed_once(cells.groupBy("table_name", "column_name", "raw").count()).where(has_value("raw"))
+    tables, key = read_tables(spark, data_dir, (ORDERS, TENDERS, BIDDERS, REGISTRY)), ["table_name", "column_name"]
+    texts = computed_once(text_cells(tables).groupBy(*key, "raw").count()).where(has_value("raw"))
     number = F.col("number")
     fits = {
         "flag": parse_flag("raw").isNotNull(),
@@ -99,7 +100,7 @@ def column_type_profile(spark: SparkSession, data_dir: str, *, min_share: float
     counts = {kind: F.sum(F.when(fit, F.col("count")).otherwise(0)) for kind, fit in fits.items()}
     profile = (
         texts.withColumn("number", F.when(~F.col("raw").rlike(r"[\p{L}&&[^eE]]|(?<!\d)[eE]"), parse_amount("raw")))
-        .groupBy("table_name", "column_name")
+        .groupBy(key)
         .agg(*named(n_values=F.sum("count"), **counts))
     )
     n_values = F.col("n_values")
@@ -107,4 +108,7 @@ def column_type_profile(spark: SparkSession, data_dir: str, *, min_share: float
         F.when(n >= n_values * min_share, F.struct(named(suggested_type=F.lit(kind), n_misfits=n_values - n)))
         for kind, n in {**{kind: F.col(kind) for kind in fits}, "text": n_values}.items()
     ]
-    return profile.withColumn("best", F.coalesce(*candidates)).select("table_name", "column_name", "n_values", "best.*")
+    suggested = profile.withColumn("best", F.coalesce(*candidates)).select(*key, "n_values", "best.*")
+    columns = [(table, name) for table, rows in tables.items() for name in text_columns(rows)]
+    every_column = literal_rows(spark, columns, "table_name string, column_name string")
+    return every_column.join(suggested, key, "left").fillna({"n_values": 0, "suggested_type": "text", "n_misfits": 0})

@@ -10,6 +10,7 @@ from tenderlake.analytics.spend import approx_distinct_suppliers
 from tenderlake.audits.columns import approx_column_cardinality
 from tenderlake.plans.packed_bidders import packed_bidders_sample
 from tests import brute_force
+from tenderlake.audits.parsing import column_type_profile
 from tests.comparing import assert_same_rows, exact
 
 
@@ -70,3 +71,10 @@ def test_name_matches_equal_comparing_all_names(spark, awkward_data):
 def test_bidder_strength_equals_pagerank_over_explicit_links(spark, awkward_data):
     bids = exact("SELECT tender, supplier, won FROM @bids WHERE is_decided", awkward_data)
     assert_same_rows(bidder_strength_rank(spark, awkward_data), brute_force.pagerank(bids, 0.85, 20))
+
+
+def test_a_column_without_values_still_gets_a_type(spark, tmp_path):
+    for table in ("ordenes_compra", "licitaciones", "oferentes", "sii_empresas"):
+        spark.sql("SELECT '12' AS filled, string(NULL) AS unfilled").write.parquet(f"{tmp_path}/{table}.parquet")
+    profile = column_type_profile(spark, str(tmp_path)).drop("table_name")
+    assert sorted(profile.collect()) == [("filled", 1, "integer", 0)] * 4 + [("unfilled", 0, "text", 0)] * 4

@@ -15,6 +15,11 @@ def broadcast_if_small(lookup: DataFrame, max_rows: int = 10_000) -> DataFrame:
     return F.broadcast(lookup) if len(lookup.select().take(max_rows + 1)) <= max_rows else lookup
 
 
+def growing_lookup(lookup: DataFrame) -> DataFrame:
+    """Mark the narrow side of a join that grows with the wide one: it is never broadcast, nor the wide side sorted."""
+    return lookup.hint("shuffle_hash")
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join on equally named keys in which null matches null."""
     renamed = {key: f"_right_{key}" for key in keys}

@@ -1,7 +1,5 @@
 """File headers, held as arrays of names."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,27 +18,6 @@ def unpack_header(header: ColumnOrName) -> Column:
     return F.when(F.size(header) == 1, F.split(header[0], ",")).otherwise(header)
 
 
-def name_identity(name: ColumnOrName) -> Column:
-    """A text that is equal for any two names that Spark, ignoring case, would take for the same column."""
-    return F.lower(F.translate(F.upper(name), "İ\N{COMBINING DOT ABOVE}", "I"))
-
-
-def storable_names(header: ColumnOrName, reserved: Sequence[str]) -> Column:
-    """The header's names, made distinct so that any session can read them as Parquet columns.
-
-    A name that is empty, reserved, starts with ``_`` or equals an earlier one but for case gets ``#`` and
-    its position appended. So does a name that already ends that way, which rules out new clashes.
-    """
-    identities = F.transform(header, name_identity)
-
-    def storable(name: Column, position: Column) -> Column:
-        is_repeat = F.array_position(identities, name_identity(name)) <= position
-        clashes = is_repeat | name_identity(name).isin("", *reserved) | name.rlike(r"^_|#\d+\z")
-        return F.when(clashes, F.concat(name, F.lit("#"), position.cast("string"))).otherwise(name)
-
-    return F.transform(header, storable)
-
-
 def header_position(header: ColumnOrName, name: Column) -> Column:
     """Where a name first occurs, from 0; else where its only match in another case does; else null."""
     lowered = _lowered(header)

@@ -10,10 +10,10 @@ from tenderlake.functions.dates import parse_date
 from tenderlake.functions.numbers import parse_amount
 from tenderlake.functions.rut import rut_body
 from tenderlake.functions.text import clean_text, upper_text
-from tenderlake.operators.deliveries import FINGERPRINT, fingerprinted, merge_delivery
+from tenderlake.operators.deliveries import FINGERPRINT, fingerprinted
 from tenderlake.sources.tables import ORDERS, read_table
-from tenderlake.storage.scratch import materialize, output_folder
-from tenderlake.storage.upserts import UpsertTable
+from tenderlake.storage.current_lines import CurrentLines
+from tenderlake.storage.scratch import output_folder
 
 # The columns of the table, each with how it is read and from which staged column.
 _COLUMNS = {
@@ -29,14 +29,13 @@ def merge_load(path: str, load: DataFrame) -> DataFrame:
     """Merge staged order rows into the table at ``path`` and return the table.
 
     New orders are inserted, and a later delivery replaces all earlier lines of its order. Loads may come
-    in any order, overlap or repeat. Only the orders of the load are written.
+    in any order, overlap or repeat. Only the months of creation that the load touches are read and written.
     """
     staged = fingerprinted(load, "ID", [origin for _, origin in _COLUMNS.values()])
     typed = [read(origin).alias(name) for name, (read, origin) in _COLUMNS.items()]
-    lines = materialize(staged.select("document", "periodo", *FINGERPRINT, *typed))
-    table = UpsertTable(load.sparkSession, path, ["document"], lines.schema)
-    table.upsert(merge_delivery(table.rows_for(lines), lines), table.last_batch() + 1)
-    return table.read().select(
+    current = CurrentLines(load.sparkSession, path, "created")
+    current.merge(staged.select("document", "periodo", *FINGERPRINT, *typed))
+    return current.table.read().select(
         *named(id_oc="document"), "id_item", "periodo", "estado", "created", "supplier", "line_total"
     )
 

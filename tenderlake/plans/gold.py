@@ -53,6 +53,10 @@ class GoldTable:
     min_key_length: int = 1
     by_month_of: str | None = None
 
+    @property
+    def partition_by(self) -> tuple[str, ...]:
+        return PARTITION_COLUMNS if self.by_month_of else ()
+
 
 COMPANY_DIMENSION = GoldTable(
     name="dim_sii_empresas",
@@ -191,17 +195,21 @@ ORDER_FACTS = GoldTable(
 GOLD_TABLES = (COMPANY_DIMENSION, BIDDER_DIMENSION, TENDER_FACTS, ORDER_FACTS)
 
 
-def gold_rows(typed: DataFrame, table: GoldTable, region_map: DataFrame, *, compat: bool = False) -> DataFrame:
+def gold_rows(
+    typed: DataFrame, table: GoldTable, region_map: DataFrame, *, keep: Sequence[str] = (), compat: bool = False
+) -> DataFrame:
     """A gold table's rows from silver rows, with standard regions and without unusable keys.
 
-    A column that silver lacks is null. ``compat`` matches regions the legacy way, which multiplies rows.
+    A column that silver lacks is null, and those in ``keep`` pass through. ``compat`` matches regions the legacy
+    way, which multiplies rows.
     """
 
     def origin(name: str) -> Column:
         found = find_column(typed.columns, name)
         return F.col(quoted(found)) if found else F.lit(None)
 
-    projected = typed.select([convert(origin(column)).alias(name) for name, (convert, column) in table.columns.items()])
+    converted = [convert(origin(column)).alias(name) for name, (convert, column) in table.columns.items()]
+    projected = typed.select(*converted, *keep)
     return standardize_region(projected.where(F.length(table.key) >= table.min_key_length), region_map, compat=compat)
 
 
@@ -218,14 +226,14 @@ def gold_from_staging(
 def gold_from_lake(
     spark: SparkSession, data_dir: str, output: str, table: GoldTable, *, compat: bool = False
 ) -> DataFrame:
-    """A gold table's rows from the lake's silver table, or from the staged tables if it has none.
+    """A gold table's rows from the lake's silver table, or from the staged tables if none stands for them.
 
     The legacy readings always start from staging, because silver no longer has the text of its amounts.
     """
-    typed = silver.open_silver(spark, output).table(table.source)
-    if compat or not typed.is_sealed():
+    typed = silver.open_silver(spark, output)
+    if compat or not typed.stands_for(table.source, data_dir):
         return gold_from_staging(spark, data_dir, table, compat=compat)
-    return gold_rows(typed.read(), table, read_region_map(spark, data_dir))
+    return gold_rows(typed.read(table.source), table, read_region_map(spark, data_dir))
 
 
 def write_gold(warehouse: Warehouse, table: GoldTable, rows: DataFrame) -> DataFrame:

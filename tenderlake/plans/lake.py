@@ -1,22 +1,36 @@
-"""The whole flow from one entry point: raw files, staging, silver and the star schema."""
+"""The whole flow from one entry point: raw files, staging, silver and the star schema, a delivery at a time.
+
+Every silver and gold row names the raw file and the load that it came from, and every table notes the last load
+that changed it. A table catches up by adding the rows of later loads and dropping those of withdrawn files, and
+rewrites only the partitions that gain or lose any. A table that is missing, damaged or was built with other
+settings is built whole from the layer before.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderlake.functions.columns import named
-from tenderlake.operators.frames import literal_rows, union_all
+from tenderlake.operators.frames import union_all
 from tenderlake.operators.regions import chilean_region_map
 from tenderlake.plans import gold, silver
-from tenderlake.plans.raw_columns import conform, raw_spellings
-from tenderlake.plans.staging import REGISTRY_DATASET, stage_everything
-from tenderlake.plans.staging_area import Staging
-from tenderlake.plans.star_schema import STAR_TABLES, build_star_schema
-from tenderlake.plans.width_gate import TENDER_FILE_WIDTH, admit_tenders
+from tenderlake.plans.calendar import calendar
+from tenderlake.plans.ledger import Ledger
+from tenderlake.plans.raw_columns import conform, no_rows, raw_spellings
+from tenderlake.plans.staging import REGISTRY_DATASET
+from tenderlake.plans.star_schema import CALENDAR
+from tenderlake.plans.width_gate import TENDER_FILE_WIDTH
 from tenderlake.session import run_concurrently
 from tenderlake.sources import tables
 from tenderlake.sources.raw_folder import list_files, restore_files
-from tenderlake.storage.scratch import materialize, output_folder
+from tenderlake.sources.staged_parts import SOURCE_PATH
+from tenderlake.storage.monthly import PARTITION_COLUMNS, by_month, partitions_of, with_month
+from tenderlake.storage.scratch import output_folder
 from tenderlake.storage.table import State, Table
+from tenderlake.storage.versions import Partition, VersionedTable
+
+SOURCE_LOAD = "source_load"
 
 # The raw dataset that feeds each silver source.
 _DATASETS = {
@@ -26,58 +40,133 @@ _DATASETS = {
     silver.COMPANIES: REGISTRY_DATASET,
 }
 
+# Silver holds a large load in shards of whole files, so that withdrawing one file rewrites about this much.
+_SILVER_PARTITIONS = (SOURCE_LOAD, "source_shard")
+_SHARD_BYTES = 16 << 30
+
+
+class Lake:
+    """The layers under ``folder``."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        *,
+        region_map: DataFrame | None = None,
+        tender_width: int = TENDER_FILE_WIDTH,
+        database: str | None = None,
+    ) -> None:
+        self.spark = spark
+        self.region_map = chilean_region_map(spark) if region_map is None else region_map
+        self.tender_width = tender_width
+        (map_digest,) = self.region_map.agg(F.bit_xor(F.xxhash64("*"))).first()
+        self.ledger = Ledger(spark, output_folder(spark, folder))
+        self.silver = silver.open_silver(spark, folder, f"{tender_width}")
+        self.warehouse = gold.open_warehouse(spark, folder, database, f"{tender_width}/{map_digest}")
+
+    def load(self, raw_folder: str) -> None:
+        """Bring every layer in line with the raw folder, doing only the work that is not done yet.
+
+        Unreadable files are listed in staging's ``rejects``, and tender files of another width in silver's
+        ``held_back``.
+        """
+        self.ledger.catch_up(list_files(self.spark, raw_folder))
+        steps = [partial(self._update, table) for table in gold.GOLD_TABLES]
+        run_concurrently(self.spark, lambda step: step(), [*steps, self._update_small_tables])
+
+    def rows_by_layer(self) -> DataFrame:
+        """For each gold table, the rows that reached staging, silver and gold, its regions and its total."""
+
+        def of_table(table: gold.GoldTable) -> DataFrame:
+            layers = [
+                self.ledger.staged_files(_DATASETS[table.source]).select(named(staged="n_rows")),
+                self.silver.read(table.source).select(named(silver=F.lit(1))),
+                self._measured(table).select("region", "measure", *named(gold=F.lit(1))),
+            ]
+            counts = [F.zeroifnull(F.sum(layer)).alias(f"{layer}_rows") for layer in ("staged", "silver", "gold")]
+            totals = named(n_regions=F.count_distinct("region"), total=F.sum("measure"))
+            return union_all(layers).agg(F.lit(table.name).alias("tabla"), *counts, *totals)
+
+        return union_all(run_concurrently(self.spark, of_table, gold.GOLD_TABLES))
+
+    def rows_by_month(self, since_load: int) -> DataFrame:
+        """For each gold table and month, its rows, those that came after a given load, and its total."""
+        rows = union_all(self._measured(table).withColumn("tabla", F.lit(table.name)) for table in gold.GOLD_TABLES)
+        totals = named(n_rows=F.count("*"), n_new=F.count_if(F.col(SOURCE_LOAD) > since_load), total=F.sum("measure"))
+        return rows.groupBy("tabla", *PARTITION_COLUMNS).agg(*totals)
+
+    def _measured(self, table: gold.GoldTable) -> DataFrame:
+        measure = F.col(table.measure).cast("double").alias("measure")
+        return self.warehouse.read(table.name).select("region", measure, SOURCE_LOAD, *table.partition_by)
+
+    def _update(self, table: gold.GoldTable) -> None:
+        self._update_silver(table.source)
+        self._update_gold(table)
+        self.warehouse.register(table.name)
+
+    def _update_silver(self, source: silver.Source) -> None:
+        stored, dataset = self.silver.table(source), _DATASETS[source]
+        done = _last_load_in(stored)
+        added = self.ledger.staged_files(dataset).where(F.col("load") > (done or 0))
+        loads = added.groupBy("load").sum("staged_bytes").collect()
+        withdrawn = self._withdrawn(dataset, done)
+        if done is not None and not loads and withdrawn is None:
+            return
 
-def build_lake(
-    spark: SparkSession,
-    raw_folder: str,
-    output: str,
-    *,
-    region_map: DataFrame | None = None,
-    tender_width: int = TENDER_FILE_WIDTH,
-    database: str | None = None,
-) -> DataFrame:
-    """Build every layer under ``output`` from the one before, and return the rows that reached each.
-
-    Tables are stamped with a digest of the raw listing and the settings. Running again after a stop skips
-    whatever is finished, while a changed raw folder rebuilds it. Unreadable files are listed in staging's
-    ``rejects`` and tender files of another width in silver's ``held_back``.
-    """
-    output = output_folder(spark, output)
-    region_map = chilean_region_map(spark) if region_map is None else region_map
-    files = materialize(list_files(spark, raw_folder))
-    edition = f"{_digest(files, region_map)}-{tender_width}"
-
-    drops, registry = stage_everything(files, output, edition)
-    typed = silver.open_silver(spark, output, edition)
-    warehouse = gold.open_warehouse(spark, output, database, edition)
+        spellings, width = raw_spellings(source), self.tender_width if source is silver.TENDERS else None
 
-    def staging_of(source: silver.Source) -> Staging:
-        return registry if source is silver.COMPANIES else drops
+        def placed(rows: DataFrame, load: int, n_bytes: int) -> DataFrame:
+            shard = F.pmod(F.hash(SOURCE_PATH), F.lit(1 + n_bytes // _SHARD_BYTES))
+            return rows.withColumns(dict(zip(_SILVER_PARTITIONS, (F.lit(load), shard))))
 
-    def finish_silver(source: silver.Source) -> None:
-        if typed.table(source).state() == State.OK:
-            return
-        if source is silver.TENDERS:
-            admit_tenders(drops, typed, tender_width)
+        staged = [
+            placed(conform(self.ledger.staging(dataset, load), dataset, spellings, width=width), load, n_bytes)
+            for load, n_bytes in loads
+        ]
+        typed = silver.type_rows(union_all(staged or [placed(no_rows(self.spark, spellings), 0, 0)]), source)
+        notes = {"load": self.ledger.last_load()}
+        if done is None:
+            self.silver.write(source, typed, partition_by=_SILVER_PARTITIONS, notes=notes)
         else:
-            staged = conform(staging_of(source), _DATASETS[source], raw_spellings(source))
-            typed.write(source, silver.type_rows(staged, source))
-
-    run_concurrently(spark, finish_silver, _DATASETS)
-    build_star_schema(warehouse, typed.read, region_map, keep_if_finished=STAR_TABLES)
-
-    def rows_by_layer(table: gold.GoldTable) -> DataFrame:
-        layers = {
-            "staged": staging_of(table.source).rows(_DATASETS[table.source]).select(),
-            "silver": typed.read(table.source).select(),
-            "gold": warehouse.read(table.name).select("region", F.col(table.measure).cast("double")),
-        }
-        rows = union_all(rows.withColumn("layer", F.lit(layer)) for layer, rows in layers.items())
-        counts = [F.count_if(F.col("layer") == layer).alias(f"{layer}_rows") for layer in layers]
-        totals = named(n_regions=F.count_distinct("region"), total=F.sum(table.measure))
-        return rows.agg(F.lit(table.name).alias("tabla"), *counts, *totals)
+            losing, remaining = _without(stored, _SILVER_PARTITIONS, withdrawn, set())
+            stored.replace_partitions(losing, typed.unionByName(remaining), notes)
 
-    return union_all(run_concurrently(spark, rows_by_layer, gold.GOLD_TABLES))
+    def _update_gold(self, table: gold.GoldTable) -> None:
+        stored, typed = self.warehouse.table(table.name), self.silver.table(table.source)
+        done, notes = _last_load_in(stored), typed.notes()
+        if done == notes["load"]:
+            return
+        added = typed.read().where(F.col(SOURCE_LOAD) > (done or 0))
+        rows = gold.gold_rows(added, table, self.region_map, keep=[SOURCE_PATH, SOURCE_LOAD])
+        if done is None:
+            self.warehouse.write(table.name, rows, by_month_of=table.by_month_of, notes=notes)
+            return
+        rows = with_month(rows, table.by_month_of) if table.by_month_of else rows
+        withdrawn = self._withdrawn(_DATASETS[table.source], done)
+        touched, remaining = _without(stored, table.partition_by, withdrawn, partitions_of(rows, table.partition_by))
+        if touched:
+            rows = rows.unionByName(remaining)
+            stored.replace_partitions(touched, by_month(rows, table.by_month_of) if table.by_month_of else rows, notes)
+
+    def _withdrawn(self, dataset: str, since_load: int | None) -> DataFrame | None:
+        """The ``source_path`` of the dataset's files that were withdrawn after a load, if there are any."""
+        if since_load is None:
+            return None
+        paths = self.ledger.withdrawn_since(since_load).where(F.col("dataset") == dataset).select("path")
+        return None if paths.isEmpty() else paths.toDF(SOURCE_PATH)
+
+    def _update_small_tables(self) -> None:
+        for name, rows in ((tables.REGION_MAP, self.region_map), (CALENDAR, calendar(self.spark))):
+            if self.warehouse.table(name).state() == State.OK:
+                self.warehouse.register(name)
+            else:
+                self.warehouse.write(name, rows)
+        edition = f"{self.tender_width}/{self.ledger.last_load()}"
+        held_back = Table(self.spark, f"{self.silver.folder}/held_back", edition)
+        if not held_back.is_sealed():
+            misfits = self.ledger.staged_files(tables.TENDERS).where(F.col("n_columns") != self.tender_width)
+            held_back.write(misfits.select("path", "n_columns", "n_rows"))
 
 
 def raw_to_warehouse(
@@ -89,29 +178,24 @@ def raw_to_warehouse(
     database: str | None = None,
     tender_width: int = TENDER_FILE_WIDTH,
 ) -> DataFrame:
-    """Run the whole flow from raw files to the star schema, and return the rows that reached each layer."""
+    """Take new raw files through staging and silver into the star schema, and return the rows in each layer."""
     output = output_folder(spark, output)
-    raw_folder = raw_folder or restore_files(tables.read_table(spark, data_dir, tables.RAW_FILES), f"{output}/raw")
     region_map = tables.read_region_map(spark, data_dir)
-    return build_lake(spark, raw_folder, output, region_map=region_map, tender_width=tender_width, database=database)
-
-
-def lake_inventory(spark: SparkSession, lake: str) -> DataFrame:
-    """List the state, rows and size of the silver and warehouse tables of a lake, without changing anything."""
-    typed, warehouse = silver.open_silver(spark, lake), gold.open_warehouse(spark, lake)
-    expected = {("silver", source.table): typed.table(source) for source in silver.SOURCES}
-    expected |= {("warehouse", name): warehouse.table(name) for name in (*STAR_TABLES, *warehouse.table_names())}
+    lake = Lake(spark, output, region_map=region_map, tender_width=tender_width, database=database)
+    lake.load(raw_folder or restore_files(tables.read_table(spark, data_dir, tables.RAW_FILES), f"{output}/raw"))
+    return lake.rows_by_layer()
 
-    def describe(table: Table) -> tuple:
-        state = table.state()
-        return (state, table.read().count(), table.n_bytes()) if state == State.OK else (state, None, None)
 
-    lines = [(*name, *found) for name, found in zip(expected, run_concurrently(spark, describe, expected.values()))]
-    return literal_rows(spark, lines, "layer string, tabla string, estado string, filas bigint, n_bytes bigint")
+def _last_load_in(table: VersionedTable) -> int | None:
+    """The last load that changed a table, or None if the table has to be built whole."""
+    return table.notes()["load"] if table.state() == State.OK else None
 
 
-def _digest(*inputs: DataFrame) -> str:
-    """A value that changes with any row of the inputs, whatever their order."""
-    hashes = union_all(rows.select(F.xxhash64("*").cast("decimal(38,0)").alias("hash")) for rows in inputs)
-    n_rows, total = hashes.agg(F.count("*"), F.sum("hash")).first()
-    return f"{n_rows}-{total}"
+def _without(
+    table: VersionedTable, partition_by: tuple[str, ...], withdrawn: DataFrame | None, gaining: set[Partition]
+) -> tuple[set[Partition], DataFrame]:
+    """The partitions that are ``gaining`` rows or hold withdrawn ones, and their rows that remain."""
+    if withdrawn is None:
+        return gaining, table.read_partitions(gaining)
+    touched = gaining | partitions_of(table.read().join(withdrawn, SOURCE_PATH, "semi"), partition_by)
+    return touched, table.read_partitions(touched).join(withdrawn, SOURCE_PATH, "anti")

@@ -2,18 +2,22 @@
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderlake.functions.columns import named, plain_name, quoted, text_array
 from tenderlake.functions.headers import header_position, unpack_header
 from tenderlake.functions.packed import split_packed
+from tenderlake.operators.frames import literal_rows
 from tenderlake.operators.joins import broadcast_if_small
 from tenderlake.plans.gold import GOLD_TABLES
 from tenderlake.plans.silver import Source
-from tenderlake.plans.staging_area import SOURCE_LAYOUT, SOURCE_PATH, Staging, row_cells, value_columns
+from tenderlake.plans.staging_area import Staging
+from tenderlake.sources.staged_parts import SOURCE_LAYOUT, SOURCE_PATH
 from tenderlake.sources.tables import BIDDERS
 
+OTHER_COLUMNS = "other_columns"
+
 # The needed names that staged headers write with spaces or accents; all others are spelled as in the tables.
 _ORNATE_NAMES = (
     "Moneda Adquisicion",
@@ -42,33 +46,42 @@ def raw_spellings(source: Source) -> dict[str, str]:
 def conform(staging: Staging, dataset: str, spellings: Mapping[str, str], *, width: int | None = None) -> DataFrame:
     """A staged dataset's rows with the columns that ``spellings`` maps to their names in raw headers.
 
-    Each is looked up in the header of the row's own file and is null if that lacks it; other columns and
-    ``source_path`` pass through. Bidder files that were staged as a single column are unpacked. ``width``
-    admits only files with that many columns.
+    Each is looked up in the header of the row's own file and is null if that lacks it. The row's other values
+    follow in ``other_columns``, as a JSON object, and then ``source_path``. Bidder files that were staged as a
+    single column are unpacked. ``width`` admits only files with that many columns.
     """
-    rows, may_be_packed = staging.rows(dataset), dataset == BIDDERS
-    files = staging.files().where(F.col("is_staged") & (F.col("dataset") == dataset))
+    files, may_be_packed = staging.files().where(F.col("is_staged") & (F.col("dataset") == dataset)), dataset == BIDDERS
     if width is not None:
         files = files.where(F.size("header") == width)
-
-    known = {name.lower() for pair in spellings.items() for name in pair}
-    others = [name for name in value_columns(rows) if name.lower() not in known and not (may_be_packed and "," in name)]
-    passing = [*map(quoted, others), SOURCE_PATH]
-    layouts = _layouts(files.withColumn("stored", staging.cell_slots(dataset)), spellings.values(), may_be_packed)
-    located = rows.join(layouts, SOURCE_LAYOUT).select(*passing, "_is_packed", "_slots", *named(_cells=row_cells(rows)))
+    rows = staging.rows(dataset).join(_layouts(files, spellings.values(), may_be_packed), SOURCE_LAYOUT)
     if may_be_packed:
-        # A packed row has a value in its file's only column, or none at all.
-        unpacked = split_packed(F.array_join("_cells", ""))
-        located = located.withColumn("_cells", F.when(F.col("_is_packed"), unpacked).otherwise(F.col("_cells")))
-    wanted = [F.expr(f"get(_cells, _slots[{index}])").alias(name) for index, name in enumerate(spellings)]
-    return located.select(*wanted, *passing)
+        unpacked = F.when(F.size("fields") == 1, split_packed(F.col("fields")[0]))
+        rows = rows.withColumn("fields", unpacked.otherwise(F.col("fields")))
+    wanted = [F.expr(f"get(fields, slots[{index}])").alias(name) for index, name in enumerate(spellings)]
+
+    def member(other: Column) -> Column:
+        return F.struct(other["name"], F.get("fields", other["slot"]).alias("value"))
+
+    members = F.filter(F.transform("others", member), lambda entry: entry["value"].isNotNull())
+    return rows.select(*wanted, F.to_json(F.map_from_entries(members)).alias(OTHER_COLUMNS), SOURCE_PATH)
+
+
+def no_rows(spark: SparkSession, spellings: Mapping[str, str]) -> DataFrame:
+    """What ``conform`` gives where nothing is staged."""
+    names = [*spellings, OTHER_COLUMNS, SOURCE_PATH]
+    return literal_rows(spark, [], ", ".join(f"{quoted(name)} string" for name in names))
 
 
 def _layouts(files: DataFrame, names: Iterable[str], may_be_packed: bool) -> DataFrame:
-    """For each distinct header: whether it ``_is_packed``, and the ``_slots`` of the names among a row's cells."""
-    is_packed = F.lit(may_be_packed) & (F.size("header") == 1)
-    header = unpack_header("header") if may_be_packed else F.col("header")
-    positions = F.transform(text_array(names), lambda name: header_position(header, name))
-    slots = F.when(is_packed, positions).otherwise(F.transform(positions, lambda position: F.get("stored", position)))
-    distinct = files.select(SOURCE_LAYOUT, "header", "stored").distinct()
-    return broadcast_if_small(distinct.select(SOURCE_LAYOUT, *named(_is_packed=is_packed, _slots=slots)))
+    """For each distinct header, the ``slots`` of the names among a row's fields, and the ``others`` by name."""
+    header = F.col("header")
+
+    def described(name: Column, slot: Column) -> Column:
+        clashes = (F.array_position(header, name) <= slot) | name.rlike(r"#\d+\z")
+        return F.struct(named(name=F.when(clashes, F.concat_ws("#", name, slot)).otherwise(name), slot=slot))
+
+    others = F.filter(F.transform(header, described), lambda column: F.array_position("slots", column["slot"]) == 0)
+    unpacked = unpack_header(header) if may_be_packed else header
+    headers = files.select(SOURCE_LAYOUT, unpacked.alias("header")).distinct()
+    located = headers.withColumn("slots", F.transform(text_array(names), lambda name: header_position(header, name)))
+    return broadcast_if_small(located.select(SOURCE_LAYOUT, "slots", F.sort_array(others).alias("others")))

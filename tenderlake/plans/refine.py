@@ -49,6 +49,26 @@ def create_dated_view(warehouse: Warehouse) -> DataFrame:
     return warehouse.create_view(f"{VIEW_PREFIX}{TENDER_FACTS.name}_dated", TENDER_FACTS.name, query)
 
 
+def create_views(warehouse: Warehouse, limit: float = OUTLIER_LIMIT) -> None:
+    """Create or replace the three views for dashboards. They follow their tables through every replacement."""
+    for facts in _WATCHED_AMOUNTS:
+        create_clean_view(warehouse, facts, limit)
+    create_dated_view(warehouse)
+
+
+def served_totals(warehouse: Warehouse) -> DataFrame:
+    """The rows, documents and total that a dashboard now gets under the ``name`` of each fact table and view."""
+    views = warehouse.view_names(VIEW_PREFIX)
+
+    def totals(name: str, facts: GoldTable) -> DataFrame:
+        figures = named(n_rows=F.count("*"), n_documents=F.count_distinct(facts.key), total=F.sum(facts.measure))
+        return warehouse.view(name).agg(F.lit(name).alias("name"), *figures)
+
+    return union_all(
+        totals(name, facts) for facts in _WATCHED_AMOUNTS for name in [facts.name, *views] if facts.name in name
+    )
+
+
 def refine(warehouse: Warehouse, limit: float = OUTLIER_LIMIT) -> DataFrame:
     """Add the supplier dimension and the three views to a built warehouse, and report on them.
 
@@ -57,9 +77,7 @@ def refine(warehouse: Warehouse, limit: float = OUTLIER_LIMIT) -> DataFrame:
     tenders, orders = warehouse.read(TENDER_FACTS.name), warehouse.read(ORDER_FACTS.name)
     mentions = materialize(supplier_mentions(tenders, orders))
     dimension = write_supplier_dimension(warehouse, mentions, warehouse.read(COMPANY_DIMENSION.name))
-    for facts in _WATCHED_AMOUNTS:
-        create_clean_view(warehouse, facts, limit)
-    create_dated_view(warehouse)
+    create_views(warehouse, limit)
 
     both_facts = literal_rows(warehouse.spark, [(FROM_TENDERS,), (FROM_ORDERS,)], "fuente string")
     outliers = union_all(

@@ -15,8 +15,9 @@ from tenderlake.functions.text import clean_text
 from tenderlake.operators.frames import select_parsed, text_columns, union_all
 from tenderlake.operators.unpacking import repair_packed
 from tenderlake.sources import tables
+from tenderlake.storage.folders import Folder
 from tenderlake.storage.scratch import output_folder
-from tenderlake.storage.table import Table
+from tenderlake.storage.versions import VersionedTable
 
 
 @dataclass(frozen=True, eq=False)
@@ -138,10 +139,15 @@ def input_names(spark: SparkSession, data_dir: str, source: Source) -> list[str]
     return [main, *(name for name in further if tables.has_table(spark, data_dir, name))]
 
 
+def input_signatures(spark: SparkSession, data_dir: str, source: Source) -> list[str]:
+    """Texts that change with a source's staged tables."""
+    paths = (tables.table_path(data_dir, name) for name in input_names(spark, data_dir, source))
+    return [Folder(spark, path).signature() for path in paths]
+
+
 def staged_inputs(spark: SparkSession, data_dir: str, source: Source) -> dict[str, DataFrame]:
     """A source's staged tables by name."""
-    inputs = tables.read_tables(spark, data_dir, input_names(spark, data_dir, source))
-    return {name: tables.spread_for_parsing(rows, data_dir, name) for name, rows in inputs.items()}
+    return tables.read_tables(spark, data_dir, input_names(spark, data_dir, source))
 
 
 def typed_source(
@@ -160,15 +166,32 @@ class Silver:
         self.folder = folder
         self.edition = edition
 
-    def table(self, source: Source) -> Table:
-        return Table(self.spark, f"{self.folder}/{source.table}", self.edition)
+    def table(self, source: Source) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.folder}/{source.table}", self.edition)
 
     def read(self, source: Source) -> DataFrame:
         return self.table(source).read()
 
-    def write(self, source: Source, typed: DataFrame) -> None:
+    def write(
+        self, source: Source, typed: DataFrame, *, partition_by: Sequence[str] = (), notes: dict | None = None
+    ) -> None:
         """Create or replace a source's table."""
-        self.table(source).write(typed, compression="snappy")
+        self.table(source).write(typed, partition_by=partition_by, compression="snappy", notes=notes)
+
+    def rebuild(self, source: Source, data_dir: str, *, compat: bool = False) -> DataFrame:
+        """Type a source's staged tables into its table, noting which they were and how they were read; return it."""
+        notes = {"compat": compat, "inputs": input_signatures(self.spark, data_dir, source)}
+        self.write(source, typed_source(self.spark, data_dir, source, compat=compat), notes=notes)
+        return self.read(source)
+
+    def stands_for(self, source: Source, data_dir: str) -> bool:
+        """Whether a source's table is finished, and neither read the legacy way nor typed from other staged tables."""
+        if not self.table(source).is_sealed():
+            return False
+        notes = self.table(source).notes()
+        is_comparable = "inputs" in notes and tables.has_table(self.spark, data_dir, source.inputs[0])
+        is_outdated = is_comparable and notes["inputs"] != input_signatures(self.spark, data_dir, source)
+        return not (is_outdated or notes.get("compat"))
 
 
 def open_silver(spark: SparkSession, output: str | None, edition: str | None = None) -> Silver:
@@ -180,25 +203,19 @@ def silver_companies(
     spark: SparkSession, data_dir: str, *, output: str | None = None, compat: bool = False
 ) -> DataFrame:
     """Type and clean the tax registry into the silver table ``sii``."""
-    return _rebuild(spark, data_dir, COMPANIES, output, compat)
+    return open_silver(spark, output).rebuild(COMPANIES, data_dir, compat=compat)
 
 
 def silver_bidders(spark: SparkSession, data_dir: str, *, output: str | None = None, compat: bool = False) -> DataFrame:
     """Type the complete and the packed bidder extracts into the one silver table ``oferentes``."""
-    return _rebuild(spark, data_dir, BIDDERS, output, compat)
+    return open_silver(spark, output).rebuild(BIDDERS, data_dir, compat=compat)
 
 
 def silver_orders(spark: SparkSession, data_dir: str, *, output: str | None = None, compat: bool = False) -> DataFrame:
     """Type and clean the purchase-order lines into the silver table ``ordenes``."""
-    return _rebuild(spark, data_dir, ORDERS, output, compat)
+    return open_silver(spark, output).rebuild(ORDERS, data_dir, compat=compat)
 
 
 def silver_tenders(spark: SparkSession, data_dir: str, *, output: str | None = None, compat: bool = False) -> DataFrame:
     """Type and clean the tender rows into the silver table ``licitaciones``."""
-    return _rebuild(spark, data_dir, TENDERS, output, compat)
-
-
-def _rebuild(spark: SparkSession, data_dir: str, source: Source, output: str | None, compat: bool) -> DataFrame:
-    silver = open_silver(spark, output)
-    silver.write(source, typed_source(spark, data_dir, source, compat=compat))
-    return silver.read(source)
+    return open_silver(spark, output).rebuild(TENDERS, data_dir, compat=compat)

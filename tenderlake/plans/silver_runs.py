@@ -17,10 +17,10 @@ from tenderlake.plans.silver import (
     Silver,
     Source,
     combine_inputs,
+    input_signatures,
     open_silver,
     staged_inputs,
     type_rows,
-    typed_source,
 )
 from tenderlake.session import run_concurrently
 from tenderlake.sources.layouts import split_by_layout
@@ -45,11 +45,14 @@ class Outcome(NamedTuple):
     n_rows: int | None
 
 
-def rebuild_all(silver: Silver, inputs: Mapping[Source, Mapping[str, DataFrame]], tender_width: int) -> DataFrame:
+def rebuild_all(
+    silver: Silver, inputs: Mapping[Source, Mapping[str, DataFrame]], tender_width: int, data_dir: str | None = None
+) -> DataFrame:
     """Replace the table of every source from its named inputs, and reconcile the result with them.
 
     Tender inputs without exactly ``tender_width`` columns are held back and listed in the table
-    ``held_back``. Their rows still count as staged, so the loss shows as a mismatch.
+    ``held_back``. Their rows still count as staged, so the loss shows as a mismatch. ``data_dir`` is where the
+    inputs come from, if they are the tables of a data folder.
     """
 
     def rebuild(source: Source) -> tuple:
@@ -63,7 +66,8 @@ def rebuild_all(silver: Silver, inputs: Mapping[Source, Mapping[str, DataFrame]]
             schema = "input string, n_columns int, n_rows bigint"
             store(literal_rows(silver.spark, report, schema), f"{silver.folder}/held_back")
         admitted = [rows for name, rows in staged.items() if name not in held_back]
-        silver.write(source, type_rows(combine_inputs(admitted or [rows.limit(0) for rows in staged.values()]), source))
+        typed = type_rows(combine_inputs(admitted or [rows.limit(0) for rows in staged.values()]), source)
+        silver.write(source, typed, notes=data_dir and {"inputs": input_signatures(silver.spark, data_dir, source)})
 
         written = silver.read(source)
         watched = (find_column(written.columns, name) for name in (source.main_rut, source.main_date))
@@ -80,16 +84,16 @@ def rebuild_all(silver: Silver, inputs: Mapping[Source, Mapping[str, DataFrame]]
 
 
 def build_missing(
-    silver: Silver, typed_rows: Callable[[Source], DataFrame], sources: Sequence[Source] = SOURCES
+    silver: Silver, rebuild: Callable[[Source], object], sources: Sequence[Source] = SOURCES
 ) -> list[Outcome]:
-    """Build the sources whose table is absent or damaged; a source that fails does not stop the others."""
+    """``rebuild`` the sources whose table is absent or damaged; a source that fails does not stop the others."""
 
     def build(source: Source) -> Outcome:
         table = silver.table(source)
         found = table.state()
         try:
             if found != State.OK:
-                silver.write(source, typed_rows(source))
+                rebuild(source)
             return Outcome(source.label, found.value, _ACTIONS[found], State.OK.value, table.read().count())
         except (Py4JJavaError, PySparkException):
             log.exception("Source %s failed", source.label)
@@ -110,14 +114,14 @@ def silver_full_run(
     inputs = dict(zip(SOURCES, run_concurrently(spark, lambda source: staged_inputs(spark, data_dir, source), SOURCES)))
     (tenders,) = inputs[TENDERS].values()
     if tender_width is None:
-        return rebuild_all(silver, inputs, len(tenders.columns))
-    return rebuild_all(silver, inputs | {TENDERS: split_by_layout(tenders)}, tender_width)
+        return rebuild_all(silver, inputs, len(tenders.columns), data_dir)
+    return rebuild_all(silver, inputs | {TENDERS: split_by_layout(tenders)}, tender_width, data_dir)
 
 
 def resume_silver(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Finish a stopped silver run, and list each source's state before and after with its rows."""
     silver = open_silver(spark, output)
-    outcomes = build_missing(silver, lambda source: typed_source(spark, data_dir, source))
+    outcomes = build_missing(silver, lambda source: silver.rebuild(source, data_dir))
     total = (TOTAL, None, None, None, sum(outcome.n_rows or 0 for outcome in outcomes))
     schema = "fuente string, estado_antes string, accion string, estado string, filas bigint"
     return literal_rows(spark, [*outcomes, total], schema)

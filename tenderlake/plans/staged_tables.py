@@ -10,13 +10,27 @@ from tenderlake.operators.joins import broadcast_if_small
 from tenderlake.plans import silver
 from tenderlake.plans.raw_columns import conform, raw_spellings
 from tenderlake.plans.staging import REGISTRY_DATASET, stage_everything
-from tenderlake.plans.staging_area import SOURCE_PATH, Staging
+from tenderlake.plans.staging_area import Staging
 from tenderlake.session import run_concurrently
 from tenderlake.sources.raw_folder import dated_raw_files
-from tenderlake.sources.tables import BIDDERS, MASTER_SCHEMA, ORDERS, REGISTRY, TENDERS, read_table, table_path
+from tenderlake.sources.staged_parts import SOURCE_PATH
+from tenderlake.sources.tables import (
+    BIDDERS,
+    MASTER_SCHEMA,
+    ORDERS,
+    REGION_MAP,
+    REGISTRY,
+    TENDERS,
+    read_region_map,
+    read_table,
+    table_path,
+)
 from tenderlake.storage.scratch import materialize, output_folder
 from tenderlake.storage.table import store
 
+# A file's path and month take about 200 bytes, so the months of this many files can be sent to every task.
+_MAX_BROADCAST_FILES = 1_000_000
+
 
 def staged_table(staging: Staging, dataset: str, spellings: dict[str, str]) -> DataFrame:
     """A staged dataset under its table column names, with packed bidder files repaired.
@@ -28,7 +42,7 @@ def staged_table(staging: Staging, dataset: str, spellings: dict[str, str]) -> D
     if dataset in (ORDERS, TENDERS):
         month = F.coalesce(month_in_name("path"), F.trunc(F.col("modified").cast("date"), "month"))
         deliveries = staging.files().select("path", month).toDF(SOURCE_PATH, "periodo")
-        rows = rows.withColumnRenamed("periodo", "periodo#raw").join(broadcast_if_small(deliveries), SOURCE_PATH)
+        rows = rows.join(broadcast_if_small(deliveries, _MAX_BROADCAST_FILES), SOURCE_PATH)
     return rows.drop(SOURCE_PATH)
 
 
@@ -38,8 +52,11 @@ def raw_to_staged_tables(
     """Turn raw files into a data folder that reports can read, and count its rows per table and delivery."""
     output = output_folder(spark, output)
     drops, registry = stage_everything(materialize(dated_raw_files(spark, data_dir, raw_folder)), output)
+    lookups = {REGION_MAP: read_region_map(spark, data_dir), MASTER_SCHEMA: read_table(spark, data_dir, MASTER_SCHEMA)}
+    if output != output_folder(spark, data_dir):
+        run_concurrently(spark, lambda name: store(lookups[name], table_path(output, name)), lookups)
     # The master schema has one row per column, and becomes the schema of the tables.
-    master = read_table(spark, data_dir, MASTER_SCHEMA).orderBy("posicion").collect()
+    master = lookups[MASTER_SCHEMA].orderBy("posicion").collect()
 
     def publish(name: str) -> DataFrame:
         if name == REGISTRY:

@@ -1,6 +1,6 @@
 """Staging: raw files become all-text Parquet, with nothing trimmed, typed or guessed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderlake.functions.columns import named
@@ -21,53 +21,51 @@ from tenderlake.sources.inspection import (
 from tenderlake.sources.raw_folder import raw_files
 from tenderlake.sources.records import BLOCK_BYTES
 from tenderlake.sources.tables import BIDDERS, ORDERS, TENDERS
-from tenderlake.storage.scratch import materialize, output_folder
+from tenderlake.storage.scratch import materialize, output_folder, scratch_scope
 
 REGISTRY_DATASET = "sii"
 
 # The two staging folders of a lake.
-_DROPS_FOLDER = "staging/drops"
-_REGISTRY_FOLDER = "staging/registry"
+DROPS_FOLDER = "staging/drops"
+REGISTRY_FOLDER = "staging/registry"
 
 
+def is_registry_file() -> Column:
+    return (dataset_of("path") == REGISTRY_DATASET) & F.col("path").endswith(".txt")
+
+
+@scratch_scope()
 def stage_drops(files: DataFrame, staging: Staging, block_bytes: int = BLOCK_BYTES) -> None:
     """Stage the CSV and ZIP files of a listing; an archive yields to its unpacked copy."""
     staging.write(mark_staged(prepare_for_reading(drops_of(files), block_bytes)))
 
 
-def stage_registry(files: DataFrame, staging: Staging, block_bytes: int = BLOCK_BYTES) -> None:
+@scratch_scope()
+def stage_registry(
+    files: DataFrame, staging: Staging, block_bytes: int = BLOCK_BYTES, *, keep_finished: bool = False
+) -> None:
     """Stage the registry's text files under normalised names, and report rows and columns per file.
 
     Each file has its own separator, and is read as Latin-1 unless all of it is well-formed UTF-8.
     """
-    texts = materialize(files.where((dataset_of("path") == REGISTRY_DATASET) & F.col("path").endswith(".txt")))
-    payloads = texts.withColumns({"member": F.lit(None).cast("string"), "payload_bytes": F.col("n_bytes")})
-    encoded = texts.join(byte_census(payloads, block_bytes), "path", "left").select(
+    texts = materialize(files.where(is_registry_file()))
+    census = byte_census(texts.withColumn("payload_bytes", F.col("n_bytes")), block_bytes)
+    encoded = texts.join(census, "path", "left").select(
         *texts.columns, F.when(F.col("n_ill_formed") > 0, "latin1").otherwise("utf-8").alias("encoding")
     )
     inspected = prepare_for_reading(encoded, block_bytes, separators=TEXT_SEPARATORS).withColumns(
         {"header": normalize_header("header"), "is_staged": F.col("status") == READABLE}
     )
-    staging.write(inspected, registry_rules=True)
-    report = staging.file_counts().where("is_staged").select("path", "n_rows", F.size("header").alias("n_columns"))
+    staging.write(inspected, registry_rules=True, keep_finished=keep_finished)
+    report = staging.files().where("is_staged").select("path", "n_rows", F.size("header").alias("n_columns"))
     staging.table("report").write(report)
 
 
-def stage_everything(files: DataFrame, output: str, edition: str | None = None) -> tuple[Staging, Staging]:
-    """Stage the drops and the registry files of a listing under ``output``, and return the two folders.
-
-    With an ``edition``, a folder that is already complete for it is left as it is.
-    """
-    spark = files.sparkSession
-    stages = {_DROPS_FOLDER: stage_drops, _REGISTRY_FOLDER: stage_registry}
-
-    def finish(folder: str) -> Staging:
-        staging = Staging(spark, f"{output}/{folder}", edition)
-        if edition is None or not staging.is_complete():
-            stages[folder](files, staging)
-        return staging
-
-    drops, registry = run_concurrently(spark, finish, stages)
+def stage_everything(files: DataFrame, output: str) -> tuple[Staging, Staging]:
+    """Stage the drops and the registry files of a listing under ``output``, and return the two folders."""
+    drops, registry = (Staging(files.sparkSession, f"{output}/{name}") for name in (DROPS_FOLDER, REGISTRY_FOLDER))
+    stages = {drops: stage_drops, registry: stage_registry}
+    run_concurrently(files.sparkSession, lambda staging: stages[staging](files, staging), stages)
     return drops, registry
 
 
@@ -75,16 +73,16 @@ def stage_csv_zip(
     spark: SparkSession, data_dir: str, *, raw_folder: str | None = None, output: str | None = None
 ) -> DataFrame:
     """Stage the raw CSV and ZIP drops, and return every record as staging holds it."""
-    staging = Staging(spark, f"{output_folder(spark, output)}/{_DROPS_FOLDER}")
+    staging = Staging(spark, f"{output_folder(spark, output)}/{DROPS_FOLDER}")
     stage_drops(raw_files(spark, data_dir, raw_folder), staging)
-    return staging.records(["dataset"]).select("dataset", "path", "fields")
+    return staging.records().select(dataset_of("path").alias("dataset"), "path", "fields")
 
 
 def stage_registry_txt(
     spark: SparkSession, data_dir: str, *, raw_folder: str | None = None, output: str | None = None
 ) -> DataFrame:
     """Stage the tax registry's text files, and return every record with how its file was read."""
-    staging = Staging(spark, f"{output_folder(spark, output)}/{_REGISTRY_FOLDER}")
+    staging = Staging(spark, f"{output_folder(spark, output)}/{REGISTRY_FOLDER}")
     stage_registry(raw_files(spark, data_dir, raw_folder), staging)
     return staging.records(["separator", "encoding", "header"]).withColumnRenamed("header", "names")
 
@@ -93,7 +91,7 @@ def staging_row_counts(
     spark: SparkSession, data_dir: str, *, raw_folder: str | None = None, output: str | None = None
 ) -> DataFrame:
     """Stage the drops and count, per dataset, the files and rows written and the files rejected."""
-    staging = Staging(spark, f"{output_folder(spark, output)}/{_DROPS_FOLDER}")
+    staging = Staging(spark, f"{output_folder(spark, output)}/{DROPS_FOLDER}")
     stage_drops(raw_files(spark, data_dir, raw_folder), staging)
     totals = named(
         n_files=F.count_if("is_staged"), n_rows=F.sum("n_rows"), n_unreadable=F.count_if(F.col("status") == UNREADABLE)

@@ -23,9 +23,10 @@ from tenderlake.plans.gold import (
 from tenderlake.plans.silver import Source, open_silver, typed_source
 from tenderlake.session import run_concurrently
 from tenderlake.sources.tables import ORDERS, REGION_MAP, TENDERS, read_region_map
-from tenderlake.storage.monthly import read_monthly_tree, write_by_month
+from tenderlake.storage.monthly import PARTITION_COLUMNS, by_month, read_monthly_tree
 from tenderlake.storage.scratch import output_folder
-from tenderlake.storage.table import State, Table
+from tenderlake.storage.table import State
+from tenderlake.storage.versions import VersionedTable
 from tenderlake.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -97,12 +98,7 @@ def warehouse_build(
     """Write the silver tables, build the whole star schema from them, and return its quality report."""
     output = output_folder(spark, output)
     silver, warehouse = open_silver(spark, output), open_warehouse(spark, output, database)
-
-    def written_silver(source: Source) -> DataFrame:
-        silver.write(source, typed_source(spark, data_dir, source))
-        return silver.read(source)
-
-    build_star_schema(warehouse, written_silver, read_region_map(spark, data_dir))
+    build_star_schema(warehouse, lambda source: silver.rebuild(source, data_dir), read_region_map(spark, data_dir))
     return quality_report(warehouse)
 
 
@@ -124,7 +120,7 @@ def resume_warehouse(
     tables = tables or STAR_TABLES
 
     def silver_rows(source: Source) -> DataFrame:
-        return silver.read(source) if silver.table(source).is_sealed() else typed_source(spark, data_dir, source)
+        return silver.read(source) if silver.stands_for(source, data_dir) else typed_source(spark, data_dir, source)
 
     actions = build_star_schema(
         warehouse,
@@ -143,13 +139,12 @@ def partitioned_warehouse_scan(spark: SparkSession, data_dir: str, *, output: st
     facts = {ORDERS: ORDER_FACTS, TENDERS: TENDER_FACTS}
 
     def write(name: str) -> None:
-        rows = gold_from_staging(spark, data_dir, facts[name])
-        write_by_month(rows, Table(spark, f"{tree}/{name}"), facts[name].by_month_of)
+        rows = by_month(gold_from_staging(spark, data_dir, facts[name]), facts[name].by_month_of)
+        VersionedTable(spark, f"{tree}/{name}").write(rows, partition_by=PARTITION_COLUMNS)
 
     run_concurrently(spark, write, facts)
-    columns = "id_oc string, codigo_externo string, monto_linea double, monto_ofertado double"
     return (
-        read_monthly_tree(spark, tree, columns)
+        read_monthly_tree(spark, tree)
         .groupBy(F.col("table").alias("tabla"), "year", "month")
         .agg(
             *named(

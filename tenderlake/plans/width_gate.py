@@ -11,7 +11,7 @@ from tenderlake.plans.staging import stage_drops
 from tenderlake.plans.staging_area import Staging
 from tenderlake.sources.raw_folder import raw_files
 from tenderlake.sources.tables import MASTER_SCHEMA, TENDERS, read_table
-from tenderlake.storage.scratch import materialize, scratch_folder
+from tenderlake.storage.scratch import scratch_folder
 from tenderlake.storage.table import store
 
 TENDER_FILE_WIDTH = 105
@@ -22,8 +22,8 @@ def admit_tenders(staging: Staging, target: silver.Silver, width: int = TENDER_F
 
     Returns the manifest of all staged tender files with ``n_columns``, ``n_rows`` and ``accepted``.
     """
-    files = staging.file_counts([TENDERS]).where("is_staged").select("path", "dataset", "header", "n_rows")
-    verdicts = materialize(files.withColumns({"n_columns": F.size("header"), "accepted": F.size("header") == width}))
+    files = staging.files().where(F.col("is_staged") & (F.col("dataset") == TENDERS))
+    verdicts = files.withColumns({"n_columns": F.size("header"), "accepted": F.size("header") == width})
     store(verdicts.where(~F.col("accepted")).select("path", "n_columns", "n_rows"), f"{target.folder}/held_back")
     admitted = conform(staging, TENDERS, raw_spellings(silver.TENDERS), width=width)
     target.write(silver.TENDERS, silver.type_rows(admitted, silver.TENDERS))

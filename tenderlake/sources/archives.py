@@ -4,6 +4,7 @@ import hashlib
 import lzma
 import zipfile
 import zlib
+from collections.abc import Iterator
 from contextlib import nullcontext
 
 from pyspark.sql import DataFrame
@@ -38,19 +39,16 @@ def csv_member(location: str, *, ignore_case: bool = False) -> zipfile.ZipInfo |
     return None
 
 
-def extract(location: str, member: str, target: str | None, drafts: str | None = None) -> tuple[int, str]:
-    """Inflate a member to its end, which verifies its checksum, and return its size and SHA-256.
+def extract(location: str, member: str, target: str | None, drafts: str | None = None) -> Iterator[bytes]:
+    """Inflate a member piece by piece; reading to the end verifies its checksum.
 
     With a ``target`` the bytes are also written there, whole or not at all.
     """
-    n_bytes, digest = 0, hashlib.sha256()
     with open_payload(location, member) as stream, atomic_output(target, drafts) if target else nullcontext() as copy:
         for chunk in chunks(stream):
-            n_bytes += len(chunk)
-            digest.update(chunk)
             if target:
                 copy.write(chunk)
-    return n_bytes, digest.hexdigest()
+            yield chunk
 
 
 def landed_location(landing: str, path: str) -> str:
@@ -71,10 +69,13 @@ def land_archives(files: DataFrame, landing: str, drafts: str) -> DataFrame:
             if member is None:
                 return {"status": "no_csv"}
             target = landed_location(landing, file["path"])
-            n_bytes, sha256 = extract(file["location"], member.filename, target, drafts)
+            n_bytes, digest = 0, hashlib.sha256()
+            for chunk in extract(file["location"], member.filename, target, drafts):
+                n_bytes += len(chunk)
+                digest.update(chunk)
         except READ_ERRORS as error:
             return {"status": "broken", "error": describe_error(error)}
-        return {"status": "landed", "member": member.filename, "n_bytes": n_bytes, "sha256": sha256}
+        return {"status": "landed", "member": member.filename, "n_bytes": n_bytes, "sha256": digest.hexdigest()}
 
     archives = files.where(F.col("path").endswith(".zip")).select("path", "location")
     outcome = "status string, member string, n_bytes bigint, sha256 string, error string"

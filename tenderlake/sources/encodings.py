@@ -25,7 +25,7 @@ def byte_census(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
 
     Returns ``path``, ``has_bom``, ``has_windows_byte``, ``n_multibyte`` and ``n_ill_formed``.
     """
-    payloads = files.select("path", "location", "member", "payload_bytes", F.lit(0).cast("bigint").alias("origin"))
+    payloads = files.select("path", "location", "payload_bytes", F.lit(0).cast("bigint").alias("origin"))
     blocks = byte_ranges(payloads, "origin", block_bytes).repartition(task_count(files.sparkSession))
     counts = "has_bom boolean, has_windows_byte boolean, n_multibyte bigint, n_ill_formed bigint"
     flags = [F.max(name).alias(name) for name in ("has_bom", "has_windows_byte")]
@@ -52,7 +52,7 @@ def convert_to_utf8(files: DataFrame, folder: str) -> DataFrame:
         name = f"{file['path']}/payload.csv" if file["path"].endswith(".zip") else file["path"]
         n_chars, digest = 0, hashlib.sha256()
         with (
-            open_payload(file["location"], file["member"], len(codecs.BOM_UTF8) * has_bom) as stream,
+            open_payload(file["location"], start=len(codecs.BOM_UTF8) * has_bom) as stream,
             atomic_output(inside(folder, name)) as converted,
         ):
             if file["encoding"] == "windows-1252":
@@ -71,7 +71,7 @@ def convert_to_utf8(files: DataFrame, folder: str) -> DataFrame:
 
 def _count_block(block: FileRow) -> FileRow:
     start, size = block["start"], block["end"] - block["start"]
-    with open_payload(block["location"], block["member"], start) as stream:
+    with open_payload(block["location"], start=start) as stream:
         data = stream.read(size + 3)
     has_bom = start == 0 and data.startswith(codecs.BOM_UTF8)
     data = data[_CONTINUATION.match(data).end() if start else 0 : _CONTINUATION.match(data, size).end()]

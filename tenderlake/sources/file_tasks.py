@@ -43,6 +43,12 @@ def extend_files(rows: DataFrame, task: Callable[[FileRow], FileRow], added: str
     return expand_files(rows, lambda row: [row | task(row)], schema)
 
 
+def for_each_file(rows: DataFrame, task: Callable[[FileRow], None]) -> None:
+    """Run ``task`` for every row, now. It may run twice for a row, so it must be repeatable."""
+    done = expand_files(rows, lambda row: task(row) or [], StructType.fromDDL("nothing int"))
+    done.write.format("noop").mode("append").save()
+
+
 def resolve(location: str) -> tuple[fs.FileSystem, str]:
     """The file system and the path within it for an address with a scheme."""
     scheme, _, rest = location.partition(":")
@@ -54,10 +60,8 @@ def resolve(location: str) -> tuple[fs.FileSystem, str]:
 
 
 @contextmanager
-def open_payload(
-    location: str, member: str | None = None, start: int = 0, end: int | None = None
-) -> Iterator[BinaryIO]:
-    """The bytes of a file from ``start`` to ``end``, or those of an archive's ``member`` from ``start`` on."""
+def open_payload(location: str, member: str | None = None, start: int = 0) -> Iterator[BinaryIO]:
+    """The bytes of a file, or those of an archive's ``member``, from ``start`` on."""
     file_system, path = resolve(location)
     with file_system.open_input_file(path) as file:
         if member is not None:
@@ -66,11 +70,9 @@ def open_payload(
                 with archive.open(first) as stream:
                     stream.read(start)
                     yield stream
-        elif end is None:
+        else:
             file.seek(start)
             yield io.BufferedReader(file, CHUNK_BYTES)
-        else:
-            yield io.BufferedReader(file.get_stream(start, end - start), CHUNK_BYTES)
 
 
 def chunks(stream: BinaryIO) -> Iterator[bytes]:

@@ -4,14 +4,15 @@ import codecs
 from collections.abc import Sequence
 from typing import BinaryIO
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderlake.functions.paths import dataset_of, extension, without_extension
 from tenderlake.session import task_count
 from tenderlake.sources.archives import READ_ERRORS, csv_member, describe_error, extract, landed_location
+from tenderlake.sources.delimited import inside_after, odd_quote_runs, parse_records
 from tenderlake.sources.file_tasks import FileRow, chunks, extend_files, open_payload
-from tenderlake.sources.records import BLOCK_BYTES, block_ends, find_cuts, parse_records
+from tenderlake.sources.records import BLOCK_BYTES, find_cuts
 from tenderlake.storage.scratch import materialize, scratch_folder
 
 READABLE = "readable"
@@ -23,8 +24,6 @@ DROP_SEPARATOR = ";"
 # The separators of registry files, by priority; the first is also the default.
 TEXT_SEPARATORS = ("|", ";", "\t", ",")
 
-MAX_RECORD_BYTES = 128 << 20
-
 _HEAD_BYTES = 100_000
 
 _FINDINGS = (
@@ -38,17 +37,17 @@ def inspect_files(
     *,
     separators: Sequence[str] = (DROP_SEPARATOR,),
     ignore_case: bool = False,
-    land_above: int | None = None,
+    land: bool = False,
 ) -> DataFrame:
     """Add to each file of a listing its ``dataset``, ``status``, ``error``, ``header`` and payload details.
 
     An archive without a CSV is skipped; a broken one, or a payload without any record, is unreadable.
     Text is UTF-8 unless the listing has an ``encoding``. The separator is the first of ``separators``
-    that occurs in the first line. Members larger than ``land_above`` bytes are extracted to scratch
-    space while they are verified, so that they can be read in parallel afterwards.
+    that occurs in the first line. With ``land``, members are extracted to scratch space while they are
+    verified, so that they are inflated only once and can then be read in parallel.
     """
     spark = files.sparkSession
-    landing = None if land_above is None else scratch_folder(spark)
+    landing = scratch_folder(spark) if land else None
 
     def inspect(file: FileRow) -> FileRow:
         payload = {"location": file["location"], "member": None, "payload_bytes": file["n_bytes"]}
@@ -57,8 +56,8 @@ def inspect_files(
                 member = csv_member(file["location"], ignore_case=ignore_case)
                 if member is None:
                     return {"status": SKIPPED}
-                target = landed_location(landing, file["path"]) if landing and member.file_size > land_above else None
-                payload["payload_bytes"], _ = extract(file["location"], member.filename, target)
+                target = landed_location(landing, file["path"]) if land else None
+                payload["payload_bytes"] = sum(map(len, extract(file["location"], member.filename, target)))
                 payload |= {"location": target} if target else {"member": member.filename}
             return {"status": READABLE} | payload | _read_head(payload, separators, file["encoding"])
         except READ_ERRORS as error:
@@ -70,50 +69,41 @@ def inspect_files(
     return extend_files(files, inspect, _FINDINGS)
 
 
+def is_drop() -> Column:
+    """Whether a listed file ends in lower-case ``.csv`` or ``.zip``."""
+    return extension("path").isin(".csv", ".zip")
+
+
 def drops_of(files: DataFrame) -> DataFrame:
-    """The drops of a listing: the files that end in lower-case ``.csv`` or ``.zip``."""
-    return files.where(extension("path").isin(".csv", ".zip"))
+    return files.where(is_drop())
 
 
-def inspect_drops(files: DataFrame, *, land_above: int | None = None) -> DataFrame:
-    return inspect_files(drops_of(files), land_above=land_above)
+def inspect_drops(files: DataFrame, *, land: bool = False) -> DataFrame:
+    return inspect_files(drops_of(files), land=land)
 
 
 def prepare_for_reading(
-    files: DataFrame,
-    block_bytes: int = BLOCK_BYTES,
-    *,
-    separators: Sequence[str] = (DROP_SEPARATOR,),
-    max_record_bytes: int = MAX_RECORD_BYTES,
+    files: DataFrame, block_bytes: int = BLOCK_BYTES, *, separators: Sequence[str] = (DROP_SEPARATOR,)
 ) -> DataFrame:
-    """Inspect a listing once, and add the ``cuts`` at which the readable files can be read in parallel.
-
-    A quote that never closes would swallow the rest of a large file, so such a file is unreadable.
-    """
-    inspected = materialize(inspect_files(files, separators=separators, land_above=block_bytes))
+    """Inspect a listing once, and add the ``cuts`` at which the readable files can be read in parallel."""
+    inspected = materialize(inspect_files(files, separators=separators, land=True))
     large = readable(inspected).where(F.col("payload_bytes") > block_bytes)
     uncut = F.array("header_offset")
     if large.isEmpty():
         return inspected.withColumn("cuts", uncut)
-    cut = inspected.join(find_cuts(large, block_bytes), "path", "left").withColumn("cuts", F.coalesce("cuts", uncut))
-    longest_block = F.array_max(F.zip_with(block_ends(), "cuts", lambda end, start: end - start))
-    runs_away = longest_block > block_bytes + max_record_bytes
-    verdict = {
-        "status": F.when(runs_away, UNREADABLE).otherwise(F.col("status")),
-        "error": F.when(runs_away, f"a record is longer than {max_record_bytes} bytes").otherwise(F.col("error")),
-    }
-    return materialize(cut.withColumns(verdict))
+    cut = inspected.join(find_cuts(large, block_bytes), "path", "left")
+    return materialize(cut.withColumn("cuts", F.coalesce("cuts", uncut)))
 
 
 def readable(inspected: DataFrame) -> DataFrame:
     return inspected.where(F.col("status") == READABLE)
 
 
-def mark_staged(drops: DataFrame) -> DataFrame:
-    """Add ``is_staged``: true for readable drops, except an archive that lies beside its readable copy."""
+def mark_staged(files: DataFrame) -> DataFrame:
+    """Add ``is_staged``: true for readable files, except an archive that lies beside its readable copy."""
     is_readable, is_csv = F.col("status") == READABLE, F.col("path").endswith(".csv")
     has_copy = F.max(is_readable & is_csv).over(Window.partitionBy(without_extension("path")))
-    return drops.withColumn("is_staged", is_readable & (is_csv | ~has_copy))
+    return files.withColumn("is_staged", is_readable & ~(has_copy & F.col("path").endswith(".zip")))
 
 
 def _read_head(payload: FileRow, separators: Sequence[str], encoding: str) -> FileRow:
@@ -121,17 +111,35 @@ def _read_head(payload: FileRow, separators: Sequence[str], encoding: str) -> Fi
         head = stream.read(_HEAD_BYTES)
         separator = _find_separator(stream, separators)
         header_offset = _seek_header(stream, len(codecs.BOM_UTF8) * head.startswith(codecs.BOM_UTF8))
-        header = next(parse_records(stream, separator, encoding), None)
-    if header is None:
+        first = _first_record(stream, separator)
+    if not first:
         raise ValueError("the file holds no record")
+    header = parse_records(first, separator, encoding, first.partition(b"\r")[0].count(separator.encode()) + 1)[0]
     return {
         "head_encoding": _encoding_class(head, is_whole=len(head) == payload["payload_bytes"]),
         "separator": separator,
         "header_offset": header_offset,
-        "header": header,
+        "header": [name or "" for name in header.as_py()],
     }
 
 
+def _first_record(stream: BinaryIO, separator: str) -> bytes:
+    """The lines from here that hold one record. A quote that never closes ends with its line."""
+    start = end = position = stream.tell()
+    is_inside = False
+    for line in stream:
+        position += len(line)
+        at_field_start = odd_quote_runs(line, separator)[1] if b'"' in line else ()
+        if len(at_field_start):
+            is_inside = inside_after(at_field_start, is_inside)[-1]
+        if len(at_field_start) or not is_inside:
+            end = position
+        if not is_inside:
+            break
+    stream.seek(start)
+    return stream.read(end - start)
+
+
 def _find_separator(stream: BinaryIO, separators: Sequence[str]) -> str:
     """The first of the separators that occurs in the first line, however long that is; else the first of all."""
     stream.seek(0)

@@ -1,5 +1,7 @@
 """The raw folder as a listing: ``path`` (relative), ``location``, ``n_bytes`` and ``modified``."""
 
+import math
+from collections import deque
 from collections.abc import Iterator
 from contextlib import suppress
 from datetime import UTC
@@ -11,51 +13,51 @@ from pyspark.sql.types import StructType
 
 from tenderlake.functions.columns import named
 from tenderlake.session import task_count
-from tenderlake.sources.file_tasks import FileRow, atomic_output, expand_files, inside, open_payload, resolve
-from tenderlake.sources.tables import ANY_FILE_AGE, RAW_FILES, read_table
+from tenderlake.sources.file_tasks import (
+    FileRow,
+    atomic_output,
+    expand_files,
+    for_each_file,
+    inside,
+    open_payload,
+    resolve,
+)
+from tenderlake.sources.tables import RAW_FILES, read_table
 from tenderlake.storage.folders import Folder
 from tenderlake.storage.scratch import output_folder
 
 _LISTING = "path string, location string, n_bytes bigint, modified timestamp_ntz"
 
+_FOLDERS_PER_TASK = 16
+
 
 def list_files(spark: SparkSession, raw_folder: str) -> DataFrame:
-    """Every file at any depth, with the top-level folders searched in parallel.
+    """Every file at any depth. One task lists level by level until there are folders enough for all the others.
 
     Spark's ``binaryFile`` source is not used because it hides empty files and names that start with an
     underscore or a dot, all of which an audit must see.
     """
-    root = Folder(spark, raw_folder).uri()
-
-    def entries(entry: FileRow, recursive: bool) -> Iterator[FileRow]:
-        """The entry itself if it is a file, else what it holds. Folders have no size."""
-        if entry["n_bytes"] is not None:
-            yield entry
-            return
-        file_system, folder = resolve(entry["location"])
-        for info in file_system.get_file_info(fs.FileSelector(folder, recursive=recursive)):
-            location = entry["location"] + info.path[len(folder) :]
-            modified = info.mtime and info.mtime.astimezone(UTC).replace(tzinfo=None)
-            yield {"path": location[len(root) + 1 :], "location": location, "n_bytes": info.size, "modified": modified}
+    root, n_tasks = Folder(spark, raw_folder).uri(), task_count(spark)
+
+    def entries(entry: FileRow, most_waiting: float) -> Iterator[FileRow]:
+        """The files at or below an entry, and the folders left once ``most_waiting`` wait. Folders have no size."""
+        waiting = deque([entry])
+        while entry["n_bytes"] is None and 0 < len(waiting) < most_waiting:
+            parent = waiting.popleft()["location"]
+            file_system, folder = resolve(parent)
+            for info in file_system.get_file_info(fs.FileSelector(folder)):
+                location = parent + info.path[len(folder) :]
+                found = {"path": location[len(root) + 1 :], "location": location, "n_bytes": info.size}
+                if info.is_file:
+                    yield found | {"modified": info.mtime and info.mtime.astimezone(UTC).replace(tzinfo=None)}
+                elif info.type == fs.FileType.Directory:
+                    waiting.append(found)
+        yield from waiting
 
     schema = StructType.fromDDL(_LISTING)
     top = spark.range(0, 1, 1, 1).select(F.lit(root).alias("location"), F.lit(None).cast("bigint").alias("n_bytes"))
-    children = expand_files(top, lambda entry: entries(entry, False), schema).repartition(task_count(spark))
-    return expand_files(children, lambda entry: entries(entry, True), schema).where(F.col("n_bytes").isNotNull())
-
-
-def stream_files(spark: SparkSession, raw_folder: str, *, files_per_batch: int = 10_000) -> DataFrame:
-    """The listing as a stream of new files, however old their timestamps, but for those ``binaryFile`` hides."""
-    root = Folder(spark, raw_folder).uri()
-    found = (
-        spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
-        .load(root)
-    )
-    modified = F.convert_timezone(F.current_timezone(), F.lit("UTC"), "modificationTime")
-    relative = F.substr("path", F.lit(len(root) + 2))
-    return found.select(named(path=relative, location="path", n_bytes="length", modified=modified))
+    upper_levels = expand_files(top, lambda entry: entries(entry, _FOLDERS_PER_TASK * n_tasks), schema)
+    return expand_files(upper_levels.repartition(n_tasks), lambda entry: entries(entry, math.inf), schema)
 
 
 def restore_files(snapshot: DataFrame, raw_folder: str | None = None) -> str:
@@ -67,17 +69,15 @@ def restore_files(snapshot: DataFrame, raw_folder: str | None = None) -> str:
     root = output_folder(spark, raw_folder)
     Folder(spark, root).create()
 
-    def write(file: FileRow) -> list[FileRow]:
+    def write(file: FileRow) -> None:
         location, content = inside(root, file["ruta"]), file["contenido"]
         with suppress(FileNotFoundError), open_payload(location) as present:
             if present.read(len(content) + 1) == content:
-                return []
+                return
         with atomic_output(location) as stream:
             stream.write(content)
-        return []
 
-    written = expand_files(snapshot.select("ruta", "contenido"), write, StructType.fromDDL(_LISTING))
-    written.write.format("noop").mode("append").save()
+    for_each_file(snapshot.select("ruta", "contenido"), write)
     return root
 
 

@@ -1,6 +1,6 @@
 """The staged tables of a data folder, each a Parquet file or folder called ``<name>.parquet``."""
 
-import math
+import logging
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,12 +17,13 @@ REGISTRY = "sii_empresas"
 RAW_FILES = "archivos_raw"
 REGION_MAP = "mapeo_regiones"
 MASTER_SCHEMA = "esquema_maestro"
+API_REPLIES = "respuestas_api"
+RECURRING_ORDERS = "ordenes_recurrentes"
 
 # By default a file stream ignores files that are a week older than the newest it has seen.
-ANY_FILE_AGE = "100000d"
+_ANY_FILE_AGE = "100000d"
 
-_LEAST_BYTES_PER_SCAN = 4 << 20
-_BYTES_WORTH_A_TASK = 128 << 10
+log = logging.getLogger(__name__)
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -49,24 +50,14 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, *, files_per_bat
     reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)
     # The stream source takes a single file only if its name is written as a pattern.
     pattern = f"{{{name}}}" if Folder(spark, table_path(data_dir, name)).is_file() else name
-    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE).parquet(
+    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_FILE_AGE).parquet(
         table_path(data_dir, pattern)
     )
 
 
-def spread_for_parsing(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
-    """Prepare the rows of a staged table, as a batch or a stream, for work that costs far more than reading.
-
-    Spark reads a table of a few megabytes in one or two tasks, so its rows are dealt out to the idle
-    cores. A larger table fills them as it is, and is not shuffled.
-    """
-    n_bytes = Folder(rows.sparkSession, table_path(data_dir, name)).n_bytes()
-    n_tasks = min(rows.sparkSession.sparkContext.defaultParallelism, n_bytes // _BYTES_WORTH_A_TASK)
-    return rows.repartition(n_tasks) if n_tasks > 2 * math.ceil(n_bytes / _LEAST_BYTES_PER_SCAN) else rows
-
-
 def read_region_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The folder's own region map, or the built-in one if it has none."""
     if not has_table(spark, data_dir, REGION_MAP):
+        log.warning("%s has no table %s, so the built-in region map is used", data_dir, REGION_MAP)
         return chilean_region_map(spark)
     return spark.read.schema(REGION_MAP_SCHEMA).parquet(table_path(data_dir, REGION_MAP))

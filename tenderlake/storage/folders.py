@@ -22,6 +22,10 @@ class Folder:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def has_matches(self) -> bool:
+        """Whether anything exists that the path, read as a glob pattern, stands for."""
+        return bool(self._fs.globStatus(self._path))
+
     def is_file(self) -> bool:
         return self._fs.getFileStatus(self._path).isFile()
 

@@ -5,32 +5,30 @@ from pyspark.sql import functions as F
 
 from tenderlake.operators.frames import union_all
 from tenderlake.storage.folders import Folder
-from tenderlake.storage.table import Table
+from tenderlake.storage.versions import Partition, VersionedTable
 
 PARTITION_COLUMNS = ("year", "month")
 
 
-def write_by_month(rows: DataFrame, table: Table, date_column: str, *, keep_other_months: bool = False) -> None:
-    """Store rows by the year and month of a date; undated rows get folders of their own.
+def with_month(rows: DataFrame, date_column: str) -> DataFrame:
+    """Add the ``year`` and ``month`` of a date. Both are null for undated rows, which get folders of their own."""
+    return rows.withColumns({"year": F.year(date_column), "month": F.month(date_column)})
 
-    The whole table is replaced, or with ``keep_other_months`` only the months that ``rows`` holds.
-    Rebalancing gives small months one file each and spreads a large month over many tasks.
-    """
-    dated = rows.withColumns({"year": F.year(date_column), "month": F.month(date_column)})
-    (
-        dated.withColumn("month", F.lpad(F.col("month").cast("string"), 2, "0"))
-        .hint("rebalance", *PARTITION_COLUMNS)
-        .write.option("partitionOverwriteMode", "dynamic" if keep_other_months else "static")
-        .parquet(table.path, mode="overwrite", partitionBy=list(PARTITION_COLUMNS), compression="zstd")
-    )
-    table.seal(dated.schema)
+
+def by_month(rows: DataFrame, date_column: str) -> DataFrame:
+    """The same, arranged for writing: a small month gives one file, and a large one is spread over many tasks."""
+    return with_month(rows, date_column).hint("rebalance", *PARTITION_COLUMNS)
+
+
+def partitions_of(rows: DataFrame, partition_by: tuple[str, ...] = PARTITION_COLUMNS) -> set[Partition]:
+    """The partitions that hold any of the rows."""
+    return {tuple(values) for values in rows.select(*partition_by).distinct().collect()}
 
 
-def read_monthly_tree(spark: SparkSession, tree: str, columns: str) -> DataFrame:
-    """All monthly tables under ``tree`` at once: ``table``, ``year``, ``month`` and the declared ``columns``.
+def read_monthly_tree(spark: SparkSession, tree: str) -> DataFrame:
+    """All monthly tables under ``tree`` at once, each row with the name of its ``table``.
 
     A column that a table lacks is null, and filters on table, year or month skip whole folders.
     """
-    reader = spark.read.schema(f"{columns}, year int, month int")
     tables = Folder(spark, tree).subfolders()
-    return union_all(reader.parquet(f"{tree}/{name}").withColumn("table", F.lit(name)) for name in tables)
+    return union_all(VersionedTable(spark, f"{tree}/{name}").read().withColumn("table", F.lit(name)) for name in tables)

@@ -6,14 +6,14 @@ from enum import StrEnum
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
 from tenderlake.storage.folders import Folder
 
 log = logging.getLogger(__name__)
 
-_RECEIPT = "_receipt.json"
+RECEIPT = "_receipt.json"
 
 
 class State(StrEnum):
@@ -38,21 +38,17 @@ class Table:
         self._folder = Folder(spark, path)
 
     def write(self, rows: DataFrame, *, partition_by: Sequence[str] = (), compression: str = "zstd") -> None:
-        """Create or replace the table."""
+        """Create the table or overwrite it in place; see ``VersionedTable`` for one that has readers meanwhile."""
         rows.write.parquet(self.path, mode="overwrite", partitionBy=list(partition_by), compression=compression)
         self.seal(rows.schema)
 
     def seal(self, schema: StructType, notes: dict | None = None) -> None:
         """Declare the files now in the folder to be the whole table."""
-        receipt = {"edition": self.edition, "n_bytes": self.n_bytes(), "notes": notes, "schema": schema.jsonValue()}
-        self._folder.write_json(_RECEIPT, receipt)
+        self._folder.write_json(RECEIPT, self._new_receipt(schema, notes, [""]))
 
     def notes(self) -> dict:
         """What the writer noted when it sealed the table."""
-        receipt = self._receipt()
-        if receipt is None:
-            raise FileNotFoundError(f"No finished table at {self.path}.")
-        return receipt["notes"] or {}
+        return self._finished_receipt()["notes"] or {}
 
     def is_sealed(self) -> bool:
         """Whether a write of this edition ran to its end; ``state`` also looks for later damage."""
@@ -60,17 +56,11 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table's rows. Where other tools added files, the columns of all files are matched by name."""
-        if receipt := self._receipt():
-            n_lost = receipt["n_bytes"] - self.n_bytes()
-            if n_lost > 0:
-                raise OSError(f"The table at {self.path} has lost {n_lost} bytes since it was written.")
-            if n_lost == 0:
-                return self.spark.read.schema(StructType.fromJson(receipt["schema"])).parquet(self.path)
-        return self.spark.read.option("mergeSchema", True).parquet(self.path)
+        return self._read(self._finished_receipt())
 
     def n_bytes(self) -> int:
         """The size of the data files."""
-        return self._folder.n_bytes() - (self._folder.file_size(_RECEIPT) or 0)
+        return self._bytes_in(self._finished_receipt()["folders"])
 
     def state(self) -> State:
         """``OK`` only if the write finished, its size is unchanged since, and every file's footer can be read."""
@@ -78,17 +68,46 @@ class Table:
             return State.MISSING
         try:
             receipt = self._receipt()
-            if receipt is None or receipt["n_bytes"] != self.n_bytes():
+            if receipt is None or receipt["n_bytes"] != self._bytes_in(receipt["folders"]):
                 return State.DAMAGED
-            self.read().count()
+            self._read(receipt).count()
         except (Py4JJavaError, PySparkException):
             log.warning("Table %s is unreadable", self.path, exc_info=log.isEnabledFor(logging.DEBUG))
             return State.DAMAGED
         return State.OK
 
+    def _read(self, receipt: dict) -> DataFrame:
+        n_lost = receipt["n_bytes"] - self._bytes_in(receipt["folders"])
+        if n_lost > 0:
+            raise OSError(f"The table at {self.path} has lost {n_lost} bytes since it was written.")
+        if n_lost < 0:
+            return self._scan(self.spark.read.option("mergeSchema", True), receipt["folders"])
+        return self._scan(self.spark.read.schema(StructType.fromJson(receipt["schema"])), receipt["folders"])
+
+    def _scan(self, reader: DataFrameReader, folders: list[str]) -> DataFrame:
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
+
+    def _bytes_in(self, folders: list[str]) -> int:
+        opened = (Folder(self.spark, f"{self.path}/{folder}") for folder in folders)
+        return sum(folder.n_bytes() - (folder.file_size(RECEIPT) or 0) for folder in opened)
+
+    def _new_receipt(self, schema: StructType, notes: dict | None, folders: list[str]) -> dict:
+        """``folders`` are those that hold the data, relative to the table's own."""
+        content = {"folders": folders, "n_bytes": self._bytes_in(folders), "schema": schema.jsonValue()}
+        return {"edition": self.edition, "notes": notes} | content
+
+    def _last_receipt(self) -> dict | None:
+        return self._folder.read_json(RECEIPT)
+
     def _receipt(self) -> dict | None:
-        receipt = self._folder.read_json(_RECEIPT)
-        return receipt if receipt and self.edition in (None, receipt["edition"]) else None
+        receipt = self._last_receipt()
+        return {"folders": [""]} | receipt if receipt and self.edition in (None, receipt["edition"]) else None
+
+    def _finished_receipt(self) -> dict:
+        receipt = self._receipt()
+        if receipt is None:
+            raise FileNotFoundError(f"No finished table at {self.path}.")
+        return receipt
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:

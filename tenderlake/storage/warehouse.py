@@ -1,11 +1,13 @@
 """The warehouse: a folder of Parquet tables, with their names and views in Spark's catalog."""
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tenderlake.functions.columns import quoted, sql_text
 from tenderlake.storage.folders import Folder
-from tenderlake.storage.monthly import PARTITION_COLUMNS, write_by_month
-from tenderlake.storage.table import Table
+from tenderlake.storage.monthly import PARTITION_COLUMNS, by_month
+from tenderlake.storage.versions import Layout, VersionedTable
 
 
 class Warehouse:
@@ -25,33 +27,39 @@ class Warehouse:
         if database:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
 
-    def table(self, name: str) -> Table:
-        return Table(self.spark, f"{self.folder}/{name}", self.edition)
+    def table(self, name: str) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.folder}/{name}", self.edition)
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
-    def write(self, name: str, rows: DataFrame, *, by_month_of: str | None = None) -> DataFrame:
-        """Create or replace a table, optionally by the year and month of a date, and return it as written."""
+    def write(
+        self, name: str, rows: DataFrame, *, by_month_of: str | None = None, notes: dict | None = None
+    ) -> DataFrame:
+        """Create or replace a table, optionally by the year and month of a date, and return it as written.
+
+        The old table and its views stay readable until the new one is complete, and for good if the write fails.
+        """
         if by_month_of:
-            write_by_month(rows, self.table(name), by_month_of)
+            self.table(name).write(by_month(rows, by_month_of), partition_by=PARTITION_COLUMNS, notes=notes)
         else:
-            self.table(name).write(rows)
+            self.table(name).write(rows, notes=notes)
         return self.register(name)
 
     def register(self, name: str) -> DataFrame:
-        """Make a stored table known to SQL under its name, and return it."""
+        """Point a table's name in SQL, and with it the views over it, at its last complete version; return that."""
         stored = self.read(name)
         if not self.database:
             stored.createOrReplaceTempView(name)
             return stored
-        is_monthly = tuple(stored.columns[-2:]) == PARTITION_COLUMNS
-        layout = f"PARTITIONED BY ({', '.join(PARTITION_COLUMNS)})" if is_monthly else ""
-        table, location = self._qualified(name), sql_text(self.table(name).path)
-        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
-        self.spark.sql(f"CREATE TABLE {table} ({stored.schema.toDDL()}) USING parquet {layout} LOCATION {location}")
-        if is_monthly:
-            self.spark.catalog.recoverPartitions(table)
+        # Spark's catalog replaces a view in one step but not a table, so the name is a view over one version.
+        layout = self.table(name).layout()
+        version = f"{name}__{zlib.crc32(layout.folder.encode())}"
+        self._enter_version(self._qualified(version), stored.schema.toDDL(), layout)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self._qualified(name)} AS TABLE {self._qualified(version)}")
+        for entry in self.spark.sql(f"SHOW TABLES IN {quoted(self.database)} LIKE '{name}__*'").collect():
+            if entry.tableName != version and entry.tableName.removeprefix(f"{name}__").isdigit():
+                self.spark.sql(f"DROP TABLE {self._qualified(entry.tableName)}")
         return stored
 
     def table_names(self) -> list[str]:
@@ -60,13 +68,10 @@ class Warehouse:
 
     def create_view(self, name: str, table: str, query: str) -> DataFrame:
         """Create or replace a view and return it; ``{table}`` in the query stands for the stored table."""
-        if self.database:
-            if not self.spark.catalog.tableExists(self._qualified(table)):
-                self.register(table)
-            definition = query.format(table=self._qualified(table))
-            self.spark.sql(f"CREATE OR REPLACE VIEW {self._qualified(name)} AS {definition}")
-        else:
-            self.spark.sql(query, table=self.read(table)).createOrReplaceTempView(name)
+        self.register(table)
+        kind = "VIEW" if self.database else "TEMPORARY VIEW"
+        definition = query.format(table=self._qualified(table))
+        self.spark.sql(f"CREATE OR REPLACE {kind} {self._qualified(name)} AS {definition}")
         return self.view(name)
 
     def view(self, name: str) -> DataFrame:
@@ -78,5 +83,19 @@ class Warehouse:
         views = self.spark.sql(f"SHOW VIEWS {scope} LIKE '{prefix}*'").collect()
         return sorted(view.viewName for view in views if view.isTemporary == (not self.database))
 
+    def _enter_version(self, table: str, columns: str, layout: Layout) -> None:
+        """Describe a version's files as an external table, which can be dropped without touching them."""
+        partitioning = f"PARTITIONED BY ({', '.join(layout.partition_by)})" if layout.partition_by else ""
+        location = f"LOCATION {sql_text(layout.folder)}"
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet {partitioning} {location}")
+        if layout.partition_by:
+            self.spark.catalog.recoverPartitions(table)
+        clauses = []
+        for partition, folder in layout.inherited.items():
+            values = (f"{name} = {'NULL' if at is None else at}" for name, at in zip(layout.partition_by, partition))
+            clauses.append(f"PARTITION ({', '.join(values)}) LOCATION {sql_text(folder)}")
+        if clauses:
+            self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(clauses)}")
+
     def _qualified(self, name: str) -> str:
         return f"{quoted(self.database)}.{name}" if self.database else name

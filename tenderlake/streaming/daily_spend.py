@@ -2,54 +2,47 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tenderlake.analytics.facts import parse_lines, staged_line_columns
 from tenderlake.functions.columns import named
-from tenderlake.operators.deliveries import fingerprinted, merge_delivery
-from tenderlake.operators.joins import join_null_safe
+from tenderlake.operators.deliveries import fingerprinted
+from tenderlake.operators.frames import literal_rows
 from tenderlake.operators.regions import standardize_region
 from tenderlake.sources.tables import ORDERS, read_region_map, stream_table
-from tenderlake.storage.scratch import materialize, output_folder
-from tenderlake.storage.upserts import UpsertTable
+from tenderlake.storage.current_lines import CurrentLines
+from tenderlake.storage.scratch import output_folder
+from tenderlake.storage.versions import VersionedTable
 from tenderlake.streaming.runs import for_each_batch
 
-_GROUP = ["day", "region"]
 _TOTALS = "day date, region string, n_lines bigint, n_orders bigint, spend double"
 
 
 def track_daily_spend(orders: DataFrame, region_map: DataFrame, folder: str) -> DataFrame:
     """Apply a stream of staged order rows to the tables in ``folder``, and return the daily totals.
 
-    Each batch is merged into a table of current lines. The totals of the days and regions that gained or
-    lost a line are then summed afresh, so taking spend back leaves no floating-point residue.
+    Each batch is merged into a table of current lines. The months that may have gained or lost a line are
+    then summed afresh, so taking spend back leaves no floating-point residue. No other month's lines are read.
     """
     lines = parse_lines(fingerprinted(orders, "ID", staged_line_columns("region")), "region")
 
-    def totals_table(spark: SparkSession) -> UpsertTable:
-        return UpsertTable(spark, f"{folder}/table", _GROUP, StructType.fromDDL(_TOTALS), deleted_if="n_lines = 0")
-
-    def apply(arrived: DataFrame, batch: int) -> None:
-        spark, arrived = arrived.sparkSession, materialize(arrived)
-        current = UpsertTable(spark, f"{folder}/lines", ["document"], arrived.schema)
-        # Reading the lines as this batch found them lets a repeat of it touch the same groups.
-        replaced = current.rows_for(arrived, before=batch)
-        current.upsert(merge_delivery(replaced, arrived), batch)
-
-        touched = replaced.unionByName(arrived).where("is_spend").select(_GROUP).distinct()
-        # Deliveries mostly touch recent days, so this filter lets the scan skip most of the table.
-        on_those_days = F.col("day").between(*touched.agg(F.min("day"), F.max("day")).first())
-        remaining = join_null_safe(current.read().where(F.col("is_spend") & on_those_days), touched, _GROUP, "semi")
-        # A touched group without lines still gets a row, which deletes its earlier total.
-        totals = (
-            remaining.unionByName(touched, allowMissingColumns=True)
-            .groupBy(_GROUP)
-            .agg(*named(n_lines=F.count("spend"), n_orders=F.count_distinct("document"), spend=F.sum("spend")))
-        )
-        totals_table(spark).upsert(totals, batch)
+    def totals_table(spark: SparkSession) -> VersionedTable:
+        return VersionedTable(spark, f"{folder}/table")
+
+    def totals_so_far(spark: SparkSession) -> DataFrame:
+        return totals_table(spark).read() if totals_table(spark).is_sealed() else literal_rows(spark, [], _TOTALS)
+
+    def apply(arrived: DataFrame, _: int) -> None:
+        spark = arrived.sparkSession
+        current = CurrentLines(spark, folder, "day")
+        months = current.merge(arrived)
+        sums = named(n_lines=F.count("*"), n_orders=F.count_distinct("document"), spend=F.sum("spend"))
+        afresh = current.table.read_partitions(months).where("is_spend").groupBy("day", "region").agg(*sums)
+        touched = literal_rows(spark, months, "year int, month int")
+        is_touched = (F.year("day") == F.col("year")) & (F.month("day") == F.col("month"))
+        totals_table(spark).write(totals_so_far(spark).join(touched, is_touched, "anti").unionByName(afresh))
 
     for_each_batch(standardize_region(lines, region_map), folder, apply)
-    return totals_table(orders.sparkSession).read()
+    return totals_so_far(orders.sparkSession)
 
 
 def stream_daily_spend(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from tenderlake.storage.scratch import scratch_scope
 from tenderlake.storage.upserts import UpsertTable
 
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -12,8 +13,16 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 
 
 def for_each_batch(stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], None]) -> None:
-    """Pass each new batch to ``handle``, which sees a batch again if the run stopped before it returned."""
-    _catch_up(stream.sparkSession, stream.writeStream.outputMode("update").foreachBatch(handle), folder)
+    """Pass each new batch to ``handle``, which sees a batch again if the run stopped before it returned.
+
+    The scratch tables of a batch are freed when it ends.
+    """
+
+    def in_own_scope(rows: DataFrame, batch: int) -> None:
+        with scratch_scope():
+            handle(rows, batch)
+
+    _catch_up(stream.sparkSession, stream.writeStream.outputMode("update").foreachBatch(in_own_scope), folder)
 
 
 def append_to_table(stream: DataFrame, folder: str, compression: str = "zstd") -> DataFrame:

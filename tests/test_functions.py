@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tenderlake.functions.columns import find_column, plain_name, text_array
 from tenderlake.functions.dates import parse_date, working_days_between
-from tenderlake.functions.headers import header_position, normalize_header, storable_names
+from tenderlake.functions.headers import header_position, normalize_header
 from tenderlake.functions.numbers import parse_amount, parse_count, rounded_ratio
 from tenderlake.functions.packed import split_packed
 from tenderlake.functions.rut import format_rut, is_valid_rut, plain_body, rut_body, rut_digit, rut_key
@@ -161,12 +161,8 @@ def test_packed_records(spark):
 
 
 def test_headers(spark):
-    cases = [
-        (["id", "ID", "ID", ""], ["id", "ID#1", "ID#2", "#3"], 1),
-        ([" Id x", "Id", "kept"], [" Id x", "Id", "kept#2"], 1),
-        (["id", "Id", "id#1"], ["id", "Id#1", "id#1#2"], None),
-    ]
-    check(spark, cases, [storable_names("x", ["kept"]), header_position("x", F.lit("ID"))], "array<string>")
+    cases = [(["id", "ID", "ID", ""], 1), ([" Id x", "Id", "kept"], 1), (["id", "Id", "id#1"], None)]
+    check(spark, cases, [header_position("x", F.lit("ID"))], "array<string>")
     check(spark, [([" Razón  Social\t"], ["razón__social"])], [normalize_header("x")], "array<string>")
 
 

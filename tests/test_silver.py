@@ -46,7 +46,7 @@ def test_tender_inputs_of_another_width_are_held_back_but_counted(spark, tmp_pat
         assert_same_rows(report.drop("peso_mb"), [(name, 3, 1, "Mismatch", 1, 0) for name in ("Licitaciones", "TOTAL")])
     assert report.first().peso_mb > 0
     assert_same_rows(spark.read.parquet(str(tmp_path / "held_back")), [("wider", 3, 2)])
-    assert list(tmp_path.glob("licitaciones/*.snappy.parquet"))
+    assert list(tmp_path.glob("licitaciones/*/*.snappy.parquet"))
 
 
 def test_the_full_run_holds_back_single_files_of_the_tender_table(spark, small_data, tmp_path):
@@ -63,11 +63,24 @@ def test_the_full_run_holds_back_single_files_of_the_tender_table(spark, small_d
     assert_same_rows(held_back, [(f"file://{folder}/2022-3.parquet", tenders.num_columns - 1, 5)])
 
 
+def test_gold_takes_neither_legacy_silver_nor_that_of_other_tables(spark, small_data, awkward_data, tmp_path):
+    def total(output=None):
+        return gold.gold_bidders(spark, small_data, output=output).groupBy().sum("monto_contrato")
+
+    expected = total().collect()
+    silver.silver_bidders(spark, small_data, output=str(tmp_path), compat=True)
+    assert_same_rows(total(str(tmp_path)), expected)
+    silver.silver_bidders(spark, awkward_data, output=str(tmp_path))
+    assert_same_rows(total(str(tmp_path)), expected)
+
+
 def test_a_failing_source_does_not_stop_the_others(spark, tmp_path):
-    def rows(source):
-        return spark.range(2).selectExpr("string(raise_error('lost')) AS x" if source is silver.ORDERS else "id")
+    def rebuild(source):
+        column = "string(raise_error('lost')) AS x" if source is silver.ORDERS else "id"
+        layer.write(source, spark.range(2).selectExpr(column))
 
-    outcomes = build_missing(silver.Silver(spark, str(tmp_path)), rows, [silver.ORDERS, silver.TENDERS])
+    layer = silver.Silver(spark, str(tmp_path))
+    outcomes = build_missing(layer, rebuild, [silver.ORDERS, silver.TENDERS])
     assert outcomes == [("Órdenes", "FALTA", "failed", "ERROR", None), ("Licitaciones", "FALTA", "built", "OK", 2)]
 
 

@@ -2,25 +2,28 @@
 
 import csv
 import io
+import json
 import os
 import random
 from datetime import date, datetime
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tenderlake.analytics.spend import spend_by_company_size
+from tenderlake.analytics.spend import monthly_regional_spend, spend_by_company_size
+from tenderlake.audits.lake_state import validate_staging
 from tenderlake.audits.raw_records import ragged_records
-from tenderlake.plans.lake import build_lake, raw_to_warehouse
+from tenderlake.plans.lake import raw_to_warehouse
 from tenderlake.plans.raw_columns import conform
 from tenderlake.plans.silver import silver_bidders
 from tenderlake.plans.staged_tables import raw_to_staged_tables
 from tenderlake.plans.staging import stage_csv_zip, stage_drops, stage_registry, stage_registry_txt, staging_row_counts
 from tenderlake.plans.staging_area import Staging
 from tenderlake.plans.width_gate import schema_width_gate
-from tenderlake.sources.inspection import prepare_for_reading
 from tenderlake.sources.raw_folder import list_files
+from tenderlake.sources.staged_parts import LINEAGE, storable_names
 from tests import brute_force
 from tests.awkward_data import files_in, read_rows, write_files, zipped
 from tests.comparing import assert_same_rows, exact
@@ -32,11 +35,12 @@ def test_drops_are_staged_record_for_record(spark, awkward_data, tmp_path):
     expected = [(file.dataset, file.path, record) for file in staged for record in file.fitted_records()]
     assert_same_rows(stage_csv_zip(spark, awkward_data, output=str(tmp_path)), expected)
 
-    (part,) = tmp_path.glob("staging/drops/dataset=ordenes_compra/source_file=case.csv-*/*.parquet")
+    (part,) = tmp_path.glob("staging/drops/dataset=ordenes_compra/*/source_file=case.csv-*/*.parquet")
     written = pq.ParquetFile(part)
     assert written.metadata.row_group(0).column(0).compression == "ZSTD"
-    assert set(written.schema_arrow.types) == {pa.string()}
-    assert written.read(["ID", "ID#1"]).to_pydict() == {"ID": ["NA", "8"], "ID#1": ["7", None]}
+    own_columns = written.read().drop_columns(LINEAGE)
+    assert set(own_columns.schema.types) == {pa.string()}
+    assert own_columns.select(["id", "ID"]).to_pydict() == {"id": ["NA", "8"], "ID": ["7", None]}
     rejects = spark.read.parquet(str(tmp_path / "staging/drops/rejects")).select("path")
     assert_same_rows(rejects, [(file.path,) for file in files if file.is_drop and file.status == "unreadable"])
 
@@ -101,10 +105,57 @@ def test_cutting_files_into_blocks_changes_no_record(spark, tmp_path, block_byte
     assert_same_rows(ragged_records(listing, block_bytes).select("path", "record_number", "n_fields"), ragged)
 
 
-def test_a_quote_that_never_closes_makes_only_its_own_file_unreadable(spark, tmp_path):
-    files = {"d/open.csv": b'a;b\n1;"x\n' + b"2;y\n" * 100, "d/closed.csv": b'a;b\n1;"x"\n' + b"2;y\n" * 100}
-    prepared = prepare_for_reading(list_files(spark, write_files(tmp_path, files)), 50, max_record_bytes=100)
-    assert_same_rows(prepared.select("path", "status"), [("d/open.csv", "unreadable"), ("d/closed.csv", "readable")])
+@pytest.mark.parametrize("block_bytes", [9, 1 << 20])
+def test_a_quote_that_never_closes_costs_no_record(spark, tmp_path, block_bytes):
+    rest = b'2;""\n' * 100
+    files = {"d/open.csv": b'a;b\n"0\n0";"x""\n' + rest, "d/header.csv": b'a;"b\n' + rest}
+    after_the_quote = [(path, ["2", None]) for path in files] * 100
+    files["d/late.csv"] = b'a\n"' + rest + b'"'
+    staging = Staging(spark, str(tmp_path / "staging"))
+    stage_drops(list_files(spark, write_files(tmp_path / "raw", files)), staging, block_bytes)
+    expected = [("d/open.csv", ["0\n0", '"x""']), ("d/late.csv", ['2;"\n' * 100])]
+    assert_same_rows(staging.records(), expected + after_the_quote)
+
+
+def test_names_change_only_where_a_file_cannot_hold_them():
+    header = ["id", "ID", "ID", "", " a.b", "id#1", "Source_Path"]
+    assert storable_names(header) == ["id", "ID", "ID#2", "#3", " a.b", "id#1#5", "Source_Path#6"]
+
+
+def test_files_with_unrelated_headers_neither_stop_nor_widen_another(spark, tmp_path):
+    files = {f"d/{n}.csv": ";".join(f"c{n}_{at}" for at in range(105)).encode() for n in range(480)}
+    staging = Staging(spark, str(tmp_path / "staging"))
+    stage_drops(list_files(spark, write_files(tmp_path / "raw", files | {"d/good.csv": b"a;b\n1;\0\n"})), staging)
+    assert_same_rows(staging.records(), [("d/good.csv", ["1", "\0"])])
+    (part,) = tmp_path.glob("staging/*/*/source_file=good.csv-*/*.parquet")
+    assert pq.read_schema(part).names == [*LINEAGE, "a", "b"]
+
+
+def test_a_rerun_leaves_no_rows_of_a_file_that_became_unreadable(spark, tmp_path):
+    staging = Staging(spark, str(tmp_path / "staging"))
+    for content in (b"a\n1\n", b""):
+        stage_drops(list_files(spark, write_files(tmp_path / "raw", {"oferentes/only.csv": content})), staging)
+    assert staging.records().count() == 0
+    assert sum(pq.read_metadata(part).num_rows for part in tmp_path.glob("staging/dataset=*/**/*.parquet")) == 0
+
+
+def test_existing_staging_is_validated_and_left_as_it_is(spark, tmp_path):
+    files = {f"d/{name}.csv": b"a;A;a\n" + b"1;;3\n1\n" * 20 for name in ("cut", "fine", "gone", "short")}
+    raw = write_files(tmp_path / "raw", files | {"d/header.csv": b"a\n"})
+    stage_drops(list_files(spark, raw), Staging(spark, str(tmp_path / "staging/drops")), 50)
+    # Made-up damage, and a file that came later.
+    cut, gone, short = (sorted(tmp_path.glob(f"**/source_file={name}*/*")) for name in ("cut", "gone", "short"))
+    cut[0].write_bytes(cut[0].read_bytes()[:200])
+    for part in [*gone, short[0]]:
+        part.unlink()
+    write_files(tmp_path / "raw", {"d/new.csv": b"a\n1\n"})
+
+    before, unknown = files_in(tmp_path), (None, None, None)
+    expected = [("d/fine.csv", "OK", 40, 40, 3, [40, 0, 20]), ("d/new.csv", "FALTA", 1, *unknown)]
+    states = {"cut": "ERROR", "gone": "FALTA", "short": "ERROR"}
+    expected += [(f"d/{name}.csv", state, 40, *unknown) for name, state in states.items()]
+    assert_same_rows(validate_staging(spark, str(tmp_path)).drop("dataset"), expected)
+    assert files_in(tmp_path) == before
 
 
 def test_hundreds_of_unknown_columns_pass_through(spark, tmp_path):
@@ -112,7 +163,8 @@ def test_hundreds_of_unknown_columns_pass_through(spark, tmp_path):
     raw = write_files(tmp_path / "raw", {"ordenes_compra/wide.csv": (";".join(names) + "\n").encode() * 2})
     staging = Staging(spark, str(tmp_path / "staging"))
     stage_drops(list_files(spark, raw), staging)
-    assert_same_rows(conform(staging, "ordenes_compra", {"ID": "ID"}), [(*names, "ordenes_compra/wide.csv")])
+    (row,) = conform(staging, "ordenes_compra", {"ID": "ID"}).collect()
+    assert (row.ID, json.loads(row.other_columns)) == ("id", {name: name for name in names[1:]})
 
 
 def test_the_gate_admits_only_files_of_the_expected_width(spark, awkward_data, tmp_path):
@@ -164,27 +216,6 @@ def test_the_whole_flow_accounts_for_every_row(spark, awkward_data, tmp_path):
     assert_same_rows(raw_to_warehouse(spark, awkward_data), expected)
 
 
-def test_the_flow_resumes_and_notices_new_files(spark, tmp_path):
-    header = b"ID;FechaCreacion;RegionUnidadCompra;totalLineaNeto\n"
-    raw = write_files(tmp_path / "raw", {"ordenes_compra/a.csv": header + b"1;2024-06-05;RM;1,5\n2;;Santiago;2\n"})
-    lake = tmp_path / "lake"
-
-    def run():
-        return {row.tabla: row[1:] for row in build_lake(spark, raw, str(lake)).collect()}
-
-    first = run()
-    assert first["fact_ordenes_compra"] == (2, 2, 2, 1, 3.5)
-    assert first["fact_licitaciones"] == (0, 0, 0, 0, None)
-    finished = {name: files_in(lake / name) for name in ("staging", "silver", "warehouse/dim_calendario")}
-    (part,) = lake.glob("warehouse/fact_ordenes_compra/year=2024/month=06/*.parquet")
-    part.write_bytes(b"cut short")
-    assert run() == first
-    assert {name: files_in(lake / name) for name in finished} == finished
-
-    write_files(tmp_path / "raw", {"ordenes_compra/b.csv": header + b"3;;Maule;4\n"})
-    assert run()["fact_ordenes_compra"] == (3, 3, 3, 2, 7.5)
-
-
 def test_reports_run_on_tables_made_from_raw_files(spark, small_data, tmp_path):
     header = b"ID;FechaCreacion;totalLineaNeto;RutSucursal\n"
     files = {
@@ -206,3 +237,13 @@ def test_reports_run_on_tables_made_from_raw_files(spark, small_data, tmp_path):
     assert_same_rows(raw_to_staged_tables(spark, small_data, raw_folder=raw, output=data_dir), expected)
     assert_same_rows(spend_by_company_size(spark, data_dir), [(2024, 7, 2, 1, 25.0, 1.0)])
     assert_same_rows(silver_bidders(spark, data_dir).select("id_licitacion", "rut_cuerpo"), [("T", 1234)])
+
+
+def test_reports_on_those_tables_use_the_given_region_map(spark, small_data, tmp_path):
+    given, data_dir = tmp_path / "given", str(tmp_path / "data")
+    write_files(given, {"esquema_maestro.parquet": files_in(Path(small_data))["esquema_maestro.parquet"]})
+    own_map = pa.table({"nombre_original": ["RM"], "nombre_estandarizado": ["OWN"]})
+    pq.write_table(own_map, given / "mapeo_regiones.parquet")
+    files = {"ordenes_compra/a.csv": b"ID;FechaCreacion;totalLineaNeto;RegionUnidadCompra\n1;2024-06-05;10;rm\n"}
+    raw_to_staged_tables(spark, str(given), raw_folder=write_files(tmp_path / "raw", files), output=data_dir)
+    assert_same_rows(monthly_regional_spend(spark, data_dir).select("region").distinct(), [("OWN",)])

@@ -1,14 +1,16 @@
 """Tables that know whether they are whole, monthly folders, upserts and scratch space."""
 
+import shutil
 from types import SimpleNamespace
 
 import pytest
 
 from tenderlake.operators.frames import literal_rows
-from tenderlake.storage.monthly import write_by_month
+from tenderlake.storage.monthly import PARTITION_COLUMNS, by_month
 from tenderlake.storage.scratch import scratch_folder
 from tenderlake.storage.table import State, Table
 from tenderlake.storage.upserts import UpsertTable
+from tenderlake.storage.versions import VersionedTable
 from tests.awkward_data import files_in
 from tests.comparing import assert_same_rows
 
@@ -48,17 +50,26 @@ def test_files_with_other_columns_are_matched_by_name(spark, tmp_path):
 
 
 def test_one_month_is_read_and_replaced_without_touching_the_others(spark, tmp_path):
-    table, schema = Table(spark, str(tmp_path / "t")), "id int, at timestamp_ntz"
-    write_by_month(literal_rows(spark, [(1, "2024-06-01"), (2, "2024-07-01"), (3, None)], schema), table, "at")
-    july = files_in(tmp_path / "t/year=2024/month=07")
-    write_by_month(literal_rows(spark, [(4, "2024-06-30")], schema), table, "at", keep_other_months=True)
+    def rows(*lines):
+        return by_month(literal_rows(spark, lines, "id int, at timestamp_ntz"), "at")
+
+    table, first = VersionedTable(spark, str(tmp_path)), tmp_path / "table_version=000001/year=2024"
+    lines = [(0, "2024-05-01"), (1, "2024-06-01"), (2, "2024-07-01"), (3, None)]
+    table.write(rows(*lines), partition_by=PARTITION_COLUMNS)
+    july = files_in(first / "month=07")
+    table.replace_partitions({(2024, 5), (2024, 6)}, rows((4, "2024-06-30")))
     assert_same_rows(table.read().drop("at"), [(4, 2024, 6), (2, 2024, 7), (3, None, None)])
-    assert july and files_in(tmp_path / "t/year=2024/month=07") == july
+    assert july and files_in(first / "month=07") == july
+    assert table.expired_folders() == [f"{first}/month=05", f"{first}/month=06"]
+    for folder in table.expired_folders():
+        shutil.rmtree(folder)
     assert table.state() == State.OK
+    assert table.read_partitions(set()).count() == 0
 
     june = table.read().where("year = 2024 AND month = 6")
-    DAMAGES["cut part"](tmp_path / "t/year=2024/month=07")
+    DAMAGES["cut part"](first / "month=07")
     assert_same_rows(june.select("id"), [(4,)])
+    assert table.state() == State.DAMAGED
 
 
 def test_upserts_replace_whole_keys_and_survive_stops_and_repeats(spark, tmp_path):
@@ -75,7 +86,7 @@ def test_upserts_replace_whole_keys_and_survive_stops_and_repeats(spark, tmp_pat
     rows(("b", 99)).write.parquet(str(tmp_path / "000000000002-changes"))
     assert_same_rows(table.read(), [("a", 5), (None, 3), ("b", 4)])
     table.upsert(rows((None, 6), ("a", 7)), 2)
-    assert_same_rows(table.rows_for(rows(("a", 0), ("b", 0))), [("a", 7), ("b", 4)])
+    assert_same_rows(table.read(), [("a", 7), (None, 6), ("b", 4)])
 
     table.upsert(rows(("c", 8)), 3)
     assert table.expired_folders() == []

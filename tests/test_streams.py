@@ -11,8 +11,9 @@ import pytest
 from tenderlake.jobs import JOBS
 from tenderlake.sources.tables import stream_table
 from tenderlake.sql_statements import statements
+from tenderlake.storage.scratch import materialize
 from tenderlake.streaming.drops import stream_stage_drops
-from tenderlake.streaming.runs import upsert_into_table
+from tenderlake.streaming.runs import for_each_batch, upsert_into_table
 from tenderlake.streaming.tender_streams import tender_status
 from tests import brute_force
 from tests.awkward_data import files_in, write_files, zipped
@@ -46,7 +47,8 @@ def run_in_pieces(spark, job: str, tables: list[str], source: str, folder: Path)
         JOBS[job](spark, str(data), output=str(output))
         if piece < 2:
             (stream,) = (output / "streams").iterdir()
-            for pattern in (f"checkpoint/commits/*{piece}*", "table/*1-changes/_receipt.json"):
+            receipts = ("table/*1-changes/_receipt.json", "table/table_version=*3/_receipt.json")
+            for pattern in (f"checkpoint/commits/*{piece}*", *receipts):
                 for never_written in stream.glob(pattern):
                     never_written.unlink()
 
@@ -86,13 +88,13 @@ def test_arriving_files_are_staged_exactly_once(spark, awkward_data, tmp_path):
     assert_same_rows(run_in_pieces(spark, "stream_stage_drops", ["archivos_raw"], awkward_data, tmp_path), expected)
 
     staging = tmp_path / "output/streams/drops/staging"
-    parts = staging.glob("batch=*/*/source_file=*/*.parquet")
+    parts = staging.glob("batch=*/*/*/source_file=*/*.parquet")
     assert sum(pq.read_metadata(part).num_rows for part in parts) == sum(row[3] for row in expected)
     rejects = spark.read.parquet(f"{staging}/*/rejects").select("path")
     assert_same_rows(rejects, [row[:1] for row in expected if row[2] == "rejected"])
 
 
-def test_a_raw_folder_is_followed_whatever_the_age_of_its_files(spark, tmp_path):
+def test_a_raw_folder_is_followed_whatever_the_age_name_or_size_of_its_files(spark, tmp_path):
     def run():
         return stream_stage_drops(spark, str(tmp_path), raw_folder=f"{tmp_path}/raw 1", output=f"{tmp_path}/lake")
 
@@ -100,4 +102,20 @@ def test_a_raw_folder_is_followed_whatever_the_age_of_its_files(spark, tmp_path)
     run()
     write_files(tmp_path / "raw 1", {"b/d/old.zip": zipped({"a.csv": b"x\n1\n2\n"})})
     os.utime(tmp_path / "raw 1/b/d/old.zip", (1, 1))
-    assert_same_rows(run(), [("a/d/año 1.csv", "d", "staged", 1, 1), ("b/d/old.zip", "d", "staged", 2, 2)])
+    hidden = dict.fromkeys(["d/_u.csv", "d/.v.csv", "_b/d/w.csv"], b"x\n1")
+    write_files(tmp_path / "raw 1", hidden | {"d/empty.csv": b""})
+    expected = [(path, "d", "staged", 1, 1) for path in ("a/d/año 1.csv", *hidden)]
+    assert_same_rows(run(), [*expected, ("b/d/old.zip", "d", "staged", 2, 2), ("d/empty.csv", "d", "rejected", 0, 0)])
+    finished = files_in(tmp_path / "lake")
+    assert run().count() == 6 and files_in(tmp_path / "lake") == finished
+
+
+def test_scratch_space_stays_flat_over_many_batches(spark, tmp_path):
+    def handle(rows, _):
+        made.append(Path(materialize(rows).inputFiles()[0].removeprefix("file://")))
+        in_use.append(sum(file.exists() for file in made))
+
+    made, in_use = [], []
+    spark.range(0, 20, 1, 20).write.parquet(f"{tmp_path}/numbers.parquet")
+    for_each_batch(stream_table(spark, str(tmp_path), "numbers", files_per_batch=1), f"{tmp_path}/stream", handle)
+    assert in_use == [1] * 20

@@ -2,11 +2,15 @@
 
 from datetime import date
 
+import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
+
+from tenderlake.audits.lake_state import expired_versions, table_inventory
 from tenderlake.operators.frames import literal_rows
 from tenderlake.plans.company_history import merge_filings
 from tenderlake.plans.current_orders import merge_load
 from tenderlake.plans.gold import gold_tenders, open_warehouse
-from tenderlake.plans.lake import lake_inventory
 from tenderlake.plans.refine import refine
 from tenderlake.plans.silver import TENDERS, open_silver
 from tenderlake.plans.star_schema import STAR_TABLES, resume_warehouse
@@ -43,16 +47,37 @@ def test_a_stopped_build_is_finished_refined_and_served_through_the_catalog(spar
     assert 0 < n_served < sizes[facts[1]] and largest <= 1e6
 
 
+@pytest.mark.parametrize("database", [None, "live"])
+def test_a_failed_rebuild_leaves_the_last_table_and_its_views_in_service(spark, tmp_path, database):
+    def replace(n_rows, failing_row=-1):
+        value = F.when(F.col("id") == failing_row, F.raise_error("made-up fault")).otherwise(F.col("id"))
+        warehouse.write("numbers", spark.range(0, n_rows, 1, 4).select(value.alias("n")))
+
+    if database:
+        spark.sql(f"CREATE DATABASE {database} LOCATION '{tmp_path}/catalog'")
+    warehouse = open_warehouse(spark, str(tmp_path), database)
+    replace(10)
+    running_query = warehouse.create_view("even_numbers", "numbers", "SELECT * FROM {table} WHERE n % 2 = 0")
+    with pytest.raises(PySparkException, match="made-up fault"):
+        replace(100_000, failing_row=99_999)
+    assert warehouse.view("even_numbers").count() == 5
+    assert open_warehouse(spark.newSession(), str(tmp_path)).read("numbers").count() == 10
+
+    replace(20)
+    assert (warehouse.view("even_numbers").count(), running_query.count()) == (10, 5)
+    assert [row.folder[-1] for row in expired_versions(spark, str(tmp_path)).collect()] == ["1", "2"]
+
+
 def test_gold_reads_silver_files_with_differing_columns_by_name(spark, tmp_path):
     typed = open_silver(spark, str(tmp_path))
     typed.write(TENDERS, spark.sql("SELECT 'a' AS CodigoExterno, 'rm' AS RegionUnidad"))
     later = spark.sql("SELECT 5D AS MontoEstimado, 'Salud' AS Sector, 'b' AS CodigoExterno")
-    later.write.mode("append").parquet(typed.table(TENDERS).path)
+    later.write.mode("append").parquet(typed.table(TENDERS).layout().folder)
     facts = gold_tenders(spark, str(tmp_path), output=str(tmp_path))
     expected = [("a", "METROPOLITANA", None, None), ("b", None, "SALUD", 5.0)]
     assert_same_rows(facts.select("codigo_externo", "region", "sector", "MontoEstimado"), expected)
 
-    found = {row.tabla: (row.estado, row.filas) for row in lake_inventory(spark, str(tmp_path)).collect()}
+    found = {row.tabla: (row.estado, row.filas) for row in table_inventory(spark, str(tmp_path)).collect()}
     assert (found["fact_licitaciones"], found["ordenes"]) == (("OK", 2), ("FALTA", None))
 
 
@@ -89,6 +114,23 @@ def test_order_loads_may_come_late_overlap_and_repeat(spark, tmp_path):
         assert_same_rows(merge(*load), [("a", "1"), ("b", "1"), ("b", "1"), ("c", "1")])
 
 
+def test_a_load_reads_and_rewrites_only_the_months_of_its_orders(spark, tmp_path):
+    def merge(periodo, *lines):
+        schema = "periodo date, ID string, FechaCreacion string, "
+        schema += "IDItem string, Estado string, RutSucursal string, totalLineaNeto string"
+        return merge_load(str(tmp_path), literal_rows(spark, [(periodo, *line, *"1111") for line in lines], schema))
+
+    merge("2024-03-01", ("a", "2024-01-05"), ("b", "2024-02-05"), ("c", "2024-02-06"))
+    # Made-up damage that any reading of January would trip over.
+    (january,) = tmp_path.glob("lines/*/year=2024/month=01/*.parquet")
+    content = january.read_bytes()
+    january.write_bytes(bytes(len(content)))
+    current = merge("2024-04-01", ("b", "2024-04-05"))
+    january.write_bytes(content)
+    assert sorted(month.name for month in tmp_path.glob("lines/*2/year=2024/*")) == ["month=02", "month=04"]
+    assert_same_rows(current.select("id_oc", F.month("created")), [("a", 1), ("b", 4), ("c", 2)])
+
+
 def test_a_year_is_merged_into_the_history_once_and_can_be_corrected(spark, tmp_path):
     def merge(*filings):
         schema = "rut_cuerpo bigint, valid_from bigint, nombre_empresa string, region string, tramo_ventas bigint"

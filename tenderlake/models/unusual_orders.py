@@ -8,9 +8,10 @@ order being scored. Surprise is measured in nats, so the four parts add up to on
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tenderlake.analytics.facts import read_spend_lines
+from tenderlake.analytics.facts import read_spend_lines, spend_lines
 from tenderlake.functions.columns import named
-from tenderlake.operators.joins import join_skewed
+from tenderlake.operators.joins import join_null_safe, join_skewed
+from tenderlake.sources.tables import RECURRING_ORDERS, read_table
 from tenderlake.storage.scratch import materialize
 
 # The market's habits weigh as much as this many orders of the buyer's own.
@@ -22,22 +23,19 @@ _LEAST_VARIANCE = 0.01
 # The categorical habits, each with the column that shows it.
 _HABITS = {"supplier": "supplier", "timing": "weekday", "product": "segment"}
 
+_ORDER = ["buyer", "id_oc"]
+
 
 def score_orders(lines: DataFrame) -> DataFrame:
     """One row per buyer and order of the spend lines, with its surprises, their sum and its rank for the buyer.
 
-    An order's supplier and segment are those of its largest line.
+    Every line counts, however small: an order is as surprising as the most surprising of its suppliers, weekdays
+    and segments, and ``supplier`` and ``segment`` name those.
     """
-    main_line = F.max(F.struct("spend", "supplier", "segment"))
-    summary = named(
-        day=F.min("day"), amount=F.sum("spend"), supplier=main_line["supplier"], segment=main_line["segment"]
-    )
-    orders = materialize(
-        lines.dropna(subset="buyer")
-        .groupBy("buyer", F.col("order").alias("id_oc"))
-        .agg(*summary)
-        .withColumns({"weekday": F.weekday("day"), "size": F.signum("amount") * F.log1p(F.abs("amount"))})
-    )
+    lines = lines.dropna(subset="buyer").withColumns({"id_oc": F.col("order"), "weekday": F.weekday("day")})
+    parts = materialize(lines.groupBy(*_ORDER, *_HABITS.values()).agg(*named(day=F.min("day"), spend=F.sum("spend"))))
+    totals = parts.groupBy(_ORDER).agg(*named(day=F.min("day"), amount=F.sum("spend")))
+    orders = materialize(totals.withColumn("size", F.signum("amount") * F.log1p(F.abs("amount"))))
     n_market, market_mean, market_variance = orders.agg(F.count("*"), F.avg("size"), F.var_pop("size")).first()
 
     deviation = F.col("size") - F.lit(market_mean)
@@ -50,15 +48,15 @@ def score_orders(lines: DataFrame) -> DataFrame:
         "amount_surprise", (deviation - mean) ** 2 / F.greatest(variance, F.lit(_LEAST_VARIANCE)) / 2
     )
     for habit, column in _HABITS.items():
-        value = F.coalesce(F.col(column).cast("string"), F.lit(""))
-        own = orders.groupBy("buyer", value.alias("value")).agg(F.count("*").alias("n_own"))
-        frequencies = join_skewed(own, own.groupBy("value").agg(F.sum("n_own").alias("n_all")), ["value"])
+        choices = parts.select(*_ORDER, column).distinct()
+        own = choices.groupBy("buyer", column).agg(F.count("*").alias("n_own"))
+        frequencies = join_null_safe(own, own.groupBy(column).agg(F.sum("n_own").alias("n_all")), [column])
         chance = (F.col("n_own") - 1 + F.col("n_all") / n_market * _PRIOR_ORDERS) / F.col("weight")
-        scored = (
-            join_skewed(scored.withColumn("value", value), frequencies, ["buyer", "value"])
-            .withColumn(f"{habit}_surprise", -F.log(chance))
-            .drop("value", "n_own", "n_all")
-        )
+        rated = join_skewed(frequencies, buyers, ["buyer"]).select("buyer", column, *named(surprise=-F.log(chance)))
+        worst = F.max(F.struct("surprise", column))
+        by_order = join_null_safe(choices, rated, ["buyer", column]).groupBy(_ORDER)
+        verdict = [worst[column].alias(column), worst["surprise"].alias(f"{habit}_surprise")]
+        scored = scored.join(by_order.agg(*verdict), _ORDER)
 
     surprises = {part: F.col(f"{part}_surprise") for part in ("amount", *_HABITS)}
     largest = F.greatest(*(F.struct(named(size=surprise, part=F.lit(part))) for part, surprise in surprises.items()))
@@ -72,6 +70,11 @@ def order_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_orders(read_spend_lines(spark, data_dir, "buyer", "supplier", "segment"))
 
 
+def recurring_order_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank in the same way the orders of the buyers with settled habits, where a break stands out most."""
+    return score_orders(spend_lines(read_table(spark, data_dir, RECURRING_ORDERS), "buyer", "supplier", "segment"))
+
+
 def _ranked(scored: DataFrame) -> DataFrame:
     """Add the ``rank`` by score within the buyer. It is counted over distinct scores, which are few."""
     higher = Window.partitionBy("buyer").orderBy(F.desc("score"))

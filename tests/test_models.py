@@ -1,5 +1,6 @@
 """The models, by their accuracy on held-out rows and by what they must not depend on."""
 
+import shutil
 from datetime import date, timedelta
 
 import numpy as np
@@ -9,7 +10,7 @@ from tenderlake.models.bid_wins import FIRST_SCORED_DAY, bid_win_model, dated_bi
 from tenderlake.models.demand import demand_forecast, forecast_year
 from tenderlake.models.segments import assign_segments, supplier_segments
 from tenderlake.models.trades import classify_trades, tender_trade_classifier
-from tenderlake.models.unusual_orders import order_anomaly_model, score_orders
+from tenderlake.models.unusual_orders import order_anomaly_model, recurring_order_anomalies, score_orders
 from tenderlake.operators.frames import literal_rows
 from tenderlake.sources.tables import read_region_map, read_table
 from tenderlake.storage.scratch import materialize
@@ -114,7 +115,8 @@ def test_planted_unusual_orders_rank_first_for_the_right_reason(spark):
     planted = [
         ("amount", 1, 10, "61", monday, 5e6),
         ("supplier", 1, 20, "61", monday, 1_100),
-        ("product", 1, 10, "83", monday, 1_100),
+        ("product", 1, 10, "61", monday, 1_000),
+        ("product", 1, 10, "83", monday, 100),
         ("timing", 1, 10, "61", monday + timedelta(days=6), 1_100),
     ]
     schema = "order string, buyer bigint, supplier bigint, segment string, day date, spend double"
@@ -123,6 +125,20 @@ def test_planted_unusual_orders_rank_first_for_the_right_reason(spark):
     assert all(row.id_oc == row.main_reason and row.rank <= 4 for row in rows[:4])
 
 
+def test_a_rare_segment_on_a_minor_line_lifts_an_order_of_a_settled_buyer(spark, data_root, tmp_path):
+    data_dir = str(data_root / "sf0.01")
+    orders = spark.read.parquet(f"{data_dir}/ordenes_recurrentes.parquet")
+    orders.selectExpr("*", "'' AS UnidadMedida", "'' AS precioNeto").write.parquet(f"{tmp_path}/ordenes_compra.parquet")
+    shutil.copy(f"{data_dir}/mapeo_regiones.parquet", tmp_path)
+    sql = """SELECT DISTINCT id_oc
+        FROM (SELECT buyer, id_oc, segment, sum(spend) AS part FROM @spend_lines GROUP BY ALL)
+        QUALIFY count(*) OVER (PARTITION BY buyer, segment) = 1 AND count(*) OVER (PARTITION BY buyer) > 30
+        AND part < max(part) OVER (PARTITION BY id_oc) AND segment IS NOT NULL AND buyer IS NOT NULL"""
+    scores = {row.id_oc: row.score for row in recurring_order_anomalies(spark, data_dir).collect()}
+    odd = [scores[order] for (order,) in exact(sql, str(tmp_path))]
+    assert odd and np.median(odd) > np.quantile(list(scores.values()), 0.8)
+
+
 def test_every_order_with_a_buyer_gets_a_finite_score(spark, awkward_data):
     rows = order_anomaly_model(spark, awkward_data).collect()
     expected = exact("SELECT DISTINCT id_oc, buyer FROM @spend_lines WHERE buyer IS NOT NULL", awkward_data)

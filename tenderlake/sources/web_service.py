@@ -1,134 +1,106 @@
-"""Extraction from the procurement web service into the raw folder.
+"""Asking the procurement web service, and keeping every reply in a log.
 
-Each page of a reply becomes a CSV drop named ``api/<dataset>/<period>_<page>-of-<pages>.csv``. A file
-appears whole or not at all, so the raw folder itself tells a later run what is left to fetch.
+A listing is what one account (``canal``) is told about one ``dataset`` and month (``periodo``). It comes in pages,
+and since a month keeps changing, it is asked for anew in every numbered extraction (``ronda``). The replies for a
+page are logged whole or not at all, so the log itself tells a later run what is left to fetch.
 """
 
-import csv
-import io
-import json
 import time
 import urllib.request
+import uuid
 from collections.abc import Callable
-from contextlib import AbstractContextManager
 from dataclasses import dataclass
+from http import HTTPStatus
 from http.client import HTTPException
-from typing import Any, BinaryIO
+from json import loads
+from urllib.error import HTTPError
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from tenderlake.functions.columns import named
-from tenderlake.functions.paths import dataset_of
-from tenderlake.sources.archives import describe_error
-from tenderlake.sources.file_tasks import FileRow, atomic_output, extend_files, inside
-from tenderlake.sources.inspection import DROP_SEPARATOR
-from tenderlake.sources.raw_folder import list_files
+from tenderlake.sources.file_tasks import FileRow, atomic_output, for_each_file
+from tenderlake.sources.replies import LISTING, PAGE, PAGES_KEY, RECORDS_KEY, REPLY_SCHEMA, page_outcomes
 from tenderlake.storage.folders import Folder
-from tenderlake.storage.scratch import materialize
-
-_BATCH_FOLDER = "api"
-_PAGE_FILE = r"/(\d{4}-\d\d-\d\d)_(\d+)-of-(\d+)\.csv\z"
-_REQUEST_ERRORS = (OSError, HTTPException, ValueError, KeyError, TypeError)
-
-
-def _open_url(url: str) -> AbstractContextManager[BinaryIO]:
-    return urllib.request.urlopen(url, timeout=60)
+from tenderlake.storage.scratch import materialize, scratch_scope
 
 
 @dataclass(frozen=True)
 class Service:
-    """How to ask the web service.
+    """How to ask. ``ask`` gets a request as a row of the log, and returns status and body, or None for both."""
 
-    ``url_template`` may use ``{dataset}``, ``{page}`` (from 1) and the date ``{period}``, for example as
-    ``{period:%d%m%Y}``. A reply is a JSON object with its records under ``records_key`` and, if there are
-    several pages, their number under ``pages_key``.
-    """
-
-    url_template: str
-    records_key: str = "Listado"
-    pages_key: str = "Paginas"
+    ask: Callable[[FileRow], tuple[int | None, str | None]]
     max_connections: int = 8
     attempts: int = 4
     first_pause_seconds: float = 1.0
-    open_url: Callable[[str], AbstractContextManager[BinaryIO]] = _open_url
 
+    @classmethod
+    def at(cls, url_template: str, **settings: float) -> "Service":
+        """The service at an address with fields such as ``{dataset}``, ``{periodo:%d%m%Y}`` and ``{pagina}``."""
+
+        def ask(request: FileRow) -> tuple[int | None, str | None]:
+            try:
+                with urllib.request.urlopen(url_template.format(**request), timeout=60) as reply:
+                    return reply.status or HTTPStatus.OK, reply.read().decode(errors="replace")
+            except HTTPError as refusal:
+                return refusal.code, None
+            except (OSError, HTTPException):
+                return None, None
+
+        return cls(ask, **settings)
 
-def extract_periods(periods: DataFrame, master: DataFrame, service: Service, raw_folder: str) -> DataFrame:
-    """Fetch the pages that the raw folder lacks for each ``dataset`` and ``period``, and report on each.
 
-    Drops get the columns of the master schema, followed by any others that the service sends. A page
-    that keeps failing is reported and left for the next run.
+def read_log(spark: SparkSession, log_folder: str) -> DataFrame:
+    Folder(spark, log_folder).create()
+    return spark.read.schema(REPLY_SCHEMA).option("recursiveFileLookup", True).parquet(log_folder)
+
+
+@scratch_scope()
+def fetch_listings(listings: DataFrame, extraction: int, service: Service, log_folder: str) -> None:
+    """Fetch the pages of the listings that have no good reply in this extraction yet.
+
+    A page that keeps failing is left for the next run. A higher ``extraction`` asks for every page afresh.
     """
-    spark, key = periods.sparkSession, ["dataset", "period"]
-    folder = Folder(spark, f"{raw_folder}/{_BATCH_FOLDER}")
-    folder.create()
-    root = folder.uri()
-    in_order = F.array_sort(F.collect_set(F.struct("posicion", "columna")))["columna"]
-    headers = master.groupBy("dataset").agg(in_order.alias("header"))
-    periods = materialize(periods.select(key).distinct())
-
-    def fetch_missing(wanted: DataFrame, known: DataFrame) -> DataFrame:
-        missing = wanted.join(known, [*key, "page"], "anti").join(headers, "dataset", "left")
-        fetched = extend_files(
-            missing.repartition(service.max_connections),
-            lambda page: _fetch(page, service, root),
-            "n_pages int, n_records bigint, error string",
-        )
-        return known.unionByName(materialize(fetched.drop("header")), allowMissingColumns=True)
+    spark = listings.sparkSession
+    folder = Folder(spark, f"{log_folder}/{extraction:06d}").uri()
+    schema = to_arrow_schema(StructType.fromDDL(REPLY_SCHEMA))
+    listings = listings.select(*LISTING, F.lit(extraction).alias("ronda")).distinct()
+
+    def fetch(page: FileRow) -> None:
+        replies = pa.Table.from_pylist(_ask_until_good(page, service), schema)
+        with atomic_output(f"{folder}/{uuid.uuid4().hex}.parquet") as file:
+            pq.write_table(replies, file, compression="zstd")
+
+    def fetch_missing(wanted: DataFrame, outcomes: DataFrame) -> None:
+        missing = wanted.join(outcomes, PAGE, "left").where(F.col("good_attempt").isNull())
+        for_each_file(missing.repartition(service.max_connections), fetch)
 
     # The first page tells how many there are; the others are then fetched in parallel.
-    pages = materialize(_pages_present(list_files(spark, root)).join(periods, key, "semi"))
-    pages = fetch_missing(periods.withColumn("page", F.lit(1)), pages)
-    announced = pages.groupBy(key).agg(F.max("n_pages").alias("n_pages"))
-    pages = fetch_missing(announced.select(*key, F.explode(F.sequence(F.lit(1), "n_pages")).alias("page")), pages)
-    return pages.groupBy(key).agg(
-        *named(
-            n_pages=F.max("n_pages"),
-            n_kept=F.count("*") - F.count("n_records") - F.count("error"),
-            n_fetched=F.count("n_records"),
-            n_failed=F.count("error"),
-            n_new_records=F.zeroifnull(F.sum("n_records")),
-            error=F.min("error"),
-        )
-    )
-
-
-def _pages_present(files: DataFrame) -> DataFrame:
-    period, page, n_pages = (F.regexp_extract("path", _PAGE_FILE, group) for group in (1, 2, 3))
-    parts = named(period=period.try_cast("date"), page=page.try_cast("int"), n_pages=n_pages.try_cast("int"))
-    return files.where(F.col("path").rlike(_PAGE_FILE)).select(dataset_of("path").alias("dataset"), *parts)
-
-
-def _fetch(page: FileRow, service: Service, root: str) -> FileRow:
-    url = service.url_template.format(dataset=page["dataset"], period=page["period"], page=page["page"])
-    try:
-        records, n_pages = _request(url, service)
-    except _REQUEST_ERRORS as error:
-        return {"error": describe_error(error)}
-
-    text = io.StringIO()
-    header = list(dict.fromkeys([*(page["header"] or ()), *(name for record in records for name in record)]))
-    writer = csv.writer(text, delimiter=DROP_SEPARATOR)
-    writer.writerows([header, *([_as_text(record.get(name)) for name in header] for record in records)])
-    name = f"{page['period'].isoformat()}_{page['page']:05d}-of-{n_pages:05d}.csv"
-    with atomic_output(inside(root, f"{page['dataset']}/{name}")) as drop:
-        drop.write(text.getvalue().encode(errors="replace"))
-    return {"n_pages": n_pages, "n_records": len(records)}
-
-
-def _request(url: str, service: Service, attempt: int = 1) -> tuple[list[dict], int]:
-    """The records and the number of pages in a reply, asking again after a pause that doubles each time."""
+    fetch_missing(listings.withColumn("pagina", F.lit(1)), page_outcomes(read_log(spark, folder)))
+    outcomes = materialize(page_outcomes(read_log(spark, folder)).join(listings, LISTING, "semi"))
+    announced = outcomes.where(F.col("pagina") == 1).withColumn("pagina", F.explode(F.sequence(F.lit(1), "n_pages")))
+    fetch_missing(announced.select(PAGE), outcomes)
+
+
+def _ask_until_good(page: FileRow, service: Service) -> list[FileRow]:
+    """The replies for one page, asking again after a pause that doubles each time."""
+    replies = []
+    for attempt in range(service.attempts):
+        time.sleep(attempt and service.first_pause_seconds * 2 ** (attempt - 1))
+        request = page | {"intento": (page["last_attempt"] or 0) + attempt + 1}
+        status, body = service.ask(request)
+        replies.append(request | {"estado_http": status, "cuerpo": body})
+        if status == HTTPStatus.OK and _looks_whole(body):
+            break
+    return replies
+
+
+def _looks_whole(body: str | None) -> bool:
     try:
-        with service.open_url(url) as stream:
-            reply = json.load(stream, parse_float=str)
-        return [dict(record) for record in reply[service.records_key]], max(1, int(reply.get(service.pages_key, 1)))
-    except _REQUEST_ERRORS:
-        if attempt >= service.attempts:
-            raise
-    time.sleep(service.first_pause_seconds * 2 ** (attempt - 1))
-    return _request(url, service, attempt + 1)
-
-
-def _as_text(value: Any) -> str | None:
-    return value if value is None or isinstance(value, str) else json.dumps(value, ensure_ascii=False)
+        content = loads(body)
+        return type(content[PAGES_KEY]) is int and content[PAGES_KEY] > 0 and isinstance(content[RECORDS_KEY], list)
+    except (ValueError, KeyError, TypeError):
+        return False

@@ -22,6 +22,13 @@ _HOT_VALUES = {
     "sii_empresas": {"rut": "76063553"},
 }
 
+# Made-up replies of the web service, of which only the first is good.
+_REPLY_BODIES = [
+    *(f'{{"paginas": {n_pages}, "registros": []}}' for n_pages in ("1", "0", "-1", "1.5", '"1"', "true", "null")),
+    *(f'{{"paginas": 1, "registros": {records}}}' for records in ("null", "{}", '"[]"', "[")),
+    *("[]", "", "<html>", "{'paginas': 1, 'registros': []}", '{"Paginas": 1, "registros": []}', None),
+]
+
 
 def read_rows(data_dir: str | Path, table: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
@@ -89,6 +96,11 @@ def write_awkward_tables(source: Path, target: Path) -> None:
         ],
         "esquema_maestro": [{"dataset": "sin archivos", "columna": "a", "posicion": 0}],
         "mapeo_regiones": [],
+        "respuestas_api": [
+            {"canal": -1, "dataset": "licitaciones", "periodo": date(2024, 1, 1), "ronda": n, "pagina": 1, "intento": 1}
+            | {"estado_http": 200, "cuerpo": body}
+            for n, body in enumerate(_REPLY_BODIES)
+        ],
     }
     for table, hot_values in _HOT_VALUES.items():
         rows = read_rows(source, table)

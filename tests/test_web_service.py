@@ -3,43 +3,51 @@
 import json
 
 from tenderlake.operators.frames import literal_rows
-from tenderlake.sources.web_service import Service, extract_periods
+from tenderlake.plans.extraction import publish_drops
+from tenderlake.sources.web_service import Service, fetch_listings, read_log
 from tests import brute_force
 from tests.awkward_data import files_in, write_files
 from tests.comparing import assert_same_rows
 
 
-def test_pages_become_drops_and_a_later_run_fetches_only_what_failed(spark, tmp_path):
-    def reply(records, n_pages):
-        return json.dumps({"Listado": records, "Paginas": n_pages}).encode()
+def reply(n_pages, *records):
+    return json.dumps({"registros": records, "paginas": n_pages}).encode()
 
-    def extract():
-        report = extract_periods(periods, master, service, str(tmp_path / "raw"))
-        return report.selectExpr("day(period)", "n_pages", "n_kept", "n_fetched", "n_failed", "n_new_records")
 
-    replies = {
-        "orders/01062024-1": reply([{"Nombre": 'a;"ñ"\nb', "ID": 1}, {"ID": 2.5, "new": True}], 3),
-        "orders/01062024-2": b'{"Listado": [',
-        "orders/01062024-3": reply([], 3),
-    }
-    url = f"file://{write_files(tmp_path / 'service', replies)}/{{dataset}}/{{period:%d%m%Y}}-{{page}}"
-    service = Service(url, attempts=2, first_pause_seconds=0.01, max_connections=2)
-    periods = literal_rows(spark, [("orders", "2024-06-01"), ("orders", "2024-06-02")], "dataset string, period date")
-    columns = [("orders", "Nombre", 1), ("orders", "ID", 0)]
+def test_extractions_resume_and_replace_each_other_with_every_record_once(spark, tmp_path):
+    def extract(extraction, replies):
+        folder = write_files(tmp_path / "service", replies)
+        service = Service.at(f"file://{folder}/{{periodo:%m}}-{{pagina}}", attempts=2, first_pause_seconds=0.01)
+        fetch_listings(listings, extraction, service, f"{tmp_path}/log")
+        report = publish_drops(read_log(spark, f"{tmp_path}/log"), master, f"{tmp_path}/raw")
+        return report.selectExpr("month(periodo)", "status", "ronda", "n_requests", "n_records")
+
+    def drops():
+        return {path: brute_force.RawFile(path, text).records for path, text in files_in(tmp_path / "raw").items()}
+
+    months = [(1, "orders", "2024-06-01"), (1, "orders", "2024-07-01")]
+    listings = literal_rows(spark, months, "canal bigint, dataset string, periodo date")
+    columns = [("orders", "Año fin", 1), ("orders", "ID", 0)]
     master = literal_rows(spark, columns, "dataset string, columna string, posicion int")
-    assert_same_rows(extract(), [(1, 3, 0, 2, 1, 2), (2, None, 0, 0, 1, 0)])
-
-    mended = {"orders/01062024-1": b"", "orders/01062024-2": reply([{"ID": 3}], 3), "orders/02062024-1": reply([], 0)}
-    write_files(tmp_path / "service", mended)
-    assert_same_rows(extract(), [(1, 3, 2, 1, 0, 1), (2, 1, 0, 1, 0, 0)])
-    drops = {path: brute_force.RawFile(path, content).records for path, content in files_in(tmp_path / "raw").items()}
-    assert drops == {
-        "api/orders/2024-06-01_00001-of-00003.csv": [
-            ["ID", "Nombre", "new"],
-            ["1", 'a;"ñ"\nb', ""],
-            ["2.5", "", "true"],
-        ],
-        "api/orders/2024-06-01_00002-of-00003.csv": [["ID", "Nombre"], ["3", ""]],
-        "api/orders/2024-06-01_00003-of-00003.csv": [["ID", "Nombre"]],
-        "api/orders/2024-06-02_00001-of-00001.csv": [["ID", "Nombre"]],
+    first = {"Anno_fin": 'a;"ñ"\nb', "ID": "1", "Lineas": [{"item": "x"}, {"item": None}]}
+    june = {"06-1": reply(3, first, {"ID": "2"}), "06-2": b'{"registros": [', "06-3": reply(3, {"ID": "4"})}
+    assert_same_rows(extract(1, june), [(6, "failed", None, 4, None), (7, "failed", None, 2, None)])
+    assert drops() == {}
+
+    mended = {"06-1": b"", "06-2": reply(3, {"ID": "2"}, {"ID": "3", "Lineas": []}), "07-1": reply(1, {"ID": "7"})}
+    assert_same_rows(extract(1, mended), [(6, "current", 1, 5, 4), (7, "current", 1, 3, 1)])
+    header, order = ["ID", "Año fin"], ["1", first["Anno_fin"]]
+    complete = {
+        "api-1/orders/2024-06_00001.csv": [[*header, "item"], [*order, "x"], [*order, ""], ["2", "", ""]],
+        "api-1/orders/2024-06_00002.csv": [header, ["3", ""]],
+        "api-1/orders/2024-06_00003.csv": [header, ["4", ""]],
+        "api-1/orders/2024-07_00001.csv": [header, ["7", ""]],
     }
+    assert drops() == complete
+
+    # June shrinks to one page, and July grows to two, of which the second fails at first.
+    changed = {"06-1": reply(1, {"ID": "4"}), "07-1": reply(2, {"ID": "8"}, {"ID": "9"})}
+    assert_same_rows(extract(2, changed), [(6, "current", 2, 6, 1), (7, "stale", 1, 6, 1)])
+    assert sorted(record[0] for records in drops().values() for record in records[1:]) == ["4", "7"]
+    extract(2, {"07-2": reply(2, {"ID": "7"})})
+    assert sorted(record[0] for records in drops().values() for record in records[1:]) == ["4", "7", "8", "9"]

@@ -30,7 +30,9 @@ LINE_FIELDS = {
     "item": (clean_text, "IDItem"),
     "tender": (clean_text, "CodigoLicitacion"),
     "buyer": (rut_body, "RutUnidadCompra"),
+    "buyer_name": (upper_text, "UnidadCompra"),
     "supplier": (rut_body, "RutSucursal"),
+    "supplier_name": (upper_text, "NombreProveedor"),
     "region": (upper_text, "RegionUnidadCompra"),
     "supplier_region": (upper_text, "RegionProveedor"),
     "product": (product_code, "codigoProductoONU"),
@@ -59,7 +61,9 @@ TENDER_FIELDS = {
     "estimated_amount": (parse_amount, "MontoEstimado"),
     "awarded_amount": (parse_amount, "Monto_Estimado_Adjudicado"),
     "product": (product_code, "CodigoProductoONU"),
+    "item": (clean_text, "CodigoItem"),
     "bidder": (rut_body, "RutProveedor"),
+    "offered_price": (parse_amount, "MontoUnitarioOferta"),
     "awarded_quantity": (parse_amount, "CantidadAdjudicada"),
 }
 

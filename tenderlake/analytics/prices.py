@@ -3,15 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tenderlake.analytics.facts import read_spend_lines
+from tenderlake.analytics.facts import read_spend_lines, read_tender_rows
 from tenderlake.functions.columns import named
 from tenderlake.functions.text import product_segment
+from tenderlake.operators.deliveries import without_superseded
 from tenderlake.operators.joins import join_skewed
 from tenderlake.operators.median import exact_median
+from tenderlake.operators.ranking import with_rank
 from tenderlake.storage.scratch import materialize
 
 _GOOD = ["product", "unit"]
 _PERCENTILES = (25, 50, 75, 95)
+_STANDARD_ERRORS_FOR_95_PERCENT = 1.96
 
 
 def price_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,5 +52,40 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str, *, accuracy: int
     return ranges.select(*_GOOD, "n_lines", *columns)
 
 
+def direct_purchase_premium(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate per segment how much more direct purchases pay for the same goods, with a 95% confidence interval.
+
+    The log price is regressed on the flag with an intercept for each good and year. That takes only the sums of
+    squares within those cells, so the lines are aggregated once and no model is trained.
+    """
+    lines = _priced_lines(spark, data_dir, "is_direct").dropna(subset="is_direct")
+    y, x = F.log("price"), F.col("is_direct").cast("double")
+    sums = {"n_lines": F.count("*"), "n_direct": F.count_if("is_direct")}
+    sums |= {"xx": F.regr_sxx(y, x), "xy": F.regr_sxy(y, x), "yy": F.regr_syy(y, x)}
+    cells = lines.groupBy(*_GOOD, "year").agg(*named(**sums)).where(F.col("n_direct").between(1, F.col("n_lines") - 1))
+    segments = cells.groupBy(product_segment("product").alias("segment")).agg(
+        *named(n_cells=F.count("*"), **{name: F.sum(name) for name in sums})
+    )
+    slope = F.col("xy") / F.col("xx")
+    unexplained = F.greatest(F.col("yy") - slope * F.col("xy"), F.lit(0.0))
+    variance = F.try_divide(unexplained, F.col("n_lines") - F.col("n_cells") - 1) / F.col("xx")
+    margin = _STANDARD_ERRORS_FOR_95_PERCENT * F.sqrt(variance)
+    ratios = named(price_ratio=F.exp(slope), ratio_low=F.exp(slope - margin), ratio_high=F.exp(slope + margin))
+    return segments.select("segment", "n_cells", "n_lines", "n_direct", *ratios)
+
+
+def offer_price_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place every offer among its rivals for a tender's item: how far losers missed, and where the cheapest lost."""
+    item, price = ["tender", "item"], F.col("price")
+    rows = materialize(read_tender_rows(spark, data_dir, "item", "bidder", "offered_price", "awarded_quantity"))
+    priced = without_superseded(rows.dropna(subset=["item", "bidder"]).where("offered_price > 0"), rows, "tender")
+    summary = named(price=F.min("offered_price"), won=F.count_if(F.col("awarded_quantity") > 0) > 0)
+    offers = materialize(priced.groupBy(*item, F.col("bidder").alias("supplier")).agg(*summary))
+    items = offers.groupBy(item).agg(*named(n_offers=F.count("*"), winning_price=F.min(F.when(F.col("won"), price))))
+    against_winner = named(price_ratio=price / F.col("winning_price"), passed_over=price < F.col("winning_price"))
+    placed = join_skewed(with_rank(offers, item, "price", "price_rank"), items, item)
+    return placed.select(*offers.columns, "n_offers", "price_rank", "winning_price", *against_winner)
+
+
 def _priced_lines(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
     return read_spend_lines(spark, data_dir, *_GOOD, "price", *fields).dropna(subset=_GOOD).where("price > 0")

@@ -5,11 +5,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from tenderlake.analytics import activity, bidders, facts, identity, prices, risk, spend, suppliers, tenders
-from tenderlake.audits import columns, keys, migration, order_totals, parsing, raw_files, raw_records
+from tenderlake.audits import columns, keys, lake_state, migration, order_totals, parsing, raw_files, raw_records
 from tenderlake.models import bid_wins, demand, segments, trades, unusual_orders
 from tenderlake.plans import (
     company_history,
     current_orders,
+    dashboard_model,
+    extraction,
     gold,
     lake,
     landing,
@@ -29,6 +31,8 @@ type Job = Callable[..., DataFrame]
 
 JOB_GROUPS: dict[str, tuple[Job, ...]] = {
     "Raw files": (
+        extraction.extract_from_service,
+        extraction.api_reply_audit,
         raw_files.raw_file_profile,
         raw_files.raw_schema_extract,
         raw_files.schema_drift_report,
@@ -41,6 +45,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         staging.stage_csv_zip,
         staging.stage_registry_txt,
         staging.staging_row_counts,
+        lake_state.validate_staging,
         staged_tables.raw_to_staged_tables,
         width_gate.schema_width_gate,
         packed_bidders.packed_bidders_repair,
@@ -56,7 +61,8 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
     ),
     "Warehouse": (
         lake.raw_to_warehouse,
-        lake.lake_inventory,
+        lake_state.table_inventory,
+        lake_state.expired_versions,
         star_schema.warehouse_build,
         star_schema.resume_warehouse,
         gold.gold_companies,
@@ -72,6 +78,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         refine.outliers_nulled,
         current_orders.orders_monthly_upsert,
         company_history.company_history,
+        dashboard_model.refresh_dashboard_model,
     ),
     "Data quality": (
         keys.rut_normalize_validate,
@@ -114,6 +121,8 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         prices.price_index,
         prices.unit_price_anomalies,
         prices.approx_price_quantiles,
+        prices.direct_purchase_premium,
+        prices.offer_price_position,
         tenders.tender_competition,
         tenders.award_savings,
         tenders.tender_working_days,
@@ -133,6 +142,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         demand.demand_forecast,
         trades.tender_trade_classifier,
         unusual_orders.order_anomaly_model,
+        unusual_orders.recurring_order_anomalies,
     ),
 }
 

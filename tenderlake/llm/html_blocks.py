@@ -23,14 +23,13 @@ NOT_SHOWN = frozenset(
 )
 FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 NAMING_ATTRIBUTES = frozenset("class id itemprop role".split())
-# Words in those attributes that name page furniture, and that name the article.
+# Words in those attributes that name page furniture.
 FURNITURE_WORDS = frozenset(
     "ad ads adsbygoogle advert advertisement advertising banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies copyright disqus footer header masthead menu modal nav navbar "
     "navigation newsletter notice pagination popup promo related replies share sidebar social sponsor sponsored "
     "subscribe toolbar".split()
 )
-ARTICLE_WORDS = frozenset("article articlebody main".split())
 # An element of the first kind ends by itself where one of the second begins.
 ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
 ENDED_BY |= {"tr": {"tr"}} | dict.fromkeys("p h1 h2 h3 h4 h5 h6".split(), TEXT_BLOCKS | CONTAINERS)
@@ -113,6 +112,10 @@ class _PageReader(HTMLParser):
             self._pieces.append(data)
             self._link_chars += self._in_link * len(data.strip())
 
+    def parse_marked_section(self, start: int, report: int = 1) -> int:
+        """Skip ``<![...]>`` as browsers do; the base class would raise on any keyword that it does not know."""
+        return self.parse_bogus_comment(start)
+
     def close(self) -> None:
         super().close()
         while self._open:
@@ -127,13 +130,15 @@ class _PageReader(HTMLParser):
         node = _hash(f"{kind} {parent.children[kind]}" if tag in CONTAINERS else kind, parent.path[-1])
         is_headline = parent.in_article_flow and tag == "header"
         is_furniture = not is_headline and (tag in FURNITURE or not words.isdisjoint(FURNITURE_WORDS))
-        is_article = tag in ARTICLE_WORDS or attributes.get("role") in ARTICLE_WORDS or "articlebody" in words
+        # Some sites wrap everything in a form or a layout class, but a comment may be an article of its own.
+        is_main = "main" in (tag, attributes.get("role")) or "articlebody" in words
+        is_article = is_main or tag == "article"
         is_hidden = "hidden" in attributes or "display:none" in (attributes.get("style") or "").replace(" ", "")
         return _Element(
             tag,
             (*parent.path, node) if len(parent.path) < MAX_DEPTH else parent.path,
             is_hidden=parent.is_hidden or is_hidden,
-            is_furniture=parent.is_furniture or is_furniture,
+            is_furniture=not is_main and (parent.is_furniture or is_furniture),
             in_article=parent.in_article or is_article,
             in_article_flow=is_article or (parent.in_article_flow and tag != "div"),
         )

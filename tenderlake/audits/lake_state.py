@@ -1,5 +1,7 @@
 """Audits of what a lake has stored. They read it and change nothing."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,7 +67,7 @@ def table_inventory(spark: SparkSession, lake: str) -> DataFrame:
         state = table.state()
         return state.value, table.read().count() if state == State.OK else None
 
-    tables = _tables_of(spark, lake)
+    tables = _tables_of(spark, lake, STAR_TABLES)
     lines = [(*name, *found) for name, found in zip(tables, run_concurrently(spark, describe, tables.values()))]
     for layer in ("silver", "gold"):
         lines.append((layer, "TOTAL", None, sum(line[3] or 0 for line in lines if line[0] == layer)))
@@ -74,12 +76,13 @@ def table_inventory(spark: SparkSession, lake: str) -> DataFrame:
 
 def expired_versions(spark: SparkSession, lake: str) -> DataFrame:
     """List the folders that a lake's silver and gold tables no longer use, for a retention policy to remove."""
-    finished = {name: table for name, table in _tables_of(spark, lake).items() if table.is_sealed()}
+    tables = _tables_of(spark, lake, open_warehouse(spark, lake).table_names())
+    finished = {name: table for name, table in tables.items() if table.is_sealed()}
     lines = [(*name, folder) for name, table in finished.items() for folder in table.expired_folders()]
     return literal_rows(spark, lines, "capa string, tabla string, folder string")
 
 
-def _tables_of(spark: SparkSession, lake: str) -> dict[tuple[str, str], VersionedTable]:
+def _tables_of(spark: SparkSession, lake: str, gold_names: Sequence[str]) -> dict[tuple[str, str], VersionedTable]:
     silver, warehouse = open_silver(spark, lake), open_warehouse(spark, lake)
     tables = {("silver", source.table): silver.table(source) for source in SOURCES}
-    return tables | {("gold", name): warehouse.table(name) for name in (*STAR_TABLES, *warehouse.table_names())}
+    return tables | {("gold", name): warehouse.table(name) for name in gold_names}

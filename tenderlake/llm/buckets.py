@@ -14,7 +14,7 @@ from tenderlake.operators.joins import join_skewed
 
 
 def prefix_buckets(elements: DataFrame, threshold: Fraction) -> DataFrame:
-    """Bucket sets, given as rows of ``doc_id`` and ``element``, by their rarest elements. No similar pair is lost.
+    """Bucket sets by their rarest elements, losing no similar pair. Rows are ``doc_id``, ``version`` and ``element``.
 
     In one order of all elements, two similar sets share one among the first few of each (Xiao et al., WWW 2008).
     With the rarest first, boilerplate comes last, and so gathers only documents that consist of little else.
@@ -23,7 +23,7 @@ def prefix_buckets(elements: DataFrame, threshold: Fraction) -> DataFrame:
     shared = F.when(F.col("frequency").isNotNull(), F.struct("frequency", "element"))
     sets = (
         join_skewed(elements, frequencies, ["element"], "left")
-        .groupBy("doc_id")
+        .groupBy("doc_id", "version")
         .agg(*named(size=F.count("*"), shared=F.sort_array(F.collect_list(shared))))
     )
     placed = sets.select("doc_id", "size", F.size("shared").alias("n_shared"), F.posexplode("shared.element"))

@@ -26,7 +26,7 @@ from tenderlake.llm.buckets import pairs_with_leaders, prefix_buckets, unsettled
 from tenderlake.llm.setsketch import REGISTER_TYPE, JointEstimate, sketch_sets
 from tenderlake.llm.shingles import shingle_hashes, shingle_set
 from tenderlake.operators.components import connected_components
-from tenderlake.operators.joins import join_skewed
+from tenderlake.operators.joins import growing_lookup, join_skewed
 from tenderlake.storage.scratch import materialize, materialize_result
 
 
@@ -63,7 +63,7 @@ def near_duplicate_classes(documents: DataFrame, likeness: Likeness = Likeness()
 def drop_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """The rows of the first document of every class, with all their columns."""
     copies = near_duplicate_classes(documents, likeness).where(~F.col("kept"))
-    return documents.join(copies, documents["doc_id"] == copies["doc_id"], "anti")
+    return documents.join(growing_lookup(copies), documents["doc_id"] == copies["doc_id"], "anti")
 
 
 def sketch_documents(texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -92,7 +92,7 @@ def _classes(texts: DataFrame, likeness: Likeness) -> DataFrame:
 
     banded = materialize(_band_buckets(distinct_sets, likeness))
     has_company = banded.groupBy("doc_id").agg((F.max("n_members") > likeness.crowd).alias("crowded"))
-    candidates = materialize(texts.join(has_company, "doc_id"))
+    candidates = materialize(texts.join(growing_lookup(has_company), "doc_id"))
     shingles = _shingles(candidates.where("crowded"), likeness)
     by_rarest = with_leaders(materialize(prefix_buckets(shingles, likeness.threshold)), likeness.threshold)
     members = banded.where(F.col("n_members") <= likeness.crowd).unionByName(materialize(by_rarest))
@@ -127,10 +127,11 @@ def _shingles(texts: DataFrame, likeness: Likeness) -> DataFrame:
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             sets = [shingle_hashes(text, likeness.shingle_words) for text in utf8_texts(batch["text"])]
-            owners = np.repeat(batch["doc_id"].to_numpy(), [len(hashes) for hashes in sets])
-            yield pa.record_batch({"doc_id": owners, "element": np.concatenate(sets).view(np.int64)})
+            owners = batch.drop_columns("text").take(np.repeat(range(len(sets)), [len(hashes) for hashes in sets]))
+            yield owners.append_column("element", pa.array(np.concatenate(sets).view(np.int64)))
 
-    return texts.select("doc_id", "text").mapInArrow(explode, "doc_id long, element long")
+    versions = texts.select("doc_id", F.hash("text").alias("version"), "text").distinct()
+    return versions.mapInArrow(explode, "doc_id long, version int, element long")
 
 
 def _with_both_ends(pairs: DataFrame, documents: DataFrame, columns: list[str]) -> DataFrame:

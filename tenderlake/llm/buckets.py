@@ -1,15 +1,16 @@
-"""Buckets of documents that may be alike, and the few pairs in them that have to be compared.
+"""Buckets of documents that may be alike, and who in them has to be compared with whom.
 
 A member of a bucket is a row of ``bucket``, ``doc_id``, ``size`` (of its set) and ``reach``: the most elements
-that it can share with a partner whom it has to meet in this bucket. Pairs are rows of ``left`` and ``right``.
+that it can share with a partner whom it has to meet in this bucket.
 """
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderlake.functions.columns import named
+from tenderlake.operators.frames import union_all
 from tenderlake.operators.joins import join_skewed
 
 
@@ -42,34 +43,30 @@ def with_leaders(members: DataFrame, threshold: Fraction) -> DataFrame:
         *named(n_members=F.count("*"), least_size=F.min("size"), leader=best["doc_id"])
     )
     led = join_skewed(members, buckets.where(F.col("n_members") > 1), ["bucket"])
-    return led.where(_is_enough(F.col("reach"), F.col("size") + F.col("least_size"), threshold)).drop("least_size")
+    least_union = F.col("size") + F.col("least_size") - F.col("reach")
+    return led.where(F.col("reach") * threshold.denominator >= least_union * threshold.numerator).drop("least_size")
 
 
 def pairs_with_leaders(members: DataFrame) -> DataFrame:
-    return _distinct_pairs(members.where(F.col("doc_id") != F.col("leader")), "doc_id", "leader")
+    """``left`` and ``right``: every member once with each of its leaders."""
+    ends = named(left=F.least("doc_id", "leader"), right=F.greatest("doc_id", "leader"))
+    return members.where(F.col("doc_id") != F.col("leader")).select(ends).distinct()
 
 
-def unsettled_pairs(members: DataFrame, classes: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs that could still unite two of the ``classes`` (``doc_id`` and ``class``) found through leaders.
+def unsettled_circles(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """Who still has to meet whom, once the links to leaders have given ``classes`` (``doc_id`` and ``class``).
 
-    Only a member outside its leader's class looks for partners, and only among those of other classes with
-    whom it has enough reach. A crowded bucket is a hot key of this join, which Spark splits over tasks.
+    Only a stray, a member outside its leader's class, can have a link that unites two classes. A leader's buckets
+    that hold one are merged into a circle. Rows are ``leader``, ``doc_id``, ``size``, ``class`` and ``is_seeker``:
+    all members of a circle with false, and its strays once more with true.
     """
 
     def with_class(rows: DataFrame, of: str, name: str) -> DataFrame:
         return join_skewed(rows, classes.toDF(of, name), [of], "left").withColumn(name, F.coalesce(name, of))
 
-    followers = with_class(members.where(F.col("doc_id") != F.col("leader")), "doc_id", "class")
+    followers = members.where((F.col("doc_id") != F.col("leader")) & (F.col("n_members") > 2))
+    followers = with_class(followers, "doc_id", "class")
     strays = with_class(followers, "leader", "leader_class").where(F.col("class") != F.col("leader_class"))
-    others = followers.select("bucket", *named(other="doc_id", its_size="size", its_reach="reach", its_class="class"))
-    can_link = _is_enough(F.least("reach", "its_reach"), F.col("size") + F.col("its_size"), threshold)
-    met = join_skewed(others, strays, ["bucket"]).where((F.col("class") != F.col("its_class")) & can_link)
-    return _distinct_pairs(met, "doc_id", "other")
-
-
-def _is_enough(overlap: Column, both_sizes: Column, threshold: Fraction) -> Column:
-    return overlap * threshold.denominator >= (both_sizes - overlap) * threshold.numerator
-
-
-def _distinct_pairs(rows: DataFrame, one: str, other: str) -> DataFrame:
-    return rows.select(*named(left=F.least(one, other), right=F.greatest(one, other))).distinct()
+    sides = {True: strays, False: join_skewed(followers, strays.select("bucket").distinct(), ["bucket"], "semi")}
+    described = ["leader", "doc_id", "size", "class"]
+    return union_all(rows.select(*described, F.lit(side).alias("is_seeker")) for side, rows in sides.items()).distinct()

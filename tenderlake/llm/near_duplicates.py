@@ -3,10 +3,10 @@
 1. Documents with equal sets are represented by the first of them.
 2. Documents that agree in a band of registers share a bucket. Those in a crowded bucket are bucketed anew by
    their rarest shingles, which loses no pair and tells boilerplate from copies.
-3. Every member is compared with its bucket's leader, so a family of copies costs about one comparison each.
-4. Members that this leaves outside their leader's class are compared with whom they could still link to.
-
-A comparison first estimates the similarity from both sketches, and reads the texts only if it may be enough.
+3. Every member is compared with its bucket's leader, so a family of copies costs about one comparison each. The
+   similarity is first estimated from both sketches, and the texts are read only if it may be enough.
+4. Members that this leaves outside their leader's class search their buckets for further links. They do so in
+   blocks of bounded size, which return only links that unite two classes, so no list of pairs is ever made.
 """
 
 from collections.abc import Iterator
@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 
 from tenderlake.functions.columns import named
 from tenderlake.llm.batches import matrix, small_batches, utf8_texts
-from tenderlake.llm.buckets import pairs_with_leaders, prefix_buckets, unsettled_pairs, with_leaders
+from tenderlake.llm.blocks import in_blocks
+from tenderlake.llm.buckets import pairs_with_leaders, prefix_buckets, unsettled_circles, with_leaders
 from tenderlake.llm.setsketch import REGISTER_TYPE, JointEstimate, sketch_sets
-from tenderlake.llm.shingles import shingle_hashes, shingle_set
+from tenderlake.llm.shingles import are_alike, shingle_hashes, shingle_set, uniting_links
 from tenderlake.operators.components import connected_components
 from tenderlake.operators.joins import growing_lookup, join_skewed
 from tenderlake.storage.scratch import materialize, materialize_result
@@ -35,7 +36,8 @@ class Likeness:
     """When documents are near duplicates, and how they are looked for.
 
     With the defaults, the bands miss a pair right at the threshold once in four million, and one at 0.8 once in
-    a billion. ``crowd`` is the bucket size above which the rarest shingles take over; it loses no link.
+    a billion. ``crowd`` is the bucket size above which the rarest shingles take over, and ``block_shingles`` what
+    one task holds of each side of a bucket. Neither loses a link.
     """
 
     shingle_words: int = 5
@@ -43,6 +45,7 @@ class Likeness:
     n_bands: int = 40
     band_registers: int = 4
     crowd: int = 16
+    block_shingles: int = 500_000
 
     @property
     def n_registers(self) -> int:
@@ -97,12 +100,9 @@ def _classes(texts: DataFrame, likeness: Likeness) -> DataFrame:
     by_rarest = with_leaders(materialize(prefix_buckets(shingles, likeness.threshold)), likeness.threshold)
     members = banded.where(F.col("n_members") <= likeness.crowd).unionByName(materialize(by_rarest))
 
-    def links_among(pairs: DataFrame) -> DataFrame:
-        return materialize(_confirmed(_plausible(pairs, sketches, likeness), candidates, likeness))
-
-    links = links_among(pairs_with_leaders(members))
-    classes = connected_components(links, "left", "right")
-    more_links = links_among(unsettled_pairs(members, classes, likeness.threshold))
+    plausible = _plausible(pairs_with_leaders(members), sketches, likeness)
+    classes = connected_components(_confirmed(plausible, candidates, likeness), "left", "right")
+    more_links = materialize(_links_of_strays(materialize(unsettled_circles(members, classes)), candidates, likeness))
     if not more_links.isEmpty():
         classes = connected_components(classes.toDF("left", "right").unionByName(more_links), "left", "right")
 
@@ -161,12 +161,24 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFr
         recent_set = lru_cache(maxsize=8)(shingle_set)
 
         def is_link(*both_texts: bytes) -> bool:
-            left, right = (recent_set(text, likeness.shingle_words) for text in both_texts)
-            overlap = len(left & right)
-            return overlap > 0 and overlap >= likeness.threshold * (len(left) + len(right) - overlap)
+            return are_alike(*(recent_set(text, likeness.shingle_words) for text in both_texts), likeness.threshold)
 
         for batch in small_batches(batches):
             verdicts = map(is_link, utf8_texts(batch["left_text"]), utf8_texts(batch["right_text"]))
             yield batch.select(["left", "right"]).filter(list(verdicts))
 
     return _with_both_ends(pairs, texts, ["text"]).mapInArrow(verify, "left long, right long")
+
+
+def _links_of_strays(circles: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    def link(block: pa.Table) -> pa.Table:
+        block = block.sort_by([("is_seeker", "descending")])
+        classes, n_seekers = block["class"].to_numpy(), block["is_seeker"].to_numpy().sum()
+        rules = likeness.shingle_words, likeness.threshold
+        links = np.fromiter(uniting_links(list(utf8_texts(block["text"])), classes, n_seekers, *rules), (np.int64, 2))
+        left, right = block["doc_id"].to_numpy()[links].T
+        return pa.table({"left": left, "right": right})
+
+    blocks = in_blocks(circles, "leader", "doc_id", F.col("is_seeker"), F.col("size") / likeness.block_shingles)
+    with_texts = join_skewed(blocks, texts.select("doc_id", "text"), ["doc_id"])
+    return with_texts.groupBy("leader", "block").applyInArrow(link, "left long, right long")

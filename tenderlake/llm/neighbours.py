@@ -12,13 +12,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenderlake.functions.columns import named
 from tenderlake.llm.batches import list_array, small_batches
+from tenderlake.llm.blocks import in_blocks
 from tenderlake.llm.cross_polytope import CrossPolytopeTables
-from tenderlake.operators.joins import join_skewed
 from tenderlake.storage.scratch import materialize, materialize_result
 
 _SCORED = "query_id long, vec_id long, score double"
@@ -72,8 +71,9 @@ def _search(vectors: DataFrame, queries: DataFrame, k: int, settings: SearchSett
         is_query = block["is_query"].to_numpy()
         return _best_pairs(block.filter(is_query), block.filter(~is_query), k, width)
 
-    blocks = _in_blocks(stored.unionByName(probing), settings.block_rows).groupBy("bucket", "block")
-    return _ranked(blocks.applyInArrow(rerank, _SCORED), k)
+    members = stored.unionByName(probing)
+    blocks = in_blocks(members, "bucket", "vec_id", F.col("is_query"), F.lit(1 / settings.block_rows))
+    return _ranked(blocks.groupBy("bucket", "block").applyInArrow(rerank, _SCORED), k)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -95,24 +95,6 @@ def _in_buckets(rows: DataFrame, find: Callable[[np.ndarray], np.ndarray], width
     return rows.withColumn("bucket", F.explode_outer(find_buckets("embedding")))
 
 
-def _in_blocks(members: DataFrame, block_rows: int) -> DataFrame:
-    """Add ``block``, repeating the members of crowded buckets so that each query meets each vector in one block."""
-
-    def n_slices(counted: Column) -> Column:
-        return F.greatest(F.ceil(F.count_if(counted) / block_rows), F.lit(1))
-
-    is_query = F.col("is_query")
-    sizes = members.groupBy("bucket").agg(*named(of_queries=n_slices(is_query), of_vectors=n_slices(~is_query)))
-    crowded = materialize(sizes.where(F.col("of_queries") * F.col("of_vectors") > 1))
-    of_queries, of_vectors = (F.coalesce(name, F.lit(1)) for name in ("of_queries", "of_vectors"))
-
-    own_slice = F.pmod(F.xxhash64("vec_id"), F.when(is_query, of_queries).otherwise(of_vectors))
-    row_of_blocks = F.sequence(own_slice * of_vectors, (own_slice + 1) * of_vectors - 1)
-    column_of_blocks = F.sequence(own_slice, of_queries * of_vectors - 1, of_vectors)
-    block = F.explode(F.when(is_query, row_of_blocks).otherwise(column_of_blocks))
-    return join_skewed(members, crowded, ["bucket"], "left").select(*members.columns, block.alias("block"))
-
-
 def _probes_for_recall(
     vectors: DataFrame, queries: DataFrame, k: int, tables: CrossPolytopeTables, settings: SearchSettings
 ) -> int:

@@ -1,5 +1,8 @@
 """Word shingles: runs of words split at ASCII white space, with A to Z in lower case."""
 
+from collections.abc import Iterator, Sequence
+from fractions import Fraction
+
 import numpy as np
 
 from tenderlake.llm.hashing import ngram_hashes, sorted_distinct, word_hashes
@@ -15,3 +18,36 @@ def shingle_hashes(text: bytes, n_words: int) -> np.ndarray:
     """The hashes of the ``shingle_set``, ascending."""
     words = text.lower().split()
     return sorted_distinct(ngram_hashes(word_hashes(words), max(1, min(n_words, len(words)))))
+
+
+def are_alike(first: set, second: set, threshold: Fraction) -> bool:
+    """Whether the Jaccard similarity of two sets reaches the threshold; an empty set is like none."""
+    overlap = len(first & second)
+    return overlap > 0 and overlap >= threshold * (len(first) + len(second) - overlap)
+
+
+def uniting_links(
+    texts: Sequence[bytes], classes: np.ndarray, n_seekers: int, n_words: int, threshold: Fraction
+) -> Iterator[tuple[int, int]]:
+    """Enough links between the first ``n_seekers`` texts and the others to unite all classes that any would.
+
+    Every shingle flips one bit of its text's bitmap, so two bitmaps differ in no more bits than their sets do in
+    shingles (Sandes et al., Information Systems 88, 2020). That rules out most pairs at a few nanoseconds each,
+    and pairs that are already in one class are never looked at.
+    """
+    sets = [shingle_hashes(text, n_words) for text in texts]
+    sizes, classes = np.array([len(hashes) for hashes in sets]), classes.copy()
+    n_bits = 64 * (1 + int(sizes.mean()) // 16)
+    flips = (np.bincount((hashes % n_bits).astype(np.int64), minlength=n_bits) for hashes in sets)
+    bitmaps = np.array([np.packbits(counts & 1) for counts in flips]).view(np.uint64)
+    most_apart = (1 - threshold) / (1 + threshold)
+
+    for seeker in range(n_seekers):
+        apart = np.bitwise_count(bitmaps[n_seekers:] ^ bitmaps[seeker]).sum(axis=1, dtype=np.int64)
+        may_link = apart * most_apart.denominator <= (sizes[n_seekers:] + sizes[seeker]) * most_apart.numerator
+        others = n_seekers + np.flatnonzero(may_link & (classes[n_seekers:] != classes[seeker]))
+        own = shingle_set(texts[seeker], n_words) if len(others) else set()
+        for other in others:
+            if classes[other] != classes[seeker] and are_alike(own, shingle_set(texts[other], n_words), threshold):
+                classes[classes == classes[other]] = classes[seeker]
+                yield seeker, other

@@ -73,7 +73,8 @@ def test_classes_equal_those_of_all_pairs(spark, crowd):
     rows = list(zip(draw.sample(range(-500, 500), len(texts)), texts))
     rows += [*rows[:5], (None, texts[0]), (1 << 62, texts[1])]
 
-    found = near_duplicate_classes(documents(spark, rows, "size", "kept", "digest"), Likeness(crowd=crowd))
+    likeness = Likeness(crowd=crowd, block_shingles=4_000)
+    found = near_duplicate_classes(documents(spark, rows, "size", "kept", "digest"), likeness)
     assert_same_rows(found, classes_by_all_pairs(rows))
 
 
@@ -98,6 +99,17 @@ def test_a_family_costs_about_one_pair_each_and_boilerplate_none(spark):
     assert_same_rows(pairs, [(0, copy) for copy in range(1, 5_000)])
 
 
+def test_a_large_family_that_just_misses_the_threshold_is_settled_exactly(spark):
+    """Two edits each in a text that is itself absent: copies are linked only if they share the place of one."""
+    original, places = [f"w{number}" for number in range(110)], [(10, 20), (20, 30), (40, 50), (60, 70), (80, 90)]
+
+    def copy(number):
+        return " ".join(f"own{number}" if at in places[number % 5] else word for at, word in enumerate(original))
+
+    found = near_duplicate_classes(documents(spark, [(number, copy(number)) for number in range(10_000)]))
+    assert_same_rows(found.groupBy("component_id").count(), [(0, 4_000), (2, 2_000), (3, 2_000), (4, 2_000)])
+
+
 def test_one_document_of_each_class_stays_with_its_columns(spark):
     rows = [(3, "one text"), (2, "One  text"), (4, None), (5, None), (None, "one text")]
     kept = drop_near_duplicates(documents(spark, rows, "kept"))

@@ -26,10 +26,11 @@ class KeyRanges:
 
     @classmethod
     def of(cls, rows: DataFrame, key: list[str], n_ranges: int) -> "KeyRanges":
-        """Up to ``n_ranges`` ranges, whose bounds are keys drawn evenly and repeatably from all rows."""
+        """About ``n_ranges`` ranges, whose bounds are keys drawn evenly and repeatably from all rows."""
         keys = rows.select(key)
-        drawn = keys.orderBy(F.xxhash64(*key), *key).limit(min(n_ranges, MAX_RANGES) - 1)
-        return cls(keys.schema, [row.asDict() for row in drawn.distinct().orderBy(key).collect()])
+        rows_per_range = 1 + keys.count() // min(n_ranges, MAX_RANGES)
+        drawn = keys.where(F.xxhash64(*key) % rows_per_range == 0).distinct().orderBy(key).limit(2 * MAX_RANGES)
+        return cls(keys.schema, [row.asDict() for row in drawn.collect()])
 
     def upper_bounds(self) -> Column:
         return constant(self.bounds, ArrayType(self.key))

@@ -37,11 +37,11 @@ def test_the_curve_visits_every_cell_in_steps_of_one(n_axes, bits):
 
 
 def test_ranges_follow_the_order_of_the_keys(spark):
-    rows = spark.range(2_000).selectExpr("id % 3 AS hot", "id + 4611686018427387904 AS id")
-    ranges = KeyRanges.of(rows, ["hot", "id"], 50)
+    rows = spark.range(20_000).selectExpr("id % 3 AS hot", "id + 4611686018427387904 AS id")
+    ranges = KeyRanges.of(rows, ["hot", "id"], 500)
     indices = [row[2] for row in sorted(rows.select("*", ranges.index()).collect())]
     assert indices == sorted(indices)
-    assert len(set(indices)) >= 49 and max(Counter(indices).values()) < 300
+    assert len(set(indices)) == pytest.approx(500, rel=0.2) and max(Counter(indices).values()) < 400
 
 
 @pytest.mark.parametrize(("name", "by_word"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])

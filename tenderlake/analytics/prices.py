@@ -53,7 +53,7 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str, *, accuracy: int
 
 
 def direct_purchase_premium(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate per segment how much more direct purchases pay for the same goods, with a 95% confidence interval.
+    """Estimate per segment how much more direct purchases pay for the same goods, with a confidence interval.
 
     The log price is regressed on the flag with an intercept for each good and year. That takes only the sums of
     squares within those cells, so the lines are aggregated once and no model is trained.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tenderlake.functions.columns import named, quoted
 from tenderlake.llm.expressions import elements_of, indices, let, runs
-from tenderlake.operators.joins import join_skewed
+from tenderlake.operators.joins import growing_lookup, join_skewed
 from tenderlake.storage.scratch import materialize, materialize_result
 
 
@@ -75,7 +75,8 @@ def remove_repeated_chunks(
     """
     texts = documents.select(*named(document=_document(), text="text"))
     removals = materialize_result(documents.sparkSession, lambda: _repeated_lines(texts, chunking))
-    rows = documents.select(*named(document=_document(), row=F.struct("*"))).join(removals, "document", "left")
+    whole_rows = documents.select(*named(document=_document(), row=F.struct("*")))
+    rows = whole_rows.join(growing_lookup(removals), "document", "left")
 
     lines, removed = F.split("row.text", "\n"), F.col("removed_lines")
     if drop_emptied:
@@ -97,6 +98,10 @@ def _text_of(lines: Column, chunk: Column) -> Column:
     return F.array_join(elements_of(lines, chunk), "\n")
 
 
+def _hash_of(lines: Column, chunk: Column) -> Column:
+    return F.xxhash64(elements_of(lines, chunk))
+
+
 def _repeated_lines(texts: DataFrame, chunking: Chunking) -> DataFrame:
     """``document`` and its ``removed_lines``, ascending, for the documents that lose any."""
     suspects = materialize(_chunks_with_repeated_hash(texts, chunking))
@@ -104,7 +109,8 @@ def _repeated_lines(texts: DataFrame, chunking: Chunking) -> DataFrame:
     def with_bytes(lines: Column) -> Column:
         return F.transform("chunks", lambda chunk: F.struct(*named(chunk=chunk, bytes=_text_of(lines, chunk))))
 
-    compared = texts.join(suspects, "document").select("document", F.inline(let(F.split("text", "\n"), with_bytes)))
+    suspect_texts = texts.join(growing_lookup(suspects), "document")
+    compared = suspect_texts.select("document", F.inline(let(F.split("text", "\n"), with_bytes)))
     firsts = compared.groupBy("bytes").agg(F.min(F.struct("document", "chunk")).alias("first")).select("first.*")
     staying = firsts.groupBy("document").agg(F.collect_list("chunk").alias("staying"))
 
@@ -128,7 +134,7 @@ def _chunks_with_repeated_hash(texts: DataFrame, chunking: Chunking) -> DataFram
 
     def with_hashes(lines: Column) -> Column:
         def hashed(chunk: Column) -> Column:
-            return F.struct(*named(chunk=chunk, hash=F.xxhash64(elements_of(lines, chunk))))
+            return F.struct(*named(chunk=chunk, hash=_hash_of(lines, chunk)))
 
         return F.transform(chunking.chunks(lines), hashed)
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tenderlake.functions.columns import named
 from tenderlake.operators.joins import join_skewed
-from tenderlake.storage.scratch import materialize
+from tenderlake.storage.scratch import LoopState
 
 
 def connected_components(edges: DataFrame, source: str, target: str) -> DataFrame:
@@ -15,9 +15,10 @@ def connected_components(edges: DataFrame, source: str, target: str) -> DataFram
     and no pass adds edges. Neighbours are only ever aggregated or joined, so a hub is no burden.
     """
     links = edges.select(*named(node=F.greatest(source, target), parent=F.least(source, target)))
-    links = materialize(links.where(F.col("node") != F.col("parent")).distinct())
+    state = LoopState()
+    links = state.replace(links.where(F.col("node") != F.col("parent")).distinct())
     while not _is_forest_of_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = state.replace(_small_star(_large_star(links)))
     roots = links.select(F.col("parent").alias("node"), "parent").distinct()
     return links.unionByName(roots).withColumnRenamed("parent", "component")
 

@@ -11,7 +11,7 @@ from tenderlake.functions.columns import named
 from tenderlake.operators.frames import top_per_group, union_all
 from tenderlake.operators.joins import join_skewed
 from tenderlake.session import task_count
-from tenderlake.storage.scratch import materialize
+from tenderlake.storage.scratch import LoopState, materialize
 
 _TILE_SIZE = 1_000
 _CROWD = 16
@@ -119,11 +119,12 @@ def pagerank(bids: DataFrame, damping: float, iterations: int) -> DataFrame:
     scores = suppliers.select("supplier", F.lit(1 / n_suppliers).alias("score"))
     passed_on = F.sum(F.col("score") * F.col("share")).alias("flow")
     new_score = ((1 - damping) / n_suppliers + damping * F.coalesce(F.sum("flow"), F.lit(0.0))).alias("score")
+    state = LoopState()
     for iteration in range(1, iterations + 1):
         flows = join_skewed(given, scores, ["supplier"]).groupBy("hub").agg(passed_on)
         scores = join_skewed(taken, flows, ["hub"], "left").groupBy("supplier").agg(new_score)
         if iteration % _ITERATIONS_PER_WRITE == 0:
-            scores = materialize(scores)
+            scores = state.replace(scores)
     return scores
 
 

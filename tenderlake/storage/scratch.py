@@ -15,15 +15,7 @@ _folders_in_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("folder
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder under ``spark.checkpoint.dir`` that lasts for the ``scratch_scope``, else for the application."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not is_local(spark):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        root = f"file:{tempfile.gettempdir()}"
-    folder = TemporaryFolder(spark, root)
-    if (scope := _folders_in_scope.get()) is not None:
-        scope.append(folder)
-    return folder.uri()
+    return _new_folder(spark).uri()
 
 
 @contextmanager
@@ -57,6 +49,36 @@ def materialize_result(spark: SparkSession, steps: Callable[[], DataFrame]) -> D
     """Materialize what ``steps`` returns, and free the scratch tables that it made on the way."""
     path = f"{scratch_folder(spark)}/rows"
     with scratch_scope():
-        rows = steps()
-        rows.write.parquet(path, compression="zstd")
-    return spark.read.schema(rows.schema).parquet(path)
+        return _written(steps(), path)
+
+
+class LoopState:
+    """The scratch table of an iteration, of which only the latest is kept."""
+
+    def __init__(self) -> None:
+        self._folder: TemporaryFolder | None = None
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Materialize the next state, and free the one before it."""
+        previous, self._folder = self._folder, _new_folder(rows.sparkSession)
+        stored = _written(rows, f"{self._folder.uri()}/rows")
+        if previous:
+            previous.remove()
+        return stored
+
+
+def _new_folder(spark: SparkSession) -> TemporaryFolder:
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root:
+        if not is_local(spark):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+        root = f"file:{tempfile.gettempdir()}"
+    folder = TemporaryFolder(spark, root)
+    if (scope := _folders_in_scope.get()) is not None:
+        scope.append(folder)
+    return folder
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -1,13 +1,14 @@
 """Tables that know whether they are whole, monthly folders, upserts and scratch space."""
 
 import shutil
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from tenderlake.operators.frames import literal_rows
 from tenderlake.storage.monthly import PARTITION_COLUMNS, by_month
-from tenderlake.storage.scratch import scratch_folder
+from tenderlake.storage.scratch import LoopState, materialize, materialize_result, scratch_folder
 from tenderlake.storage.table import State, Table
 from tenderlake.storage.upserts import UpsertTable
 from tenderlake.storage.versions import VersionedTable
@@ -103,6 +104,21 @@ def test_scratch_space_lies_in_the_checkpoint_folder_of_the_session(spark):
     assert configured is None or configured in first
 
 
+def test_intermediate_scratch_tables_are_freed_and_results_are_not(spark):
+    def steps():
+        state, rows = LoopState(), materialize(spark.range(0, 3, 1, 1))
+        for _ in range(3):
+            files.append(Path(rows.inputFiles()[0].removeprefix("file://")))
+            rows = state.replace(rows.selectExpr("id + 1 AS id"))
+        assert [file.exists() for file in files] == [True, False, False]
+        return rows
+
+    files = []
+    result = materialize_result(spark, steps)
+    assert not files[0].exists()
+    assert_same_rows(result, [(3,), (4,), (5,)])
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -1,5 +1,6 @@
 """The files of a staged table, told apart by the columns that each really has."""
 
+from collections import defaultdict
 from urllib.parse import unquote
 
 import pyarrow.parquet as pq
@@ -18,8 +19,10 @@ def split_by_layout(table: DataFrame) -> dict[str, DataFrame]:
     spark = table.sparkSession
     files = spark.createDataFrame([(unquote(uri),) for uri in table.inputFiles()], "location string")
     described = extend_files(files.repartition(task_count(spark)), _read_columns, "columns array<string>")
-    layouts = described.groupBy("columns").agg(F.sort_array(F.collect_list("location")).alias("locations"))
-    return {layout.locations[0]: spark.read.parquet(*layout.locations) for layout in layouts.collect()}
+    layouts = defaultdict(list)
+    for layout, location in described.select(F.xxhash64("columns"), "location").toLocalIterator():
+        layouts[layout].append(location)
+    return {min(locations): spark.read.parquet(*locations) for locations in layouts.values()}
 
 
 def _read_columns(file: FileRow) -> FileRow:

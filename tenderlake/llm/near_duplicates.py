@@ -64,9 +64,17 @@ def near_duplicate_classes(documents: DataFrame, likeness: Likeness = Likeness()
 
 
 def drop_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
-    """The rows of the first document of every class, with all their columns."""
-    copies = near_duplicate_classes(documents, likeness).where(~F.col("kept"))
-    return documents.join(growing_lookup(copies), documents["doc_id"] == copies["doc_id"], "anti")
+    """The first document of every class with all its columns, and just once if its row is repeated."""
+    classes = near_duplicate_classes(documents, likeness).where(F.col("n_shingles") > 0)
+    copies = classes.where(~F.col("kept")).select("doc_id")
+    repeated = classes.where("kept").groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id")
+
+    def rows(how: str, ids: DataFrame) -> DataFrame:
+        return documents.join(growing_lookup(ids), documents["doc_id"] == ids["doc_id"], how)
+
+    if repeated.isEmpty():
+        return rows("anti", copies)
+    return rows("anti", copies.union(repeated)).union(rows("semi", repeated).dropDuplicates(["doc_id", "text"]))
 
 
 def sketch_documents(texts: DataFrame, likeness: Likeness) -> DataFrame:

@@ -112,7 +112,7 @@ def test_a_large_family_that_just_misses_the_threshold_is_settled_exactly(spark)
 
 def test_one_document_of_each_class_stays_with_its_columns(spark):
     rows = [(3, "one text"), (2, "One  text"), (4, None), (5, None), (None, "one text")]
-    kept = drop_near_duplicates(documents(spark, rows, "kept"))
+    kept = drop_near_duplicates(documents(spark, [*rows, *rows[:2]], "kept"))
     assert_same_rows(kept, [(*row, "kept") for row in rows[1:]])
 
 

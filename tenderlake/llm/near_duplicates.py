@@ -30,6 +30,9 @@ from tenderlake.operators.components import connected_components
 from tenderlake.operators.joins import growing_lookup, join_skewed
 from tenderlake.storage.scratch import materialize, materialize_result
 
+# A shorter text counts as this many shingles, which bounds the documents of a block as well as its memory.
+_LEAST_WEIGHT_IN_A_BLOCK = 100
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -187,6 +190,7 @@ def _links_of_strays(circles: DataFrame, texts: DataFrame, likeness: Likeness) -
         left, right = block["doc_id"].to_numpy()[links].T
         return pa.table({"left": left, "right": right})
 
-    blocks = in_blocks(circles, "leader", "doc_id", F.col("is_seeker"), F.col("size") / likeness.block_shingles)
+    share_of_block = F.greatest("size", F.lit(_LEAST_WEIGHT_IN_A_BLOCK)) / likeness.block_shingles
+    blocks = in_blocks(circles, "leader", "doc_id", F.col("is_seeker"), share_of_block)
     with_texts = join_skewed(blocks, texts.select("doc_id", "text"), ["doc_id"])
     return with_texts.groupBy("leader", "block").applyInArrow(link, "left long, right long")

@@ -30,6 +30,8 @@ FURNITURE_WORDS = frozenset(
     "navigation newsletter notice pagination popup promo related replies share sidebar social sponsor sponsored "
     "subscribe toolbar".split()
 )
+# A name such as ``has-sidebar`` says what stands beside an element, not what it is.
+_LAYOUT_FLAG = re.compile(r"\b(?:has|with|no)[-_]\S+")
 # An element of the first kind ends by itself where one of the second begins.
 ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
 ENDED_BY |= {"tr": {"tr"}} | dict.fromkeys("p h1 h2 h3 h4 h5 h6".split(), TEXT_BLOCKS | CONTAINERS)
@@ -123,7 +125,7 @@ class _PageReader(HTMLParser):
 
     def _child(self, parent: _Element, tag: str, attributes: dict[str, str | None]) -> _Element:
         names = " ".join(value or "" for name, value in attributes.items() if name in NAMING_ATTRIBUTES)
-        words = set(re.findall("[a-z]+", names.lower())) if names else set()
+        words = set(re.findall("[a-z]+", _LAYOUT_FLAG.sub("", names.lower()))) if names else set()
         kind = " ".join([tag, *sorted(words)])
         parent.children[kind] += 1
         # Containers are told apart by their place among their like; the paragraphs of one container are one node.

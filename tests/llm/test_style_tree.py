@@ -19,7 +19,8 @@ LONE_PAGES = {
     "<p>out<article><header><h1>Title</h1></header><p><a href=x>link</a><div id=comments><p>hi</div>": "Title\nlink",
     "<div><a href=a>Home</a> | <a href=b>News</a></div><div>body <a href=c>with</a> a link</div>": "body with a link",
     "<p>a <script>x</script>b<svg><text>y</text></svg> c</p><p hidden>no</p><p style='display: none'>no": "a b c",
-    "<form><div class='has-sidebar'><main><p>wrapped</p></main></div></form>": "wrapped",
+    "<form><main><p>wrapped</p></main></form>": "wrapped",
+    "<div class='has-sidebar'><article class='post with-comments'><p>flagged</p></article></div>": "flagged",
     "<main><p>post</p><section class=comments><article>reply</article></section></main>": "post",
     "</div></p><table><tr><td>a<td>b<tr><td>c</table><![odd]><p>1 < 2": "a\nb\nc\n1 < 2",
     "<div>" * 5_000 + "deep": "deep",

@@ -5,19 +5,19 @@ assistant's texts are then intersected with those of the tokens by binary search
 """
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tenderlake.functions.columns import named
 from tenderlake.llm.batches import small_batches
+from tenderlake.llm.byte_bpe import WORD_PATTERN
 from tenderlake.llm.vocabularies import share
 from tenderlake.operators.joins import join_null_safe
 from tenderlake.storage.scratch import materialize
@@ -76,6 +76,26 @@ class ChatTemplate:
         return [Turn(*map(self.unescape, turn.removeprefix(self.open_turn).split(self.open_text))) for turn in closed]
 
 
+class OffsetEncoder:
+    """Byte-level BPE that also tells which characters each token covers, wholly or in part."""
+
+    def __init__(self, ranks: Mapping[bytes, int], markers: Sequence[str]) -> None:
+        special = {marker: token for token, marker in enumerate(markers, max(ranks.values()) + 1)}
+        # A million blanks in a row would exhaust the matcher's stack, so such a run is taken as several words.
+        pattern = WORD_PATTERN.replace(r"\s+(?!\S)", r"\s{1,100000}(?!\S)")
+        self.encoding = tiktoken.Encoding("chat", pat_str=pattern, mergeable_ranks=dict(ranks), special_tokens=special)
+        self._chars_begun, self._chars_touched = np.zeros((2, self.encoding.n_vocab), np.int32)
+        for token in (*ranks.values(), *special.values()):
+            begins = [byte & 0xC0 != 0x80 for byte in self.encoding.decode_single_token_bytes(token)]
+            self._chars_begun[token], self._chars_touched[token] = sum(begins), 1 + sum(begins[1:])
+
+    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of a text, and where the characters of each start and end."""
+        ids = self.encoding.encode_to_numpy(text, allowed_special="all", disallowed_special=()).astype(np.int32)
+        ends = np.cumsum(self._chars_begun[ids], dtype=np.int32)
+        return ids, ends - self._chars_touched[ids], ends
+
+
 def overlap_mask(token_starts: np.ndarray, token_ends: np.ndarray, spans: Iterable[tuple[int, int]]) -> np.ndarray:
     """Which tokens, in ascending order, share a character with one of the spans."""
     mask = np.zeros(len(token_starts), bool)
@@ -107,29 +127,23 @@ def gather_conversations(turns: DataFrame, *, part_chars: int = 500_000) -> Data
 
 
 def format_conversations(
-    conversations: DataFrame, tokenizer_file: Path | str, template: ChatTemplate = ChatTemplate()
+    conversations: DataFrame, ranks: Mapping[bytes, int], template: ChatTemplate = ChatTemplate()
 ) -> DataFrame:
     """Turn the rows of ``gather_conversations`` into ``conv_id``, ``part``, the rendered ``text`` and its tokens.
 
-    ``ids``, ``loss_mask``, ``token_starts`` and ``token_ends`` hold one element for each token. The markers become
-    special tokens, so no token straddles the edge of a turn, and a conversation's parts concatenate to exactly
-    what it would give whole. Empty texts put no token under the mask, and no rows give no rows.
+    ``ids``, ``loss_mask``, ``token_starts`` and ``token_ends`` hold one element for each token. The markers are added
+    to the byte-level vocabulary ``ranks`` as special tokens. So no token straddles the edge of a turn, and a
+    conversation's parts concatenate to exactly what it would give whole. Empty texts put no token under the mask,
+    and no rows give no rows.
     """
-    tokenizer = Tokenizer.from_file(str(tokenizer_file))
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    tokenizer.add_tokens(template.markers)
-    shared = share(conversations.sparkSession, tokenizer)
+    shared = share(conversations.sparkSession, OffsetEncoder(ranks, template.markers))
 
     def format_one(roles: list[str], texts: list[str]) -> tuple:
         text, spans = template.render(map(Turn, roles, texts))
-        tokens = shared.value.encode(text, add_special_tokens=False)
-        starts, ends = np.array(tokens.offsets, np.int32).T
-        return text, np.array(tokens.ids, np.int32), overlap_mask(starts, ends, spans), starts, ends
+        ids, starts, ends = shared.value.encode(text)
+        return text, ids, overlap_mask(starts, ends, spans), starts, ends
 
     def format_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # The tokenizer's own control strings are ordinary text inside a turn.
-        shared.value.encode_special_tokens = True
         for batch in small_batches(batches):
             formatted = zip(*map(format_one, batch["role"].to_pylist(), batch["text"].to_pylist()))
             names = ["conv_id", "part", "text", "ids", "loss_mask", "token_starts", "token_ends"]

@@ -1,31 +1,50 @@
 """Chat formatting by exact round trips. All turns here are made up for the tests."""
 
+import random
 from itertools import product
 
 import numpy as np
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
 
-from tenderlake.llm.chat import ChatTemplate, Turn, format_conversations, gather_conversations, masked_text
+from tenderlake.llm.byte_bpe import WORD_PATTERN, read_ranks
+from tenderlake.llm.chat import (
+    ChatTemplate,
+    OffsetEncoder,
+    Turn,
+    format_conversations,
+    gather_conversations,
+    masked_text,
+)
 from tenderlake.llm.vocabularies import tokenizer_file
 from tests.llm.made_up import ODD_TEXTS
 
 TEMPLATE = ChatTemplate()
+RANKS = read_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
 HOSTILE = st.lists(st.sampled_from([*TEMPLATE.markers, "\\", "<", "/turn>", "turn>", "\n", "a", "😀"])).map("".join)
 
 
 def formatted(spark, turns, template=TEMPLATE, **options):
     schema = "conv_id long, turn long, role string, text string, part string"
     conversations = gather_conversations(spark.createDataFrame([(*turn, "x") for turn in turns], schema), **options)
-    rows = format_conversations(conversations, tokenizer_file("byte_bpe_50k.json"), template)
+    rows = format_conversations(conversations, RANKS, template)
     return rows.orderBy("conv_id", "part").collect()
 
 
 def decoded(ids):
-    tokenizer = Tokenizer.from_file(str(tokenizer_file("byte_bpe_50k.json")))
-    tokenizer.add_tokens(TEMPLATE.markers)
-    return tokenizer.decode(ids, skip_special_tokens=True)
+    pieces = [*sorted(RANKS, key=RANKS.get), *(marker.encode() for marker in TEMPLATE.markers)]
+    return b"".join(pieces[token] for token in ids).decode()
+
+
+def test_ids_and_offsets_are_those_of_the_published_pattern():
+    encoder, draw = OffsetEncoder(RANKS, TEMPLATE.markers), random.Random(0)
+    library = tiktoken.Encoding("test", pat_str=WORD_PATTERN, mergeable_ranks=RANKS, special_tokens={})
+    for text in ("".join(draw.choices("a1.  \n\t\xa0é字😀", k=20)) for _ in range(500)):
+        ids, starts, ends = encoder.encode(text)
+        assert list(ids) == library.encode(text)
+        assert list(starts) == library.decode_with_offsets(list(ids))[1] and ends[-1] == len(text)
+    assert encoder.encode("\n" * 2_000_000 + "x")[2][-1] == 2_000_001
 
 
 @settings(database=None, deadline=None)

@@ -8,8 +8,8 @@ words up in. The rare rest are folded where they stand, so texts are never shuff
 import base64
 import re
 import unicodedata
-import zlib
 from collections.abc import Mapping
+from itertools import pairwise
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
@@ -17,14 +17,16 @@ from pyspark.sql import functions as F
 
 from tenderlake.functions.columns import ColumnOrName, named
 from tenderlake.llm.expressions import constant, let
+from tenderlake.llm.ranked_merges import LONGEST_SHORT_WORD, RankedMerges
 from tenderlake.session import task_count
 from tenderlake.storage.scratch import materialize, materialize_result
 
 # What the published byte-level vocabularies take for a word.
-WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+WORD_PATTERN = r"""'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 LONGEST_TABLE_WORD = 32
-# Spark searches a map key by key, so large maps are arrays of small ones, chosen by a hash of the key.
+_CUT = "\N{BLACK SCISSORS}"
+# Spark searches a map key by key, so the word table is an array of small ones, chosen by a hash of the word.
 _KEYS_PER_SLOT = 3
 _END_OF_WRITING_SYSTEMS = 0x40000
 
@@ -36,21 +38,16 @@ def read_ranks(path: Path | str) -> dict[bytes, int]:
 
 
 class ByteBpe:
-    """A trained vocabulary, in which a token's id is the rank of the merge that makes it.
-
-    While a word is merged, its runs of bytes are held as Latin-1 text, one character for each byte.
-    """
+    """A trained vocabulary: a token's id is the rank of the merge that makes it, and merges can make every token."""
 
     def __init__(self, ranks: Mapping[bytes, int], word_pattern: str = WORD_PATTERN) -> None:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for every byte.")
         self._pattern = _for_the_jvm(word_pattern)
-        self._n_slots = len(ranks) // _KEYS_PER_SLOT
-        slots: list[dict[str, int]] = [{} for _ in range(self._n_slots)]
-        for token, rank in ranks.items():
-            run = token.decode("latin-1")
-            slots[zlib.crc32(run.encode()) % self._n_slots][run] = rank
-        self._ranks = constant(slots, "array<map<string,int>>")
+        self._merges = RankedMerges(ranks)
+        self._byte_ids = constant([ranks[bytes([byte])] for byte in range(256)], "array<int>")
+        pairs = {first * 256 + second for token in ranks for first, second in pairwise(token)}
+        self._is_in_a_token = constant([pair in pairs for pair in range(256 * 256)], "array<boolean>")
         by_id = {rank: base64.b64encode(token).decode() for token, rank in ranks.items()}
         self._pieces = constant([by_id.get(rank) for rank in range(max(by_id) + 1)], "array<binary>")
 
@@ -79,26 +76,26 @@ class ByteBpe:
         return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(self._pattern), 0)
 
     def encode_word(self, word: Column) -> Column:
-        """The ids of one word: the word itself if it is a token, else its bytes after all merges."""
+        """The ids of one word."""
+
+        def merged(stretch: Column) -> Column:
+            return self._merges.apply(F.transform(F.split(stretch, ""), lambda byte: self._byte_ids[F.ascii(byte)]))
 
-        def with_ranks(ranks: Column) -> Column:
-            def rank(run: Column) -> Column:
-                return F.get(ranks, (F.crc32(run) % self._n_slots).cast("int"))[run]
+        # Read as Latin-1, a text has one character for each of its bytes.
+        stretches = let(F.decode(word.cast("binary"), "ISO-8859-1"), self._independent_stretches)
+        return F.flatten(F.transform(stretches, merged))
 
-            def step(state: Column, _: Column) -> Column:
-                runs = state["runs"]
-                pairs = F.transform(runs, lambda run, index: F.concat(run, F.get(runs, index + 1)))
-                merged = let(F.transform(pairs, rank), lambda pair_ranks: _merge_best(runs, pair_ranks))
-                return F.when(state["done"], state).otherwise(merged)
+    def _independent_stretches(self, word: Column) -> Column:
+        """A long word, cut between any two bytes that no token holds side by side, since no merge can join those."""
 
-            def fold(whole: Column) -> Column:
-                single_bytes = _state(F.split(whole, ""), done=False)
-                merged = F.aggregate(F.sequence(F.lit(1), F.length(whole)), single_bytes, step)["runs"]
-                return F.transform(F.when(rank(whole).isNull(), merged).otherwise(F.array(whole)), rank)
+        def marked(single_bytes: Column) -> Column:
+            def with_cut_before(byte: Column, index: Column) -> Column:
+                pair = F.ascii(F.get(single_bytes, index - 1)) * 256 + F.ascii(byte)
+                return F.when(~F.get(self._is_in_a_token, pair), F.concat(F.lit(_CUT), byte)).otherwise(byte)
 
-            return let(F.decode(word.cast("binary"), "ISO-8859-1"), fold)
+            return F.split(F.array_join(F.transform(single_bytes, with_cut_before), ""), _CUT)
 
-        return let(self._ranks, with_ranks)
+        return F.when(F.length(word) > LONGEST_SHORT_WORD, let(F.split(word, ""), marked)).otherwise(F.array(word))
 
     def _word_table(self, documents: DataFrame, n_words: int) -> DataFrame:
         """One row of ``slots``: maps from the most frequent words to their ids."""
@@ -131,30 +128,6 @@ def _slot_of(word: Column, n_slots: int) -> Column:
     return F.pmod(F.hash(word), F.lit(n_slots))
 
 
-def _state(runs: Column, *, done: bool) -> Column:
-    return F.struct(*named(runs=runs, done=F.lit(done))).cast("struct<runs:array<string>,done:boolean>")
-
-
-def _merge_best(runs: Column, pair_ranks: Column) -> Column:
-    """Join, from the left, all neighbouring runs whose pair has the best rank, so repetitive words end soon."""
-
-    def merge(marks: Column) -> Column:
-        def joins_next(index: Column) -> Column:
-            return F.substring(marks, index + 2, 1) == F.lit(b"M")
-
-        def joined(run: Column, index: Column) -> Column:
-            return F.when(joins_next(index), F.concat(run, F.get(runs, index + 1))).otherwise(run)
-
-        return F.filter(F.transform(runs, joined), lambda _, index: ~joins_next(index - 1))
-
-    def with_best(best: Column) -> Column:
-        found = F.array_join(F.transform(pair_ranks, lambda rank: F.when(rank == best, "M").otherwise(".")), "")
-        marks = F.concat(F.lit("."), F.replace(found, F.lit("MM"), F.lit("M."))).cast("binary")
-        return F.when(best.isNull(), _state(runs, done=True)).otherwise(_state(let(marks, merge), done=False))
-
-    return let(F.array_min(pair_ranks), with_best)
-
-
 def _frequency_cut(counts: DataFrame, n_words: int) -> tuple[int, int]:
     """The least count that admits at most ``n_words`` words, and how many it admits."""
     level = F.floor(8 * F.log2("count"))

@@ -66,11 +66,12 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document with the multilingual byte-level vocabulary, and decode it again."""
     bpe = ByteBpe(read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken")))
     encoded = bpe.encode(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    with_commas = F.substring_index(F.substring_index(F.to_json("ids"), "[", -1), "]", 1)
     return encoded.select(
         "doc_id",
         *named(
             n_tokens=F.size("ids").cast("long"),
-            ids_sha256=F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256),
+            ids_sha256=F.sha2(with_commas, 256),
             decoded_sha256=F.sha2(bpe.decode("ids"), 256),
         ),
     )

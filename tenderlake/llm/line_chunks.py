@@ -22,7 +22,8 @@ class Chunking:
 
     The rolling hash spans ``window_lines`` and hits zero once in ``lines_per_cut``. A line of at least
     ``passage_words`` is an unwrapped passage, and so is a chunk by itself too. A chunk of fewer than
-    ``least_chars`` visible characters, such as blank lines or closing braces, is never removed.
+    ``least_chars`` visible characters, such as blank lines or closing braces, is never removed on its own. So that
+    a copy leaves no such scraps, the whole text is also a chunk.
     """
 
     window_lines: int = 2
@@ -32,7 +33,9 @@ class Chunking:
 
     def chunks(self, lines: Column) -> Column:
         """``first`` (from 0) and ``count`` of the lines of every chunk that may be removed."""
-        by_content = F.filter(runs(self.cuts(lines), F.size(lines)), lambda chunk: chunk["count"] > 1)
+        whole = F.array(F.struct(*named(first=F.lit(0), count=F.size(lines))))
+        parts = F.filter(runs(self.cuts(lines), F.size(lines)), lambda chunk: chunk["count"] < F.size(lines))
+        by_content = F.filter(F.concat(whole, parts), lambda chunk: chunk["count"] > 1)
         is_passage = rf"^\s*+(?:\S++\s*+){{{self.passage_words}}}"
         passages = F.transform(
             F.filter(indices(lines), lambda index: lines[index].rlike(is_passage)),

@@ -1,6 +1,7 @@
 """Removal of repeated chunks of lines, against a walk through the documents in order."""
 
 import random
+from itertools import pairwise
 
 import xxhash
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ def chunks_of(text_lines):
     hashes = [xxhash.xxh64_intdigest(line, seed=42) for line in text_lines]
     is_zero = [at > 1 and (hashes[at - 2] >> 63 ^ hashes[at - 1]) % 2 == 0 for at in range(len(hashes))]
     cuts = [0, *(at for at in range(1, len(hashes) - 1) if is_zero[at] and not is_zero[at - 1]), len(hashes)]
-    found = [range(start, end) for start, end in zip(cuts, cuts[1:]) if end - start > 1]
+    found = [range(start, end) for start, end in sorted({(0, len(hashes)), *pairwise(cuts)}) if end - start > 1]
     found += [range(at, at + 1) for at, line in enumerate(text_lines) if len(line.split()) >= 50]
     return [chunk for chunk in found if sum(len("".join(text_lines[at].split())) for at in chunk) >= 40]
 

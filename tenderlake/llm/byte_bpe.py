@@ -47,7 +47,7 @@ class ByteBpe:
         self._merges = RankedMerges(ranks)
         self._byte_ids = constant([ranks[bytes([byte])] for byte in range(256)], "array<int>")
         pairs = {first * 256 + second for token in ranks for first, second in pairwise(token)}
-        self._is_in_a_token = constant([pair in pairs for pair in range(256 * 256)], "array<boolean>")
+        self._is_in_a_token = constant([int(pair in pairs) for pair in range(256 * 256)], "array<tinyint>")
         by_id = {rank: base64.b64encode(token).decode() for token, rank in ranks.items()}
         self._pieces = constant([by_id.get(rank) for rank in range(max(by_id) + 1)], "array<binary>")
 
@@ -91,7 +91,7 @@ class ByteBpe:
         def marked(single_bytes: Column) -> Column:
             def with_cut_before(byte: Column, index: Column) -> Column:
                 pair = F.ascii(F.get(single_bytes, index - 1)) * 256 + F.ascii(byte)
-                return F.when(~F.get(self._is_in_a_token, pair), F.concat(F.lit(_CUT), byte)).otherwise(byte)
+                return F.when(F.get(self._is_in_a_token, pair) == 0, F.concat(F.lit(_CUT), byte)).otherwise(byte)
 
             return F.split(F.array_join(F.transform(single_bytes, with_cut_before), ""), _CUT)
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tenderlake.functions.columns import named
 from tenderlake.llm.byte_bpe import ByteBpe, read_ranks
+from tenderlake.llm.expressions import let
 from tenderlake.llm.labelled import HeldOutFold
 from tenderlake.llm.lexicon_learning import learn_lexicon
 from tenderlake.llm.line_chunks import remove_repeated_chunks
@@ -66,7 +67,7 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document with the multilingual byte-level vocabulary, and decode it again."""
     bpe = ByteBpe(read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken")))
     encoded = bpe.encode(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    with_commas = F.substring_index(F.substring_index(F.to_json("ids"), "[", -1), "]", 1)
+    with_commas = let(F.to_json("ids").cast("binary"), lambda listed: F.substring(listed, 2, F.length(listed) - 2))
     return encoded.select(
         "doc_id",
         *named(

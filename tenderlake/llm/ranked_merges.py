@@ -23,10 +23,11 @@ class RankedMerges:
         slots: list[dict[int, int]] = [{} for _ in range(self._n_slots)]
         for token, rank in ranks.items():
             for cut in range(1, len(token)):
-                left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
-                if None not in (left, right):
+                parts = token[:cut], token[cut:]
+                if all(len(part) == 1 or ranks.get(part, rank) < rank for part in parts):
+                    left, right = (ranks[part] for part in parts)
                     slots[_mixed(left, right) % self._n_slots][self._raised(right)] = rank
-        self._slots = constant(slots, "array<map<string,int>>").cast("array<map<int,int>>")
+        self._slots = constant([slot or None for slot in slots], "array<map<string,int>>").cast("array<map<int,int>>")
 
     def apply(self, ids: Column) -> Column:
         """The ids of a word after all merges, given those of its bytes."""
@@ -56,12 +57,15 @@ class RankedMerges:
                 before, after = F.get(state, at - 4), F.get(state, at + 2)
                 middle = F.array(rank(before, joined), joined, rank(joined, after))
                 merged = F.concat(F.slice(state, 1, at - 3), middle, F.slice(state, at + 3, F.size(state)))
-                return F.when(F.get(state, at - 1) < self._n_slots, merged).otherwise(state)
+                compacted = F.filter(state, lambda entry: entry.isNotNull())
+                return F.when(F.get(state, at - 1) < self._n_slots, merged).otherwise(compacted)
 
-            return let(F.array_position(state, F.array_min(state)).cast("int"), merge_at)
+            # The first token has a null rank before it until the finished word is compacted.
+            best = F.array_position(state, F.array_min(state)).cast("int")
+            return F.when(state[0].isNull(), let(best, merge_at)).otherwise(state)
 
         ranked = F.transform(tokens, lambda token, index: F.array(rank(F.get(tokens, index - 1), token), token))
-        return F.filter(F.aggregate(tokens, F.flatten(ranked), step), lambda entry: entry.isNotNull())
+        return F.aggregate(tokens, F.flatten(ranked), step)
 
     def _rank_by_rank(self, tokens: Column, rank: PairRank) -> Column:
         """The same for a long word: a step costs more, but there is only one for each rank that the word uses."""

@@ -13,17 +13,23 @@ from tenderlake.llm.expressions import elements_of, indices, let, runs, total
 # A paragraph whose hash starts so ends its section: one in eight, which gives long unbroken texts sections too.
 _ENDS_SECTION = "^[01]"
 
+# Phrases are counted off from the start of each sentence, so an edit shifts none beyond its own sentence.
+_PHRASE = "[^.!?。]{8,24}"
+_LENGTH_BITS = 5
+
 
 def merkle_tree(text: ColumnOrName) -> Column:
-    """A struct of ``root``, ``sections`` (``hash``, ``first``, ``count``) and ``paragraphs`` (``hash``, ``n_chars``).
+    """A struct of ``root``, ``sections`` (``hash``, ``first``, ``count``) and ``paragraphs``.
 
     Paragraphs end at ``\\n``, and a section ends after a blank one or where a paragraph's own hash says so. An edit
     therefore moves no boundary elsewhere. Hashes are SHA-256 in hex, of the whole text however long. A null text
-    is empty: one section of one empty paragraph.
+    is empty: one section of one empty paragraph. Beside its ``hash`` and ``n_chars``, a paragraph has short
+    hashes of its ``phrases``, which tell how much of it an edit has left.
     """
 
     def leaf(paragraph: Column) -> Column:
-        return F.struct(*named(hash=_node_hash("paragraph", paragraph), n_chars=F.length(paragraph)))
+        digest = _node_hash("paragraph", paragraph)
+        return F.struct(*named(hash=digest, n_chars=F.length(paragraph), phrases=_phrases(paragraph)))
 
     def tree(paragraphs: Column) -> Column:
         def with_root(sections: Column) -> Column:
@@ -38,16 +44,21 @@ def merkle_tree(text: ColumnOrName) -> Column:
 def likeness(tree: ColumnOrName, other: ColumnOrName) -> Column:
     """The share of two trees' distinct nodes that both hold, a paragraph weighing by its length.
 
-    It is 1 for equal texts alone, and 0 for texts without a common paragraph.
+    Where the common phrases cover more text than the common nodes, as after edits inside paragraphs, they count
+    instead. It is 1 for equal texts alone, and 0 for texts without a common paragraph or phrase.
     """
+    trees = as_column(tree), as_column(other)
+    common_phrases = F.array_intersect(*(F.flatten(each["paragraphs"]["phrases"]) for each in trees))
+    in_phrases = total(F.transform(common_phrases, lambda phrase: phrase.bitwiseAND((1 << _LENGTH_BITS) - 1)))
 
     def weight(nodes: Column) -> Column:
         return total(F.transform(nodes, lambda node: F.substring_index(node, " ", -1).cast("long")))
 
     def dice(both: Column) -> Column:
-        return 2 * weight(F.array_intersect(both[0], both[1])) / (weight(both[0]) + weight(both[1]))
+        in_nodes = weight(F.array_intersect(both[0], both[1]))
+        return 2 * F.greatest(in_nodes, in_phrases) / (weight(both[0]) + weight(both[1]))
 
-    return let(F.array(_weighted_nodes(as_column(tree)), _weighted_nodes(as_column(other))), dice)
+    return let(F.array(*map(_weighted_nodes, trees)), dice)
 
 
 def edited_paragraphs(tree: ColumnOrName, original: ColumnOrName) -> Column:
@@ -79,6 +90,12 @@ def _node_hash(kind: str, content: Column) -> Column:
     return F.sha2(F.concat(F.lit(f"{kind}:"), content), 256)
 
 
+def _phrases(paragraph: Column) -> Column:
+    """Each phrase as one number: its hash, with its length in the lowest bits."""
+    phrases = F.regexp_extract_all(paragraph, F.lit(_PHRASE), 0)
+    return F.transform(phrases, lambda phrase: F.shiftleft(F.xxhash64(phrase), _LENGTH_BITS) + F.length(phrase))
+
+
 def _sections(paragraphs: Column) -> Column:
     def starts_section(index: Column) -> Column:
         before = F.get(paragraphs, index - 1)

@@ -50,5 +50,14 @@ def test_likeness_is_the_share_of_common_text(spark):
     assert (same, apart, round(half, 2)) == (1, 0, 0.5) and 0 < reordered < 1
 
 
+def test_an_edited_paragraph_counts_for_what_is_left_of_it(spark):
+    draw = random.Random(2)
+    text, unrelated = (". ".join(lines(draw, 40)) for _ in range(2))
+    middle = len(text) // 2
+    pairs = [(text, f"added {text}"), (text, text[:middle] + unrelated[:middle]), (text, unrelated)]
+    shifted, half, apart = (row[0] for row in compared(spark, pairs))
+    assert 0.9 < shifted < 1 and 0.4 < half <= 0.5 and apart == 0
+
+
 def test_no_texts_give_no_trees(spark):
     assert compared(spark, []) == []

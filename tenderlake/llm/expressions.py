@@ -42,6 +42,14 @@ def runs(starts: Column, n_elements: Column) -> Column:
     return let(starts, up_to_next)
 
 
+def positions_of(run: Column) -> Column:
+    """The positions that one of the ``runs`` covers."""
+    return F.sequence(run["first"], run["first"] + run["count"] - 1)
+
+
 def elements_of(array: Column, run: Column) -> Column:
-    """The elements that one of the ``runs`` covers."""
-    return F.slice(array, run["first"] + 1, run["count"])
+    """The elements that one of the ``runs`` covers, of an array that is stored or bound by ``let``.
+
+    Inside a lambda ``slice`` would copy the whole array for every run.
+    """
+    return F.transform(positions_of(run), lambda at: array[at])

@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tenderlake.functions.columns import ColumnOrName, as_column, named
-from tenderlake.llm.expressions import elements_of, indices, let, runs, total
+from tenderlake.llm.expressions import elements_of, indices, let, positions_of, runs, total
 
 # A paragraph whose hash starts so ends its section: one in eight, which gives long unbroken texts sections too.
 _ENDS_SECTION = "^[01]"
@@ -69,20 +69,31 @@ def edited_paragraphs(tree: ColumnOrName, original: ColumnOrName) -> Column:
     tree, original = as_column(tree), as_column(original)
 
     def beneath_differing_sections(own: Column, other: Column) -> Column:
-        def differing(hashes: Column) -> Column:
-            return F.filter(own["sections"], lambda section: ~F.array_contains(hashes, section["hash"]))
+        differing = _not_among(own["sections"], indices(own["sections"]), other["sections"]["hash"])
+        return F.flatten(F.transform(differing, lambda at: positions_of(own["sections"][at])))
 
-        def paragraphs_of(section: Column) -> Column:
-            return F.sequence(section["first"], section["first"] + section["count"] - 1)
+    replaced = F.transform(beneath_differing_sections(original, tree), lambda at: original["paragraphs"][at]["hash"])
+    return _not_among(tree["paragraphs"], beneath_differing_sections(tree, original), replaced)
 
-        return F.flatten(F.transform(let(other["sections"]["hash"], differing), paragraphs_of))
 
-    def not_among(old_hashes: Column) -> Column:
-        suspects = beneath_differing_sections(tree, original)
-        return F.filter(suspects, lambda at: ~F.array_contains(old_hashes, tree["paragraphs"][at]["hash"]))
+def _not_among(nodes: Column, positions: Column, hashes: Column) -> Column:
+    """Those ``positions``, ascending, whose node has none of the ``hashes``.
 
-    replaced = beneath_differing_sections(original, tree)
-    return let(F.transform(replaced, lambda at: original["paragraphs"][at]["hash"]), not_among)
+    One sort puts each of the hashes just before the nodes that have it, where a search for every node would take
+    quadratic time.
+    """
+
+    def unmatched(ordered: Column) -> Column:
+        def starts_run(index: Column) -> Column:
+            return ~ordered[index]["hash"].eqNullSafe(F.get(ordered, index - 1)["hash"])
+
+        equals = runs(F.filter(indices(ordered), starts_run), F.size(ordered))
+        only_nodes = F.filter(equals, lambda run: ordered[run["first"]]["at"] >= 0)
+        return F.sort_array(F.flatten(F.transform(only_nodes, lambda run: elements_of(ordered, run)["at"])))
+
+    known = F.transform(hashes, lambda digest: F.struct(*named(hash=digest, at=F.lit(-1))))
+    sought = F.transform(positions, lambda at: F.struct(*named(hash=nodes[at]["hash"], at=at)))
+    return let(F.sort_array(F.concat(known, sought)), unmatched)
 
 
 def _node_hash(kind: str, content: Column) -> Column:

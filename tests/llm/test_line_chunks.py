@@ -53,6 +53,11 @@ def test_only_the_first_of_equal_chunks_stays(spark):
     assert "Python" not in plan_of(cleaned) and "Arrow" not in plan_of(cleaned)
 
 
+def test_a_text_of_very_many_lines_is_cleaned_whole(spark):
+    rows = [(1, "\n".join(lines(random.Random(3), 50_000) * 3))]
+    assert_same_rows(remove_repeated_chunks(documents(spark, rows), report=True), cleaned_in_order(rows))
+
+
 def test_chunks_whose_hashes_collide_are_told_apart_by_their_bytes(spark, monkeypatch):
     monkeypatch.setattr(line_chunks, "_hash_of", lambda text_lines, chunk: F.lit(0))
     rows = repetitive_corpus()[:100]

@@ -43,6 +43,13 @@ def test_differing_branches_lead_to_the_edits(spark):
     assert 0.98 < alike < 1
 
 
+def test_edits_are_located_among_very_many_paragraphs(spark):
+    old = [f"old {number}" for number in range(100_000)]
+    new = [*old[:50_000], *(f"new {number // 2}" for number in range(50_000)), old[-1], old[-1]]
+    ((_, added, removed),) = compared(spark, [("\n".join(old), "\n".join(new))])
+    assert (added, removed) == (list(range(50_000, 100_000)), list(range(50_000, 99_999)))
+
+
 def test_likeness_is_the_share_of_common_text(spark):
     first, second, third = "x" * 999, "y" * 999, "z" * 999
     pairs = [(None, ""), (first, second), (f"{first}\n{second}", f"{first}\n{third}"), ("a\nb", "b\na")]

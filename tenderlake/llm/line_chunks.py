@@ -1,8 +1,10 @@
 """Remove runs of lines that a corpus repeats, such as licences, disclaimers and syndicated passages.
 
 A text is cut into chunks of lines wherever a rolling hash over the last few line hashes hits zero. The cuts
-depend on those lines alone, so a passage is cut alike wherever it stands. Chunks whose hash occurs more than once
-are compared byte by byte, and only the first of each stays. All of it runs as Spark's own functions.
+depend on those lines alone, so a long passage is cut alike wherever it stands. A short one may hold no cut, so the
+shortest run of lines that makes a passage, from and up to each line, is a chunk too. These runs overlap, and cover
+a repeated passage whatever surrounds it. Chunks whose hash occurs more than once are compared byte by byte, and
+the lines of all but the first of each go. All of it runs as Spark's own functions.
 """
 
 from dataclasses import dataclass
@@ -11,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderlake.functions.columns import named, quoted
-from tenderlake.llm.expressions import elements_of, indices, let, runs
+from tenderlake.llm.expressions import elements_of, indices, let, positions_of, runs
 from tenderlake.operators.joins import growing_lookup, join_skewed
 from tenderlake.storage.scratch import materialize, materialize_result
 
@@ -20,8 +22,8 @@ from tenderlake.storage.scratch import materialize, materialize_result
 class Chunking:
     """How texts are cut.
 
-    The rolling hash spans ``window_lines`` and hits zero once in ``lines_per_cut``. A line of at least
-    ``passage_words`` is an unwrapped passage, and so is a chunk by itself too. A chunk of fewer than
+    The rolling hash spans ``window_lines`` and hits zero once in ``lines_per_cut``. One or more lines with at least
+    ``passage_words`` in all are a passage, whose repeats are found wherever the cuts fall. A chunk of fewer than
     ``least_chars`` visible characters, such as blank lines or closing braces, is never removed on its own. So that
     a copy leaves no such scraps, the whole text is also a chunk.
     """
@@ -36,13 +38,41 @@ class Chunking:
         whole = F.array(F.struct(*named(first=F.lit(0), count=F.size(lines))))
         parts = F.filter(runs(self.cuts(lines), F.size(lines)), lambda chunk: chunk["count"] < F.size(lines))
         by_content = F.filter(F.concat(whole, parts), lambda chunk: chunk["count"] > 1)
-        is_passage = rf"^\s*+(?:\S++\s*+){{{self.passage_words}}}"
-        passages = F.transform(
-            F.filter(indices(lines), lambda index: lines[index].rlike(is_passage)),
-            lambda index: F.struct(*named(first=index, count=F.lit(1))),
-        )
         has_substance = rf"^(?:\s*+\S){{{self.least_chars}}}"
-        return F.filter(F.concat(by_content, passages), lambda chunk: _text_of(lines, chunk).rlike(has_substance))
+
+        def substantial(chunks: Column) -> Column:
+            return F.filter(chunks, lambda chunk: _text_of(lines, chunk).rlike(has_substance))
+
+        passages = self.passages(lines)
+        if self.passage_words < self.least_chars:
+            passages = substantial(passages)
+        return F.transform(F.array_distinct(_as_numbers(F.concat(substantial(by_content), passages))), _as_chunk)
+
+    def passages(self, lines: Column) -> Column:
+        """``first`` and ``count`` of the shortest passage that starts, and of the one that ends, at each worded line.
+
+        Each comes without and with the blank lines next to that line. Taking such a gap whole keeps the work linear
+        in its length. A passage may be listed more than once.
+        """
+
+        def once_per_word(line: Column, index: Column) -> Column:
+            return F.array_repeat(index, F.least(F.regexp_count(line, F.lit(r"\S+")), F.lit(self.passage_words)))
+
+        def shortest(line_of_word: Column) -> Column:
+            def follows_break(word: Column) -> Column:
+                return ~F.get(line_of_word, word).eqNullSafe(F.get(line_of_word, word - 1))
+
+            def around_break(word: Column) -> Column:
+                offsets = (-self.passage_words, -1, 0, self.passage_words - 1)
+                start, before, after, end = (F.get(line_of_word, word + offset) for offset in offsets)
+                gap_start, gap_end = F.coalesce(before + 1, F.lit(0)), F.coalesce(after, F.size(lines)) - 1
+                spans = ((start, before), (start, gap_end), (gap_start, end), (after, end))
+                return F.array(*(F.struct(*named(first=first, count=last - first + 1)) for first, last in spans))
+
+            breaks = F.filter(F.sequence(F.lit(0), F.size(line_of_word)), follows_break)
+            return F.filter(F.flatten(F.transform(breaks, around_break)), lambda run: run["count"].isNotNull())
+
+        return let(F.flatten(F.transform(lines, once_per_word)), shortest)
 
     def cuts(self, lines: Column) -> Column:
         """The lines, from 0, that start a chunk. A cut that would leave a single line is passed over."""
@@ -97,6 +127,16 @@ def _document() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("version"))
 
 
+def _as_numbers(chunks: Column) -> Column:
+    """Chunks as plain numbers, which Spark tells apart by hashing rather than pair by pair."""
+    return F.transform(chunks, lambda chunk: F.shiftleft(chunk["count"].cast("long"), 32) + chunk["first"])
+
+
+def _as_chunk(number: Column) -> Column:
+    first, count = number.bitwiseAND(0xFFFFFFFF), F.shiftright(number, 32)
+    return F.struct(*named(first=first.cast("int"), count=count.cast("int")))
+
+
 def _text_of(lines: Column, chunk: Column) -> Column:
     return F.array_join(elements_of(lines, chunk), "\n")
 
@@ -117,16 +157,11 @@ def _repeated_lines(texts: DataFrame, chunking: Chunking) -> DataFrame:
     firsts = compared.groupBy("bytes").agg(F.min(F.struct("document", "chunk")).alias("first")).select("first.*")
     staying = firsts.groupBy("document").agg(F.collect_list("chunk").alias("staying"))
 
-    def as_numbers(chunks: Column) -> Column:
-        """Chunks as plain numbers, which Spark subtracts from one another by hashing."""
-        return F.transform(chunks, lambda chunk: F.shiftleft(chunk["count"].cast("long"), 32) + chunk["first"])
-
     def lines_of(number: Column) -> Column:
-        first = number.bitwiseAND(0xFFFFFFFF).cast("int")
-        return F.sequence(first, first + F.shiftright(number, 32).cast("int") - 1)
+        return positions_of(_as_chunk(number))
 
-    every = as_numbers(F.col("chunks"))
-    going = F.coalesce(F.array_except(every, as_numbers(F.col("staying"))), every)
+    every = _as_numbers(F.col("chunks"))
+    going = F.coalesce(F.array_except(every, _as_numbers(F.col("staying"))), every)
     removed = F.sort_array(F.array_distinct(F.flatten(F.transform(going, lines_of))))
     losing = suspects.join(staying, "document", "left").where(~F.size("chunks").eqNullSafe(F.size("staying")))
     return losing.select("document", removed.alias("removed_lines"))

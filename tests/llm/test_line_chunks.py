@@ -1,7 +1,7 @@
 """Removal of repeated chunks of lines, against a walk through the documents in order."""
 
 import random
-from itertools import pairwise
+from itertools import pairwise, product
 
 import xxhash
 from pyspark.sql import functions as F
@@ -12,12 +12,27 @@ from tests.comparing import assert_same_rows
 from tests.llm.made_up import ODD_TEXTS, documents, lines, plan_of, sentence
 
 
+def passages_of(text_lines):
+    n_words, found = [len(line.split()) for line in text_lines], set()
+    inside = range(len(text_lines))
+    for edge, step in product(inside, (1, -1)):
+        if not n_words[edge] and edge - step in inside and not n_words[edge - step]:
+            continue
+        at, total = edge, n_words[edge]
+        while total < 50 and at + step in inside:
+            at += step
+            total += n_words[at]
+        if total >= 50:
+            found.add(range(min(edge, at), max(edge, at) + 1))
+    return found
+
+
 def chunks_of(text_lines):
     hashes = [xxhash.xxh64_intdigest(line, seed=42) for line in text_lines]
     is_zero = [at > 1 and (hashes[at - 2] >> 63 ^ hashes[at - 1]) % 2 == 0 for at in range(len(hashes))]
     cuts = [0, *(at for at in range(1, len(hashes) - 1) if is_zero[at] and not is_zero[at - 1]), len(hashes)]
     found = [range(start, end) for start, end in sorted({(0, len(hashes)), *pairwise(cuts)}) if end - start > 1]
-    found += [range(at, at + 1) for at, line in enumerate(text_lines) if len(line.split()) >= 50]
+    found = sorted({*found, *passages_of(text_lines)}, key=lambda chunk: chunk.start)
     return [chunk for chunk in found if sum(len("".join(text_lines[at].split())) for at in chunk) >= 40]
 
 
@@ -74,6 +89,25 @@ def test_a_passage_is_found_wherever_it_starts_and_own_lines_stay(spark):
         assert set(own[shift]) <= set(text.split("\n")) and len(set(passage) & set(text.split("\n"))) < 15
 
 
+def test_a_passage_of_a_few_short_lines_goes_whole_whatever_surrounds_it(spark):
+    draw, rows, expected = random.Random(4), [], []
+    shapes = [[25, 25], [49, 1], [1, 1, 48, 30, 1, 1], [60, 0, 0, 0, 60], [1] * 50, *([18] * n for n in range(3, 11))]
+    for shape in shapes * 10:
+        passage = [sentence(draw, n_words) for n_words in shape]
+        for is_repeat in (False, True):
+            before, after = lines(draw, draw.randint(0, 5)), lines(draw, draw.randint(0, 5))
+            rows.append((len(rows), "\n".join([*before, *passage, *after])))
+            expected.append((rows[-1][0], "\n".join([*before, *after])) if is_repeat else rows[-1])
+    assert_same_rows(remove_repeated_chunks(documents(spark, rows)), expected)
+
+
+def test_a_passage_is_found_across_very_many_blank_lines(spark):
+    draw = random.Random(5)
+    passage, own = [sentence(draw, 30), *[""] * 50_000, sentence(draw, 30)], lines(draw, 4)
+    rows = [(1, "\n".join([own[0], *passage, own[1]])), (2, "\n".join([own[2], *passage, own[3]]))]
+    assert_same_rows(remove_repeated_chunks(documents(spark, rows)), [rows[0], (2, "\n".join(own[2:]))])
+
+
 def test_other_columns_pass_through_and_emptied_documents_can_go(spark):
     text, extra = "\n".join(lines(random.Random(2), 9)), ("document", "row", "removed_lines", "a.b")
     rows = [(1, text), (2, text), (3, ""), (4, None)]

@@ -23,9 +23,10 @@ from tenderlake.storage.scratch import materialize
 
 # How much of a branch's importance comes from its content when it has a single style.
 ATTENUATION = 0.9
-# A branch is judged only if it is on so many pages and on such a share of its host's. The share bounds the
-# branches of one host by a multiple of those of its average page.
+# A branch is judged only if it is on so many pages.
 LEAST_PAGES = 3
+# A branch on such a share of its host's pages is looked up in one map per host, which the share bounds by a multiple
+# of the branches of the average page. Rarer branches are joined to the pages that have them, with the same result.
 LEAST_SHARE_OF_PAGES = 0.01
 
 _BLOCK = pa.struct(
@@ -42,20 +43,31 @@ def extract_main_text(pages: DataFrame, *, least_importance: float = 0.3) -> Dat
     A page whose ``url`` names no host is judged by its markup alone, and so is one of which nothing else would be
     left. The running text of an ``article`` or ``main`` element always stays. Other columns are ignored.
     """
-    parsed = materialize(parse_pages(pages))
-    weak = branch_importance(parsed).where(F.col("importance") < 2 * least_importance)
-    by_host = weak.groupBy("host").agg(F.map_from_entries(F.collect_list(F.struct("node", "importance"))).alias("weak"))
 
     def is_plausible(block: Column) -> Column:
         return block["plausibility"] >= least_importance
 
+    def deciding_branch(block: Column) -> Column:
+        return F.when(is_plausible(block) & ~block["in_article_flow"], F.element_at(block["path"], -1))
+
     def is_important(block: Column) -> Column:
-        of_branch = F.when(~block["in_article_flow"], F.col("weak")[F.element_at(block["path"], -1)])
-        return F.coalesce(of_branch, F.lit(1.0)) * block["plausibility"] >= least_importance
+        node = deciding_branch(block)
+        of_branch = F.coalesce(F.col("usual")[node], F.col("rare")[node], F.lit(1.0))
+        return of_branch * block["plausibility"] >= least_importance
+
+    parsed = materialize(parse_pages(pages).withColumn("row", F.monotonically_increasing_id()))
+    weak = materialize(branch_importance(parsed).where(F.col("importance") < 2 * least_importance))
+    by_node = F.map_from_entries(F.collect_list(F.struct("node", "importance")))
+    by_host = weak.where("is_usual").groupBy("host").agg(by_node.alias("usual"))
+    nodes = F.array_distinct(F.array_compact(F.transform("blocks", deciding_branch)))
+    branches = parsed.select("row", "host", F.explode(nodes).alias("node"))
+    rare = join_skewed(branches, weak.where(~F.col("is_usual")), ["host", "node"])
+    by_row = rare.groupBy("row").agg(by_node.alias("rare"))
+    judged = join_skewed(parsed.join(materialize(by_row), "row", "left"), materialize(by_host), ["host"], "left")
 
     important = F.when(F.exists("blocks", is_important), F.filter("blocks", is_important))
     text = F.array_join(F.coalesce(important, F.filter("blocks", is_plausible))["text"], "\n")
-    return join_skewed(parsed, materialize(by_host), ["host"], "left").select("page_id", "url", text.alias("text"))
+    return judged.select("page_id", "url", text.alias("text"))
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
@@ -77,16 +89,17 @@ def branch_importance(parsed: DataFrame) -> DataFrame:
 
     Presentation importance is the entropy of the node's styles, and content importance one minus the entropy of
     how the texts beneath it spread over pages, both to the base of its number of pages. The more styles a node
-    has, the more its presentation counts.
+    has, the more its presentation counts. ``is_usual`` marks the branches on ``LEAST_SHARE_OF_PAGES`` of their host.
     """
     hosted = parsed.where(F.col("host").isNotNull())
     nodes = materialize(_presentation(hosted))
     host_pages = hosted.groupBy("host").agg(F.count("*").alias("host_pages"))
-    is_usual = F.col("n_pages") >= F.greatest(F.lit(LEAST_PAGES), LEAST_SHARE_OF_PAGES * F.col("host_pages"))
-    judged = join_skewed(nodes, host_pages, ["host"]).where(is_usual).join(_content(hosted, nodes), ["host", "node"])
+    is_usual = F.col("n_pages") >= LEAST_SHARE_OF_PAGES * F.col("host_pages")
+    repeated = nodes.where(F.col("n_pages") >= LEAST_PAGES)
+    judged = join_skewed(repeated, host_pages, ["host"]).join(_content(hosted, nodes), ["host", "node"])
     of_content = F.pow(F.lit(ATTENUATION), "n_styles")
     importance = of_content * F.col("content") + (1 - of_content) * F.col("presentation")
-    return judged.select("host", "node", "n_pages", importance.alias("importance"))
+    return judged.select("host", "node", "n_pages", *named(importance=importance, is_usual=is_usual))
 
 
 def _variety(mean_log_repeats: Column) -> Column:

@@ -56,6 +56,16 @@ def test_branches_that_a_host_repeats_are_removed_from_that_host_only(spark):
     assert_same_rows(extract_main_text(pages(spark, rows)), [(*row[:2], text) for row, text in zip(rows, expected)])
 
 
+def test_the_template_of_a_small_section_is_removed_from_a_large_host(spark):
+    draw, rows, expected = random.Random(1), [], []
+    for number, section in enumerate(["sport"] * 8 + ["arts"] * 3 + ["pair"] * 2 + [None] * 1_200):
+        article = lines(draw, 2)
+        note = f"<div class={section}>About this section</div>" if section else ""
+        rows.append((number % 5 or None, "https://big.example/", unmarked_page(article, number) + note))
+        expected.append((*rows[-1][:2], "\n".join(article + ["About this section"] * (section == "pair"))))
+    assert_same_rows(extract_main_text(pages(spark, [*rows, rows[0]])), [*expected, expected[0]])
+
+
 @pytest.mark.parametrize("html", ["<article><p>Same</p></article><div>Foot</div>", "<nav>Menu</nav><p>Same</p>"])
 def test_a_host_of_copies_keeps_its_article(spark, html):
     rows = [(number, "http://copies.example/", html) for number in range(9)]

@@ -16,8 +16,8 @@ PAGE = [*EXTRACTION, "pagina"]
 PAGES_KEY, RECORDS_KEY, LINES_KEY = "paginas", "registros", "Lineas"
 
 
-def page_outcomes(replies: DataFrame) -> DataFrame:
-    """For each page asked for: ``n_requests``, ``last_attempt``, and its first ``good_attempt`` with its ``n_pages``.
+def judged_replies(replies: DataFrame) -> DataFrame:
+    """For each request, the ``n_pages`` that its reply announces, which is positive only if the reply is good.
 
     A reply is good if its status is 200 and its body a JSON object with a positive whole number of pages and an
     array of records.
@@ -26,7 +26,12 @@ def page_outcomes(replies: DataFrame) -> DataFrame:
     is_whole_number = F.schema_of_variant(F.try_variant_get("body", f"$.{PAGES_KEY}", "variant")) == "BIGINT"
     has_records = F.try_variant_get("body", f"$.{RECORDS_KEY}", "array<variant>").isNotNull()
     n_pages = F.try_variant_get("body", f"$.{PAGES_KEY}", "int")
-    judged = parsed.select(*PAGE, "intento", F.when(is_whole_number & has_records, n_pages).alias("n_pages"))
+    return parsed.select(*PAGE, "intento", F.when(is_whole_number & has_records, n_pages).alias("n_pages"))
+
+
+def page_outcomes(replies: DataFrame) -> DataFrame:
+    """For each page asked for: ``n_requests``, ``last_attempt``, and its first ``good_attempt`` and ``n_pages``."""
+    judged = judged_replies(replies)
     first_good = F.min(F.when(F.col("n_pages") > 0, F.struct("intento", "n_pages")))
     return judged.groupBy(PAGE).agg(
         *named(

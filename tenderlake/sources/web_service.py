@@ -58,25 +58,35 @@ def read_log(spark: SparkSession, log_folder: str) -> DataFrame:
     return spark.read.schema(REPLY_SCHEMA).option("recursiveFileLookup", True).parquet(log_folder)
 
 
-@scratch_scope()
 def fetch_listings(listings: DataFrame, extraction: int, service: Service, log_folder: str) -> None:
     """Fetch the pages of the listings that have no good reply in this extraction yet.
 
     A page that keeps failing is left for the next run. A higher ``extraction`` asks for every page afresh.
     """
+    schema = to_arrow_schema(StructType.fromDDL(REPLY_SCHEMA))
+
+    def fetch_pages(missing: DataFrame, folder: str) -> None:
+        def fetch(page: FileRow) -> None:
+            replies = pa.Table.from_pylist(_ask_until_good(page, service), schema)
+            with atomic_output(f"{folder}/{uuid.uuid4().hex}.parquet") as file:
+                pq.write_table(replies, file, compression="zstd")
+
+        for_each_file(missing.repartition(service.max_connections), fetch)
+
+    fill_log(listings, extraction, fetch_pages, log_folder)
+
+
+@scratch_scope()
+def fill_log(
+    listings: DataFrame, extraction: int, fetch_pages: Callable[[DataFrame, str], None], log_folder: str
+) -> None:
+    """Give ``fetch_pages`` the pages without a good reply, with their ``last_attempt``, and the folder to log in."""
     spark = listings.sparkSession
     folder = Folder(spark, f"{log_folder}/{extraction:06d}").uri()
-    schema = to_arrow_schema(StructType.fromDDL(REPLY_SCHEMA))
     listings = listings.select(*LISTING, F.lit(extraction).alias("ronda")).distinct()
 
-    def fetch(page: FileRow) -> None:
-        replies = pa.Table.from_pylist(_ask_until_good(page, service), schema)
-        with atomic_output(f"{folder}/{uuid.uuid4().hex}.parquet") as file:
-            pq.write_table(replies, file, compression="zstd")
-
     def fetch_missing(wanted: DataFrame, outcomes: DataFrame) -> None:
-        missing = wanted.join(outcomes, PAGE, "left").where(F.col("good_attempt").isNull())
-        for_each_file(missing.repartition(service.max_connections), fetch)
+        fetch_pages(wanted.join(outcomes, PAGE, "left").where(F.col("good_attempt").isNull()), folder)
 
     # The first page tells how many there are; the others are then fetched in parallel.
     fetch_missing(listings.withColumn("pagina", F.lit(1)), page_outcomes(read_log(spark, folder)))

@@ -22,6 +22,7 @@ from tenderlake.plans.staged_tables import raw_to_staged_tables
 from tenderlake.plans.staging import stage_csv_zip, stage_drops, stage_registry, stage_registry_txt, staging_row_counts
 from tenderlake.plans.staging_area import Staging
 from tenderlake.plans.width_gate import schema_width_gate
+from tenderlake.session import task_count
 from tenderlake.sources.raw_folder import list_files
 from tenderlake.sources.staged_parts import LINEAGE, storable_names
 from tests import brute_force
@@ -247,3 +248,22 @@ def test_reports_on_those_tables_use_the_given_region_map(spark, small_data, tmp
     files = {"ordenes_compra/a.csv": b"ID;FechaCreacion;totalLineaNeto;RegionUnidadCompra\n1;2024-06-05;10;rm\n"}
     raw_to_staged_tables(spark, str(given), raw_folder=write_files(tmp_path / "raw", files), output=data_dir)
     assert_same_rows(monthly_regional_spend(spark, data_dir).select("region").distinct(), [("OWN",)])
+
+
+def test_many_small_files_cost_neither_a_listing_task_nor_dictionaries_each(spark, tmp_path):
+    session, n_files = spark.newSession(), task_count(spark) + 40
+    session.conf.set("spark.sql.sources.parallelPartitionDiscovery.threshold", 32)
+    raw = write_files(tmp_path / "raw", {f"d/{number}.csv": b"a\n1\n" for number in range(n_files)})
+    staging = Staging(session, str(tmp_path / "staging"))
+    stage_drops(list_files(session, raw), staging)
+
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "listing")
+    records = staging.records()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert_same_rows(records, [(f"d/{number}.csv", ["1"]) for number in range(n_files)])
+    stages = [stage for job in tracker.getJobIdsForGroup("listing") for stage in tracker.getJobInfo(job).stageIds]
+    assert max(tracker.getStageInfo(stage).numTasks for stage in stages) == task_count(spark)
+    assert session.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism") == "10000"
+    part = next(tmp_path.glob("staging/*/*/source_file=*/*.parquet"))
+    assert not pq.read_metadata(part).row_group(0).column(len(LINEAGE)).has_dictionary_page

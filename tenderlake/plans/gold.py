@@ -57,6 +57,11 @@ class GoldTable:
     def partition_by(self) -> tuple[str, ...]:
         return PARTITION_COLUMNS if self.by_month_of else ()
 
+    @property
+    def origins(self) -> list[str]:
+        """The silver columns that the table is made from."""
+        return [origin for _, origin in self.columns.values()]
+
 
 COMPANY_DIMENSION = GoldTable(
     name="dim_sii_empresas",

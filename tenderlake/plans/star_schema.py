@@ -120,7 +120,10 @@ def resume_warehouse(
     tables = tables or STAR_TABLES
 
     def silver_rows(source: Source) -> DataFrame:
-        return silver.read(source) if silver.stands_for(source, data_dir) else typed_source(spark, data_dir, source)
+        if silver.stands_for(source, data_dir):
+            return silver.read(source)
+        needed = [origin for table in GOLD_TABLES if table.source is source for origin in table.origins]
+        return typed_source(spark, data_dir, source, only=needed)
 
     actions = build_star_schema(
         warehouse,

@@ -11,7 +11,7 @@ from tenderlake.analytics.facts import prepare_spend_lines, read_spend_lines, re
 from tenderlake.analytics.suppliers import supplier_retention
 from tenderlake.operators.frames import top_per_group
 from tenderlake.operators.joins import broadcast_if_small, join_skewed
-from tenderlake.plans import gold, silver
+from tenderlake.plans import gold, silver, star_schema
 from tenderlake.sources.tables import read_region_map, read_table
 from tenderlake.sql_statements import statements
 from tests.comparing import assert_matches_sql
@@ -58,6 +58,27 @@ def test_typing_and_gold_need_neither_a_shuffle_nor_python(spark, small_data, pl
     assert not re.search(r"\bExchange|Python|NestedLoop|Cartesian", plan)
 
 
+def test_typing_is_generated_code_in_a_step_of_its_own(spark, small_data, plan_of):
+    plan = plan_of(silver.type_rows(read_table(spark, small_data, "ordenes_compra"), silver.ORDERS))
+    (parsing,) = (step for step in plan.split("\n\n") if "RLIKE" in step)
+    assert re.match(r"\(\d+\) Project\n", parsing)
+    assert "RLIKE(lambda" not in parsing
+
+
+def test_a_resumed_build_types_only_the_columns_that_it_stores(spark, small_data, tmp_path, monkeypatch, plan_of):
+    plans = []
+
+    def write(warehouse, table, rows):
+        plans.append(plan_of(rows))
+        return gold.write_gold(warehouse, table, rows)
+
+    monkeypatch.setattr(star_schema, "write_gold", write)
+    star_schema.resume_warehouse(spark, small_data, output=str(tmp_path), tables=[gold.COMPANY_DIMENSION.name])
+    (plan,) = plans
+    assert "fecha_termino_de_giro" in plan
+    assert "fecha_primera_inscripcion_de_ac" not in plan
+
+
 def test_a_filter_on_the_delivery_reaches_the_scan_through_typing(spark, small_data, plan_of):
     typed = silver.type_rows(read_table(spark, small_data, "ordenes_compra"), silver.ORDERS, only=["ID", "periodo"])
     plan = plan_of(typed.where("periodo = DATE '2024-06-01'"))

@@ -10,7 +10,7 @@ keep their files, and whatever a failed write leaves is never read.
 from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 
 from tenderlake.storage.folders import Folder
@@ -71,8 +71,7 @@ class VersionedTable(Table):
     def _add_version(self, rows: DataFrame, kept: list[str], settings: dict) -> None:
         version = f"{VERSION}={max(map(_value_of, self._versions()), default=0) + 1:06d}"
         partition_by = settings["partition_by"]
-        in_two_digits = {name: F.when(F.isnotnull(name), F.format_string("%02d", name)) for name in partition_by}
-        writer = rows.withColumns(in_two_digits).write.partitionBy(partition_by)
+        writer = rows.withColumns({name: _in_two_digits(name) for name in partition_by}).write.partitionBy(partition_by)
         writer.parquet(f"{self.path}/{version}", compression=settings["compression"])
         folders = [*kept, version]
         receipt = settings | self._new_receipt(rows.schema, settings["notes"], folders)
@@ -102,6 +101,11 @@ class VersionedTable(Table):
         return [leaf for folder in folders for leaf in leaves(folder)]
 
 
+def _in_two_digits(name: str) -> Column:
+    digits = F.col(name).cast("string")
+    return F.when(F.col(name).between(0, 9), F.concat(F.lit("0"), digits)).otherwise(digits)
+
+
 def _value_of(folder_name: str) -> int | None:
     value = folder_name.partition("=")[2]
     return None if value == _NULL_FOLDER else int(value)

@@ -5,6 +5,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tenderlake.operators.frames import literal_rows
 from tenderlake.storage.monthly import PARTITION_COLUMNS, by_month
@@ -123,3 +124,13 @@ def test_a_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_partition_folders_get_two_digits_without_a_formatter_for_each_row(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(F, "format_string")
+    rows = [("a", 0), ("b", 9), ("c", 10), ("d", 2024), ("e", -3), ("f", None)]
+    table = VersionedTable(spark, str(tmp_path))
+    table.write(literal_rows(spark, rows, "name string, part int"), partition_by=["part"])
+    names = {folder.name.removeprefix("part=") for folder in tmp_path.glob("*/part=*")}
+    assert names == {"00", "09", "10", "2024", "-3", "__HIVE_DEFAULT_PARTITION__"}
+    assert_same_rows(table.read(), rows)

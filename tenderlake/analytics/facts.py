@@ -12,7 +12,7 @@ from tenderlake.functions.numbers import OUTLIER_LIMIT, is_outlier, parse_amount
 from tenderlake.functions.rut import rut_body
 from tenderlake.functions.text import clean_text, parse_flag, product_code, product_segment, upper_text
 from tenderlake.operators.deliveries import distinct_rows, summarize_latest, without_superseded
-from tenderlake.operators.frames import computed_once
+from tenderlake.operators.frames import computed_once, select_parsed
 from tenderlake.operators.joins import join_skewed
 from tenderlake.operators.regions import standardize_region
 from tenderlake.plans.calendar import FIRST_DAY, LAST_DAY
@@ -83,12 +83,13 @@ def parse_lines(rows: DataFrame, *fields: str) -> DataFrame:
     A line is spend if it has an amount and a day in the calendar, its order is not cancelled, and neither
     the line nor the order's total is an outlier.
     """
-    kept = [name for name in rows.columns if name not in staged_line_columns(*fields)]
-    is_void = upper_text("Estado").eqNullSafe(CANCELLED) | is_outlier(parse_amount("MontoTotalOC"))
-    parsed = named(spend=parse_amount("totalLineaNeto"), day=parse_day("FechaCreacion"), is_void=is_void)
-    is_spend = (F.col("spend") <= OUTLIER_LIMIT) & F.col("day").between(FIRST_DAY, LAST_DAY) & ~F.col("is_void")
-    lines = computed_once(rows.select(*kept, *parsed, *_read(LINE_FIELDS, fields)))
-    return lines.withColumn("is_spend", is_spend).drop("is_void")
+    kept = {name: F.col(name) for name in rows.columns if name not in staged_line_columns(*fields)}
+    basics = {"spend": (parse_amount, "totalLineaNeto"), "day": (parse_day, "FechaCreacion")}
+    of_order = {"_state": (upper_text, "Estado"), "_total": (parse_amount, "MontoTotalOC")}
+    wanted = {name: definition for name, definition in LINE_FIELDS.items() if name in fields}
+    is_void = F.col("_state").eqNullSafe(CANCELLED) | is_outlier("_total")
+    is_spend = (F.col("spend") <= OUTLIER_LIMIT) & F.col("day").between(FIRST_DAY, LAST_DAY) & ~is_void
+    return select_parsed(rows, kept | basics | of_order | wanted).withColumn("is_spend", is_spend).drop(*of_order)
 
 
 def spend_lines(orders: DataFrame, *fields: str) -> DataFrame:

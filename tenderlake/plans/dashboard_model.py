@@ -119,5 +119,7 @@ def _members(lines: DataFrame, dimension: Dimension) -> DataFrame:
         return F.min(F.when(value.isNotNull() & F.isnotnull(dimension.member), dated))["value"]
 
     member = F.coalesce(F.col(dimension.member).cast("string"), F.lit(UNKNOWN_MEMBER))
-    by_member = lines.groupBy(*named(member_key=dimension.key(), member=member))
+    # The least of structs takes a sort, so the lines are first reduced, by hashing, to each member's spellings.
+    spellings = lines.groupBy(*filter(None, dimension)).agg(F.max("day").alias("day"))
+    by_member = spellings.groupBy(*named(member_key=dimension.key(), member=member))
     return by_member.agg(*named(name=latest(dimension.name), parent=latest(dimension.parent)))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tenderlake.functions.columns import named
 from tenderlake.llm.expressions import constant, let
 
-LONGEST_SHORT_WORD = 2048
+_POSITION_BITS = 11
+LONGEST_SHORT_WORD = 1 << _POSITION_BITS
 
 # The rank of the merge of two tokens, or null if there is none.
 type PairRank = Callable[[Column, Column], Column]
@@ -18,15 +19,16 @@ class RankedMerges:
     """Joins, again and again, the two neighbouring tokens that make the token of least rank."""
 
     def __init__(self, ranks: Mapping[bytes, int]) -> None:
+        self._id_bits = max(ranks.values()).bit_length()
         # Spark searches a map key by key, so the literal is an array of small maps, keyed by the right token.
-        self._n_slots = 1 << max(ranks.values()).bit_length()
+        self._n_slots = 1 << self._id_bits
         slots: list[dict[int, int]] = [{} for _ in range(self._n_slots)]
         for token, rank in ranks.items():
             for cut in range(1, len(token)):
                 parts = token[:cut], token[cut:]
                 if all(len(part) == 1 or ranks.get(part, rank) < rank for part in parts):
                     left, right = (ranks[part] for part in parts)
-                    slots[_mixed(left, right) % self._n_slots][self._raised(right)] = rank
+                    slots[_mixed(left, right) % self._n_slots][right] = rank
         self._slots = constant([slot or None for slot in slots], "array<map<string,int>>").cast("array<map<int,int>>")
 
     def apply(self, ids: Column) -> Column:
@@ -40,32 +42,45 @@ class RankedMerges:
                 is_short = F.size(tokens) <= LONGEST_SHORT_WORD
                 return F.when(is_short, self._one_by_one(tokens, rank)).otherwise(self._rank_by_rank(tokens, rank))
 
-            return F.transform(let(F.transform(ids, self._raised), merged), lambda token: token - self._n_slots)
+            return let(ids, merged)
 
         return let(self._slots, with_slots)
 
-    def _raised[Id: (int, Column)](self, token: Id) -> Id:
-        """While they are merged, ids are raised above every rank, so that one array can hold both."""
-        return token + self._n_slots
-
     def _one_by_one(self, tokens: Column, rank: PairRank) -> Column:
-        """Fold over the tokens with the rank of each pair between them, so that a merge ranks only two pairs anew."""
+        """Fold over one number for each token, so that a merge ranks only two pairs anew.
+
+        From its highest bits down, the number holds the rank of the merge with the next token, the token's position
+        and its id. The least number thus tells where to merge next, and nothing has to be searched for.
+        """
+        rank_shift = self._id_bits + _POSITION_BITS
+
+        def entry(token: Column, position: Column, following: Column) -> Column:
+            merge = F.coalesce(rank(token, following), F.lit(self._n_slots)).cast("long")
+            return F.shiftleft(F.shiftleft(merge, _POSITION_BITS).bitwiseOR(position), self._id_bits).bitwiseOR(token)
+
+        def token_of(packed: Column) -> Column:
+            return packed.bitwiseAND(self._n_slots - 1).cast("int")
 
         def step(state: Column, _: Column) -> Column:
             def merge_at(at: Column) -> Column:
-                joined = self._raised(F.get(state, at - 1))
-                before, after = F.get(state, at - 4), F.get(state, at + 2)
-                middle = F.array(rank(before, joined), joined, rank(joined, after))
-                merged = F.concat(F.slice(state, 1, at - 3), middle, F.slice(state, at + 3, F.size(state)))
-                compacted = F.filter(state, lambda entry: entry.isNotNull())
-                return F.when(F.get(state, at - 1) < self._n_slots, merged).otherwise(compacted)
+                joined = F.shiftright(F.get(state, at), rank_shift).cast("int")
+
+                def renewed(packed: Column, position: Column) -> Column:
+                    return (
+                        F.when(position > at, packed - self._n_slots)
+                        .when(position == at, entry(joined, position, token_of(F.get(state, at + 2))))
+                        .when(position == at - 1, entry(token_of(packed), position, joined))
+                        .otherwise(packed)
+                    )
+
+                return F.transform(F.array_remove(state, F.get(state, at)), renewed)
 
-            # The first token has a null rank before it until the finished word is compacted.
-            best = F.array_position(state, F.array_min(state)).cast("int")
-            return F.when(state[0].isNull(), let(best, merge_at)).otherwise(state)
+            least = F.array_min(state)
+            best = F.shiftright(least, self._id_bits).bitwiseAND(LONGEST_SHORT_WORD - 1).cast("int")
+            return F.when(least < self._n_slots << rank_shift, let(best, merge_at)).otherwise(state)
 
-        ranked = F.transform(tokens, lambda token, index: F.array(rank(F.get(tokens, index - 1), token), token))
-        return F.aggregate(tokens, F.flatten(ranked), step)
+        entries = F.transform(tokens, lambda token, position: entry(token, position, F.get(tokens, position + 1)))
+        return F.transform(F.aggregate(tokens, entries.cast("array<bigint>"), step), token_of)
 
     def _rank_by_rank(self, tokens: Column, rank: PairRank) -> Column:
         """The same for a long word: a step costs more, but there is only one for each rank that the word uses."""
@@ -91,7 +106,7 @@ class RankedMerges:
                     return F.substring(marks, index + 2, 1) == F.lit(b"M")
 
                 def joined(token: Column, index: Column) -> Column:
-                    return F.when(joins_next(index), self._raised(best)).otherwise(token)
+                    return F.when(joins_next(index), best).otherwise(token)
 
                 return F.filter(F.transform(tokens, joined), lambda _, index: ~joins_next(index - 1))
 

@@ -8,6 +8,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from tenderlake.llm.byte_bpe import ByteBpe, read_ranks
+from tenderlake.llm.ranked_merges import LONGEST_SHORT_WORD, RankedMerges
 from tenderlake.llm.vocabularies import tokenizer_file
 from tests.llm.made_up import ODD_TEXTS, documents, sentence
 
@@ -37,6 +38,16 @@ def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, ranks, table_
         assert (row.decoded, row.word) == ((row.text or "").encode(), "word")
 
 
+def test_a_merge_is_found_at_any_position_without_a_search(spark):
+    merges = RankedMerges({b"a": 0, b"b": 1, b"bb": 2, b"abb": 3})
+    assert "array_position" not in str(merges.apply(F.col("ids")))
+    lengths = (3, LONGEST_SHORT_WORD, LONGEST_SHORT_WORD + 1)
+    words = [([0] * (length - 2) + [1, 1], [0] * (length - 3) + [3]) for length in lengths]
+    rows = spark.createDataFrame([*words, ([1] * 5, [2, 2, 1]), ([1], [1])], "ids array<int>, expected array<int>")
+    for row in rows.withColumn("merged", merges.apply(F.col("ids"))).collect():
+        assert row.merged == row.expected
+
+
 def test_pieces_of_characters_decode_to_their_bytes(spark, ranks):
     ids = F.lit([ranks[b"\xf0"], -1, len(ranks), ranks[b"\x00"]])
     assert spark.range(1).select(ByteBpe(ranks).decode(ids).alias("bytes")).first().bytes == b"\xf0\x00"

@@ -124,7 +124,8 @@ class Lake:
             placed(conform(self.ledger.staging(dataset, load), dataset, spellings, width=width), load, n_bytes)
             for load, n_bytes in loads
         ]
-        typed = silver.type_rows(union_all(staged or [placed(no_rows(self.spark, spellings), 0, 0)]), source)
+        combined = union_all(staged or [placed(no_rows(self.spark, spellings), 0, 0)])
+        typed = silver.type_rows(combined, source, to_store=True)
         notes = {"load": self.ledger.last_load()}
         if done is None:
             self.silver.write(source, typed, partition_by=_SILVER_PARTITIONS, notes=notes)

@@ -103,12 +103,18 @@ SOURCES = (COMPANIES, ORDERS, BIDDERS, TENDERS)
 
 
 def type_rows(
-    staged: DataFrame, source: Source, *, only: Iterable[str] | None = None, compat: bool = False
+    staged: DataFrame,
+    source: Source,
+    *,
+    only: Iterable[str] | None = None,
+    compat: bool = False,
+    to_store: bool = False,
 ) -> DataFrame:
     """Apply a source's rules to a batch or a stream, skipping those whose column the input lacks.
 
     Unreadable values become null, and a date or amount that is no text any more is only cast. ``only``
-    limits the work to some silver columns. ``compat`` reads amounts and counts the legacy way.
+    limits the work to some silver columns. ``compat`` reads amounts and counts the legacy way. ``to_store``
+    gives the same rows, faster if they are written whole and slower if they are filtered.
     """
     read_amount, read_count = partial(parse_amount, compat=compat), partial(parse_count, compat=compat)
     in_place = {find_column(staged.columns, name): (parse_date, "timestamp_ntz") for name in source.dates}
@@ -125,7 +131,7 @@ def type_rows(
     if only is not None:
         wanted = {find_column(list(columns), name) for name in only}
         columns = {name: definition for name, definition in columns.items() if name in wanted}
-    return select_parsed(staged, columns)
+    return select_parsed(staged, columns, to_store=to_store)
 
 
 def combine_inputs(inputs: Sequence[DataFrame]) -> DataFrame:
@@ -151,11 +157,17 @@ def staged_inputs(spark: SparkSession, data_dir: str, source: Source) -> dict[st
 
 
 def typed_source(
-    spark: SparkSession, data_dir: str, source: Source, *, only: Iterable[str] | None = None, compat: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    source: Source,
+    *,
+    only: Iterable[str] | None = None,
+    compat: bool = False,
+    to_store: bool = False,
 ) -> DataFrame:
     """A source's silver rows straight from its staged tables; see ``type_rows``."""
     staged = combine_inputs(list(staged_inputs(spark, data_dir, source).values()))
-    return type_rows(staged, source, only=only, compat=compat)
+    return type_rows(staged, source, only=only, compat=compat, to_store=to_store)
 
 
 class Silver:
@@ -175,13 +187,14 @@ class Silver:
     def write(
         self, source: Source, typed: DataFrame, *, partition_by: Sequence[str] = (), notes: dict | None = None
     ) -> None:
-        """Create or replace a source's table."""
-        self.table(source).write(typed, partition_by=partition_by, compression="snappy", notes=notes)
+        """Create or replace a source's table. Gold reads it whole, so it is stored for speed rather than size."""
+        table = self.table(source)
+        table.write(typed, partition_by=partition_by, compression="snappy", dictionaries=False, notes=notes)
 
     def rebuild(self, source: Source, data_dir: str, *, compat: bool = False) -> DataFrame:
         """Type a source's staged tables into its table, noting which they were and how they were read; return it."""
         notes = {"compat": compat, "inputs": input_signatures(self.spark, data_dir, source)}
-        self.write(source, typed_source(self.spark, data_dir, source, compat=compat), notes=notes)
+        self.write(source, typed_source(self.spark, data_dir, source, compat=compat, to_store=True), notes=notes)
         return self.read(source)
 
     def stands_for(self, source: Source, data_dir: str) -> bool:

@@ -66,7 +66,8 @@ def rebuild_all(
             schema = "input string, n_columns int, n_rows bigint"
             store(literal_rows(silver.spark, report, schema), f"{silver.folder}/held_back")
         admitted = [rows for name, rows in staged.items() if name not in held_back]
-        typed = type_rows(combine_inputs(admitted or [rows.limit(0) for rows in staged.values()]), source)
+        combined = combine_inputs(admitted or [rows.limit(0) for rows in staged.values()])
+        typed = type_rows(combined, source, to_store=True)
         silver.write(source, typed, notes=data_dir and {"inputs": input_signatures(silver.spark, data_dir, source)})
 
         written = silver.read(source)

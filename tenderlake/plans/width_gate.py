@@ -26,7 +26,7 @@ def admit_tenders(staging: Staging, target: silver.Silver, width: int = TENDER_F
     verdicts = files.withColumns({"n_columns": F.size("header"), "accepted": F.size("header") == width})
     store(verdicts.where(~F.col("accepted")).select("path", "n_columns", "n_rows"), f"{target.folder}/held_back")
     admitted = conform(staging, TENDERS, raw_spellings(silver.TENDERS), width=width)
-    target.write(silver.TENDERS, silver.type_rows(admitted, silver.TENDERS))
+    target.write(silver.TENDERS, silver.type_rows(admitted, silver.TENDERS, to_store=True))
     return verdicts
 
 

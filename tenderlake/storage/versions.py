@@ -19,6 +19,8 @@ from tenderlake.storage.table import RECEIPT, Table
 VERSION = "table_version"
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+# Enough for categories. Dictionaries of keys, names and amounts outgrow the processor's cache and slow every write.
+_DICTIONARY_BYTES = 32 << 10
 
 type Partition = tuple[int | None, ...]
 
@@ -35,10 +37,17 @@ class VersionedTable(Table):
     """A ``Table`` whose writes add versions. Its partition columns, if it has any, are integers."""
 
     def write(
-        self, rows: DataFrame, *, partition_by: Sequence[str] = (), compression: str = "zstd", notes: dict | None = None
+        self,
+        rows: DataFrame,
+        *,
+        partition_by: Sequence[str] = (),
+        compression: str = "zstd",
+        dictionaries: bool = True,
+        notes: dict | None = None,
     ) -> None:
-        """Create or replace the whole table."""
-        self._add_version(rows, [], {"partition_by": list(partition_by), "compression": compression, "notes": notes})
+        """Create or replace the whole table. Without ``dictionaries`` its files are larger, but written faster."""
+        settings = {"partition_by": list(partition_by), "compression": compression, "dictionaries": dictionaries}
+        self._add_version(rows, [], settings | {"notes": notes})
 
     def replace_partitions(self, partitions: Collection[Partition], rows: DataFrame, notes: dict | None = None) -> None:
         """Replace some partitions by ``rows``, which may also start new ones. No other file is read or written."""
@@ -72,6 +81,8 @@ class VersionedTable(Table):
         version = f"{VERSION}={max(map(_value_of, self._versions()), default=0) + 1:06d}"
         partition_by = settings["partition_by"]
         writer = rows.withColumns({name: _in_two_digits(name) for name in partition_by}).write.partitionBy(partition_by)
+        writer = writer.option("parquet.enable.dictionary", settings.get("dictionaries", True))
+        writer = writer.option("parquet.dictionary.page.size", _DICTIONARY_BYTES)
         writer.parquet(f"{self.path}/{version}", compression=settings["compression"])
         folders = [*kept, version]
         receipt = settings | self._new_receipt(rows.schema, settings["notes"], folders)

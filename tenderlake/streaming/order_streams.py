@@ -47,7 +47,7 @@ def delivery_quality(orders: DataFrame) -> DataFrame:
 
 def stream_silver_orders(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Append newly staged order lines to a silver table instead of rebuilding it, and return its main columns."""
-    typed = silver.type_rows(stream_table(spark, data_dir, ORDERS), silver.ORDERS)
+    typed = silver.type_rows(stream_table(spark, data_dir, ORDERS), silver.ORDERS, to_store=True)
     table = append_to_table(typed, f"{output_folder(spark, output)}/streams/silver_orders", compression="snappy")
     texts, dates = ["ID", "IDItem", "Estado", "NombreProveedor"], ["FechaCreacion", "FechaAceptacion"]
     amounts, supplier = ["MontoTotalOC", "cantidad", "totalLineaNeto"], ["RutSucursal_cuerpo", "RutSucursal_dv"]

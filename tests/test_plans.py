@@ -12,6 +12,7 @@ from tenderlake.analytics.suppliers import supplier_retention
 from tenderlake.operators.frames import top_per_group
 from tenderlake.operators.joins import broadcast_if_small, join_skewed
 from tenderlake.plans import gold, silver, star_schema
+from tenderlake.plans.silver_runs import silver_full_run
 from tenderlake.sources.tables import read_region_map, read_table
 from tenderlake.sql_statements import statements
 from tests.comparing import assert_matches_sql
@@ -65,6 +66,37 @@ def test_typing_is_generated_code_in_a_step_of_its_own(spark, small_data, plan_o
     assert "RLIKE(lambda" not in parsing
 
 
+def test_silver_is_written_straight_from_the_typing_step(spark, small_data, tmp_path, monkeypatch, plan_of):
+    written, write = [], silver.Silver.write
+
+    def recording(self, source, typed, **options):
+        written.append(typed)
+        write(self, source, typed, **options)
+
+    monkeypatch.setattr(silver.Silver, "write", recording)
+    silver_full_run(spark, small_data, output=str(tmp_path))
+    assert len(written) == len(silver.SOURCES)
+    for plan in map(plan_of, written):
+        cleaning = [step for step in plan.split("\n\n") if "trim(" in step]
+        assert cleaning and all(re.match(r"\(\d+\) Project\n", step) for step in cleaning)
+        assert "Generate" not in plan
+
+
+def test_writes_build_no_large_dictionaries(spark, tmp_path):
+    rows = spark.range(0, 200_000, 1, 1).selectExpr("concat('order ', id div 10) AS code", "string(id % 7) AS state")
+
+    def dictionary_sizes(layer: str) -> list[int]:
+        (file,) = (tmp_path / layer).rglob("*.parquet")
+        chunks = map(pq.read_metadata(file).row_group(0).column, range(2))
+        return [c.data_page_offset - c.dictionary_page_offset if c.has_dictionary_page else 0 for c in chunks]
+
+    silver.open_silver(spark, str(tmp_path)).write(silver.ORDERS, rows)
+    assert dictionary_sizes("silver") == [0, 0]
+    gold.open_warehouse(spark, str(tmp_path)).table("facts").write(rows, compression="none")
+    of_codes, of_states = dictionary_sizes("warehouse")
+    assert of_codes < 33_000 and of_states > 0
+
+
 def test_a_resumed_build_types_only_the_columns_that_it_stores(spark, small_data, tmp_path, monkeypatch, plan_of):
     plans = []
 

@@ -8,6 +8,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tenderlake.llm.batches import list_array
+from tenderlake.llm.plain_words import PlainWords
 
 REMEMBERED_BYTES = 64 << 20
 _WORDS_PER_CALL = 256
@@ -25,6 +26,7 @@ class WordEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = drops_white_space
+        self._plain = PlainWords(self._tokenizer)
         self.id_type = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self._words = pa.array([], pa.string())
         self._word_ids = pa.array([], pa.list_(pa.from_numpy_dtype(self.id_type)))
@@ -37,16 +39,25 @@ class WordEncoder:
             return pa.array([np.array(of_text, self.id_type) for of_text in ids], self._word_ids.type)
         words = pc.ascii_split_whitespace(texts)
         coded = words.flatten().dictionary_encode()
-        ids = self._recall(coded.dictionary).take(coded.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
+        return _joined(self._by_parts(coded.dictionary).take(coded.indices), words.offsets)
+
+    def _by_parts(self, words: pa.Array) -> pa.ListArray:
+        """The ids of words, put together from parts that their other spellings share."""
+        columns = self._plain.cut(words)
+        parts = pa.concat_arrays(columns).dictionary_encode()
+        word_by_word = parts.indices.to_numpy().reshape(len(columns), len(words)).T.ravel()
+        return _joined(self._recall(parts.dictionary).take(word_by_word), np.arange(len(words) + 1) * len(columns))
 
     def _recall(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words. They move to the front of the memory, whose far end is forgotten."""
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy(writable=True, zero_copy_only=False)
+        # Arrow builds its hash table of the second array, and the memory is the larger one.
+        found_at = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        used, unused = np.flatnonzero(found_at >= 0), np.flatnonzero(found_at < 0)
+        places = np.full(len(words), -1)
+        places[found_at[used]] = used
         is_new = places < 0
-        unused = np.delete(np.arange(len(self._words)), places[~is_new])
         places[is_new] = len(self._words) + np.arange(is_new.sum())
-        all_ids = pa.concat_arrays([self._word_ids, *self._encode_words(words.filter(is_new))])
+        all_ids = pa.concat_arrays([self._word_ids, self._encode_words(words.filter(is_new))])
 
         ids = all_ids.take(np.concatenate([places, unused]))
         words = pa.concat_arrays([words, self._words.take(unused)])
@@ -54,11 +65,22 @@ class WordEncoder:
         self._words, self._word_ids = words[:n_kept], ids[:n_kept]
         return ids[: len(places)]
 
-    def _encode_words(self, words: pa.Array) -> list[pa.ListArray]:
-        encoded = []
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL].to_pylist()
-            tokens = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            lengths = np.bincount(np.array(tokens.word_ids, np.int64), minlength=len(some))
-            encoded.append(list_array(np.array(tokens.ids, self.id_type), lengths))
-        return encoded
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        is_plain = self._plain.can_encode(words)
+        plain, others = np.flatnonzero(is_plain), np.flatnonzero(~is_plain)
+        encoded = [self._word_ids[:0]]
+        for places, encode in ((plain, self._plain.encode), (others, self._encode_in_full)):
+            chosen = words.take(places)
+            for start in range(0, len(chosen), _WORDS_PER_CALL):
+                ids, lengths = encode(chosen[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist())
+                encoded.append(list_array(ids.astype(self.id_type), lengths))
+        return pa.concat_arrays(encoded).take(np.argsort(np.concatenate([plain, others]), kind="stable"))
+
+    def _encode_in_full(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        tokens = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        return np.array(tokens.ids), np.bincount(np.array(tokens.word_ids, np.int64), minlength=len(words))
+
+
+def _joined(lists: pa.ListArray, offsets: pa.Array | np.ndarray) -> pa.ListArray:
+    """One list for each run of ``lists`` between two ``offsets``."""
+    return pa.ListArray.from_arrays(lists.offsets.take(offsets), lists.values)

@@ -3,11 +3,12 @@
 import random
 from collections import Counter
 from itertools import product
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from tenderlake.llm import word_encoder
 from tenderlake.llm.hilbert import hilbert_keys
@@ -53,6 +54,42 @@ def test_remembering_and_forgetting_words_changes_no_id(monkeypatch, name, by_wo
         assert encoder.encode(pa.array(["skipped", *texts])[1:]).to_pylist() == ids_by_library(name, texts)
 
 
+def test_the_spellings_of_a_plain_word_are_merged_once_and_never_normalised():
+    encoder = WordEncoder(tokenizer_file("word_bpe_49k.json"), drops_white_space=True)
+    encoder._tokenizer = Mock(wraps=encoder._tokenizer)
+    texts = ["licitación Licitación, (LICITACIÓN) licitación.", "Закупка закупка, it's"]
+    assert encoder.encode(pa.array(texts)).to_pylist() == ids_by_library("word_bpe_49k.json", texts)
+    in_full = {word for call in encoder._tokenizer.encode.call_args_list for word in call.args[0]}
+    assert in_full == {"", ",", ".", "(", ")", "it's"}
+    assert sorted(encoder._words.to_pylist()) == sorted([*in_full, "licitación", "закупка"])
+
+
+def test_any_sign_in_or_around_a_word_gives_the_ids_of_the_tokenizer(encoder):
+    # Made up for the test: every early code point beside letters, and jumbles of signs that are treated specially.
+    texts = [f"{sign} A{sign} ({sign}b. a{sign}{sign}c," for sign in map(chr, range(0x2200))]
+    signs = [*"aAsStéÉßẞİıΣςǅЖй\u0301\u0374\u037e1²'.,;:!?\"()[]*-<|> \n", "<|endoftext|>", "<|ENDOFTEXT|>", "</w>"]
+    draw = random.Random(3)
+    texts += ["".join(draw.choices(signs, k=draw.randint(1, 6))) for _ in range(20_000)]
+    assert encoder.encode(pa.array(texts)).to_pylist() == ids_by_library("word_bpe_49k.json", texts)
+    assert encoder.encode(pa.array([], pa.string())).to_pylist() == []
+
+
+@pytest.mark.parametrize(
+    "change",
+    [
+        lambda tokenizer: setattr(tokenizer, "normalizer", normalizers.NFD()),
+        lambda tokenizer: setattr(tokenizer, "pre_tokenizer", pre_tokenizers.WhitespaceSplit()),
+        lambda tokenizer: tokenizer.add_tokens(["ción,"]),
+    ],
+)
+def test_a_tokenizer_with_other_steps_gets_its_words_whole(tmp_path, change):
+    tokenizer, text = Tokenizer.from_file(str(tokenizer_file("word_bpe_49k.json"))), "Una Licitación, (pública)."
+    change(tokenizer)
+    tokenizer.save(str(tmp_path / "changed.json"))
+    encoder = WordEncoder(tmp_path / "changed.json", drops_white_space=True)
+    assert encoder.encode(pa.array([text])).to_pylist() == [tokenizer.encode(text, add_special_tokens=False).ids]
+
+
 def test_the_pieces_are_every_document_exactly_once(spark, encoder):
     draw = random.Random(1)
     texts = [*ODD_TEXTS, sentence(draw, 20_000), *["a copy"] * 100, *(sentence(draw, n) for n in range(80))]

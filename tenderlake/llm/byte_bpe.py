@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderlake.functions.columns import ColumnOrName, named
-from tenderlake.llm.expressions import constant, let
+from tenderlake.llm.expressions import constant, let, let_uncopied
 from tenderlake.llm.ranked_merges import LONGEST_SHORT_WORD, RankedMerges
 from tenderlake.session import task_count
 from tenderlake.storage.scratch import materialize, materialize_result
@@ -45,7 +45,7 @@ class ByteBpe:
             raise ValueError("A byte-level vocabulary needs a token for every byte.")
         self._pattern = _for_the_jvm(word_pattern)
         self._merges = RankedMerges(ranks)
-        self._byte_ids = constant([ranks[bytes([byte])] for byte in range(256)], "array<int>")
+        self._byte_ids = constant([ranks[bytes([byte])] for byte in range(256)], "array<bigint>")
         pairs = {first * 256 + second for token in ranks for first, second in pairwise(token)}
         self._is_in_a_token = constant([int(pair in pairs) for pair in range(256 * 256)], "array<tinyint>")
         by_id = {rank: base64.b64encode(token).decode() for token, rank in ranks.items()}
@@ -60,17 +60,20 @@ class ByteBpe:
         table = materialize_result(documents.sparkSession, lambda: self._word_table(documents, table_words))
         n_slots = table.select(F.size("slots")).first()[0]
 
-        def ids_of(word: Column) -> Column:
-            return F.coalesce(F.get(output, _slot_of(word, n_slots))[word], self.encode_word(word))
+        def word_by_word(slots: Column) -> Column:
+            def ids_of(word: Column) -> Column:
+                return F.coalesce(F.get(slots, _slot_of(word, n_slots))[word], self.encode_word(word))
+
+            return F.transform(self.words("text"), ids_of)
 
         with_table = documents.withColumn(output, table.scalar())
-        return with_table.withColumn(output, F.flatten(F.transform(self.words("text"), ids_of)))
+        return with_table.withColumn(output, F.flatten(let_uncopied(F.col(output), word_by_word)))
 
     def decode(self, ids: ColumnOrName) -> Column:
         """The bytes that an array of ids stands for. Ids outside the vocabulary stand for nothing."""
-        pieces = self._pieces.cast("array<string>")
+        pieces = F.transform(ids, lambda token: F.get(self._pieces, token))
         # Joining copies the bytes as they are, also where a piece ends inside a character.
-        return F.array_join(F.transform(ids, lambda token: F.get(pieces, token)), "").cast("binary")
+        return F.array_join(pieces.cast("array<string>"), "").cast("binary")
 
     def words(self, text: ColumnOrName) -> Column:
         return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(self._pattern), 0)
@@ -82,7 +85,7 @@ class ByteBpe:
             return self._merges.apply(F.transform(F.split(stretch, ""), lambda byte: self._byte_ids[F.ascii(byte)]))
 
         # Read as Latin-1, a text has one character for each of its bytes.
-        stretches = let(F.decode(word.cast("binary"), "ISO-8859-1"), self._independent_stretches)
+        stretches = let_uncopied(F.decode(word.cast("binary"), "ISO-8859-1"), self._independent_stretches)
         return F.flatten(F.transform(stretches, merged))
 
     def _independent_stretches(self, word: Column) -> Column:
@@ -101,14 +104,18 @@ class ByteBpe:
         """One row of ``slots``: maps from the most frequent words to their ids."""
         spark = documents.sparkSession
         words = documents.select(F.explode(self.words("text")).alias("word"))
-        counts = materialize(words.where(F.octet_length("word") <= LONGEST_TABLE_WORD).groupBy("word").count())
+        # Spark groups many distinct keys faster as bytes than as text.
+        short = words.select(F.col("word").cast("binary")).where(F.length("word") <= LONGEST_TABLE_WORD)
+        counts = materialize(short.groupBy("word").count().withColumn("word", F.col("word").cast("string")))
         least_count, n_frequent = _frequency_cut(counts, n_words)
         n_slots = n_frequent // _KEYS_PER_SLOT + 1
 
         frequent = counts.where(F.col("count") >= least_count).withColumn("slot", _slot_of(F.col("word"), n_slots))
         all_slots = spark.range(n_slots).select(F.col("id").cast("int").alias("slot"))
         dealt = frequent.unionByName(all_slots, allowMissingColumns=True).repartition(task_count(spark), "slot")
-        slots = dealt.groupBy("slot").agg(F.collect_list("word").alias("words"))
+        # With a slot's most frequent word in front, most searches end at the first key.
+        counted = F.when(F.isnotnull("word"), F.struct("count", "word"))
+        slots = dealt.groupBy("slot").agg(F.sort_array(F.collect_list(counted), asc=False)["word"].alias("words"))
         folded = slots.withColumn("ids", F.transform("words", self.encode_word))
         in_order = F.sort_array(F.collect_list(F.struct("slot", "words", "ids")))
         as_maps = F.transform(in_order, lambda slot: F.map_from_arrays(slot["words"], slot["ids"]))

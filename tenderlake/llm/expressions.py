@@ -14,6 +14,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def let_uncopied(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``let`` for inner loops: as the last step of a fold over nothing, it builds no array and copies no result."""
+    return F.aggregate(F.array(), value, lambda bound, _: bound, lambda bound: body(bound))
+
+
 def constant(value: Any, data_type: DataType | str) -> Column:
     """A nested value that is handed over in one call, however large, and that Spark folds into a literal."""
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)

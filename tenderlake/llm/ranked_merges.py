@@ -1,12 +1,14 @@
 """The merges of byte-pair encoding as a fold over an array of token ids."""
 
 from collections.abc import Callable, Mapping
+from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tenderlake.functions.columns import named
-from tenderlake.llm.expressions import constant, let
+from tenderlake.llm.expressions import constant, let, let_uncopied
 
 _POSITION_BITS = 11
 LONGEST_SHORT_WORD = 1 << _POSITION_BITS
@@ -20,67 +22,79 @@ class RankedMerges:
 
     def __init__(self, ranks: Mapping[bytes, int]) -> None:
         self._id_bits = max(ranks.values()).bit_length()
-        # Spark searches a map key by key, so the literal is an array of small maps, keyed by the right token.
+        self._rank_shift = self._id_bits + _POSITION_BITS
+        # Spark searches a map key by key, so the literal is an array of small maps, keyed by the left token.
+        # A slot's number tells the right token once the left one is known.
         self._n_slots = 1 << self._id_bits
+        self._left_shift = self._id_bits // 2
         slots: list[dict[int, int]] = [{} for _ in range(self._n_slots)]
         for token, rank in ranks.items():
-            for cut in range(1, len(token)):
-                parts = token[:cut], token[cut:]
-                if all(len(part) == 1 or ranks.get(part, rank) < rank for part in parts):
-                    left, right = (ranks[part] for part in parts)
-                    slots[_mixed(left, right) % self._n_slots][right] = rank
-        self._slots = constant([slot or None for slot in slots], "array<map<string,int>>").cast("array<map<int,int>>")
+            if len(parts := _before_its_merge(token, ranks)) == 2:
+                left, right = (ranks[part] for part in parts)
+                slots[((left << self._left_shift) ^ right) % self._n_slots][left] = rank
+        listed = constant([slot or None for slot in slots], "array<map<string,bigint>>")
+        self._slots = listed.cast("array<map<bigint,bigint>>")
 
     def apply(self, ids: Column) -> Column:
         """The ids of a word after all merges, given those of its bytes."""
 
         def with_slots(slots: Column) -> Column:
             def rank(left: Column, right: Column) -> Column:
-                return F.get(slots, _mixed(left, right).bitwiseAND(self._n_slots - 1))[right]
+                return self._slot(slots, left, right)[left]
 
             def merged(tokens: Column) -> Column:
                 is_short = F.size(tokens) <= LONGEST_SHORT_WORD
-                return F.when(is_short, self._one_by_one(tokens, rank)).otherwise(self._rank_by_rank(tokens, rank))
+                return F.when(is_short, self._one_by_one(tokens, slots)).otherwise(self._rank_by_rank(tokens, rank))
 
-            return let(ids, merged)
+            return let_uncopied(ids.cast("array<bigint>"), merged).cast("array<int>")
 
-        return let(self._slots, with_slots)
+        return let_uncopied(self._slots, with_slots)
 
-    def _one_by_one(self, tokens: Column, rank: PairRank) -> Column:
+    def _slot(self, slots: Column, left: Column, right: Column) -> Column:
+        """The map in which to look for the merge of two tokens. Bits above their ids do not count."""
+        return slots[F.shiftleft(left, self._left_shift).bitwiseXOR(right).bitwiseAND(self._n_slots - 1)]
+
+    def _one_by_one(self, tokens: Column, slots: Column) -> Column:
         """Fold over one number for each token, so that a merge ranks only two pairs anew.
 
         From its highest bits down, the number holds the rank of the merge with the next token, the token's position
-        and its id. The least number thus tells where to merge next, and nothing has to be searched for.
+        and its id. The least number thus tells where to merge next, and nothing has to be searched for. Spark
+        interprets every operation of the fold, so a step works on these bits in place and computes nothing twice.
         """
-        rank_shift = self._id_bits + _POSITION_BITS
+        id_mask, position_mask = self._n_slots - 1, (LONGEST_SHORT_WORD - 1) << self._id_bits
 
-        def entry(token: Column, position: Column, following: Column) -> Column:
-            merge = F.coalesce(rank(token, following), F.lit(self._n_slots)).cast("long")
-            return F.shiftleft(F.shiftleft(merge, _POSITION_BITS).bitwiseOR(position), self._id_bits).bitwiseOR(token)
+        def ranked(rank: Column, position_and_id: Column) -> Column:
+            return F.shiftleft(F.coalesce(rank, F.lit(self._n_slots)), self._rank_shift).bitwiseOR(position_and_id)
 
-        def token_of(packed: Column) -> Column:
-            return packed.bitwiseAND(self._n_slots - 1).cast("int")
+        def entry(token: Column, position: Column) -> Column:
+            rank = self._slot(slots, token, F.get(tokens, position + 1))[token]
+            return ranked(rank, F.shiftleft(position.cast("long"), self._id_bits).bitwiseOR(token))
 
-        def step(state: Column, _: Column) -> Column:
-            def merge_at(at: Column) -> Column:
-                joined = F.shiftright(F.get(state, at), rank_shift).cast("int")
+        def merge(state: Column, least: Column, at: Column, joined: Column) -> Column:
+            rank_after = self._slot(slots, joined, F.get(state, at + 2))[joined]
 
-                def renewed(packed: Column, position: Column) -> Column:
-                    return (
-                        F.when(position > at, packed - self._n_slots)
-                        .when(position == at, entry(joined, position, token_of(F.get(state, at + 2))))
-                        .when(position == at - 1, entry(token_of(packed), position, joined))
-                        .otherwise(packed)
-                    )
+            def renewed(packed: Column, position: Column) -> Column:
+                rank_before = self._slot(slots, packed, joined)[packed.bitwiseAND(id_mask)]
+                return (
+                    F.when(position > at, packed - self._n_slots)
+                    .when(position < at - 1, packed)
+                    .when(position < at, ranked(rank_before, packed.bitwiseAND(position_mask | id_mask)))
+                    .otherwise(ranked(rank_after, least.bitwiseAND(position_mask).bitwiseOR(joined)))
+                )
 
-                return F.transform(F.array_remove(state, F.get(state, at)), renewed)
+            return F.transform(F.array_remove(state, least), renewed)
+
+        def step(state: Column, _: Column) -> Column:
+            def with_least(least: Column) -> Column:
+                best = F.shiftright(least.bitwiseAND(position_mask), self._id_bits).cast("int")
+                rank = F.shiftright(least, self._rank_shift)
+                merged = let_uncopied(best, lambda at: let_uncopied(rank, partial(merge, state, least, at)))
+                return F.when(least < self._n_slots << self._rank_shift, merged).otherwise(state)
 
-            least = F.array_min(state)
-            best = F.shiftright(least, self._id_bits).bitwiseAND(LONGEST_SHORT_WORD - 1).cast("int")
-            return F.when(least < self._n_slots << rank_shift, let(best, merge_at)).otherwise(state)
+            return let_uncopied(F.array_min(state), with_least)
 
-        entries = F.transform(tokens, lambda token, position: entry(token, position, F.get(tokens, position + 1)))
-        return F.transform(F.aggregate(tokens, entries.cast("array<bigint>"), step), token_of)
+        entries = F.transform(tokens, entry).cast("array<bigint>")
+        return F.transform(F.aggregate(tokens, entries, step), lambda packed: packed.bitwiseAND(id_mask))
 
     def _rank_by_rank(self, tokens: Column, rank: PairRank) -> Column:
         """The same for a long word: a step costs more, but there is only one for each rank that the word uses."""
@@ -117,9 +131,15 @@ class RankedMerges:
         return let(F.array_min(ranks), with_best)
 
 
-def _mixed[Id: (int, Column)](left: Id, right: Id) -> Id:
-    """A number that, modulo a power of two above all ids, tells the left token once the right one is known."""
-    return left * 257 + right
+def _before_its_merge(token: bytes, ranks: Mapping[bytes, int]) -> list[bytes]:
+    """What the merges of lower rank make of a token's bytes. In any word, only these parts can join to it."""
+    parts, own = [bytes([byte]) for byte in token], ranks[token]
+    while len(parts) > 2:
+        rank, at = min((ranks.get(left + right, own), at) for at, (left, right) in enumerate(pairwise(parts)))
+        if rank >= own:
+            break
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+    return parts
 
 
 def _state(tokens: Column, *, done: bool) -> Column:

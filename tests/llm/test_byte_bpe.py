@@ -48,6 +48,21 @@ def test_a_merge_is_found_at_any_position_without_a_search(spark):
         assert row.merged == row.expected
 
 
+def test_a_merge_looks_for_the_least_rank_only_once():
+    folds = str(RankedMerges({b"a": 0, b"aa": 1}).apply(F.col("ids")))
+    # Once in the fold for short words, and once in that for long ones.
+    assert folds.count("array_min(") == 2
+
+
+def test_a_slot_of_the_word_table_begins_with_its_most_frequent_word(spark):
+    counts = {f" {letter}": 1 + number * 7 % 52 for number, letter in enumerate(string.ascii_letters)}
+    corpus = documents(spark, enumerate(word * count for word, count in counts.items()))
+    table = ByteBpe({bytes([byte]): byte for byte in range(256)})._word_table(corpus, 100)
+    slots = table.select(F.transform("slots", lambda slot: F.map_keys(slot))).first()[0]
+    assert sorted(word for slot in slots for word in slot) == sorted(counts)
+    assert all(slot == sorted(slot, key=counts.get, reverse=True) for slot in slots)
+
+
 def test_pieces_of_characters_decode_to_their_bytes(spark, ranks):
     ids = F.lit([ranks[b"\xf0"], -1, len(ranks), ranks[b"\x00"]])
     assert spark.range(1).select(ByteBpe(ranks).decode(ids).alias("bytes")).first().bytes == b"\xf0\x00"

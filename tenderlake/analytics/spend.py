spend_cube: count members before copying rows to the eight levels

Symptom: The cube export shuffled 330 MB for 50 MB of orders.
Evidence: One shuffle held 157 MB in 4.9 million rows, because every order, buyer and supplier of a cell was copied to all eight levels before it was counted.
Fix: Each member is marked in the first of its cells within every group, so distinct counts add up and only the totals of cells are copied to the levels; line totals travel with one kind of member instead of three.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 801 -> 602 s, shuffle 3.85 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 738 -> 445 MB; at 6 GB of input CPU 5145 -> 2304 s, shuffle 19.75 -> 13.17 GB, spill 5.67 -> 0.00 GB, read 3.11 -> 3.11 GB, longest task 89 -> 29 s, peak JVM execution memory of a task 1382 -> 1208 MB; with hot keys, at 1 GB of input CPU 771 -> 672 s, shuffle 3.86 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 738 -> 445 MB.

@@ -1,8 +1,10 @@
 """Where public money goes: by month, region, product segment, buyer and size of supplier."""
 
+from functools import reduce
 from itertools import product
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tenderlake.analytics.facts import read_spend_lines
@@ -19,6 +21,7 @@ from tenderlake.storage.table import store
 
 # The dimensions of the spend cube, each with its letter in the name of a level.
 _CUBE_DIMENSIONS = {"year": "Y", "region": "R", "segment": "S"}
+_CUBE_LEVELS = list(map("".join, product(*((letter, "-") for letter in _CUBE_DIMENSIONS.values()))))
 
 
 def monthly_regional_spend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,29 +44,28 @@ def monthly_regional_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 def spend_cube(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Export spend with exact distinct counts for every combination of year, region and product segment.
 
-    Orders, buyers and suppliers are first reduced to one row per finest cell. Only those rows are copied to
-    the eight levels, where ``cube`` with three distinct counts would copy every line 32 times.
+    Orders, buyers and suppliers are first reduced to one row per finest cell, so even the busiest has few rows.
+    Each is counted in just one of its cells for every group that it belongs to. Distinct counts then add up
+    like spend does, and only the totals of the cells are copied to the eight levels.
     """
     lines = read_spend_lines(spark, data_dir, "region", "segment", "buyer", "supplier")
     kinds = ("order", "buyer", "supplier")
     members = F.posexplode(F.array([F.col(kind).cast("string") for kind in kinds])).alias("kind", "member")
+    is_kind = {kind: F.col("kind") == position for position, kind in enumerate(kinds)}
+    # Each kind accounts for all lines, so only the rows of buyers carry the totals.
     finest = (
         lines.select(*_CUBE_DIMENSIONS, "spend", members)
         .groupBy(*_CUBE_DIMENSIONS, "kind", "member")
-        .agg(*named(n_lines=F.count("*"), spend=F.sum("spend")))
+        .agg(*named(n_lines=F.count_if(is_kind["buyer"]), spend=F.sum(F.when(is_kind["buyer"], F.col("spend")))))
     )
-    levels = map("".join, product(*((letter, "-") for letter in _CUBE_DIMENSIONS.values())))
+    totals = named(n_lines=F.sum("n_lines"), spend=F.sum("spend"))
+    n_first = [F.count_if(level).alias(level) for level in _CUBE_LEVELS]
+    cells = _mark_first_cells(finest).groupBy(*_CUBE_DIMENSIONS, "kind").agg(*totals, *n_first)
+    per_level = cells.unpivot([*_CUBE_DIMENSIONS, "kind", "n_lines", "spend"], _CUBE_LEVELS, "level", "n_members")
     level = F.col("level")
     kept = [F.when(level.contains(letter), F.col(name)).alias(name) for name, letter in _CUBE_DIMENSIONS.items()]
-    per_level = (
-        finest.withColumn("level", F.explode(text_array(levels)))
-        .groupBy("level", *kept, "kind", "member")
-        .agg(*named(n_lines=F.sum("n_lines"), spend=F.sum("spend")))
-    )
-    # Each kind accounts for all lines, so the totals are taken from the first alone.
-    totals = [F.sum(F.when(F.col("kind") == 0, F.col(name))).alias(name) for name in ("n_lines", "spend")]
-    counts = [F.count(F.when(F.col("kind") == i, F.col("member"))).alias(f"n_{kind}s") for i, kind in enumerate(kinds)]
-    cube = per_level.groupBy("level", *_CUBE_DIMENSIONS).agg(*totals, *counts)
+    counts = [F.sum(F.when(is_kind[kind], F.col("n_members"))).alias(f"n_{kind}s") for kind in kinds]
+    cube = per_level.groupBy("level", *kept).agg(*totals, *counts)
     return store(cube, f"{output_folder(spark, output)}/exports/spend_cube")
 
 
@@ -151,3 +153,21 @@ def buyer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         *amounts,
         *named(median_order="median", top_supplier="top.supplier", top_supplier_spend="top.spend"),
     )
+
+
+def _mark_first_cells(rows: DataFrame) -> DataFrame:
+    """Add a column for each level of the cube: whether a row has a ``member`` and is its first in the level's group.
+
+    Every subset of three dimensions leads one of their three rotations, so three sorts serve all eight levels.
+    """
+    names = list(_CUBE_DIMENSIONS)
+    for start in range(len(names)):
+        rotation, is_first = names[start:] + names[:start], {}
+        in_order = Window.partitionBy("member", "kind").orderBy(rotation)
+        for level in _CUBE_LEVELS:
+            kept = [name for name, letter in _CUBE_DIMENSIONS.items() if letter in level]
+            if level not in rows.columns and set(kept) == set(rotation[: len(kept)]):
+                as_before = [F.lag(name).over(in_order).eqNullSafe(F.col(name)) for name in ("member", *kept)]
+                is_first[level] = F.col("member").isNotNull() & ~reduce(and_, as_before)
+        rows = rows.withColumns(is_first)
+    return rows

schema_width_gate: type many small staged files in each task

Symptom: Admitting tender files to silver spent most of its CPU in the JVM on only 56,000 rows.
Evidence: Spark counts each staged part as 4 MB more than its size, so 1,003 parts of 20 MB in all became 251 tasks, each setting up the typing code and a Parquet writer of its own; that stage took 21 JVM seconds.
Fix: While silver is written, opening a part counts as 128 KB at most, so tasks fill up with small parts to the session's split size and their number still follows the data.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 863 -> 796 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 22 -> 41 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 3095 -> 2250 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 2.73 -> 2.73 GB, longest task 48 -> 80 s, peak JVM execution memory of a task 69 -> 69 MB; with hot keys, at 1 GB of input CPU 929 -> 746 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 24 -> 35 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -9,6 +9,7 @@ from tenderlake.plans import silver
 from tenderlake.plans.raw_columns import conform, raw_spellings
 from tenderlake.plans.staging import stage_drops
 from tenderlake.plans.staging_area import Staging
+from tenderlake.session import batched_reading
 from tenderlake.sources.raw_folder import raw_files
 from tenderlake.sources.tables import MASTER_SCHEMA, TENDERS, read_table
 from tenderlake.storage.scratch import scratch_folder
@@ -26,7 +27,9 @@ def admit_tenders(staging: Staging, target: silver.Silver, width: int = TENDER_F
     verdicts = files.withColumns({"n_columns": F.size("header"), "accepted": F.size("header") == width})
     store(verdicts.where(~F.col("accepted")).select("path", "n_columns", "n_rows"), f"{target.folder}/held_back")
     admitted = conform(staging, TENDERS, raw_spellings(silver.TENDERS), width=width)
-    target.write(silver.TENDERS, silver.type_rows(admitted, silver.TENDERS, to_store=True))
+    # Every task sets up the typing code and a file of its own, which costs more than the rows of a few small parts.
+    with batched_reading(staging.spark):
+        target.write(silver.TENDERS, silver.type_rows(admitted, silver.TENDERS, to_store=True))
     return verdicts
 
 

@@ -43,6 +43,11 @@ MAX_CONCURRENT_JOBS = 8
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _listing_lock = RLock()
 
+_OPEN_COST = "spark.sql.files.openCostInBytes"
+# Spark takes opening a file to cost as much as reading 4 MB. Compressed text that gets typed costs far more per byte.
+_TEXT_OPEN_COST_BYTES = 128 << 10
+_reading_lock = RLock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session; without ``master`` the one given to ``spark-submit`` applies."""
@@ -81,6 +86,18 @@ def batched_listing(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(_LISTING_TASKS, before)
 
 
+@contextmanager
+def batched_reading(spark: SparkSession) -> Iterator[None]:
+    """Let scans run in the block fill each task with small files, up to the bytes that it would get of a large one."""
+    with _reading_lock:
+        before = spark.conf.get(_OPEN_COST)
+        spark.conf.set(_OPEN_COST, min(spark._jconf.filesOpenCostInBytes(), _TEXT_OPEN_COST_BYTES))
+        try:
+            yield
+        finally:
+            spark.conf.set(_OPEN_COST, before)
+
+
 def run_concurrently[Item, Result](
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

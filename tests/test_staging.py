@@ -183,6 +183,28 @@ def test_the_gate_admits_only_files_of_the_expected_width(spark, awkward_data, t
     assert_same_rows(spark.read.parquet(str(tmp_path / "silver/held_back")), held_back)
 
 
+def test_the_gate_types_many_small_files_per_task(spark, small_data, tmp_path):
+    session, open_cost = spark.newSession(), "spark.sql.files.openCostInBytes"
+    session.conf.set(open_cost, "4m")
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4m")
+    session.conf.set("spark.sql.files.minPartitionNum", 1)
+    # Made up for the test: repeated, empty, short and long records, and files that are too narrow or have no rows.
+    content = b"CodigoExterno;Cantidad\nT;1,5\nT;1,5\n;\n\nU\nNA;2;x\n"
+    good = {f"licitaciones/{number}.csv": content for number in range(40)}
+    odd = {"licitaciones/narrow.csv": b"CodigoExterno\nV\n", "licitaciones/header.csv": b"a;b\n"}
+    raw = write_files(tmp_path / "raw", good | odd)
+    verdicts = schema_width_gate(session, small_data, raw_folder=raw, output=str(tmp_path), width=2)
+
+    of_odd = [("licitaciones/narrow.csv", False, 1), ("licitaciones/header.csv", True, 0)]
+    assert_same_rows(verdicts.select("path", "accepted", "n_rows"), [(path, True, 5) for path in good] + of_odd)
+    admitted = spark.read.parquet(str(tmp_path / "silver/licitaciones"))
+    typed = [("T", 1.5), ("T", 1.5), (None, None), ("U", None), (None, 2.0)]
+    expected = [(path, *row) for path in good for row in typed]
+    assert_same_rows(admitted.select("source_path", "CodigoExterno", "Cantidad"), expected)
+    assert len(admitted.inputFiles()) == 2
+    assert session.conf.get(open_cost) == "4m"
+
+
 def test_the_whole_flow_accounts_for_every_row(spark, awkward_data, tmp_path):
     def value(header, record, name):
         alike = [at for at, written in enumerate(header) if written.lower() == name.lower()]
